@@ -20,7 +20,7 @@ from eventlens.policy import DEPLOYED_POLICY, Policy
 from eventlens.session import session_builder
 from eventlens.sources.catalog import read_catalog
 from eventlens.sources.documents import open_store
-from eventlens.sources.folders import read_folder, stream_folder
+from eventlens.sources.folders import read_folder, require_apart, stream_folder
 from eventlens.sources.lake import EmptyLakeError, read_lake
 from eventlens.sources.log import EventLog, open_log
 from eventlens.sources.tables import table_path
@@ -141,12 +141,15 @@ def advise(spark: SparkSession, args: Namespace) -> None:
 @command("--samples", "--output", *POLICY)
 def samples_to_advice(spark: SparkSession, args: Namespace) -> None:
     """Derive the scaler's signals from scraped metrics and write the advice."""
+    require_apart(spark, args.samples, args.output)
     advising.run_samples_to_advice(read_folder(spark, args.samples, schemas.SAMPLES), args.output, _policy(args))
 
 
 @command("--runs", "--ticks", "--output")
 def experiment_results(spark: SparkSession, args: Namespace) -> None:
     """Write the load tests' results table as CSV."""
+    for source in (args.runs, args.ticks):
+        require_apart(spark, source, args.output)
     runs, ticks = read_folder(spark, args.runs, schemas.RUNS), read_folder(spark, args.ticks, schemas.TICKS)
     reporting.run_experiment_results(runs, ticks, args.output).show()
 
@@ -179,7 +182,7 @@ def deduplicate(spark: SparkSession, args: Namespace) -> None:
 @command("--log", "--output")
 def quarantine(spark: SparkSession, args: Namespace) -> None:
     """Write the log's messages that cannot be stored, with their reasons."""
-    maintenance.quarantine_rejects(open_log(args.log).read(spark), args.output)
+    maintenance.quarantine_rejects(spark, open_log(args.log), args.output)
 
 
 @command(

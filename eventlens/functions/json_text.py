@@ -1,18 +1,25 @@
-"""Strict JSON on top of ``from_json``.
+"""Strict, typed JSON on top of ``from_json``, which falls short in two ways.
 
-Spark's parser stops at the end of the first value, so on its own it accepts ``{"a": 1} junk`` and reads a file of
-JSON lines as its first line. Here the text is parsed as the first item of a two-item array whose second item is a
-hash of the text. The hash comes back in second place only if the text was exactly one value.
+Read as text, ``1`` and ``"1"`` look the same. So every string gets a mark before parsing, and values come out as
+*tokens*: a string as the mark and its content, null as null, and anything else as its JSON text.
+
+And parsing stops after the first value, which accepts ``{"a": 1} junk`` and reads a file of JSON lines as its first
+line. So the text is parsed inside a frame, ``{"items": [text], "end": null}``, that must come back with exactly one
+item, followed by its end. A text cannot forge that end, because its own names are all marked.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
+_MARK = "_"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
-_SEAL = "__seal"
-_NUMBER = r"\A-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?\z"
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_REST_OF_STRING = r'((?:[^"\\]++|\\.)*+"?)'
+_DECIMAL = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+"
+_FLAT_MEMBER = rf'"\w++":(?:"[^"\\\x00-\x1f]*+"|{_DECIMAL}|true|false|null)'
+_FLAT_OBJECT = rf"\A\{{{_FLAT_MEMBER}(?:,{_FLAT_MEMBER})*+\}}\z"
 
 
 def utf8_text(content: Column) -> Column:
@@ -20,55 +27,38 @@ def utf8_text(content: Column) -> Column:
     return F.try_validate_utf8(content.cast("string"))
 
 
-def _parse_whole(text: Column, item_type: str) -> Column:
-    """``text`` as ``item_type``, which is string, a map, or a struct with a seal field; null unless it fits."""
-    seal = F.xxhash64(text).cast("string")
-    seal_item = F.concat(F.lit(f'{{"{_SEAL}":'), seal, F.lit("}"))
-    framed = F.concat(F.lit('{"items":['), text, F.lit(","), seal_item, F.lit("]}"))
-
-    def first_item(frame: Column) -> Column:
-        second = F.get(frame["items"], 1)
-        sealed = second == seal_item if item_type == "string" else second[_SEAL].cast("string") == seal
-        return F.when(frame["damage"].isNull() & sealed, F.get(frame["items"], 0))
-
-    # Going through a one-element array lets `first_item` use the parsed frame three times for one parse.
-    frames = F.array(F.from_json(framed, f"items array<{item_type}>, damage string", STRICT))
-    return F.transform(frames, first_item)[0]
-
-
-def parse_object(text: Column, **fields: str) -> Column:
-    """The named top-level fields as a struct; null unless the whole text is one JSON object.
+def parse_fields(text: Column, *names: str) -> Column:
+    """An array with the token of each named top-level field; null unless the whole text is one JSON object.
 
-    Ask for a field as ``"string"`` to get non-strings as their JSON text, or as ``"variant"`` to keep its type.
+    Nearly all events are flat objects without spacing or escapes. In those, a quoted name followed by a colon can
+    only be that field, so it is cut out of the text, which is cheaper than parsing.
     """
-    members = ", ".join(f"`{name}`: {kind}" for name, kind in {**fields, _SEAL: "string"}.items())
-    return _parse_whole(text, f"struct<{members}>")
 
+    def leading_token(rest: Column) -> Column:
+        string = F.replace(F.substring_index(rest, '"', 2), F.lit('"'), F.lit(_MARK))
+        literal = F.substring_index(F.substring_index(rest, ",", 1), "}", 1)
+        is_missing = rest.startswith("{") | rest.startswith("null")
+        return F.when(rest.startswith('"'), string).when(~is_missing, literal)
 
-def parse_members(text: Column) -> Column:
-    """All top-level members as (key, variant) entries, repeated names included; null unless it is one object."""
-    return F.map_entries(_parse_whole(text, "map<string, variant>"))
+    cut_out = F.transform(F.array(*(F.substring_index(text, f'"{name}":', -1) for name in names)), leading_token)
+    members = ", ".join(f"`{_MARK}{name}`: string" for name in names)
+    parsed = _parse_whole(text, f"struct<{members}>", lambda item: F.array(*(item[_MARK + name] for name in names)))
+    return F.when(text.rlike(_FLAT_OBJECT), cut_out).otherwise(parsed)
 
 
-def json_shape(text: Column) -> Column:
-    """``object``, ``array`` or ``scalar``; null unless the whole text is one JSON value."""
-    opening = F.substring(_parse_whole(text, "string"), 1, 1)
-    valid = opening.isNotNull() | text.rlike(r"\A[ \t\r\n]*null[ \t\r\n]*\z")
-    shape = F.when(text.rlike(r"\A\s*\{"), "object").when(text.rlike(r"\A\s*\["), "array").otherwise("scalar")
-    return F.when(valid, shape)
+def parse_members(text: Column) -> Column:
+    """All top-level members as ``key`` and ``value`` tokens, repeated names too; null unless it is one object."""
+    return _parse_whole(text, "map<string, string>", F.map_entries)
 
 
-def array_elements(text: Column) -> Column:
-    """Each element of a valid JSON array as one line of JSON."""
-    elements = F.from_json(text, "array<string>", STRICT)
-    # That parse takes the quotes off string elements. With all strings emptied, exactly those come back empty.
-    emptied = F.from_json(F.regexp_replace(text, _STRING, '""'), "array<string>", STRICT)
+def parse_array(text: Column) -> Column:
+    """The elements as tokens; null unless the whole text is one JSON array."""
+    return _parse_whole(text, "array<string>")
 
-    def as_json(element: Column, outline: Column) -> Column:
-        quoted = F.btrim(F.to_json(F.array(element)), F.lit("[]"))
-        return F.when(outline == "", quoted).otherwise(F.coalesce(element, F.lit("null")))
 
-    return F.zip_with(elements, emptied, as_json)
+def parse_value(text: Column) -> Column:
+    """The text as a token, with ``null`` spelled out; null unless the whole text is one JSON value."""
+    return F.coalesce(_parse_whole(text, "string"), F.when(F.btrim(text, F.lit(" \t\r\n")) == "null", "null"))
 
 
 def one_line(text: Column) -> Column:
@@ -76,29 +66,77 @@ def one_line(text: Column) -> Column:
     return F.regexp_replace(text, r"[\r\n][ \t\r\n]*", "")
 
 
-def json_type(value: Column) -> Column:
-    """A variant's JSON type: string, number, boolean, null, object or array. Null if the value is missing."""
-    names = {"STR": "string", "BOO": "boolean", "VOI": "null", "OBJ": "object", "ARR": "array"}
-    names |= dict.fromkeys(("BIG", "DEC", "DOU"), "number")
-    by_prefix = F.create_map(*(F.lit(text) for entry in names.items() for text in entry))
-    return by_prefix[F.substring(F.schema_of_variant(value), 1, 3)]
+def is_string(token: Column) -> Column:
+    return token.startswith(_MARK)
+
+
+def is_number(token: Column) -> Column:
+    """Digits and the minus sign sort before the first character of every other token."""
+    return token < ":"
+
+
+def is_nested(token: Column) -> Column:
+    return F.substring(token, 1, 1).isin("{", "[")
+
+
+def json_type(token: Column) -> Column:
+    """One of string, number, boolean, null, object and array."""
+    return (
+        F.when(is_string(token), "string")
+        .when(is_number(token), "number")
+        .when(token.startswith("{"), "object")
+        .when(token.startswith("["), "array")
+        .when(token.isin("true", "false"), "boolean")
+        .otherwise("null")
+    )
+
+
+def as_string(token: Column) -> Column:
+    """The content of a JSON string; null for any other value."""
+    return F.when(is_string(token), F.substr(token, F.lit(2)))
+
+
+def as_text(token: Column) -> Column:
+    """The content of a string, and the JSON text of any other value but null."""
+    return F.coalesce(as_string(token), _unmarked(token))
+
+
+def as_json(token: Column) -> Column:
+    """Any value as one line of JSON."""
+    quoted = F.btrim(F.to_json(F.array(as_string(token))), F.lit("[]"))
+    return F.when(is_string(token), quoted).otherwise(F.coalesce(_unmarked(token), F.lit("null")))
+
+
+def as_integer(token: Column, width: str = "bigint") -> Column:
+    """A number that was written without fraction or exponent, if it fits ``width``. The parser spells 1e3 as 1000.0."""
+    return F.when(is_number(token) & ~token.contains("."), token.try_cast(width))
+
+
+def as_number(token: Column) -> Column:
+    """Any JSON number. The parser spells one beyond the range of a double as "Infinity", in quotes."""
+    return F.when(is_number(token), F.replace(token, F.lit('"')).try_cast("double"))
 
 
-def as_string(value: Column) -> Column:
-    """A variant's text if it is a JSON string."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def as_quoted_number(token: Column) -> Column:
+    """The value of a string that spells a JSON number."""
+    return F.when(token.rlike(rf"\A{_MARK}{_DECIMAL}(?:[eE][+-]?\d++)?\z"), as_string(token).try_cast("double"))
 
 
-def as_integer(value: Column, width: str = "bigint") -> Column:
-    """A variant's value if it was written without fraction or exponent and fits ``width``."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(width))
+def _parse_whole(text: Column, item_type: str, then: Callable[[Column], Column] = lambda item: item) -> Column:
+    """``then`` of the marked text as ``item_type``; null unless the text is exactly one value of that type."""
+    marked = F.regexp_replace(text, '"' + _REST_OF_STRING, f'"{_MARK}$1')
+    framed = F.concat(F.lit('{"frame":{"items":['), marked, F.lit('],"end":null}}'))
 
+    def only_item(parsed: Column) -> Column:
+        frame = parsed["frame"]
+        item = F.get(frame["items"], 0)
+        intact = (F.get(F.map_keys(frame), 1) == "end") & (F.size(frame["items"]) == 1)
+        return F.when(parsed["damage"].isNull() & intact & item.isNotNull(), then(item))
 
-def as_number(value: Column) -> Column:
-    """A variant's value if it is any JSON number."""
-    return F.when(json_type(value) == "number", value.cast("double"))
+    # Going through a one-element array lets `only_item` use the result several times for one parse.
+    schema = f"frame map<string, array<{item_type}>>, damage string"
+    return F.transform(F.array(F.from_json(framed, schema, _STRICT)), only_item)[0]
 
 
-def as_quoted_number(value: Column) -> Column:
-    """A variant's value if it is a string that spells a JSON number."""
-    return F.when(as_string(value).rlike(_NUMBER), value.cast("double"))
+def _unmarked(json: Column) -> Column:
+    return F.regexp_replace(json, f'"{_MARK}' + _REST_OF_STRING, '"$1')

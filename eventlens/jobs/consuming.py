@@ -29,6 +29,6 @@ def run_consumer(
 
 
 def run_tail(spark: SparkSession, log: EventLog, output: str, runner: Runner, since_micros: int | None = None) -> None:
-    """Append each message after the log's end, as of now or ``since_micros``, to ``output`` with its payload as text."""
+    """Append the messages after the log's end, as of now or ``since_micros``, to ``output``, decoded as text."""
     decoded = decode_payload(log.tail(spark, runner.checkpoint, since_micros)).drop("payload")
     runner.append_parquet(decoded, output).awaitTermination()

@@ -12,6 +12,7 @@ from eventlens.sources import folders
 from eventlens.sources.documents import DocumentStore, FolderStore
 from eventlens.sources.keyed_table import KeyedTable, by_period
 from eventlens.sources.lake import read_lake
+from eventlens.sources.log import EventLog, FolderLog
 
 COUNTS = "window_start TIMESTAMP, window_end TIMESTAMP, event_type STRING, category STRING, event_count BIGINT"
 ROWS_PER_FILE = 10_000_000
@@ -57,7 +58,9 @@ def deduplicate_documents(spark: SparkSession, source: DocumentStore, target: Do
     return kept
 
 
-def quarantine_rejects(log: DataFrame, output: str) -> DataFrame:
-    """Replace ``output`` with the messages that cannot be stored, payloads untouched, and list them by size."""
-    _, rejects = documents.split_rejects(documents.conform_events(log))
+def quarantine_rejects(spark: SparkSession, log: EventLog, output: str) -> DataFrame:
+    """Replace ``output`` with the messages that cannot be stored, payloads untouched, and list them with their size."""
+    if isinstance(log, FolderLog):
+        folders.require_apart(spark, log.path, output)
+    _, rejects = documents.split_rejects(documents.conform_events(log.read(spark)))
     return folders.replace_table(rejects, output).withColumn("payload_bytes", F.octet_length("payload")).drop("payload")

@@ -11,7 +11,7 @@ from eventlens.jobs.layout import DataFolder
 from eventlens.operators.delivery import creation_times
 from eventlens.policy import DEPLOYED_POLICY
 from eventlens.sources.log import EventLog
-from eventlens.sources.tables import read_table, stream_table
+from eventlens.sources.tables import batch_bytes, read_table, stream_table
 from eventlens.streaming import log_health, scaling, shoppers, totals
 from eventlens.streaming.runner import Runner
 
@@ -48,7 +48,13 @@ def run_monitor(
     spark: SparkSession, name: str, tables_dir: str, log: EventLog, folder: DataFolder, drain: bool = False
 ) -> None:
     """Keep the table ``name`` in the data folder up to date. ``log`` stands in for the table ``event_log``."""
+
+    def stream(table: str) -> DataFrame:
+        return log.stream(spark) if table == "event_log" else stream_table(spark, tables_dir, table, batch_bytes(spark))
+
+    def read(table: str) -> DataFrame:
+        return log.read(spark) if table == "event_log" else read_table(spark, tables_dir, table)
+
     monitor = MONITORS[name]
-    streams = (log.stream(spark) if table == "event_log" else stream_table(spark, tables_dir, table) for table in monitor.streamed)
-    lookups = (log.read(spark) if table == "event_log" else read_table(spark, tables_dir, table) for table in monitor.looked_up)
-    monitor.start(*streams, *lookups, folder.path(name), folder.runner(name, drain)).awaitTermination()
+    inputs = (*map(stream, monitor.streamed), *map(read, monitor.looked_up))
+    monitor.start(*inputs, folder.path(name), folder.runner(name, drain)).awaitTermination()

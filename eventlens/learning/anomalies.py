@@ -58,7 +58,9 @@ def telemetry_anomalies(
     )
     score = (F.col("level") - F.col("median")) / F.col("spread")
     direction = F.when(score > threshold, "above").when(score < -threshold, "below")
-    worst = F.struct(F.abs(score).alias("score"), F.col("value").alias("worst_value"), F.sinh("median").alias("usual_value"))
+    worst = F.struct(
+        F.abs(score).alias("score"), F.col("value").alias("worst_value"), F.sinh("median").alias("usual_value")
+    )
     timeline = Timeline.by_time(["service", "pod", "signal"], "window_start", seconds=DAY)
     return (
         spells(minutes.join(norms, ["service", "signal"]), timeline, state=direction, level=worst)

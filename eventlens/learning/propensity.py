@@ -25,13 +25,10 @@ def purchase_propensity(events: DataFrame, held_out_days: int = 7) -> DataFrame:
 
     price = F.col("price")
     features = [F.coalesce(F.log1p(F.abs(price.cast("double"))), F.lit(0.0)), price.isNull()]
+    record = F.struct(F.count_if("purchased").alias("sold"), F.count_if(~F.col("purchased")).alias("left"))
     examples = carts
     for key in INTEREST:
-        records = (
-            carts.where("in_training")
-            .groupBy(key)
-            .agg(F.struct(F.count_if("purchased").alias("sold"), F.count_if(~F.col("purchased")).alias("left")).alias(f"{key}_record"))
-        )
+        records = carts.where("in_training").groupBy(key).agg(record.alias(f"{key}_record"))
         examples = examples.join(records, key, "left")
         features.append(_log_odds(F.col(f"{key}_record")))
 

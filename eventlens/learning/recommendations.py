@@ -77,5 +77,6 @@ def _shelves(events: DataFrame, met: DataFrame) -> DataFrame:
     return (
         with_running(shelved.withColumns({"position": position, "one": F.lit(1)}), timeline, "place", F.sum, "one")
         .join(totals, "shelf")
-        .select("shelf", "place", "product_id", "shelf_size", "crowd_share", (F.col("users") / F.col("shelf_users")).alias("share"))
+        .withColumn("share", F.col("users") / F.col("shelf_users"))
+        .select("shelf", "place", "product_id", "shelf_size", "crowd_share", "share")
     )

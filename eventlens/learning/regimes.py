@@ -51,7 +51,8 @@ def _assign(points: DataFrame, centres: Centres) -> tuple[DataFrame, Centres]:
     """Group the points by their nearest centre. Returns them with regime and distance, and the regimes' means."""
     distances = _distances(centres)
     grouped = points.withColumn("nearest", F.array_position(distances, F.array_min(distances)))
-    groups = sorted(grouped.groupBy("nearest").agg(F.array(*map(F.avg, AXES)).alias("mean")).collect(), key=lambda group: group.mean)
+    groups = grouped.groupBy("nearest").agg(F.array(*map(F.avg, AXES)).alias("mean")).collect()
+    groups.sort(key=lambda group: group.mean)
     means = [group.mean for group in groups]
     regime = F.array_position(F.lit([group.nearest for group in groups]).cast("array<bigint>"), F.col("nearest")) - 1
     numbered = grouped.withColumn("regime", regime.cast("int"))

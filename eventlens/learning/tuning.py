@@ -87,8 +87,8 @@ def _best_policy(decisions: DataFrame, policy: Policy, prices: Prices) -> Policy
     candidates = [current, *([sum(current) * part / WEIGHT_PARTS for part in parts] for parts in splits)]
 
     terms = scaling.risk_score(decisions, replace(policy, **dict.fromkeys(WEIGHTS, 1.0)))
-    lag, delay, trend, cost = (F.col("weights")[index] for index in range(len(WEIGHTS)))
-    score = lag * F.col("lag_term") + delay * F.col("delay_term") + trend * F.col("trend_term") - cost * F.col("cost_term")
+    lag, delay, trend, cost = (F.col("weights")[index] * F.col(term) for index, term in enumerate(scaling.TERMS))
+    score = lag + delay + trend - cost
     lowest, highest = (bound * THRESHOLD_STEPS_PER_UNIT for bound in THRESHOLD_RANGE)
     score_bin = F.floor(F.least(F.greatest(score * THRESHOLD_STEPS_PER_UNIT, F.lit(lowest - 1)), F.lit(highest)))
     if_high, if_low = _change_costs(policy, prices)

@@ -25,16 +25,17 @@ def bought_together(events: DataFrame, products_per_tile: int = 100) -> DataFram
     sized = items.join(sizes, "basket")
     products = materialize(
         sized.groupBy("product_id")
-        .agg(F.count("*").alias("baskets"), F.max(F.struct("size", "basket"))["basket"].alias("set_aside"))
+        .agg(F.count("*").alias("baskets"), F.max(F.struct("size", "basket"))["basket"].alias("largest"))
         .where(F.col("baskets") >= 2)
     )
-    remaining = sized.where(F.col("size") >= 2).join(products, "product_id").where(F.col("basket") != F.col("set_aside"))
+    remaining = sized.join(products, "product_id").where((F.col("size") >= 2) & (F.col("basket") != F.col("largest")))
     pairs = _count_meetings(remaining, products_per_tile)
 
     for side, other in ("ab", "ba"):
         facts = products.toDF(f"product_{side}", f"baskets_{side}", "basket")
         contents = items.select("basket", F.col("product_id").alias(f"product_{other}"), F.lit(1).alias(f"in_{side}"))
-        pairs = pairs.join(facts, f"product_{side}").join(contents, ["basket", f"product_{other}"], "left").drop("basket")
+        with_largest = pairs.join(facts, f"product_{side}")
+        pairs = with_largest.join(contents, ["basket", f"product_{other}"], "left").drop("basket")
 
     # If both products' largest baskets are shared, they are the same basket.
     together = F.col("meetings") + F.coalesce("in_a", "in_b", F.lit(0))

@@ -18,8 +18,7 @@ PLACE = ["log_partition", "log_offset"]
 
 def creation_times(log: DataFrame) -> DataFrame:
     """The place and ``created_ms`` of each message that says when its event happened."""
-    parsed = with_body(log, timestamp="variant")
-    timed = with_parsed(parsed, "created_ms", created_millis(F.col("body.timestamp")))
+    timed = with_parsed(with_body(log, "timestamp"), "created_ms", created_millis(F.col("body.timestamp")))
     return timed.where(F.col("created_ms").isNotNull()).select(*PLACE, "created_ms")
 
 
@@ -51,9 +50,8 @@ def delay_histogram(
     return (
         delays.groupBy(*keys)
         .agg(*delay_measures(bounds))
-        .select(
-            *keys, F.inline(buckets).alias("le", "bucket_count"), F.col("processed").alias("total_count"), "delay_sum_ms"
-        )
+        .select(*keys, F.inline(buckets).alias("le", "bucket_count"), "processed", "delay_sum_ms")
+        .withColumnRenamed("processed", "total_count")
     )
 
 

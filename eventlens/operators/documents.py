@@ -13,8 +13,8 @@ DOCUMENT_FIELDS = (*TEXT_FIELDS, "time_text", "price")
 
 
 def created_millis(timestamp: Column) -> Column:
-    """Epoch milliseconds of a variant that is an ISO-8601 date-time or is such an integer already."""
-    return F.coalesce(json_text.as_integer(timestamp), F.unix_millis(parse_iso_time(timestamp.cast("string"))))
+    """Epoch milliseconds of a token that is an ISO-8601 date-time or is such an integer already."""
+    return F.coalesce(json_text.as_integer(timestamp), F.unix_millis(parse_iso_time(json_text.as_string(timestamp))))
 
 
 def conform_events(messages: DataFrame) -> DataFrame:
@@ -25,31 +25,23 @@ def conform_events(messages: DataFrame) -> DataFrame:
     """
     body = F.col("body")
     price = body["price"]
-    cast_price = F.when(json_text.json_type(price).isin("number", "boolean"), price.cast("double")).otherwise(
-        json_text.as_quoted_number(price)
-    )
-    nested = F.lit(False)
-    for name in TEXT_FIELDS:
-        nested |= json_text.json_type(body[name]).isin("object", "array")
+    fields = {
+        **{name: json_text.as_text(body[name]) for name in TEXT_FIELDS},
+        "time_text": json_text.as_text(body["timestamp"]),
+        "price": F.coalesce(
+            json_text.as_number(price),
+            json_text.as_quoted_number(price),
+            F.when(price == "true", 1.0).when(price == "false", 0.0),
+        ),
+        "created_ms": created_millis(body["timestamp"]),
+    }
     reason = (
         F.when(body.isNull(), "bad_json")
         .when(F.col("created_ms").isNull(), "bad_timestamp")
-        .when(F.col("price").isNull() & (price.cast("string") != ""), "bad_price")
-        .when(nested, "bad_field")
-    )
-    return (
-        with_body(messages, **dict.fromkeys(EVENT_FIELDS, "variant"))
-        .withColumns(
-            {
-                **{name: body[name].cast("string") for name in TEXT_FIELDS},
-                "time_text": body["timestamp"].cast("string"),
-                "price": cast_price,
-                "created_ms": created_millis(body["timestamp"]),
-            }
-        )
-        .withColumn("reason", reason)
-        .drop("body")
+        .when(F.col("price").isNull() & (json_text.as_text(price) != ""), "bad_price")
+        .when(F.greatest(*(json_text.is_nested(body[name]) for name in TEXT_FIELDS)), "bad_field")
     )
+    return with_body(messages, *EVENT_FIELDS).withColumns(fields).withColumn("reason", reason).drop("body")
 
 
 def split_rejects(conformed: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions import json_text, shop
 from eventlens.functions.times import parse_iso_time
-from eventlens.schemas import TEXT_FIELDS
+from eventlens.schemas import EVENT_FIELDS, TEXT_FIELDS
 
 LAKE_COLUMNS = ("product_id", "user_id", "event_type", "event_time", "price", "category")
 
@@ -28,10 +28,12 @@ def decode_payload(messages: DataFrame) -> DataFrame:
     return messages.withColumn("payload_text", json_text.utf8_text(F.col("payload")))
 
 
-def with_body(messages: DataFrame, **fields: str) -> DataFrame:
-    """Add ``body``: a struct of the payload's named fields, null unless the payload is one UTF-8 JSON object."""
-    body = json_text.parse_object(F.col("payload_text"), **fields)
-    return with_parsed(decode_payload(messages), "body", body).drop("payload_text")
+def with_body(messages: DataFrame, *fields: str) -> DataFrame:
+    """Add ``body``: the named fields as ``json_text`` tokens; null unless the payload is one UTF-8 JSON object."""
+    tokens = F.col("body")
+    body = F.struct(*(tokens[index].alias(name) for index, name in enumerate(fields)))
+    parsed = with_parsed(decode_payload(messages), "body", json_text.parse_fields(F.col("payload_text"), *fields))
+    return parsed.withColumn("body", F.when(tokens.isNotNull(), body)).drop("payload_text")
 
 
 def parse_events(messages: DataFrame, price_type: str = "double") -> DataFrame:
@@ -40,16 +42,12 @@ def parse_events(messages: DataFrame, price_type: str = "double") -> DataFrame:
     Non-strings in text fields become their JSON text. With ``price_type="int"`` only prices written as 32-bit
     integers are kept, as in the lake; with ``"double"`` any JSON number is.
     """
-    price = F.col("body.price")
-    prices = {"int": json_text.as_integer(price, "int"), "double": json_text.as_number(price)}
-    if price_type not in prices:
-        raise ValueError(f"price_type must be one of {sorted(prices)}, not {price_type!r}")
-    texts = (*TEXT_FIELDS, "timestamp")
-    return (
-        with_body(messages, **dict.fromkeys(texts, "string"), price="variant")
-        .withColumns({**{name: F.col("body")[name] for name in texts}, "price": prices[price_type]})
-        .drop("payload", "body")
-    )
+    if price_type not in ("int", "double"):
+        raise ValueError(f"price_type must be 'int' or 'double', not {price_type!r}")
+    body = F.col("body")
+    texts = {name: json_text.as_text(body[name]) for name in (*TEXT_FIELDS, "timestamp")}
+    price = json_text.as_integer(body["price"], "int") if price_type == "int" else json_text.as_number(body["price"])
+    return with_body(messages, *EVENT_FIELDS).withColumns({**texts, "price": price}).drop("payload", "body")
 
 
 def with_event_time(events: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""First-fit selection: walk intervals in order and take each one that starts once the last one taken has ended.
+"""First-fit selection: walk intervals by end and take each one that starts once the last one taken has ended.
 
 Every choice depends on the one before, so no window function can express it. Still, all that a slice of history
 needs from the past is the end of the last interval taken, and that can only change which of its first few intervals
@@ -6,11 +6,15 @@ is taken first. Each slice works out where it would end for each of those openin
 key, and the slices then make their choices in parallel.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from eventlens.operators.ordered import SLICE, Timeline
+from eventlens.functions.times import floor_to
+from eventlens.operators.ordered import SLICE
 from eventlens.session import materialize
 
 ALWAYS_FREE = np.iinfo(np.int64).min
@@ -28,14 +32,13 @@ def take_fitting(starts: np.ndarray, ends: np.ndarray, free_from: int) -> np.nda
     return np.array(taken, dtype=np.int64)
 
 
-def first_fit(intervals: DataFrame, timeline: Timeline) -> DataFrame:
+def first_fit(intervals: DataFrame, keys: Sequence[str], slice_width: int) -> DataFrame:
     """The rows taken from each key's intervals.
 
-    The BIGINT columns ``start`` and ``end`` bound a row's interval, with ``start < end``. Ends must rise along
-    the timeline.
+    The BIGINT columns ``start`` and ``end`` bound a row's interval, with ``start < end``; the ends of one key
+    differ. Pass instants as numbers, because Arrow would tie timestamp columns to the session's time zone.
     """
-    keys = list(timeline.keys)
-    rows = materialize(timeline.sliced(intervals))
+    rows = materialize(intervals.withColumn(SLICE, floor_to(F.col("end"), slice_width)))
     opening_schema = rows.select(*keys, SLICE, "start", "end").schema
 
     def openings_of(slice_rows: pa.Table) -> pa.Table:

@@ -1,6 +1,6 @@
 """Uploaded files and posted bodies on their way to the log. Only their JSON syntax is checked, not their fields."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions import json_text
@@ -10,44 +10,42 @@ from eventlens.operators.events import with_parsed
 MAX_BODY_BYTES = 100 * 1024
 
 
-def with_file_status(files: DataFrame) -> DataFrame:
-    """Add ``status``: ``ok`` if the whole file is one JSON array, else ``not_array`` or ``bad_json``."""
-    shape = F.col("_shape")
-    status = F.when(shape == "array", "ok").when(shape.isNotNull(), "not_array").otherwise("bad_json")
-    shaped = with_parsed(files, "_shape", json_text.json_shape(F.col("file_text")))
-    return shaped.withColumn("status", status).drop("_shape")
+def parse_files(files: DataFrame) -> DataFrame:
+    """Add ``status`` (ok, not_array or bad_json) and, if the whole file is one JSON array, its ``elements``."""
+    text = F.col("file_text")
+    status = (
+        F.when(F.col("elements").isNotNull(), "ok")
+        .when(json_text.parse_value(text).isNotNull(), "not_array")
+        .otherwise("bad_json")
+    )
+    return with_parsed(files, "elements", json_text.parse_array(text)).withColumn("status", status)
 
 
 def file_messages(files: DataFrame) -> DataFrame:
     """One ``message`` per element of every ``ok`` file. Any other file has one row with its status and no message."""
-    elements = F.posexplode_outer(_elements()).alias("element_index", "message")
-    return with_file_status(files).select("file_path", "status", elements)
+    elements = F.posexplode_outer("elements").alias("element_index", "element")
+    message = F.when(F.col("element_index").isNotNull(), json_text.as_json(F.col("element")))
+    return parse_files(files).select("file_path", "status", elements).withColumn("message", message).drop("element")
 
 
 def audit_files(files: DataFrame) -> DataFrame:
     """Per file: its status, how many events and what period it holds, and the earlier file that it repeats."""
-    fingerprint = F.sha2("file_text", 256).alias("fingerprint")
-    originals = (
-        files.groupBy(fingerprint)
-        .agg(F.min(F.struct("uploaded_at", "file_path"))["file_path"].alias("original"), F.count("*").alias("files"))
-        .where(F.col("files") > 1)
-    )
-    stamps = F.transform("elements", lambda element: F.from_json(element, "timestamp string")["timestamp"])
-    split = with_parsed(with_file_status(files), "elements", _elements())
-    summaries = with_parsed(split, "times", F.array_compact(F.transform(stamps, parse_iso_time))).select(
-        "file_path",
-        "status",
-        F.array_size("elements").cast("long").alias("element_count"),
-        F.array_size("times").cast("long").alias("timed_events"),
-        F.array_min("times").alias("first_event"),
-        F.array_max("times").alias("last_event"),
-        fingerprint,
-    )
-    return (
-        summaries.join(originals, "fingerprint", "left")
-        .withColumn("copy_of", F.nullif(F.col("original"), F.col("file_path")))
-        .drop("fingerprint", "original", "files")
+    is_ok, event_time = F.col("status") == "ok", parse_iso_time(F.col("time_text"))
+    contents = (
+        with_string_fields(file_messages(files), time_text="timestamp")
+        .groupBy("file_path", "status")
+        .agg(
+            F.when(is_ok, F.count("message")).alias("element_count"),
+            F.when(is_ok, F.count(event_time)).alias("timed_events"),
+            F.min(event_time).alias("first_event"),
+            F.max(event_time).alias("last_event"),
+        )
     )
+    texts = files.select("file_path", "uploaded_at", F.sha2("file_text", 256).alias("fingerprint"))
+    earliest = F.min(F.struct("uploaded_at", "file_path"))["file_path"]
+    originals = texts.groupBy("fingerprint").agg(earliest.alias("copy_of"))
+    copies = texts.join(originals, "fingerprint").where(F.col("file_path") != F.col("copy_of"))
+    return contents.join(copies.select("file_path", "copy_of"), "file_path", "left")
 
 
 def screen_requests(requests: DataFrame, max_bytes: int = MAX_BODY_BYTES) -> DataFrame:
@@ -55,7 +53,7 @@ def screen_requests(requests: DataFrame, max_bytes: int = MAX_BODY_BYTES) -> Dat
     body = F.col("request_body")
     outcome = (
         F.when(F.octet_length(body) > max_bytes, "too_large")
-        .when(json_text.json_shape(body).isin("object", "array"), "forwarded")
+        .when(json_text.is_nested(json_text.parse_value(body)), "forwarded")
         .otherwise("bad_json")
     )
     message = F.when(F.col("outcome") == "forwarded", json_text.one_line(body))
@@ -64,10 +62,6 @@ def screen_requests(requests: DataFrame, max_bytes: int = MAX_BODY_BYTES) -> Dat
 
 def with_string_fields(messages: DataFrame, **fields: str) -> DataFrame:
     """For each ``column=field``, add that top-level field of ``message`` where it is a JSON string."""
-    body = json_text.parse_object(F.col("message"), **dict.fromkeys(fields.values(), "variant"))
-    strings = {column: json_text.as_string(F.col("_body")[field]) for column, field in fields.items()}
-    return with_parsed(messages, "_body", body).withColumns(strings).drop("_body")
-
-
-def _elements() -> Column:
-    return F.when(F.col("status") == "ok", json_text.array_elements(F.col("file_text")))
+    parsed = with_parsed(messages, "_tokens", json_text.parse_fields(F.col("message"), *fields.values()))
+    strings = {column: json_text.as_string(F.col("_tokens")[index]) for index, column in enumerate(fields)}
+    return parsed.withColumns(strings).drop("_tokens")

@@ -11,6 +11,7 @@ from eventlens.functions.times import MINUTE, floor_time, micros, parse_iso_time
 from eventlens.operators.events import decode_payload, with_body, with_parsed
 from eventlens.operators.ordered import Timeline, with_previous, with_running
 from eventlens.schemas import EVENT_FIELDS
+from eventlens.session import materialize
 
 OFFSETS_PER_SLICE = 100_000
 
@@ -28,7 +29,10 @@ def field_profile(log: DataFrame) -> DataFrame:
     return (
         with_parsed(decode_payload(log), "members", json_text.parse_members(F.col("payload_text")))
         .select("appended_at", F.inline(effective))
-        .groupBy(F.col("key").alias("field_name"), json_text.json_type(F.col("value")).alias("json_type"))
+        .groupBy(
+            json_text.as_string(F.col("key")).alias("field_name"),
+            json_text.json_type(F.col("value")).alias("json_type"),
+        )
         .agg(
             F.count("*").alias("message_count"),
             F.min("appended_at").alias("first_seen"),
@@ -45,11 +49,11 @@ def late_events(
 
     An event is late if its window ends at or before the latest event time appended before it, less the lateness.
     """
-    parsed = with_body(log, event_type="string", timestamp="string")
+    event_time = parse_iso_time(json_text.as_string(F.col("body.timestamp")))
     arrivals = (
-        with_parsed(parsed, "event_time", parse_iso_time(F.col("body.timestamp")))
+        with_parsed(with_body(log, "event_type", "timestamp"), "event_time", event_time)
         .where(F.col("event_time").isNotNull())
-        .withColumn("event_type", F.col("body.event_type"))
+        .withColumn("event_type", json_text.as_string(F.col("body.event_type")))
         .groupBy(
             F.unix_micros("appended_at").alias("arrival"),
             shift(floor_time("event_time", window_seconds), window_seconds).alias("window_end"),
@@ -57,7 +61,7 @@ def late_events(
         .agg(shop.event_count(), shop.purchases(), F.max("event_time").alias("latest"))
     )
     timeline = Timeline.by_number([], "arrival", width=micros(MINUTE))
-    marked = with_running(arrivals, timeline, "high_mark", F.max, "latest", strictly_before=True)
+    marked = with_running(materialize(arrivals), timeline, "high_mark", F.max, "latest", strictly_before=True)
 
     def losses(lateness: int) -> Column:
         late = F.col("window_end") <= shift("high_mark", -lateness)
@@ -97,13 +101,13 @@ def price_losses(log: DataFrame) -> DataFrame:
         F.when(json_text.as_integer(price, "int").isNotNull(), "integer")
         .when(json_text.json_type(price) == "number", "other_number")
         .when(json_text.as_quoted_number(price).isNotNull(), "numeric_text")
-        .when(price.cast("string") != "", "other")
+        .when(json_text.as_text(price) != "", "other")
         .otherwise("missing")
     )
     amount = F.coalesce(json_text.as_number(price), json_text.as_quoted_number(price))
     return (
-        with_body(log, event_type="string", price="variant")
-        .where(F.col("body.event_type") == shop.PURCHASE)
+        with_body(log, "event_type", "price")
+        .where(json_text.as_string(F.col("body.event_type")) == shop.PURCHASE)
         .groupBy(form.alias("price_form"))
         .agg(F.count("*").alias("purchases"), F.sum(amount).alias("amount"))
         .withColumn("lost_amount", F.when(F.col("price_form") == "integer", 0.0).otherwise(F.col("amount")))

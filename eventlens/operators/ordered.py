@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from eventlens.functions.times import HOUR, floor_time, floor_to
+from eventlens.functions.times import HOUR, floor_to, micros
 
 SLICE = "_slice"
 _BORROWED = "_borrowed"
@@ -27,7 +27,7 @@ class Timeline:
 
     @classmethod
     def by_time(cls, keys: Sequence[str], clock: str, *tie_breaks: str, seconds: float = HOUR) -> "Timeline":
-        return cls(keys, (clock, *tie_breaks), floor_time(clock, seconds))
+        return cls(keys, (clock, *tie_breaks), floor_to(F.unix_micros(clock), micros(seconds)))
 
     @classmethod
     def by_number(cls, keys: Sequence[str], number: str, *, width: int) -> "Timeline":
@@ -132,7 +132,7 @@ def spells(df: DataFrame, timeline: Timeline, state: Column, level: Column) -> D
     goes_on = F.col("_opens_slice") & F.col("state").eqNullSafe(F.lag("state").over(lane))
     return (
         pieces.withColumn("_lane", F.when(inner, F.col(SLICE)))
-        .withColumn("_starts", ~goes_on)
+        .withColumns({"_starts": ~goes_on, "next_at": F.coalesce("next_at", F.lead("first_at").over(lane))})
         .withColumn("_spell", F.count_if("_starts").over(lane))
         .groupBy(*keys, "_lane", "_spell", "state")
         .agg(

@@ -18,13 +18,15 @@ from eventlens.policy import MIN_TREND_BASE, Policy
 from eventlens.session import materialize
 
 SIGNALS = ("consumer_lag", "p95_delay_ms", "in_rate", "out_rate")
+TERMS = ("lag_term", "delay_term", "trend_term", "cost_term")
 GAUGES = (*SIGNALS, "risk_score", "desired_replicas")
 ADVICE_COLUMNS = ("service", "tick_at", *SIGNALS, "replicas", "risk_score", "action", "desired_replicas")
 
+TICK_SLICE_SECONDS = 6 * HOUR
 
-def tick_timeline(*more_keys: str) -> Timeline:
-    """Each service's ticks in order, in slices of some 700 ticks."""
-    return Timeline.by_time(["service", *more_keys], "tick_at", seconds=6 * HOUR)
+
+def tick_timeline(keys: Sequence[str] = ("service",)) -> Timeline:
+    return Timeline.by_time(keys, "tick_at", seconds=TICK_SLICE_SECONDS)
 
 
 def distinct_ticks(ticks: DataFrame, *columns: str) -> DataFrame:
@@ -121,7 +123,9 @@ def policy_sweep(
     ticks: DataFrame, policy: Policy, up_confirms: Sequence[int] = (1, 2, 3), cooldowns: Sequence[int] = (0, 60, 120)
 ) -> DataFrame:
     """How often each service would have scaled under each combination of confirmations and cooldown."""
-    variants = [replace(policy, up_confirm=count, cooldown_seconds=pause) for count in up_confirms for pause in cooldowns]
+    variants = [
+        replace(policy, up_confirm=count, cooldown_seconds=pause) for count in up_confirms for pause in cooldowns
+    ]
     actions = _actions(_with_proposals(ticks, variants)).select("service", "variant", direction().alias("action"))
     blanks = ticks.select("service").distinct().withColumn("variant", F.explode(F.lit(list(range(len(variants))))))
     settings = (
@@ -175,7 +179,7 @@ def _with_proposals(ticks: DataFrame, variants: Sequence[Policy]) -> DataFrame:
             F.array(*(interval(variant, history) for variant in variants)).alias("intervals"),
         )
 
-    depth = max(max(variant.up_confirm, variant.down_confirm) for variant in variants)
+    depth = max(variant.longest_streak for variant in variants)
     return look_back(_readings(ticks), tick_timeline(), depth, propose)
 
 
@@ -186,5 +190,7 @@ def _actions(proposed: DataFrame, *kept: str) -> DataFrame:
         .select(*columns, F.posexplode("intervals").alias("variant", "interval"))
         .select(*columns, "variant", "interval.*")
         .where(F.col("start").isNotNull())
+        .withColumn("tick_at", F.unix_micros("tick_at"))
     )
-    return first_fit(proposals, tick_timeline("variant"))
+    taken = first_fit(proposals, ["service", "variant"], micros(TICK_SLICE_SECONDS))
+    return taken.withColumn("tick_at", F.timestamp_micros("tick_at"))

@@ -1,7 +1,6 @@
 """What recorded ticks say about each service: its cost, its breaches, its changes of size and its capacity."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,7 +45,7 @@ def recovery_time(
     p95 = F.col("p95_delay_ms")
     measured = ticks.where(~F.isnan(p95) & p95.isNotNull()).select(*keys, "tick_at", p95).distinct()
     return (
-        spells(measured, replace(tick_timeline(), keys=keys), state=p95 > target_ms, level=p95)
+        spells(measured, tick_timeline(keys), state=p95 > target_ms, level=p95)
         .where("state")
         .select(
             *keys,

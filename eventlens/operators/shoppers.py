@@ -16,7 +16,7 @@ INTEREST = ["user_id", "product_id"]
 
 def attributable(events: DataFrame) -> DataFrame:
     """The events that name a user, a product and a time."""
-    return events.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull() & F.col("event_time").isNotNull())
+    return events.where(F.isnotnull("user_id") & F.isnotnull("product_id") & F.isnotnull("event_time"))
 
 
 def purchase_funnel(events: DataFrame) -> DataFrame:
@@ -54,7 +54,8 @@ def purchase_funnel(events: DataFrame) -> DataFrame:
         journeys.groupBy("product_id")
         .agg(F.count("*").alias("viewers"), F.count_if(carted).alias("carters"), F.count_if(bought).alias("buyers"))
         .join(returning_buyers, "product_id", "left")
-        .select("product_id", "viewers", "carters", buyers.alias("buyers"), (buyers / F.col("viewers")).alias("conversion"))
+        .select("product_id", "viewers", "carters", buyers.alias("buyers"))
+        .withColumn("conversion", F.col("buyers") / F.col("viewers"))
     )
 
 

@@ -15,7 +15,11 @@ TICK_SECONDS = 30
 SCRAPE_SECONDS = 5
 
 # The names under which the producers, the consumers and the cluster publish their metrics.
-RATE_METRICS = {"in_rate": "events_sent_total", "out_rate": "events_processed_total", "fail_rate": "events_failed_total"}
+RATE_METRICS = {
+    "in_rate": "events_sent_total",
+    "out_rate": "events_processed_total",
+    "fail_rate": "events_failed_total",
+}
 DELAY_BUCKET = "processing_delay_ms_bucket"
 DELAY_COUNT = "processing_delay_ms_count"
 DELAY_SUM = "processing_delay_ms_sum"
@@ -126,7 +130,8 @@ def cpu_utilization(
 ) -> DataFrame:
     """Consumers' CPU use per service and minute against their request, and the replicas that would meet ``target``."""
     cores, consumers = F.sum("rate"), F.count("*")
-    needed = F.least(F.greatest(cores / (requested_cores * target), F.lit(bounds.min_replicas)), F.lit(bounds.max_replicas))
+    wanted = cores / (requested_cores * target)
+    needed = F.least(F.greatest(wanted, F.lit(bounds.min_replicas)), F.lit(bounds.max_replicas))
     return (
         minute_rates(series.select_series(samples, CPU_SECONDS, {"job": "consumer"}))
         .groupBy("service", "window_start")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventlens.operators import delivery, offsets
 from eventlens.session import scratch_folder
 from eventlens.sources.folders import replace_table
-from eventlens.sources.tables import read_table
+from eventlens.sources.tables import read_table, read_tables
 from eventlens.streaming import log_health
 from eventlens.streaming.replay import Replay, run_to_end
 
@@ -33,7 +33,7 @@ def delay_percentiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every partition's messages accounted for: delivered, skipped, waiting or delivered again."""
-    return delivery.delivery_audit(read_table(spark, tables_dir, "event_log"), read_table(spark, tables_dir, "deliveries"))
+    return delivery.delivery_audit(*read_tables(spark, tables_dir, "event_log", "deliveries"))
 
 
 def stream_delay_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from eventlens.sources.catalog import write_catalog
 from eventlens.sources.documents import FolderStore
 from eventlens.sources.folders import read_output
 from eventlens.sources.log import FolderLog
-from eventlens.sources.tables import batch_bytes, read_table, stream_table, table_path
+from eventlens.sources.tables import batch_bytes, read_table, read_tables, stream_table, table_path
 from eventlens.streaming.consumer import STORED_DOCUMENTS
 from eventlens.streaming.enrichment import WINDOW_COUNTS, write_window_counts
 from eventlens.streaming.replay import Replay, midpoint_micros, run_to_end
@@ -96,7 +96,7 @@ def parse_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def enrich_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lake's rows for the whole log, computed in one batch, as for rebuilding a lake."""
-    return events.lake_events(read_table(spark, tables_dir, "event_log"), read_table(spark, tables_dir, "product_catalog"))
+    return events.lake_events(*read_tables(spark, tables_dir, "event_log", "product_catalog"))
 
 
 def conform_events(spark: SparkSession, tables_dir: str) -> DataFrame:

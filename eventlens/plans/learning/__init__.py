@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.times import DAY, shift
 from eventlens.learning import anomalies, flow_rank, forecasts, propensity, recommendations, regimes, tuning
-from eventlens.sources.tables import read_table
+from eventlens.sources.tables import read_table, read_tables
 
 
 def input_rate_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -20,7 +20,7 @@ def sla_breach_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def risk_weight_tuning(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The weights and thresholds that best trade breaches against replica-minutes, beside the current ones."""
-    runs, ticks = (read_table(spark, tables_dir, name) for name in ("experiment_runs", "scaler_ticks"))
+    runs, ticks = read_tables(spark, tables_dir, "experiment_runs", "scaler_ticks")
     return tuning.tune_risk_score(runs, ticks)
 
 

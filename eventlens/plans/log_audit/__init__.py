@@ -6,14 +6,16 @@ from eventlens import schemas
 from eventlens.jobs.maintenance import quarantine_rejects
 from eventlens.operators import intake, log_audit
 from eventlens.session import scratch_folder
-from eventlens.sources.tables import read_table
+from eventlens.sources.log import FolderLog
+from eventlens.sources.tables import read_table, table_path
 from eventlens.streaming import log_health
 from eventlens.streaming.replay import Replay, run_to_end
 
 
 def message_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The messages that the consumer cannot store, each with its reason, as quarantined."""
-    return quarantine_rejects(read_table(spark, tables_dir, "event_log"), scratch_folder(spark, "quarantine"))
+    log = FolderLog(table_path(tables_dir, "event_log"))
+    return quarantine_rejects(spark, log, scratch_folder(spark, "quarantine"))
 
 
 def stream_drop_resends(spark: SparkSession, tables_dir: str) -> DataFrame:

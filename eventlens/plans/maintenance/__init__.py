@@ -8,7 +8,7 @@ from eventlens.operators.documents import reconcile_stores
 from eventlens.session import scratch_folder
 from eventlens.sources.catalog import read_catalog, write_catalog
 from eventlens.sources.documents import FolderStore
-from eventlens.sources.tables import read_table, table_path
+from eventlens.sources.tables import read_table, read_tables, table_path
 
 
 def window_counts_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,13 +37,13 @@ def catalog_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def catalog_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The products that shoppers meet but the catalog lacks."""
-    lake, products = (read_table(spark, tables_dir, name) for name in ("event_lake", "product_catalog"))
+    lake, products = read_tables(spark, tables_dir, "event_lake", "product_catalog")
     return catalog.catalog_gaps(lake, products)
 
 
 def store_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lake against the document store, day by day."""
-    return reconcile_stores(read_table(spark, tables_dir, "event_lake"), read_table(spark, tables_dir, "event_documents"))
+    return reconcile_stores(*read_tables(spark, tables_dir, "event_lake", "event_documents"))
 
 
 def document_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

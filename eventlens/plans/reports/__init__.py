@@ -9,14 +9,14 @@ from eventlens.operators.events import flatten_window
 from eventlens.session import scratch_folder
 from eventlens.sources.documents import FolderStore
 from eventlens.sources.folders import read_output
-from eventlens.sources.tables import batch_bytes, read_table, stream_table, table_path
+from eventlens.sources.tables import batch_bytes, read_table, read_tables, stream_table, table_path
 from eventlens.streaming import totals
 from eventlens.streaming.replay import run_to_end
 
 
 def revenue_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Purchase revenue per catalog category, from the stored documents, with fractional prices kept."""
-    documents, catalog = (read_table(spark, tables_dir, name) for name in ("event_documents", "product_catalog"))
+    documents, catalog = read_tables(spark, tables_dir, "event_documents", "product_catalog")
     return reports.revenue_by_catalog_category(documents, catalog)
 
 

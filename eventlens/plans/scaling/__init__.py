@@ -41,8 +41,9 @@ def stream_sla_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every tick's trend, the four terms of its risk, the score and its band."""
     scored = scaling.risk_score(scaling.rate_trend(_ticks(spark, tables_dir)), DEPLOYED_POLICY)
-    terms = ("lag_term", "delay_term", "trend_term", "cost_term")
-    return scaling.risk_band(scored, DEPLOYED_POLICY).select("service", "tick_at", "rate_trend", *terms, "risk_score", "band")
+    return scaling.risk_band(scored, DEPLOYED_POLICY).select(
+        "service", "tick_at", "rate_trend", *scaling.TERMS, "risk_score", "band"
+    )
 
 
 def scaling_advice(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 WITH marked AS (
     SELECT *,
-        event_time > lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) + INTERVAL 30 MINUTES AS after_break
+        event_time > lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) + INTERVAL 30 MINUTES
+            AS after_break
     FROM event_lake
     WHERE user_id IS NOT NULL AND event_time IS NOT NULL
 )

@@ -43,6 +43,11 @@ class Policy:
         if self.down_threshold > self.up_threshold:
             raise ValueError("down_threshold must not exceed up_threshold")
 
+    @property
+    def longest_streak(self) -> int:
+        """The most ticks that any decision looks back over."""
+        return max(self.up_confirm, self.down_confirm)
+
 
 DEFAULT_POLICY = Policy()
 DEPLOYED_POLICY = Policy(max_replicas=15)

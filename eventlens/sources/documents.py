@@ -57,7 +57,8 @@ class MongoStore:
 
     def read(self, spark: SparkSession, schema: str = schemas.DOCUMENTS) -> DataFrame:
         stored = folders.no_rows(spark, schema).withColumnRenamed("document_id", "_id").schema
-        return spark.read.load(format="mongodb", schema=stored, **self.options()).withColumnRenamed("_id", "document_id")
+        documents = spark.read.load(format="mongodb", schema=stored, **self.options())
+        return documents.withColumnRenamed("_id", "document_id")
 
     def append(self, documents: DataFrame, name: str) -> None:
         self._write(documents, "append")

@@ -27,7 +27,8 @@ def by_hash(key: str, partitions: int) -> Column:
 class KeyedTable:
     """A table with one row per combination of ``keys``, nulls included, and with one writer at a time.
 
-    ``partition`` must depend on the keys alone. Any Parquet reader can read the table.
+    New rows must have distinct keys too, and ``partition`` must depend on the keys alone.
+    Any Parquet reader can read the table.
     """
 
     spark: SparkSession
@@ -35,62 +36,67 @@ class KeyedTable:
     keys: Sequence[str]
     partition: Column
 
-    def create(self, rows: DataFrame) -> None:
-        """Start the table with ``rows``, all at once. If it exists, ``rows`` is not even computed."""
-        if not folders.exists(self.spark, self.path):
-            staging = folders.staging_path(self.path)
-            self._writer(self._placed(rows)).parquet(staging)
-            folders.move(self.spark, staging, self.path)
+    def create(self, rows: DataFrame) -> bool:
+        """Start the table with ``rows``, all at once. If it exists, ``rows`` is not computed and this returns false."""
+        if folders.exists(self.spark, self.path):
+            return False
+        staging = folders.staging_path(self.path)
+        self._writer(self._placed(rows)).parquet(staging)
+        folders.move(self.spark, staging, self.path)
+        return True
 
     def upsert(self, rows: DataFrame, newest_by: str | None = None) -> None:
-        """Replace stored rows with the same keys and insert the others.
+        """Replace the stored rows that have the same keys, and insert the others.
 
-        With ``newest_by``, the row that is highest in that column wins, whether it is new or stored.
+        With ``newest_by``, a stored row stays if it is higher in that column.
         """
-        values = self._values(rows)
-        precedence = F.struct(newest_by, "is_new") if newest_by else F.col("is_new")
+        same_keys = [F.col(f"stored.{key}").eqNullSafe(F.col(f"new.{key}")) for key in self.keys]
 
-        def merge(both: DataFrame) -> DataFrame:
-            winners = both.groupBy(PART, *self.keys).agg(F.max_by(F.struct(*values), precedence).alias("winner"))
-            return winners.select(PART, *self.keys, "winner.*")
+        def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
+            stored, new = stored.alias("stored"), new.alias("new")
+            if newest_by:
+                outdated = F.col(f"new.{newest_by}") < F.col(f"stored.{newest_by}")
+                new = new.join(stored, [*same_keys, outdated], "left_anti")
+            return stored.join(new, same_keys, "left_anti").unionByName(new)
 
         self._merge(rows, merge)
 
     def accumulate(self, rows: DataFrame, batch_name: str) -> None:
-        """Add the values of ``rows``, which has one row per key, to the stored ones.
+        """Add the values of ``rows`` to the stored ones.
 
         Every row remembers the last batch merged into its partition, so repeating the latest batch changes nothing,
         even if only some partitions had been rewritten.
         """
-        is_new = F.col("is_new")
-        repeated = F.bool_or(~is_new & (F.col(MERGED_FROM) == batch_name))
+        is_stored = F.col(MERGED_FROM).isNotNull()
+        repeated = F.bool_or(F.col(MERGED_FROM) == batch_name)
         sums = [
-            F.when(repeated, F.sum(F.when(~is_new, F.col(name)))).otherwise(F.sum(name)).alias(name)
-            for name in self._values(rows)
+            F.when(repeated, F.sum(F.when(is_stored, F.col(name)))).otherwise(F.sum(name)).alias(name)
+            for name in rows.columns
+            if name not in self.keys
         ]
+        stamp = F.lit(batch_name).alias(MERGED_FROM)
 
-        def merge(both: DataFrame) -> DataFrame:
-            return both.groupBy(PART, *self.keys).agg(*sums, F.lit(batch_name).alias(MERGED_FROM))
+        def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
+            both = stored.unionByName(new.drop(MERGED_FROM), allowMissingColumns=True)
+            return both.groupBy(PART, *self.keys).agg(*sums, stamp)
 
-        self._merge(rows.withColumn(MERGED_FROM, F.lit(batch_name)), merge)
+        self._merge(rows.select("*", stamp), merge)
 
-    def _merge(self, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
+    def _merge(self, rows: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        if self.create(rows):
+            return
         with cached(self._placed(rows)) as new:
             touched = [row[PART] for row in new.select(PART).distinct().collect()]
-            if not touched:
-                return
-            folders.make_folder(self.spark, self.path)
-            stored = self.spark.read.schema(new.schema).parquet(self.path).where(F.col(PART).isin(touched))
-            both = stored.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
-            self._writer(merge(both)).option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
-
-    def _values(self, rows: DataFrame) -> list[str]:
-        return [name for name in rows.columns if name not in self.keys]
+            if touched:
+                stored = self.spark.read.schema(new.schema).parquet(self.path).where(F.col(PART).isin(touched))
+                writer = self._writer(merge(stored, new)).option("partitionOverwriteMode", "dynamic")
+                writer.parquet(self.path, mode="overwrite")
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(PART, F.coalesce(self.partition.cast("string"), F.lit("none")))
 
-    @staticmethod
-    def _writer(rows: DataFrame) -> DataFrameWriter:
-        # Unlike a repartition, a rebalance spreads a large partition over several tasks.
-        return rows.hint("rebalance", PART).write.partitionBy(PART)
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        # A rebalance spreads a large partition over several tasks, but needs adaptive execution. A stateful stream
+        # turns that off in the session of its batches, so the union takes the rows into the table's own session.
+        own_rows = self.spark.range(0).select().unionByName(rows, allowMissingColumns=True)
+        return own_rows.hint("rebalance", PART).write.partitionBy(PART)

@@ -47,12 +47,14 @@ class FolderLog:
         return folders.stream_folder(spark, self.path, schemas.LOG, max_batch_bytes=self.max_batch_bytes)
 
     def tail(self, spark: SparkSession, checkpoint: str, since_micros: int | None = None) -> DataFrame:
-        past = self.read(spark)
-        if since_micros is not None:
-            past = past.where(F.col("appended_at") <= F.timestamp_micros(F.lit(since_micros)))
-        ends = past.groupBy("log_partition").agg(F.max("log_offset").alias("passed"))
-        folders.append_segment(ends, checkpoint, "start")
-        start = folders.read_folder(spark, f"{checkpoint}/start", "log_partition BIGINT, passed BIGINT")
+        # A query that has run before, even from the earliest message, must not jump to the end.
+        if not folders.exists(spark, f"{checkpoint}/offsets"):
+            past = self.read(spark)
+            if since_micros is not None:
+                past = past.where(F.col("appended_at") <= F.timestamp_micros(F.lit(since_micros)))
+            ends = past.groupBy("log_partition").agg(F.max("log_offset").alias("passed"))
+            folders.append_segment(ends, checkpoint, "start")
+        start = folders.read_output(spark, f"{checkpoint}/start", "log_partition BIGINT, passed BIGINT")
         is_new = F.col("passed").isNull() | (F.col("log_offset") > F.col("passed"))
         return self.stream(spark).join(start, "log_partition", "left").where(is_new).drop("passed")
 

@@ -10,12 +10,16 @@ _OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
 
 
 def read_event_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``.json`` files under ``path`` as rows of ``schemas.UPLOADS``. Spark passes over files of zero bytes."""
-    return _as_uploads(spark.read.load(path, "binaryFile", _FILES, **_OPTIONS))
+    """The ``.json`` files under ``path`` as rows of ``schemas.UPLOADS``; no text if a file is empty or not UTF-8."""
+    files = spark.read.load(path, "binaryFile", _FILES, **_OPTIONS)
+    # Spark lists files of zero bytes but scans none of them. The scan spells "file:///" as "file:/".
+    listed = spark.createDataFrame([(uri.replace(":///", ":/", 1),) for uri in files.inputFiles()], "path STRING")
+    empty = listed.subtract(files.select("_metadata.file_path"))
+    return _as_uploads(files.unionByName(empty, allowMissingColumns=True))
 
 
 def stream_event_files(spark: SparkSession, path: str) -> DataFrame:
-    """Like ``read_event_files``, but each file once, as it appears, however old its modification time is."""
+    """Each file that is not empty, once, as it appears, however old its modification time is."""
     return _as_uploads(spark.readStream.load(path, "binaryFile", _FILES, maxFileAge="36500d", **_OPTIONS))
 
 

@@ -21,7 +21,9 @@ BATCH_METRICS = "consumed_at TIMESTAMP, processed BIGINT, delay_sum_ms DOUBLE, b
 logger = logging.getLogger(__name__)
 
 
-def store_events(messages: DataFrame, store: DocumentStore, rejects: str, metrics: str, runner: Runner) -> StreamingQuery:
+def store_events(
+    messages: DataFrame, store: DocumentStore, rejects: str, metrics: str, runner: Runner
+) -> StreamingQuery:
     """Store each valid message once and quarantine the others; a bad message never stops the stream.
 
     Every batch also logs its processed count and delay histogram and appends them to ``metrics``. A message is

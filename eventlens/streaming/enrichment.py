@@ -8,7 +8,7 @@ from eventlens.operators.reports import windowed_counts
 from eventlens.sources.documents import DocumentStore
 from eventlens.streaming.runner import Runner
 
-WINDOW_COUNTS = "window STRUCT<start: TIMESTAMP, end: TIMESTAMP>, event_type STRING, category STRING, event_count BIGINT"
+WINDOW_COUNTS = "window STRUCT<start TIMESTAMP, end TIMESTAMP>, event_type STRING, category STRING, event_count BIGINT"
 
 
 def with_lateness(events: DataFrame, lateness: str = "1 minute") -> DataFrame:

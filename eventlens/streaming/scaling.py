@@ -37,6 +37,7 @@ _ADVISED = ADVICE.replace("tick_at TIMESTAMP", "micros BIGINT")
 _ADVICE_STATE = "recent_ticks ARRAY<BIGINT>, recent_bands ARRAY<INT>, last_rate DOUBLE, free_from BIGINT"
 _TRANSITIONS = "service STRING, alert_name STRING, micros BIGINT, observed DOUBLE, is_over BOOLEAN"
 _ALERT_STATE = "last_tick BIGINT, recently_over ARRAY<BOOLEAN>, is_on BOOLEAN"
+_KEEP_STATE = GroupStateTimeout.NoTimeout
 
 
 def streaming_advice(ticks: DataFrame, policy: Policy) -> DataFrame:
@@ -45,11 +46,8 @@ def streaming_advice(ticks: DataFrame, policy: Policy) -> DataFrame:
     prepared = scaling.with_fallbacks(ticks).withColumns(
         {**scaling.level_terms(policy), "more": more, "fewer": fewer, "micros": F.unix_micros("tick_at")}
     )
-    advised = (
-        prepared.drop("tick_at")
-        .groupBy("service")
-        .applyInPandasWithState(partial(_advise, policy), _ADVISED, _ADVICE_STATE, "append", GroupStateTimeout.NoTimeout)
-    )
+    services = prepared.drop("tick_at").groupBy("service")
+    advised = services.applyInPandasWithState(partial(_advise, policy), _ADVISED, _ADVICE_STATE, "append", _KEEP_STATE)
     # NaN comes back from pandas as null. Real nulls were replaced on the way in.
     restored = {name: F.coalesce(name, F.lit(math.nan)) for name in (*scaling.SIGNALS, "risk_score")}
     return advised.withColumns({**restored, "tick_at": F.timestamp_micros("micros")}).select(*scaling.ADVICE_COLUMNS)
@@ -68,13 +66,15 @@ def write_advice(ticks: DataFrame, output: str, runner: Runner, gauges: str, pol
     return runner.each_batch(streaming_advice(ticks, policy), publish)
 
 
-def gauge_snapshot(ticks: DataFrame, output: str, runner: Runner, policy: Policy, partitions: int = 4) -> StreamingQuery:
+def gauge_snapshot(
+    ticks: DataFrame, output: str, runner: Runner, policy: Policy, partitions: int = 4
+) -> StreamingQuery:
     """Keep each service's six latest gauges. An older tick never replaces a newer one, even from another run."""
     table = KeyedTable(ticks.sparkSession, output, ("service", "gauge_name"), by_hash("service", partitions))
+    latest = [F.max_by(name, "tick_at").alias(name) for name in ("tick_at", *scaling.GAUGES)]
 
     def refresh(batch: Batch) -> None:
-        latest = batch.rows.groupBy("service").agg(*(F.max_by(name, "tick_at").alias(name) for name in ("tick_at", *scaling.GAUGES)))
-        table.upsert(scaling.health_gauges(latest), newest_by="tick_at")
+        table.upsert(scaling.health_gauges(batch.rows.groupBy("service").agg(*latest)), newest_by="tick_at")
 
     return runner.each_batch(streaming_advice(ticks, policy), refresh)
 
@@ -87,14 +87,16 @@ def sla_alerts(ticks: DataFrame, output: str, runner: Runner, policy: Policy) ->
     """
     watched = {"delay": ("p95_delay_ms", policy.delay_target_ms), "lag": ("consumer_lag", policy.lag_target)}
     readings = (
-        F.struct(F.lit(name).alias("alert_name"), F.col(signal).alias("observed"), (F.col(signal) > limit).alias("is_over"))
+        F.struct(
+            F.lit(name).alias("alert_name"), F.col(signal).alias("observed"), (F.col(signal) > limit).alias("is_over")
+        )
         for name, (signal, limit) in watched.items()
     )
     transitions = (
         ticks.select("service", F.unix_micros("tick_at").alias("micros"), F.inline(F.array(*readings)))
         .where(F.col("observed").isNotNull() & ~F.isnan("observed"))
         .groupBy("service", "alert_name")
-        .applyInPandasWithState(partial(_debounce, policy), _TRANSITIONS, _ALERT_STATE, "append", GroupStateTimeout.NoTimeout)
+        .applyInPandasWithState(partial(_debounce, policy), _TRANSITIONS, _ALERT_STATE, "append", _KEEP_STATE)
         .select(
             "service",
             "alert_name",
@@ -129,8 +131,8 @@ def _advise(policy: Policy, _key: tuple, chunks: Iterable[pd.DataFrame], state:
     acts = np.isin(np.arange(len(at)), proposals[take_fitting(starts, ends[proposals], free_from)])
     busy_until = np.maximum.accumulate(np.where(acts, ends, free_from))
 
-    memory = max(policy.up_confirm, policy.down_confirm)
-    state.update((times[-memory:].tolist(), bands[-memory:].tolist(), float(ticks.in_rate.iloc[-1]), int(busy_until[-1])))
+    recent = slice(-policy.longest_streak, None)
+    state.update((times[recent].tolist(), bands[recent].tolist(), float(ticks.in_rate.iloc[-1]), int(busy_until[-1])))
     action = np.select([acts & (stepped > ticks.replicas), acts, at < busy_until], ["up", "down", "cooldown"], "hold")
     yield ticks[["service", "micros", *scaling.SIGNALS, "replicas"]].assign(
         risk_score=risk, action=action, desired_replicas=stepped.where(acts, ticks.replicas)
@@ -146,8 +148,7 @@ def _debounce(policy: Policy, _key: tuple, chunks: Iterable[pd.DataFrame], state
     needed = np.where(readings.is_over, policy.up_confirm, policy.down_confirm)
     confirmed = readings[_streak_lengths(over)[len(recently_over) :] >= needed]
     settled = bool(confirmed.is_over.iloc[-1]) if len(confirmed) else is_on
-    memory = max(policy.up_confirm, policy.down_confirm)
-    state.update((int(readings.micros.iloc[-1]), over[-memory:].tolist(), settled))
+    state.update((int(readings.micros.iloc[-1]), over[-policy.longest_streak :].tolist(), settled))
     yield confirmed[confirmed.is_over != confirmed.is_over.shift(fill_value=is_on)]
 
 

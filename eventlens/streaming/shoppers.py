@@ -1,6 +1,6 @@
 """Live views of shoppers: abandoned carts and the users who cause much of the traffic."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,24 +24,26 @@ def abandoned_carts(events: DataFrame, output: str, runner: Runner, lateness_sec
     query keeps the undecided carts, the purchases that a slightly late cart could still need, and the latest time.
     A cart that arrives later than ``lateness_seconds`` cannot be judged and is left out.
     """
-    undecided = CarryOver(runner, "user_id STRING, product_id STRING, event_type STRING, event_time TIMESTAMP, price INT")
+    events = events.select(*INTEREST, "event_type", "event_time", "price")
+    undecided = CarryOver(runner, events.schema.toDDL())
 
     def decide(batch: Batch) -> None:
         carried = undecided.before(batch)
-        too_late = shop.is_event(shop.CART) & (F.col("event_time") < shift(_latest(carried).scalar(), -lateness_seconds))
+        latest_before, latest = _latest_times(carried, batch.rows)
+        too_late = shop.is_event(shop.CART) & (F.col("event_time") < shift(latest_before, -lateness_seconds))
         known = batch.rows.where(~F.coalesce(too_late, F.lit(False))).unionByName(carried)
-        latest = _latest(batch.rows.unionByName(carried))
-        horizon = shift(latest.scalar(), -lateness_seconds)
+        horizon = shift(latest, -lateness_seconds)
         is_decided = shift("carted_at", CHECKOUT_SECONDS) < horizon
-        with cached(cart_outcomes(known).where(~F.col("purchased")).withColumn("decided", is_decided)) as unsold:
-            folders.append_segment(unsold.where("decided").select(*INTEREST, "carted_at", "price"), output, batch.name)
-            waiting = unsold.where(~F.col("decided")).select(
+        with cached(cart_outcomes(known).where(~F.col("purchased")).drop("purchased")) as unsold:
+            folders.append_segment(unsold.where(is_decided), output, batch.name)
+            waiting = unsold.where(~is_decided).select(
                 *INTEREST, F.lit(shop.CART).alias("event_type"), F.col("carted_at").alias("event_time"), "price"
             )
             purchases = filter_events(known, shop.PURCHASE).where(F.col("event_time") >= horizon)
-            undecided.leave(batch, waiting.unionByName(purchases).unionByName(latest, allowMissingColumns=True))
+            clock = carried.sparkSession.range(1, numPartitions=1).select(latest.alias("event_time"))
+            undecided.leave(batch, waiting.unionByName(purchases).unionByName(clock, allowMissingColumns=True))
 
-    return runner.each_batch(events.select(*INTEREST, "event_type", "event_time", "price"), decide)
+    return runner.each_batch(events, decide)
 
 
 def heavy_users(
@@ -71,9 +73,12 @@ def heavy_users(
             .write.parquet(output, mode="overwrite")
         )
 
-    users = with_body(messages, user_id="variant").select(json_text.as_string(F.col("body.user_id")).alias("user_id"))
+    users = with_body(messages, "user_id").select(json_text.as_string(F.col("body.user_id")).alias("user_id"))
     return runner.each_batch(users.where(~is_total), merge)
 
 
-def _latest(events: DataFrame) -> DataFrame:
-    return events.agg(F.max("event_time").alias("event_time"))
+def _latest_times(carried: DataFrame, arrived: DataFrame) -> list[Column]:
+    """The latest event time before and after the arrival of a batch, as constants."""
+    at = F.unix_micros("event_time")
+    times = carried.select(at.alias("before"), at.alias("after")).union(arrived.select(F.lit(None), at))
+    return [F.timestamp_micros(F.lit(latest)) for latest in times.agg(F.max("before"), F.max("after")).first()]

@@ -22,6 +22,11 @@ def connect(tables_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(sql: str, tables_dir: str) -> list[tuple]:
+    with connect(tables_dir) as connection:
+        return [tuple(row.values()) for row in connection.sql(sql).to_arrow_table().to_pylist()]
+
+
 def assert_matches_sql(actual: DataFrame, sql: str, tables_dir: str) -> None:
     with connect(tables_dir) as connection:
         expected = connection.sql(sql).to_arrow_table()
@@ -52,7 +57,7 @@ def _rows(table: pa.Table):
 
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [(math.isnan(value), round(value, 6) if math.isfinite(value) else 0) for value in row if isinstance(value, float)]
+    return exact, [math.inf if math.isnan(value) else round(value, 6) for value in row if isinstance(value, float)]
 
 
 def _same_value(got, wanted) -> bool:
