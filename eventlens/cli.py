@@ -201,7 +201,7 @@ def monitor(spark: SparkSession, args: Namespace) -> None:
 
 @command(
     "--tables",
-    name=dict(choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s"),
+    name=dict(choices=sorted(named_queries()), metavar="NAME", help="a name that the command `queries` lists"),
     output=dict(help="new Parquet folder for the result; without it, the first rows are shown"),
 )
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -213,8 +213,14 @@ def query(spark: SparkSession, args: Namespace) -> None:
         result.show(truncate=False)
 
 
+_commands.add_parser("queries", help="List the named queries.").set_defaults(run=None)
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
+    if args.run is None:
+        print("\n".join(f"{name}: {function.__doc__}" for name, function in named_queries().items()))
+        return 0
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("eventlens").setLevel(logging.INFO)
     try:

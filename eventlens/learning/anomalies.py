@@ -63,7 +63,7 @@ def telemetry_anomalies(
     )
     timeline = Timeline.by_time(["service", "pod", "signal"], "window_start", seconds=DAY)
     return (
-        spells(minutes.join(norms, ["service", "signal"]), timeline, state=direction, level=worst)
+        spells(minutes.join(norms, ["service", "signal"]), timeline, state=direction, worst=(F.max, worst))
         .where(F.col("state").isNotNull())
         .select(
             *timeline.keys,
@@ -71,6 +71,6 @@ def telemetry_anomalies(
             F.col("first_at").alias("started_at"),
             shift("last_at", MINUTE).alias("ended_at"),
             F.col("row_count").alias("minutes"),
-            "peak.*",
+            "worst.*",
         )
     )

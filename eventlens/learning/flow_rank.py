@@ -2,19 +2,20 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions import shop
-from eventlens.operators.events import filter_events
-from eventlens.operators.shoppers import attributable, product_moves
+from eventlens.functions.numbers import sum_or_zero
+from eventlens.operators.shoppers import product_arrivals
 from eventlens.session import materialize
 
-STEPS_PER_CHECKPOINT = 8
+STEPS_PER_CHECKPOINT = 6
 
-# Every jump goes through this extra node, which has no product id. A step is then one join and one aggregate over
-# the edges, with no total to hand around, and the products' shares among themselves stay the same.
-_HUB = "hub"
+# Every jump goes through this extra node. A step is then one join and one aggregate over the edges, with no total to
+# hand around, and the products' shares among themselves stay the same.
+_HUB = -1
+# The hub keeps some of its walkers for a step. Without that, they could swing between it and the products forever.
+_STAY_IN_HUB = 0.3
 
 
 def product_flow_rank(events: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
@@ -23,46 +24,46 @@ def product_flow_rank(events: DataFrame, damping: float = 0.85, tolerance: float
     The shopper follows one of the product's moves with probability ``damping``, and otherwise jumps to any product.
     The walk ends when no rank has changed by more than ``tolerance`` of itself in the last step.
     """
-    moves = materialize(product_moves(events))
-    ends = (
-        moves.select(F.col("target").alias("product_id"), F.col("moves").alias("moves_in"))
-        .unionByName(moves.select(F.col("source").alias("product_id"), F.col("moves").alias("moves_out")), True)
-        .unionByName(filter_events(attributable(events), shop.VIEW).select("product_id"), True)
-    )
-    counts = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("moves_in", "moves_out"))
-    products = materialize(ends.groupBy("product_id").agg(*counts).withColumn("node", _node("product_id")))
-    edges = materialize(_edges(moves, products, damping))
+    if not 0 <= damping < 1 or tolerance < 1e-13:
+        raise ValueError("The walk only settles with a damping below 1 and a tolerance above rounding errors")
+    arrivals = materialize(product_arrivals(events))
+    products = materialize(_move_counts(arrivals).withColumn("node", F.monotonically_increasing_id()))
+    edges = materialize(_edges(arrivals, products, damping))
     ranks = _settle(edges, tolerance).where(F.col("node") != _HUB)
     share = F.col("rank") / ranks.agg(F.sum("rank")).scalar()
     return products.join(ranks, "node").select("product_id", "moves_in", "moves_out", share.alias("flow_rank"))
 
 
-def _node(product_id: str) -> Column:
-    return F.concat(F.lit("product:"), product_id)
+def _move_counts(arrivals: DataFrame) -> DataFrame:
+    is_move = F.isnotnull("source")
+    inward = arrivals.select("product_id", F.when(is_move, F.col("views")).alias("moves_in"))
+    outward = arrivals.where(is_move).select(F.col("source").alias("product_id"), F.col("views").alias("moves_out"))
+    counts = (sum_or_zero(F.col(name)).alias(name) for name in ("moves_in", "moves_out"))
+    return inward.unionByName(outward, allowMissingColumns=True).groupBy("product_id").agg(*counts)
 
 
-def _edges(moves: DataFrame, products: DataFrame, damping: float) -> DataFrame:
+def _edges(arrivals: DataFrame, products: DataFrame, damping: float) -> DataFrame:
     """The ``chance`` of stepping from each ``node`` to each ``target``."""
-    followed = moves.join(products, F.col("source") == F.col("product_id")).select(
-        "node", _node("target").alias("target"), (damping * F.col("moves") / F.col("moves_out")).alias("chance")
+    followed = (
+        arrivals.join(products.select(F.col("product_id").alias("source"), "node", "moves_out"), "source")
+        .join(products.select("product_id", F.col("node").alias("target")), "product_id")
+        .select("node", "target", (damping * F.col("views") / F.col("moves_out")).alias("chance"))
     )
-    jump = F.when(F.col("moves_out") > 0, 1 - damping).otherwise(1.0)
-    into_hub = products.select("node", F.lit(_HUB), jump)
-    # The hub keeps some of its walkers for a step. Without that, they could swing between it and the products.
-    stay = 0.3
-    out_of_hub = products.select(F.lit(_HUB), "node", (1 - stay) / products.agg(F.count("*")).scalar())
-    within_hub = products.limit(1).select(F.lit(_HUB), F.lit(_HUB), F.lit(stay))
+    into_hub = products.select("node", F.lit(_HUB), F.when(F.col("moves_out") > 0, 1 - damping).otherwise(1.0))
+    out_of_hub = products.select(F.lit(_HUB), "node", (1 - _STAY_IN_HUB) / products.agg(F.count("*")).scalar())
+    within_hub = products.limit(1).select(F.lit(_HUB), F.lit(_HUB), F.lit(_STAY_IN_HUB))
     return followed.union(into_hub).union(out_of_hub).union(within_hub)
 
 
 def _settle(edges: DataFrame, tolerance: float) -> DataFrame:
     """Power iteration. Each row also carries its rank ``before`` the last step, so the test needs no join."""
-    ranks = edges.groupBy(F.col("target").alias("node")).agg(F.sum("chance").alias("rank"), F.lit(1.0).alias("before"))
+    target = F.col("target").alias("node")
     flows = [F.sum(F.col(name) * F.col("chance")).alias(name) for name in ("rank", "before")]
+    ranks = edges.groupBy(target).agg(F.sum("chance").alias("rank"), F.lit(1.0).alias("before"))
     change = math.inf
     while change > tolerance:
         for _ in range(STEPS_PER_CHECKPOINT):
-            ranks = edges.join(ranks, "node").groupBy(F.col("target").alias("node")).agg(*flows)
+            ranks = edges.join(ranks, "node").groupBy(target).agg(*flows)
         ranks = materialize(ranks)
         change = ranks.agg(F.max(F.abs(F.col("before") / F.col("rank") - 1))).first()[0] or 0.0
     return ranks

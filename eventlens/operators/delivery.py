@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.functions.times import DAY, MINUTE, floor_time, shift
+from eventlens.functions.times import HOUR, MINUTE, floor_time, seconds_between, shift
 from eventlens.operators.documents import created_millis
 from eventlens.operators.events import with_body, with_parsed
-from eventlens.operators.ordered import Timeline, with_running
+from eventlens.operators.ordered import Timeline, spells, with_previous, with_running
 
 # Upper bounds of the consumers' delay histogram, in milliseconds.
 DELAY_BOUNDS_MS = (10, 50, 100, 250, 500, 1000, 5000)
@@ -75,7 +75,7 @@ def event_counters(send_attempts: DataFrame, processed: DataFrame, step_seconds:
         .groupBy("pod", "counter_name", shift(floor_time("at", step_seconds), step_seconds).alias("step_end"))
         .agg(F.count("*").alias("increase"))
     )
-    timeline = Timeline.by_time(["pod", "counter_name"], "step_end", seconds=DAY)
+    timeline = Timeline.by_time(["pod", "counter_name"], "step_end", seconds=HOUR)
     return with_running(steps, timeline, "running_total", F.sum, "increase")
 
 
@@ -107,6 +107,45 @@ def delivery_audit(log: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
+def producer_outages(send_attempts: DataFrame) -> DataFrame:
+    """Each producer's spells of failed sends, from the first failure to the next instant without one."""
+    instants = send_attempts.groupBy("pod", "attempted_at").agg(F.count("error_text").alias("failures"))
+    timeline = Timeline.by_time(["pod"], "attempted_at", seconds=MINUTE)
+    return (
+        spells(instants, timeline, state=F.col("failures") > 0, failed_sends=(F.sum, F.col("failures")))
+        .where("state")
+        .select(
+            "pod",
+            F.col("first_at").alias("failed_at"),
+            F.col("next_at").alias("recovered_at"),
+            seconds_between("first_at", "next_at").alias("outage_seconds"),
+            "failed_sends",
+        )
+    )
+
+
+def partition_handovers(deliveries: DataFrame) -> DataFrame:
+    """Each time that a partition passed to another consumer, with the pause and the offsets that were read again.
+
+    This is the price of a change of replicas. Receipts at the same instant are ordered by offset, then by pod.
+    """
+    receipts = deliveries.select("log_partition", "received_at", "log_offset", "pod").distinct()
+    timeline = Timeline.by_time(["log_partition"], "received_at", "log_offset", "pod", seconds=MINUTE)
+    return (
+        with_previous(receipts, timeline, from_pod="pod", left_at="received_at", left_offset="log_offset")
+        .where(F.col("from_pod") != F.col("pod"))
+        .select(
+            "log_partition",
+            F.col("received_at").alias("resumed_at"),
+            F.col("log_offset").alias("resumed_offset"),
+            "from_pod",
+            F.col("pod").alias("to_pod"),
+            seconds_between("left_at", "received_at").alias("pause_seconds"),
+            F.greatest(F.col("left_offset") - F.col("log_offset") + 1, F.lit(0)).alias("rewound_offsets"),
+        )
+    )
+
+
 def drop_resends(messages: DataFrame, within_seconds: int = MINUTE, seen: DataFrame | None = None) -> DataFrame:
     """The messages whose payload was not also appended in the ``within_seconds`` before them, kept or not.
 

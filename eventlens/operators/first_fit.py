@@ -6,79 +6,83 @@ is taken first. Each slice works out where it would end for each of those openin
 key, and the slices then make their choices in parallel.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.times import floor_to
-from eventlens.operators.ordered import SLICE
 from eventlens.session import materialize
 
-ALWAYS_FREE = np.iinfo(np.int64).min
+ALWAYS_FREE = -(2**62)
 
 
-def take_fitting(starts: np.ndarray, ends: np.ndarray, free_from: int) -> np.ndarray:
-    """The positions taken among intervals sorted by end, when nothing may start before ``free_from``."""
+def take_fitting(starts: np.ndarray, ends: np.ndarray, free_from: int = ALWAYS_FREE) -> np.ndarray:
+    """The positions taken among intervals in the given order, when nothing may start before ``free_from``."""
     reach = np.maximum.accumulate(starts)
-    successor = np.searchsorted(reach, ends)
+    successors = np.searchsorted(reach, ends).tolist()
     taken = []
-    position = np.searchsorted(reach, free_from)
-    while position < len(starts):
+    position = int(np.searchsorted(reach, free_from))
+    while position < len(successors):
         taken.append(position)
-        position = successor[position]
+        position = successors[position]
     return np.array(taken, dtype=np.int64)
 
 
+def last_taken_by_opening(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """For each leading interval of a slice that could be taken first, the position that would be taken last."""
+    successors = np.searchsorted(np.maximum.accumulate(starts), ends)
+    last_taken = np.where(successors < len(ends), successors, np.arange(len(ends)))
+    for _ in range(len(ends).bit_length()):
+        last_taken = last_taken[last_taken]
+    # Whatever came before ended earlier than this slice's first interval, so it cannot block that one's successor.
+    return last_taken[: successors[0] + 1]
+
+
 def first_fit(intervals: DataFrame, keys: Sequence[str], slice_width: int) -> DataFrame:
     """The rows taken from each key's intervals.
 
-    The BIGINT columns ``start`` and ``end`` bound a row's interval, with ``start < end``; the ends of one key
-    differ. Pass instants as numbers, because Arrow would tie timestamp columns to the session's time zone.
+    The BIGINT columns ``start`` and ``end`` bound a row's interval, with ``start < end``; a key's ends all differ.
+    A task holds one slice of one key at a time, or one key's openings.
     """
-    rows = materialize(intervals.withColumn(SLICE, floor_to(F.col("end"), slice_width)))
-    opening_schema = rows.select(*keys, SLICE, "start", "end").schema
-
-    def openings_of(slice_rows: pa.Table) -> pa.Table:
-        return _openings(slice_rows).select(opening_schema.names)
-
-    openings = rows.select(*opening_schema.names).groupBy(*keys, SLICE).applyInArrow(openings_of, opening_schema)
-    chosen = openings.groupBy(*keys).applyInArrow(_chain_openings, opening_schema)
-    slices = rows.groupBy(*keys, SLICE).cogroup(chosen.groupBy(*keys, SLICE))
-    return slices.applyInArrow(_take_from_opening, rows.schema).drop(SLICE)
-
-
-def _openings(slice_rows: pa.Table) -> pa.Table:
-    """The intervals that could be taken first, each with the ``end`` that the slice would then reach."""
-    ordered = slice_rows.sort_by("end")
-    starts, ends = ordered["start"].to_numpy(), ordered["end"].to_numpy()
-    reach = np.maximum.accumulate(starts)
-    successor = np.searchsorted(reach, ends)
-    last_taken = np.where(successor < len(ends), successor, np.arange(len(ends)))
-    for _ in range(len(ends).bit_length()):
-        last_taken = last_taken[last_taken]
-    # Whatever came before ended earlier than this slice's first interval, so it cannot block that one's successor.
-    _, candidates = np.unique(reach[: successor[0] + 1], return_index=True)
-    return ordered.take(candidates).drop_columns("end").append_column("end", pa.array(ends[last_taken[candidates]]))
-
-
-def _chain_openings(openings: pa.Table) -> pa.Table:
-    """For each slice of one key, the opening that the slices before it lead to, if any."""
-    ordered = openings.sort_by([(SLICE, "ascending"), ("start", "ascending")])
-    chosen, free_from, settled = [], ALWAYS_FREE, None
-    columns = (ordered[name].to_pylist() for name in (SLICE, "start", "end"))
-    for position, (slice_id, start, end) in enumerate(zip(*columns)):
-        if slice_id != settled and start >= free_from:
-            chosen.append(position)
-            free_from, settled = end, slice_id
-    return ordered.take(chosen)
-
-
-def _take_from_opening(slice_rows: pa.Table, opening: pa.Table) -> pa.Table:
-    if not opening.num_rows:
-        return slice_rows.slice(0, 0)
-    ordered = slice_rows.sort_by("end")
-    free_from = opening["start"][0].as_py()
-    return ordered.take(take_fitting(ordered["start"].to_numpy(), ordered["end"].to_numpy(), free_from))
+    member = F.struct("end", *(name for name in intervals.columns if name not in (*keys, "end")))
+    members = F.col("members")
+    slices = materialize(
+        intervals.groupBy(*keys, floor_to(F.col("end"), slice_width).alias("slice")).agg(
+            F.sort_array(F.collect_list(member)).alias("members")
+        )
+    )
+    exits = _positions(last_taken_by_opening, members["start"], members["end"])
+    opening = F.struct(
+        "slice", "first", members[F.col("first")]["start"].alias("start"), members[F.col("last")]["end"].alias("end")
+    )
+    chosen = (
+        slices.select("*", F.posexplode(exits).alias("first", "last"))
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(opening)).alias("members"))
+        .select(*keys, F.inline(_taken(members)))
+    )
+    same_slice = [F.col(f"slices.{name}").eqNullSafe(F.col(f"chosen.{name}")) for name in (*keys, "slice")]
+    return (
+        slices.alias("slices")
+        .join(chosen.alias("chosen"), same_slice)
+        .select("slices.*", F.inline(_taken(members, F.col("chosen.start"))))
+        .select(*intervals.columns)
+    )
+
+
+def _taken(members: Column, *free_from: Column) -> Column:
+    positions = _positions(take_fitting, members["start"], members["end"], *free_from)
+    return F.transform(positions, lambda position: members[position])
+
+
+def _positions(function: Callable[..., np.ndarray], *arguments: Column) -> Column:
+    """Apply a NumPy function to each row's arrays, a batch of rows at a time."""
+
+    @F.pandas_udf("array<bigint>")
+    def apply(*columns: pd.Series) -> pd.Series:
+        return pd.Series([function(*row) for row in zip(*columns)], dtype=object)
+
+    return apply(*arguments)

@@ -94,6 +94,26 @@ def offset_gaps(log: DataFrame) -> DataFrame:
     )
 
 
+def partition_balance(log: DataFrame, window_seconds: int = 10 * MINUTE) -> DataFrame:
+    """Per window, how evenly the messages are spread over the partitions, and how many consumers can help.
+
+    A partition has one consumer at a time, so no number of replicas is faster than ``useful_consumers`` of them.
+    """
+    messages = F.col("messages")
+    return (
+        log.groupBy(floor_time("appended_at", window_seconds).alias("window_start"), "log_partition")
+        .agg(F.count("*").alias("messages"))
+        .groupBy("window_start")
+        .agg(
+            F.sum(messages).alias("message_count"),
+            F.count("*").alias("active_partitions"),
+            F.min(F.struct(-messages, "log_partition"))["log_partition"].alias("busiest_partition"),
+            (F.max(messages) / F.sum(messages)).alias("busiest_share"),
+            (F.sum(messages) / F.max(messages)).alias("useful_consumers"),
+        )
+    )
+
+
 def price_losses(log: DataFrame) -> DataFrame:
     """Purchases by the form of their price, and the amount that the lake's integer prices lose in each form."""
     price = F.col("body.price")

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.times import DAY, seconds_between
+from eventlens.functions.times import MINUTE, seconds_between
 from eventlens.operators.ordered import Timeline, spells, with_running
 
 PARTITION = ["consumer_group", "topic", "partition_id"]
-OFFSETS_PER_SLICE = 1_000_000
+OFFSETS_PER_SLICE = 100_000
+POLL_SLICE_SECONDS = 5 * MINUTE
 
 
 def _lag() -> Column:
@@ -69,8 +70,9 @@ def stalled_partitions(offsets: DataFrame, min_seconds: float = 30) -> DataFrame
     """Spells of at least ``min_seconds`` in which a partition was behind and its commit did not move."""
     polls = _distinct_polls(offsets.where(F.col("committed_offset") >= 0))
     stuck_at = F.when(_lag() > 0, F.col("committed_offset"))
+    timeline = Timeline.by_time(PARTITION, "polled_at", seconds=POLL_SLICE_SECONDS)
     return (
-        spells(polls, Timeline.by_time(PARTITION, "polled_at", seconds=DAY), state=stuck_at, level=_lag())
+        spells(polls, timeline, state=stuck_at, peak_lag=(F.max, _lag()))
         .where(F.col("state").isNotNull() & (seconds_between("first_at", "last_at") >= min_seconds))
         .select(
             *PARTITION,
@@ -78,7 +80,7 @@ def stalled_partitions(offsets: DataFrame, min_seconds: float = 30) -> DataFrame
             F.col("last_at").alias("stalled_to"),
             F.col("row_count").alias("poll_count"),
             F.col("state").alias("committed_offset"),
-            F.col("peak").alias("peak_lag"),
+            "peak_lag",
             F.col("next_at").isNull().alias("ongoing"),
         )
     )

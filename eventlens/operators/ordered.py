@@ -11,11 +11,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from eventlens.functions.times import HOUR, floor_to, micros
+from eventlens.functions.times import floor_to, micros
 
-SLICE = "_slice"
+_SLICE = "_slice"
 _BORROWED = "_borrowed"
 
+# An aggregate that can be applied again to its own partial results: `F.sum`, `F.min` or `F.max`.
+Combine = Callable[[Column | str], Column]
+
 
 @dataclass(frozen=True)
 class Timeline:
@@ -26,7 +29,7 @@ class Timeline:
     slice_of: Column
 
     @classmethod
-    def by_time(cls, keys: Sequence[str], clock: str, *tie_breaks: str, seconds: float = HOUR) -> "Timeline":
+    def by_time(cls, keys: Sequence[str], clock: str, *tie_breaks: str, seconds: float) -> "Timeline":
         return cls(keys, (clock, *tie_breaks), floor_to(F.unix_micros(clock), micros(seconds)))
 
     @classmethod
@@ -34,11 +37,11 @@ class Timeline:
         return cls(keys, (number,), floor_to(F.col(number), width))
 
     def sliced(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(SLICE, self.slice_of)
+        return df.withColumn(_SLICE, self.slice_of)
 
     def within_slice(self, *, descending: bool = False) -> WindowSpec:
         direction = F.desc if descending else F.asc
-        return Window.partitionBy(*self.keys, SLICE).orderBy(*map(direction, self.order))
+        return Window.partitionBy(*self.keys, _SLICE).orderBy(*map(direction, self.order))
 
 
 def look_back(
@@ -56,8 +59,8 @@ def look_back(
     )
     following = Window.partitionBy(*timeline.keys).orderBy(*timeline.order).rowsBetween(1, depth)
     borrowed = (
-        tails.withColumn("_borrowers", F.array_remove(F.collect_set(SLICE).over(following), F.col(SLICE)))
-        .withColumn(SLICE, F.explode("_borrowers"))
+        tails.withColumn("_borrowers", F.array_remove(F.collect_set(_SLICE).over(following), F.col(_SLICE)))
+        .withColumn(_SLICE, F.explode("_borrowers"))
         .drop("_borrowers")
     )
     return _without_borrowed(compute(_with_borrowed(rows, borrowed), timeline.within_slice()))
@@ -76,20 +79,20 @@ def with_running(
     df: DataFrame,
     timeline: Timeline,
     name: str,
-    combine: Callable[[str], Column],
+    combine: Combine,
     value: str,
     *,
     strictly_before: bool = False,
 ) -> DataFrame:
-    """Add ``name``: the running ``F.sum``, ``F.min`` or ``F.max`` of ``value`` up to the row and its ties.
+    """Add ``name``: ``combine`` of ``value`` over the key's rows up to the row and its ties.
 
     With ``strictly_before`` the row and its ties are left out; the order must then be one integer column.
     """
     rows = timeline.sliced(df)
-    earlier = Window.partitionBy(*timeline.keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*timeline.keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     # One row per slice stands for all earlier slices. Its order columns are null, so it sorts first.
     carried = (
-        rows.groupBy(*timeline.keys, SLICE)
+        rows.groupBy(*timeline.keys, _SLICE)
         .agg(combine(value).alias(value))
         .withColumn(value, combine(value).over(earlier))
     )
@@ -99,11 +102,11 @@ def with_running(
     return _without_borrowed(_with_borrowed(rows, carried).withColumn(name, combine(value).over(frame)))
 
 
-def spells(df: DataFrame, timeline: Timeline, state: Column, level: Column) -> DataFrame:
+def spells(df: DataFrame, timeline: Timeline, state: Column, **measures: tuple[Combine, Column]) -> DataFrame:
     """One row per longest stretch of consecutive rows with equal ``state``; null is a state like any other.
 
-    Columns: the keys, ``state``, ``first_at``, ``last_at``, ``row_count``, ``peak`` (the largest ``level``) and
-    ``next_at`` (where the next spell starts; null for a key's last one). The order must be one column without ties.
+    Columns: the keys, ``state``, ``first_at``, ``last_at``, ``row_count``, each ``name=(combine, value)`` of
+    ``measures``, and ``next_at``, where the next spell starts, if any. The order must be one column without ties.
     """
     (clock,) = timeline.order
     keys = list(timeline.keys)
@@ -114,15 +117,15 @@ def spells(df: DataFrame, timeline: Timeline, state: Column, level: Column) -> D
         .withColumn("state", state)
         .withColumn("_changed", changed)
         .withColumn("_piece", F.count_if("_changed").over(in_slice))
-        .groupBy(*keys, SLICE, "_piece", "state")
+        .groupBy(*keys, _SLICE, "_piece", "state")
         .agg(
             F.min(clock).alias("first_at"),
             F.max(clock).alias("last_at"),
             F.count("*").alias("row_count"),
-            F.max(level).alias("peak"),
+            *(combine(value).alias(name) for name, (combine, value) in measures.items()),
         )
     )
-    neighbours = Window.partitionBy(*keys, SLICE).orderBy("first_at")
+    neighbours = Window.partitionBy(*keys, _SLICE).orderBy("first_at")
     pieces = pieces.withColumns(
         {"_opens_slice": F.row_number().over(neighbours) == 1, "next_at": F.lead("first_at").over(neighbours)}
     )
@@ -131,7 +134,7 @@ def spells(df: DataFrame, timeline: Timeline, state: Column, level: Column) -> D
     lane = Window.partitionBy(*keys, "_lane").orderBy("first_at")
     goes_on = F.col("_opens_slice") & F.col("state").eqNullSafe(F.lag("state").over(lane))
     return (
-        pieces.withColumn("_lane", F.when(inner, F.col(SLICE)))
+        pieces.withColumn("_lane", F.when(inner, F.col(_SLICE)))
         .withColumns({"_starts": ~goes_on, "next_at": F.coalesce("next_at", F.lead("first_at").over(lane))})
         .withColumn("_spell", F.count_if("_starts").over(lane))
         .groupBy(*keys, "_lane", "_spell", "state")
@@ -139,7 +142,7 @@ def spells(df: DataFrame, timeline: Timeline, state: Column, level: Column) -> D
             F.min("first_at").alias("first_at"),
             F.max("last_at").alias("last_at"),
             F.sum("row_count").alias("row_count"),
-            F.max("peak").alias("peak"),
+            *(combine(name).alias(name) for name, (combine, _) in measures.items()),
             F.max_by("next_at", "first_at").alias("next_at"),
         )
         .drop("_lane", "_spell")
@@ -153,4 +156,4 @@ def _with_borrowed(rows: DataFrame, borrowed: DataFrame) -> DataFrame:
 
 
 def _without_borrowed(rows: DataFrame) -> DataFrame:
-    return rows.where(~F.col(_BORROWED)).drop(_BORROWED, SLICE)
+    return rows.where(~F.col(_BORROWED)).drop(_BORROWED, _SLICE)

@@ -126,19 +126,11 @@ def activity_rollup(events: DataFrame) -> DataFrame:
     ``depth`` is the number of columns grouped by, which tells a subtotal's nulls from real ones.
     """
     levels = ("event_date", "category", "event_type")
-    per_user = (
-        events.withColumn("event_date", utc_date("event_time"))
-        .groupBy(*levels, "user_id")
-        .agg(shop.event_count(), shop.revenue())
-    )
+    depth = (len(levels) - F.bit_count(F.grouping_id())).alias("depth")
     return (
-        per_user.rollup(*levels)
-        .agg(
-            (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
-            F.sum("event_count").alias("event_count"),
-            F.count_distinct("user_id").alias("user_count"),
-            F.sum("revenue").alias("revenue"),
-        )
+        events.withColumn("event_date", utc_date("event_time"))
+        .rollup(*levels)
+        .agg(depth, shop.event_count(), F.count_distinct("user_id").alias("user_count"), shop.revenue())
         .select("depth", *levels, "event_count", "user_count", "revenue")
     )
 

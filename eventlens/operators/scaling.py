@@ -22,7 +22,7 @@ TERMS = ("lag_term", "delay_term", "trend_term", "cost_term")
 GAUGES = (*SIGNALS, "risk_score", "desired_replicas")
 ADVICE_COLUMNS = ("service", "tick_at", *SIGNALS, "replicas", "risk_score", "action", "desired_replicas")
 
-TICK_SLICE_SECONDS = 6 * HOUR
+TICK_SLICE_SECONDS = HOUR
 
 
 def tick_timeline(keys: Sequence[str] = ("service",)) -> Timeline:
@@ -190,7 +190,5 @@ def _actions(proposed: DataFrame, *kept: str) -> DataFrame:
         .select(*columns, F.posexplode("intervals").alias("variant", "interval"))
         .select(*columns, "variant", "interval.*")
         .where(F.col("start").isNotNull())
-        .withColumn("tick_at", F.unix_micros("tick_at"))
     )
-    taken = first_fit(proposals, ["service", "variant"], micros(TICK_SLICE_SECONDS))
-    return taken.withColumn("tick_at", F.timestamp_micros("tick_at"))
+    return first_fit(proposals, ["service", "variant"], micros(TICK_SLICE_SECONDS))

@@ -13,7 +13,12 @@ from eventlens.operators.ordered import Timeline, with_previous
 
 SERIES = ["service", "pod", "metric_name", "labels"]
 LOOKBACK_SECONDS = 5 * MINUTE
-STEPS_PER_SLICE = 720
+SCRAPE_SLICE_SECONDS = 5 * MINUTE
+SPANS_PER_SLICE = 5
+
+
+def scrape_timeline(keys: Sequence[str] = tuple(SERIES)) -> Timeline:
+    return Timeline.by_time(keys, "sampled_at", seconds=SCRAPE_SLICE_SECONDS)
 
 
 def select_series(samples: DataFrame, metric_name: str, labels: Mapping[str, str] | None = None) -> DataFrame:
@@ -46,9 +51,7 @@ def finite_points(samples: DataFrame) -> DataFrame:
 
 def increments(samples: DataFrame) -> DataFrame:
     """For each counter sample after its series' first: its ``increment``, over how many ``seconds``, and ``reset``."""
-    points = with_previous(
-        finite_points(samples), Timeline.by_time(SERIES, "sampled_at"), before="sample_value", before_at="sampled_at"
-    )
+    points = with_previous(finite_points(samples), scrape_timeline(), before="sample_value", before_at="sampled_at")
     return points.where(F.col("before_at").isNotNull()).select(
         *SERIES,
         "sampled_at",
@@ -67,9 +70,11 @@ def sample_series(
     null values are ignored.
     """
     step = micros(step_seconds)
+    cell = (ceil_to(F.unix_micros("sampled_at"), step), *SERIES)
+    # This aggregate sorts its rows. With a hash as the first key, it rarely has to compare the long ones.
     latest = (
         with_label_set(samples.where(F.col("sample_value").isNotNull()))
-        .groupBy(ceil_to(F.unix_micros("sampled_at"), step), *SERIES)
+        .groupBy(F.xxhash64(*cell), *cell)
         .agg(F.max(F.struct("sampled_at", "sample_value")).alias("latest"))
         .select(*SERIES, "latest.*")
     )
@@ -198,7 +203,7 @@ def _with_reach(points: DataFrame, step: int, span: int) -> DataFrame:
     The grid is cut into slices, and a point that reaches into two of them gets a row in each. A ``slice`` of a
     series therefore has all the points its steps need, and no task has to see a whole series.
     """
-    at, width = F.unix_micros("sampled_at"), step * STEPS_PER_SLICE
+    at, width = F.unix_micros("sampled_at"), step * math.ceil(SPANS_PER_SLICE * max(span, step) / step)
     first, last = ceil_to(at, step), floor_to(at + span, step)
     return (
         points.where(first <= last)

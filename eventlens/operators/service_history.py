@@ -45,7 +45,7 @@ def recovery_time(
     p95 = F.col("p95_delay_ms")
     measured = ticks.where(~F.isnan(p95) & p95.isNotNull()).select(*keys, "tick_at", p95).distinct()
     return (
-        spells(measured, tick_timeline(keys), state=p95 > target_ms, level=p95)
+        spells(measured, tick_timeline(keys), state=p95 > target_ms, peak_p95_ms=(F.max, p95))
         .where("state")
         .select(
             *keys,
@@ -53,7 +53,7 @@ def recovery_time(
             F.col("next_at").alias("recovered_at"),
             seconds_between("first_at", "next_at").alias("recovery_seconds"),
             F.col("row_count").alias("breach_ticks"),
-            F.col("peak").alias("peak_p95_ms"),
+            "peak_p95_ms",
         )
     )
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions import shop
-from eventlens.functions.times import DAY, MINUTE, floor_time, shift, time_steps
+from eventlens.functions.times import DAY, HOUR, MINUTE, floor_time, shift, time_steps
 from eventlens.operators.events import filter_events
 from eventlens.operators.ordered import Timeline, with_previous
 
@@ -65,10 +65,8 @@ def user_sessions(events: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> Da
     No visit can end inside a period as long as the gap, so visits are found on one row per user and period.
     """
     period = ["user_id", "period"]
-    activity = (
-        events.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
-        .withColumn("period", floor_time("event_time", gap_seconds))
-    )
+    timed = events.where(F.isnotnull("user_id") & F.isnotnull("event_time"))
+    activity = timed.withColumn("period", floor_time("event_time", gap_seconds))
     in_order = Window.partitionBy("user_id").orderBy("period")
     goes_on = F.col("first_at") <= shift(F.lag("last_at").over(in_order), gap_seconds)
     visits = (
@@ -120,13 +118,13 @@ def cart_outcomes(events: DataFrame, checkout_seconds: int = CHECKOUT_SECONDS) -
     )
 
 
-def product_moves(events: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
-    """How many ``moves`` lead from a view of ``source`` straight to a view of ``target`` within one visit."""
+def product_arrivals(events: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
+    """Each product's distinct ``views`` by ``source``: another product viewed just before in the visit, or null."""
     views = filter_events(attributable(events), shop.VIEW).select(*INTEREST, "event_time").distinct()
-    timeline = Timeline.by_time(["user_id"], "event_time", "product_id")
+    timeline = Timeline.by_time(["user_id"], "event_time", "product_id", seconds=HOUR)
+    is_move = (F.col("before") != F.col("product_id")) & (F.col("event_time") <= shift("before_at", gap_seconds))
     return (
-        with_previous(views, timeline, source="product_id", left_at="event_time")
-        .where((F.col("source") != F.col("product_id")) & (F.col("event_time") <= shift("left_at", gap_seconds)))
-        .groupBy("source", F.col("product_id").alias("target"))
-        .agg(F.count("*").alias("moves"))
+        with_previous(views, timeline, before="product_id", before_at="event_time")
+        .groupBy(F.when(is_move, F.col("before")).alias("source"), "product_id")
+        .agg(F.count("*").alias("views"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.labels import is_series, label_value
 from eventlens.functions.times import DAY, MINUTE, ceil_time, floor_time, seconds_between, shift, time_steps
 from eventlens.operators import series
-from eventlens.operators.ordered import Timeline, with_previous
+from eventlens.operators.ordered import with_previous
 from eventlens.policy import DEPLOYED_POLICY, Policy
 
 TICK_SECONDS = 30
@@ -150,7 +150,7 @@ def scrape_health(samples: DataFrame, scrape_seconds: float = SCRAPE_SECONDS) ->
     instants = samples.select(*pod, "sampled_at").distinct()
     gap = seconds_between("before_at", "sampled_at")
     scrapes = (
-        with_previous(instants, Timeline.by_time(pod, "sampled_at"), before_at="sampled_at")
+        with_previous(instants, series.scrape_timeline(pod), before_at="sampled_at")
         .groupBy(*pod)
         .agg(
             F.count("*").alias("scrape_count"),

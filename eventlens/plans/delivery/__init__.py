@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from eventlens.operators import delivery, offsets
 from eventlens.session import scratch_folder
 from eventlens.sources.folders import replace_table
-from eventlens.sources.tables import read_table, read_tables
+from eventlens.sources.tables import read_table, read_tables, table_log
 from eventlens.streaming import log_health
 from eventlens.streaming.replay import Replay, run_to_end
 
 
 def processing_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every delivery, the time from the event's creation to its receipt."""
-    created = delivery.creation_times(read_table(spark, tables_dir, "event_log"))
+    created = delivery.creation_times(table_log(tables_dir).read(spark))
     return delivery.processing_delay(read_table(spark, tables_dir, "deliveries"), created)
 
 
@@ -36,10 +36,20 @@ def delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delivery.delivery_audit(*read_tables(spark, tables_dir, "event_log", "deliveries"))
 
 
+def producer_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The spells in which a producer's sends failed, and how many events each one lost."""
+    return delivery.producer_outages(read_table(spark, tables_dir, "send_attempts"))
+
+
+def partition_handovers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change of a partition's consumer, with the pause and the rewind that it caused."""
+    return delivery.partition_handovers(read_table(spark, tables_dir, "deliveries"))
+
+
 def stream_delay_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each consumer's processed count and delay histogram per minute, kept up as deliveries arrive."""
     # Every batch joins the creation times, so the payloads are parsed once beforehand.
-    created = delivery.creation_times(read_table(spark, tables_dir, "event_log"))
+    created = delivery.creation_times(table_log(tables_dir).read(spark))
     stored = replace_table(created, scratch_folder(spark, "creation-times"))
     deliveries = Replay.in_time_order(read_table(spark, tables_dir, "deliveries"), "received_at")
     return run_to_end(log_health.streaming_delay_metrics, log_health.DELAY_METRICS, deliveries, stored)

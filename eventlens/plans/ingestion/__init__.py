@@ -16,7 +16,7 @@ from eventlens.sources.catalog import write_catalog
 from eventlens.sources.documents import FolderStore
 from eventlens.sources.folders import read_output
 from eventlens.sources.log import FolderLog
-from eventlens.sources.tables import batch_bytes, read_table, read_tables, stream_table, table_path
+from eventlens.sources.tables import batch_bytes, read_table, stream_table, table_log
 from eventlens.streaming.consumer import STORED_DOCUMENTS
 from eventlens.streaming.enrichment import WINDOW_COUNTS, write_window_counts
 from eventlens.streaming.replay import Replay, midpoint_micros, run_to_end
@@ -27,7 +27,7 @@ def stream_enrich_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lake after the main streaming job has parsed and enriched the whole log."""
     folder = DataFolder(scratch_folder(spark, "enrichment"))
     write_catalog(read_table(spark, tables_dir, "product_catalog"), folder.path("catalog"))
-    messages, store = stream_table(spark, tables_dir, "event_log"), FolderStore(folder.path("documents"))
+    messages, store = table_log(tables_dir).stream(spark), FolderStore(folder.path("documents"))
     run_enrichment(messages, folder.path("catalog"), store, folder, drain=True)
     return read_output(spark, folder.lake, schemas.LAKE)
 
@@ -35,8 +35,8 @@ def stream_enrich_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def consume_and_store_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents that the consumer stores from the whole log, each with its message's place."""
     folder = DataFolder(scratch_folder(spark, "consumer"))
-    store = FolderStore(folder.path("documents"))
-    consuming.run_consumer(spark, _bounded_log(spark, tables_dir), store, folder, from_start=True, drain=True)
+    log, store = table_log(tables_dir, batch_bytes(spark)), FolderStore(folder.path("documents"))
+    consuming.run_consumer(spark, log, store, folder, from_start=True, drain=True)
     return read_output(spark, store.path, STORED_DOCUMENTS, store.file_format).drop("document_id")
 
 
@@ -64,51 +64,48 @@ def publish_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sources_to_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue by category after live messages, uploaded files and posted bodies have gone through one log."""
-    sources = (stream_table(spark, tables_dir, name) for name in ("event_log", "upload_files", "pushed_requests"))
+    live = table_log(tables_dir).stream(spark)
+    files, requests = (stream_table(spark, tables_dir, name) for name in ("upload_files", "pushed_requests"))
     folder = DataFolder(scratch_folder(spark, "sources-to-revenue"))
-    return run_sources_to_revenue(*sources, read_table(spark, tables_dir, "product_catalog"), folder)
+    return run_sources_to_revenue(live, files, requests, read_table(spark, tables_dir, "product_catalog"), folder)
 
 
 def stream_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The finished ten-second counts when the whole log is waiting at the start, so that nothing is late."""
-    return _window_counts(spark, tables_dir, stream_table(spark, tables_dir, "event_log"))
+    return _window_counts(spark, tables_dir, table_log(tables_dir).stream(spark))
 
 
 def stream_window_counts_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The finished ten-second counts when the stream stops halfway through the log and is restarted."""
-    log = read_table(spark, tables_dir, "event_log")
-    return _window_counts(spark, tables_dir, Replay(log, "appended_at", [midpoint_micros(log, "appended_at")]))
+    stopped_at = midpoint_micros(read_table(spark, tables_dir, "event_log"), "appended_at")
+    return _window_counts(spark, tables_dir, Replay(table_log(tables_dir).read(spark), "appended_at", [stopped_at]))
 
 
 def tail_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The decoded messages that a consumer gets if it subscribes halfway through the log."""
-    log, folder = _bounded_log(spark, tables_dir), DataFolder(scratch_folder(spark, "tail"))
-    subscribed_at = midpoint_micros(log.read(spark), "appended_at")
+    log, folder = table_log(tables_dir, batch_bytes(spark)), DataFolder(scratch_folder(spark, "tail"))
+    subscribed_at = midpoint_micros(read_table(spark, tables_dir, "event_log"), "appended_at")
     consuming.run_tail(spark, log, folder.path("tail"), folder.runner("tail", drain=True), subscribed_at)
     return read_output(spark, folder.path("tail"), consuming.DECODED)
 
 
 def parse_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every log message as a typed event with its place in the log, keeping fractional prices."""
-    parsed = events.with_event_time(events.parse_events(read_table(spark, tables_dir, "event_log")))
+    parsed = events.with_event_time(events.parse_events(table_log(tables_dir).read(spark)))
     return parsed.select("log_partition", "log_offset", *schemas.TEXT_FIELDS, "event_time", "price")
 
 
 def enrich_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lake's rows for the whole log, computed in one batch, as for rebuilding a lake."""
-    return events.lake_events(*read_tables(spark, tables_dir, "event_log", "product_catalog"))
+    return events.lake_events(table_log(tables_dir).read(spark), read_table(spark, tables_dir, "product_catalog"))
 
 
 def conform_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A dry run of the consumer: the documents that it would store, with their ids."""
-    storable, _ = documents.split_rejects(documents.conform_events(read_table(spark, tables_dir, "event_log")))
+    storable, _ = documents.split_rejects(documents.conform_events(table_log(tables_dir).read(spark)))
     return storable
 
 
-def _bounded_log(spark: SparkSession, tables_dir: str) -> FolderLog:
-    return FolderLog(table_path(tables_dir, "event_log"), batch_bytes(spark))
-
-
 def _window_counts(spark: SparkSession, tables_dir: str, log: DataFrame | Replay) -> DataFrame:
     catalog = read_table(spark, tables_dir, "product_catalog")
 

@@ -6,16 +6,14 @@ from eventlens import schemas
 from eventlens.jobs.maintenance import quarantine_rejects
 from eventlens.operators import intake, log_audit
 from eventlens.session import scratch_folder
-from eventlens.sources.log import FolderLog
-from eventlens.sources.tables import read_table, table_path
+from eventlens.sources.tables import read_table, table_log
 from eventlens.streaming import log_health
 from eventlens.streaming.replay import Replay, run_to_end
 
 
 def message_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The messages that the consumer cannot store, each with its reason, as quarantined."""
-    log = FolderLog(table_path(tables_dir, "event_log"))
-    return quarantine_rejects(spark, log, scratch_folder(spark, "quarantine"))
+    return quarantine_rejects(spark, table_log(tables_dir), scratch_folder(spark, "quarantine"))
 
 
 def stream_drop_resends(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,12 +29,12 @@ def upload_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def payload_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Schema drift: which fields arrive with which JSON types, and since when."""
-    return log_audit.field_profile(read_table(spark, tables_dir, "event_log"))
+    return log_audit.field_profile(table_log(tables_dir).read(spark))
 
 
 def late_event_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many events the window counts could lose at each of four allowed latenesses."""
-    return log_audit.late_events(read_table(spark, tables_dir, "event_log"))
+    return log_audit.late_events(table_log(tables_dir).read(spark))
 
 
 def log_offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,6 +42,11 @@ def log_offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log_audit.offset_gaps(read_table(spark, tables_dir, "event_log"))
 
 
+def partition_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How uneven the log's partitions are per ten minutes, and how many consumers that leaves useful."""
+    return log_audit.partition_balance(read_table(spark, tables_dir, "event_log"))
+
+
 def price_loss_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The revenue that the lake loses by keeping only integer prices."""
-    return log_audit.price_losses(read_table(spark, tables_dir, "event_log"))
+    return log_audit.price_losses(table_log(tables_dir).read(spark))

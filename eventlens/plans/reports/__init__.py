@@ -9,7 +9,7 @@ from eventlens.operators.events import flatten_window
 from eventlens.session import scratch_folder
 from eventlens.sources.documents import FolderStore
 from eventlens.sources.folders import read_output
-from eventlens.sources.tables import batch_bytes, read_table, read_tables, stream_table, table_path
+from eventlens.sources.tables import batch_bytes, read_table, read_tables, table_log, table_path
 from eventlens.streaming import totals
 from eventlens.streaming.replay import run_to_end
 
@@ -59,14 +59,14 @@ def activity_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_totals_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Totals per day and product, started from the lake and brought up to date with the log."""
-    messages = stream_table(spark, tables_dir, "event_log", batch_bytes(spark))
+    messages = table_log(tables_dir, batch_bytes(spark)).stream(spark)
     lake = read_table(spark, tables_dir, "event_lake")
     return run_to_end(totals.merge_daily_totals, totals.DAILY_TOTALS, messages, lake)
 
 
 def stream_category_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live revenue per category and ten-minute window, with late purchases added to their own window."""
-    messages = stream_table(spark, tables_dir, "event_log", batch_bytes(spark))
+    messages = table_log(tables_dir, batch_bytes(spark)).stream(spark)
     catalog = read_table(spark, tables_dir, "product_catalog")
     return run_to_end(totals.category_revenue, totals.CATEGORY_REVENUE, messages, catalog)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.operators import baskets, shoppers
-from eventlens.sources.tables import batch_bytes, read_table, stream_table
+from eventlens.sources.tables import batch_bytes, read_table, table_log
 from eventlens.streaming import shoppers as live
 from eventlens.streaming.replay import Replay, run_to_end
 
@@ -31,5 +31,5 @@ def stream_cart_abandonment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_heavy_users_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The users behind a hundredth of the log or more, found with a fixed amount of state."""
-    messages = stream_table(spark, tables_dir, "event_log", batch_bytes(spark))
+    messages = table_log(tables_dir, batch_bytes(spark)).stream(spark)
     return run_to_end(live.heavy_users, live.HEAVY_USERS, messages)

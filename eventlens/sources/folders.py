@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 # JSON's default format would cut instants to milliseconds.
 _FORMAT_OPTIONS = {"json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}}
 
+_SMALLEST_TASK_BYTES = 256 * 2**10
+_FULL_TASK_BYTES = 32 * 2**20
+
 
 def read_folder(spark: SparkSession, path: str, schema: str, file_format: str = "parquet") -> DataFrame:
     """All files under ``path``, which may also be a single file."""
@@ -23,6 +26,19 @@ def stream_folder(
     return reader.load(path, file_format, schema)
 
 
+def spread_single_file(rows: DataFrame, path: str) -> DataFrame:
+    """Share the rows among the cores if ``path`` is one file that Spark would read in a single task or a few.
+
+    The shuffle pays off for rows that are expensive to process. Folders and large files are left to Spark's splits.
+    """
+    spark = rows.sparkSession
+    file_system, location = _locate(spark, path)
+    size = file_system.getFileStatus(location).getLen() if file_system.isFile(location) else 0
+    cores = spark.sparkContext.defaultParallelism
+    tasks = min(size // _SMALLEST_TASK_BYTES, cores)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _FULL_TASK_BYTES else rows
+
+
 def read_output(spark: SparkSession, path: str, schema: str, file_format: str = "parquet") -> DataFrame:
     """What a job has written to ``path`` so far; no rows if it has not written anything."""
     return read_folder(spark, path, schema, file_format) if exists(spark, path) else no_rows(spark, schema)

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from eventlens import schemas
 from eventlens.sources import folders
 
+# A busy partition of a topic is read by as many tasks as it takes to stay within this.
+MESSAGES_PER_TASK = 500_000
+
 # `monotonically_increasing_id` numbers the rows of a task in its lowest 33 bits.
 _ROW_IN_TASK = (1 << 33) - 1
 
@@ -41,15 +44,16 @@ class FolderLog:
     max_message_bytes: ClassVar[None] = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return folders.read_folder(spark, self.path, schemas.LOG)
+        return folders.spread_single_file(folders.read_folder(spark, self.path, schemas.LOG), self.path)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return folders.stream_folder(spark, self.path, schemas.LOG, max_batch_bytes=self.max_batch_bytes)
+        messages = folders.stream_folder(spark, self.path, schemas.LOG, max_batch_bytes=self.max_batch_bytes)
+        return folders.spread_single_file(messages, self.path)
 
     def tail(self, spark: SparkSession, checkpoint: str, since_micros: int | None = None) -> DataFrame:
         # A query that has run before, even from the earliest message, must not jump to the end.
         if not folders.exists(spark, f"{checkpoint}/offsets"):
-            past = self.read(spark)
+            past = folders.read_folder(spark, self.path, schemas.LOG)
             if since_micros is not None:
                 past = past.where(F.col("appended_at") <= F.timestamp_micros(F.lit(since_micros)))
             ends = past.groupBy("log_partition").agg(F.max("log_offset").alias("passed"))
@@ -86,6 +90,7 @@ class KafkaLog:
             "failOnDataLoss": "false",
             "groupIdPrefix": self.group,
             "maxOffsetsPerTrigger": self.max_batch_messages,
+            "maxRecordsPerPartition": MESSAGES_PER_TASK,
             **start,
         }
         return {name: str(value) for name, value in options.items() if value is not None}

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.schemas import TABLES
 from eventlens.sources.folders import read_folder, stream_folder
+from eventlens.sources.log import FolderLog
 
 BATCH_BYTES_PER_CORE = 128 * 2**20
 
@@ -25,6 +26,11 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_batch_byte
     return stream_folder(spark, table_path(tables_dir, name), TABLES[name], max_batch_bytes=max_batch_bytes)
 
 
+def table_log(tables_dir: str, max_batch_bytes: int | None = None) -> FolderLog:
+    """The table ``event_log`` as a log."""
+    return FolderLog(table_path(tables_dir, "event_log"), max_batch_bytes)
+
+
 def batch_bytes(spark: SparkSession) -> int:
     """An intake limit that gives every core about one full task per batch."""
     return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism

@@ -11,6 +11,7 @@ from eventlens.jobs import consuming, maintenance, publishing
 from eventlens.jobs.enrichment import run_enrichment
 from eventlens.jobs.layout import DataFolder
 from eventlens.jobs.monitoring import MONITORS
+from eventlens.plans.registry import named_queries
 from eventlens.sources.documents import FolderStore
 from eventlens.sources.folders import read_output
 from eventlens.sources.log import FolderLog
@@ -249,3 +250,9 @@ def test_table_commands_write_their_results(spark, data_dir, folder):
     run("experiment-results", runs=runs, ticks=ticks, output=folder.path("results"))
     assert all(spark.read.parquet(folder.path(name)).count() for name in ("query", "rejects", "advice"))
     assert "recovery_seconds" in _read_csv(folder.path("results"))[0]
+
+
+def test_the_queries_are_listed_with_what_they_return(capsys):
+    assert run("queries") == 0
+    listed = capsys.readouterr().out.splitlines()
+    assert len(listed) == len(named_queries()) and all(line.endswith(".") for line in listed)

@@ -69,7 +69,7 @@ def test_spells_are_joined_across_slices(readings, timeline):
         for (state, positions), next_at in zip(found, next_starts):
             peak = max(position % 5 for position in positions)
             expected.append((key, state, positions[0], positions[-1], len(positions), peak, next_at))
-    spells = ordered.spells(readings, timeline, state=F.col("value"), level=F.pmod("position", F.lit(5)))
+    spells = ordered.spells(readings, timeline, state=F.col("value"), peak=(F.max, F.pmod("position", F.lit(5))))
     assert_same_rows(rows_of(spells), expected)
 
 

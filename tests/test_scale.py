@@ -106,6 +106,6 @@ def test_large_baskets_give_the_same_pairs_when_cut_into_tiles(spark):
 
 
 def test_worker_functions_load_where_the_package_is_not_installed(tmp_path):
-    shipped = cloudpickle.dumps((live_scaling._advise, live_scaling._debounce, first_fit._openings, DEFAULT_POLICY))
+    shipped = cloudpickle.dumps((live_scaling._advise, live_scaling._debounce, first_fit.take_fitting, DEFAULT_POLICY))
     load = "import pickle, sys; pickle.loads(sys.stdin.buffer.read()); assert 'eventlens' not in sys.modules"
     subprocess.run([sys.executable, "-c", load], input=shipped, cwd=tmp_path, check=True)

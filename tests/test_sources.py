@@ -60,6 +60,7 @@ def test_addresses_choose_the_kind_of_log():
         "failOnDataLoss": "false",
         "groupIdPrefix": "writers",
         "maxOffsetsPerTrigger": "500",
+        "maxRecordsPerPartition": "500000",
         "startingOffsets": "earliest",
     }
     with pytest.raises(ValueError, match="topic"):
