@@ -14,7 +14,7 @@ from eventlens.jobs import advising, consuming, maintenance, publishing, reporti
 from eventlens.jobs.end_to_end import run_sources_to_revenue
 from eventlens.jobs.enrichment import run_enrichment
 from eventlens.jobs.layout import DataFolder
-from eventlens.jobs.monitoring import MONITORS, run_monitor
+from eventlens.jobs.monitoring import MONITORS, Inputs, run_monitor
 from eventlens.plans.registry import named_queries
 from eventlens.policy import DEPLOYED_POLICY, Policy
 from eventlens.session import session_builder
@@ -25,6 +25,7 @@ from eventlens.sources.lake import EmptyLakeError, read_lake
 from eventlens.sources.log import EventLog, open_log
 from eventlens.sources.tables import table_path
 from eventlens.sources.uploads import read_event_files, stream_event_files
+from eventlens.streaming.scaling import MAX_BATCH_BYTES
 
 # Every setting means the same in each command that takes it.
 SETTINGS = {
@@ -134,7 +135,7 @@ def sources_to_revenue(spark: SparkSession, args: Namespace) -> None:
 @command("--ticks", "--data-dir", "--drain", *POLICY)
 def advise(spark: SparkSession, args: Namespace) -> None:
     """Score each arriving tick's SLA risk and append the advised replicas and six gauges."""
-    ticks = stream_folder(spark, args.ticks, schemas.TICKS, max_batch_bytes=64 * 2**20)
+    ticks = stream_folder(spark, args.ticks, schemas.TICKS, max_batch_bytes=MAX_BATCH_BYTES)
     advising.run_advice(ticks, args.data_dir, _policy(args), args.drain)
 
 
@@ -190,13 +191,14 @@ def quarantine(spark: SparkSession, args: Namespace) -> None:
     "--tables",
     "--data-dir",
     "--drain",
+    *POLICY,
     name=dict(choices=sorted(MONITORS)),
     log=dict(help="the event log, if it is not the table event_log"),
 )
 def monitor(spark: SparkSession, args: Namespace) -> None:
     """Keep one of the live tables up to date."""
     args.log = args.log or table_path(args.tables, "event_log")
-    run_monitor(spark, args.name, args.tables, _source(args), args.data_dir, args.drain)
+    run_monitor(args.name, Inputs(spark, _source(args), args.tables, _policy(args)), args.data_dir, args.drain)
 
 
 @command(

@@ -75,6 +75,11 @@ def is_number(token: Column) -> Column:
     return token < ":"
 
 
+def is_integer(token: Column) -> Column:
+    """True for a number written without fraction or exponent. The parser spells 1e3 as 1000.0."""
+    return is_number(token) & ~token.contains(".") & ~token.startswith('"')
+
+
 def is_nested(token: Column) -> Column:
     return F.substring(token, 1, 1).isin("{", "[")
 
@@ -108,8 +113,8 @@ def as_json(token: Column) -> Column:
 
 
 def as_integer(token: Column, width: str = "bigint") -> Column:
-    """A number that was written without fraction or exponent, if it fits ``width``. The parser spells 1e3 as 1000.0."""
-    return F.when(is_number(token) & ~token.contains("."), token.try_cast(width))
+    """A JSON integer, if it fits the type ``width``."""
+    return F.when(is_integer(token), token.try_cast(width))
 
 
 def as_number(token: Column) -> Column:

@@ -1,6 +1,6 @@
-"""The streaming monitors, run live on a folder of tables to which files keep being added in time order."""
+"""The streaming monitors, run live on tables to which files keep being added in time order."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.jobs.layout import DataFolder
 from eventlens.operators.delivery import creation_times
-from eventlens.policy import DEPLOYED_POLICY
+from eventlens.policy import DEPLOYED_POLICY, Policy
 from eventlens.sources.log import EventLog
 from eventlens.sources.tables import batch_bytes, read_table, stream_table
 from eventlens.streaming import log_health, scaling, shoppers, totals
@@ -17,44 +17,49 @@ from eventlens.streaming.runner import Runner
 
 
 @dataclass(frozen=True)
-class Monitor:
-    """A query ``start(*streamed, *looked_up, output, runner)`` and the names of the tables that it takes."""
-
-    start: Callable[..., StreamingQuery]
-    streamed: Sequence[str]
-    looked_up: Sequence[str] = ()
-
-
-def _delay_metrics(deliveries: DataFrame, log: DataFrame, output: str, runner: Runner) -> StreamingQuery:
-    return log_health.streaming_delay_metrics(deliveries, creation_times(log), output, runner)
-
-
-MONITORS = {
-    "abandoned_carts": Monitor(shoppers.abandoned_carts, ["event_lake"]),
-    "category_revenue": Monitor(totals.category_revenue, ["event_log"], ["product_catalog"]),
-    "cleaned_log": Monitor(log_health.drop_resends, ["event_log"]),
-    "daily_totals": Monitor(totals.merge_daily_totals, ["event_log"], ["event_lake"]),
-    "delay_metrics": Monitor(_delay_metrics, ["deliveries"], ["event_log"]),
-    "gauge_snapshot": Monitor(partial(scaling.gauge_snapshot, policy=DEPLOYED_POLICY), ["scaler_ticks"]),
-    "heavy_users": Monitor(shoppers.heavy_users, ["event_log"]),
-    "log_rate": Monitor(log_health.log_rate, ["event_log"]),
-    "overdue_messages": Monitor(log_health.overdue_messages, ["event_log", "deliveries"]),
-    "series_minutes": Monitor(log_health.downsample_series, ["metric_samples"]),
-    "sla_alerts": Monitor(partial(scaling.sla_alerts, policy=DEPLOYED_POLICY), ["scaler_ticks"]),
-}
+class Inputs:
+    """What a monitor can draw on: the log, a folder of the other tables, and the scaling policy."""
+
+    spark: SparkSession
+    log: EventLog
+    tables_dir: str
+    policy: Policy = DEPLOYED_POLICY
+
+    def messages(self) -> DataFrame:
+        return self.log.stream(self.spark)
+
+    def creation_times(self) -> DataFrame:
+        return creation_times(self.log.read(self.spark))
 
+    def ticks(self) -> DataFrame:
+        return stream_table(self.spark, self.tables_dir, "scaler_ticks", scaling.MAX_BATCH_BYTES)
 
-def run_monitor(
-    spark: SparkSession, name: str, tables_dir: str, log: EventLog, folder: DataFolder, drain: bool = False
-) -> None:
-    """Keep the table ``name`` in the data folder up to date. ``log`` stands in for the table ``event_log``."""
+    def stream(self, table: str) -> DataFrame:
+        return stream_table(self.spark, self.tables_dir, table, batch_bytes(self.spark))
 
-    def stream(table: str) -> DataFrame:
-        return log.stream(spark) if table == "event_log" else stream_table(spark, tables_dir, table, batch_bytes(spark))
+    def read(self, table: str) -> DataFrame:
+        return read_table(self.spark, self.tables_dir, table)
+
+
+# Each monitor binds its inputs to a streaming query, which then only needs an output and a runner.
+MONITORS: dict[str, Callable[[Inputs], Callable[[str, Runner], StreamingQuery]]] = {
+    "abandoned_carts": lambda given: partial(shoppers.abandoned_carts, given.stream("event_lake")),
+    "category_revenue": lambda given: partial(totals.category_revenue, given.messages(), given.read("product_catalog")),
+    "cleaned_log": lambda given: partial(log_health.drop_resends, given.messages()),
+    "daily_totals": lambda given: partial(totals.merge_daily_totals, given.messages(), given.read("event_lake")),
+    "delay_metrics": lambda given: partial(
+        log_health.streaming_delay_metrics, given.stream("deliveries"), given.creation_times
+    ),
+    "gauge_snapshot": lambda given: partial(scaling.gauge_snapshot, given.ticks(), policy=given.policy),
+    "heavy_users": lambda given: partial(shoppers.heavy_users, given.messages()),
+    "log_rate": lambda given: partial(log_health.log_rate, given.messages()),
+    "overdue": lambda given: partial(log_health.overdue_messages, given.messages(), given.stream("deliveries")),
+    "series_minutes": lambda given: partial(log_health.downsample_series, given.stream("metric_samples")),
+    "sla_alerts": lambda given: partial(scaling.sla_alerts, given.ticks(), policy=given.policy),
+}
 
-    def read(table: str) -> DataFrame:
-        return log.read(spark) if table == "event_log" else read_table(spark, tables_dir, table)
 
-    monitor = MONITORS[name]
-    inputs = (*map(stream, monitor.streamed), *map(read, monitor.looked_up))
-    monitor.start(*inputs, folder.path(name), folder.runner(name, drain)).awaitTermination()
+def run_monitor(name: str, inputs: Inputs, folder: DataFolder, drain: bool = False) -> None:
+    """Keep the table ``name`` in the data folder up to date."""
+    start = MONITORS[name](inputs)
+    start(folder.path(name), folder.runner(name, drain)).awaitTermination()

@@ -35,9 +35,10 @@ def conform_events(messages: DataFrame) -> DataFrame:
         ),
         "created_ms": created_millis(body["timestamp"]),
     }
+    has_time = F.isnotnull("created_ms") | json_text.is_integer(body["timestamp"]).eqNullSafe(True)
     reason = (
         F.when(body.isNull(), "bad_json")
-        .when(F.col("created_ms").isNull(), "bad_timestamp")
+        .when(~has_time, "bad_timestamp")
         .when(F.col("price").isNull() & (json_text.as_text(price) != ""), "bad_price")
         .when(F.greatest(*(json_text.is_nested(body[name]) for name in TEXT_FIELDS)), "bad_field")
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions import shop
@@ -186,6 +186,11 @@ def distinct_users(events: DataFrame, precision_bits: int = 14) -> DataFrame:
 
     A week is the union of its days' HyperLogLog sketches. The standard error is 1.04 / sqrt(2 ** precision_bits).
     """
+
+    def estimate(users: Column) -> Column:
+        # A sketch that was never merged estimates from the order of its input. A merged one uses only the set.
+        return F.hll_sketch_estimate(F.hll_union(users, users))
+
     # Hashing first also counts the empty id, which a sketch of strings would pass over.
     sketch = F.hll_sketch_agg(F.xxhash64("user_id"), precision_bits)
     days = (
@@ -199,8 +204,8 @@ def distinct_users(events: DataFrame, precision_bits: int = 14) -> DataFrame:
         .groupBy(F.date_add("day", F.col("age")).alias("event_date"), "category")
         .agg(
             F.max(F.when(own, F.col("event_count"))).alias("event_count"),
-            F.max(F.when(own, F.hll_sketch_estimate("users"))).alias("daily_users"),
-            F.hll_sketch_estimate(F.hll_union_agg("users")).alias("weekly_users"),
+            F.max(F.when(own, estimate(F.col("users")))).alias("daily_users"),
+            estimate(F.hll_union_agg("users")).alias("weekly_users"),
         )
         .where(F.col("event_count").isNotNull())
     )

@@ -52,7 +52,7 @@ def stream_delay_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     created = delivery.creation_times(table_log(tables_dir).read(spark))
     stored = replace_table(created, scratch_folder(spark, "creation-times"))
     deliveries = Replay.in_time_order(read_table(spark, tables_dir, "deliveries"), "received_at")
-    return run_to_end(log_health.streaming_delay_metrics, log_health.DELAY_METRICS, deliveries, stored)
+    return run_to_end(log_health.streaming_delay_metrics, log_health.DELAY_METRICS, deliveries, lambda: stored)
 
 
 def stream_overdue_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -82,6 +82,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def visible_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in ``folder`` that Spark's readers do not skip."""
+    file_system, location = _locate(spark, folder)
+    names = (status.getPath().getName() for status in file_system.listStatus(location))
+    return [name for name in names if not name.startswith(("_", "."))]
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)

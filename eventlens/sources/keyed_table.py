@@ -36,6 +36,11 @@ class KeyedTable:
     keys: Sequence[str]
     partition: Column
 
+    def __post_init__(self) -> None:
+        names = folders.visible_names(self.spark, self.path) if folders.exists(self.spark, self.path) else []
+        if not all(name.startswith(f"{PART}=") for name in names):
+            raise ValueError(f"{self.path} holds data that is not partitioned by '{PART}', so it cannot be merged into")
+
     def create(self, rows: DataFrame) -> bool:
         """Start the table with ``rows``, all at once. If it exists, ``rows`` is not computed and this returns false."""
         if folders.exists(self.spark, self.path):
@@ -62,22 +67,23 @@ class KeyedTable:
         self._merge(rows, merge)
 
     def accumulate(self, rows: DataFrame, batch_name: str) -> None:
-        """Add the values of ``rows`` to the stored ones.
+        """Add the values of ``rows`` to the stored ones; arrays are added element by element.
 
         Every row remembers the last batch merged into its partition, so repeating the latest batch changes nothing,
         even if only some partitions had been rewritten.
         """
-        is_stored = F.col(MERGED_FROM).isNotNull()
-        repeated = F.bool_or(F.col(MERGED_FROM) == batch_name)
-        sums = [
-            F.when(repeated, F.sum(F.when(is_stored, F.col(name)))).otherwise(F.sum(name)).alias(name)
-            for name in rows.columns
-            if name not in self.keys
-        ]
+        is_stored = F.col("is_stored")
+        repeated = F.bool_or(is_stored & (F.col(MERGED_FROM) == batch_name))
         stamp = F.lit(batch_name).alias(MERGED_FROM)
 
+        def total(name: str, kind: str) -> Column:
+            before, added = (F.max(F.when(side, F.col(name))) for side in (is_stored, ~is_stored))
+            both = F.zip_with(before, added, lambda a, b: a + b) if kind.startswith("array") else before + added
+            return F.when(repeated, before).otherwise(F.coalesce(both, before, added)).alias(name)
+
         def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
-            both = stored.unionByName(new.drop(MERGED_FROM), allowMissingColumns=True)
+            sums = (total(name, kind) for name, kind in rows.dtypes if name not in self.keys)
+            both = stored.withColumn("is_stored", F.lit(True)).unionByName(new.withColumn("is_stored", F.lit(False)))
             return both.groupBy(PART, *self.keys).agg(*sums, stamp)
 
         self._merge(rows.select("*", stamp), merge)

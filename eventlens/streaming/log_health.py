@@ -1,12 +1,15 @@
 """Live views of the log and its consumers. Each stream is expected in the order of its own clock."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventlens.functions.times import HOUR, MINUTE, shift
+from eventlens.functions.times import HOUR, MINUTE, floor_time, shift
 from eventlens.operators import delivery, series
 from eventlens.policy import DEFAULT_POLICY
+from eventlens.session import cached
 from eventlens.sources import folders
 from eventlens.sources.keyed_table import KeyedTable, by_period
 from eventlens.streaming.carry_over import CarryOver
@@ -46,17 +49,26 @@ def log_rate(messages: DataFrame, output: str, runner: Runner, lateness: str = L
 
 
 def streaming_delay_metrics(
-    deliveries: DataFrame, created: DataFrame, output: str, runner: Runner, lateness: str = LATENESS
+    deliveries: DataFrame, creation_times: Callable[[], DataFrame], output: str, runner: Runner
 ) -> StreamingQuery:
-    """Keep each consumer's processed count and delay histogram per minute. ``created`` is from ``creation_times``."""
-    minutes = (
-        delivery.processing_delay(deliveries.withWatermark("received_at", lateness), created)
-        .groupBy("pod", F.window("received_at", "1 minute"))
-        .agg(*delivery.delay_measures())
-        .withColumn("window_start", F.col("window.start"))
-        .drop("window")
-    )
-    return _upsert_windows(minutes, ["pod"], "window_start", output, runner)
+    """Keep each consumer's processed count and delay histogram per minute, by adding every batch to the table.
+
+    The log grows while the query runs, so ``creation_times`` is called anew for each batch. Only the range of offsets
+    that the batch touches in each partition takes part in the join.
+    """
+    table = KeyedTable(deliveries.sparkSession, output, ("pod", "window_start"), by_period("window_start", HOUR))
+    ends = (F.min("log_offset").alias("lowest"), F.max("log_offset").alias("highest"))
+    in_range = F.expr("log_partition = touched AND log_offset BETWEEN lowest AND highest")
+
+    def merge(batch: Batch) -> None:
+        with cached(batch.rows.groupBy(F.col("log_partition").alias("touched")).agg(*ends)) as ranges:
+            # Counting fills the cache, which gives Spark the true size on which to decide for a broadcast.
+            if ranges.count():
+                delays = delivery.processing_delay(batch.rows, creation_times().join(ranges, in_range, "left_semi"))
+                minutes = delays.groupBy("pod", floor_time("received_at", MINUTE).alias("window_start"))
+                table.accumulate(minutes.agg(*delivery.delay_measures()), batch.name)
+
+    return runner.each_batch(deliveries, merge)
 
 
 def downsample_series(samples: DataFrame, output: str, runner: Runner, lateness: str = LATENESS) -> StreamingQuery:

@@ -5,9 +5,10 @@ cuts a table into instalments with one scan, hands them to the query one at a ti
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,8 +28,8 @@ class Replay:
         self._waiting, self._arrived = f"{folder}/waiting", f"{folder}/arrived"
         numbered = table.withColumn("instalment", _cuts_below(F.unix_micros(clock), sorted(cuts_micros)))
         numbered.write.partitionBy("instalment").parquet(self._waiting)
-        names = (f"instalment={number}" for number in range(len(cuts_micros) + 1))
-        self.instalments = [name for name in names if folders.exists(self._spark, f"{self._waiting}/{name}")]
+        names = folders.visible_names(self._spark, self._waiting)
+        self.instalments = sorted(names, key=lambda name: int(name.removeprefix("instalment=")))
         folders.make_folder(self._spark, self._arrived)
         self.stream = folders.stream_folder(self._spark, self._arrived, table.schema.toDDL())
 
@@ -61,7 +62,9 @@ def run_to_end(start: Callable[..., StreamingQuery], schema: str, *inputs: objec
         for replay in replays:
             if len(replay.instalments) == remaining:
                 replay.deliver_next()
-        start(*arguments, output, runner).awaitTermination()
+        with _state_partition_per_core(spark):
+            query = start(*arguments, output, runner)
+        query.awaitTermination()
     return folders.read_output(spark, output, schema)
 
 
@@ -71,6 +74,17 @@ def midpoint_micros(table: DataFrame, clock: str) -> int:
     return 0 if first is None else (first + last) // 2
 
 
+@contextmanager
+def _state_partition_per_core(spark: SparkSession) -> Iterator[None]:
+    """Unless the session chooses a number. Adaptive execution cannot correct Spark's default of 200 for state."""
+    setting = "spark.sql.shuffle.partitions"
+    with ExitStack() as restore:
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+            restore.callback(spark.conf.unset, setting)
+        yield
+
+
 def _cuts_below(value: Column, cuts: Sequence[int], passed: int = 0) -> Column:
     """How many of the sorted ``cuts`` are below ``value``, by bisection."""
     if not cuts:

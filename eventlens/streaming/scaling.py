@@ -30,8 +30,9 @@ ADVICE = (
 GAUGES = "service STRING, gauge_name STRING, tick_at TIMESTAMP, gauge_value DOUBLE"
 ALERTS = "service STRING, alert_name STRING, tick_at TIMESTAMP, transition STRING, observed DOUBLE"
 
-# A service's share of a batch is handled by one task, so a batch should not be larger than this.
+# A service's share of a batch is handled by one task, so the sources of ticks bound their batches by these.
 MAX_BATCH_TICKS = 2_000_000
+MAX_BATCH_BYTES = 32 * 2**20
 
 _ADVISED = ADVICE.replace("tick_at TIMESTAMP", "micros BIGINT")
 _ADVICE_STATE = "recent_ticks ARRAY<BIGINT>, recent_bands ARRAY<INT>, last_rate DOUBLE, free_from BIGINT"
@@ -58,9 +59,9 @@ def write_advice(ticks: DataFrame, output: str, runner: Runner, gauges: str, pol
 
     def publish(batch: Batch) -> None:
         with cached(batch.rows) as advised:
-            # Spark saves the state only if the batch is computed, also when both segments are already there.
-            advised.count()
-            folders.append_segment(advised, output, batch.name)
+            if not folders.append_segment(advised, output, batch.name):
+                # Spark saves the state only if the batch is computed, even when its output is already there.
+                advised.count()
             folders.append_segment(scaling.health_gauges(advised), gauges, batch.name)
 
     return runner.each_batch(streaming_advice(ticks, policy), publish)

@@ -31,10 +31,14 @@ def test_distinct_users_are_close_to_the_exact_counts(spark, any_tables):
     assert estimates == {key: pytest.approx(counts, rel=0.03) for key, counts in exact.items()}
 
 
-def test_distinct_users_stay_close_when_the_sketch_is_full(spark):
+def test_a_full_sketch_stays_close_and_ignores_order_and_repeats(spark):
     user = (F.col("id") % 200_000).cast("string").alias("user_id")
-    events = spark.range(500_000).select(user, F.lit(at(0)).alias("event_time"), F.lit("Books").alias("category"))
-    assert rows_of(distinct_users(events), "daily_users", "weekly_users") == [pytest.approx((2e5, 2e5), rel=0.03)]
+    columns = (user, F.lit(at(0)).alias("event_time"), F.lit("Books").alias("category"))
+    once, backwards, repeated = (
+        rows_of(distinct_users(ids.select(*columns)), "daily_users", "weekly_users")
+        for ids in (spark.range(0, 200_000, 1, 1), spark.range(200_000, 0, -1, 1), spark.range(0, 500_000, 1, 7))
+    )
+    assert once == backwards == repeated == [pytest.approx((2e5, 2e5), rel=0.03)]
 
 
 def test_percentiles_lie_near_their_true_rank(spark, any_tables):

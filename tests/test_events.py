@@ -28,6 +28,8 @@ MESSAGES = [
     (event(timestamp="2026-03-01T02:00:00+02:00"), ("U1", at(0), 10), ("U1", 10.0)),
     (event(timestamp="2026-03-01T00:00:00.1234567"), ("U1", at(0.123456), 10), ("U1", 10.0)),
     (event(timestamp=1772323200000), ("U1", None, 10), ("U1", 10.0)),
+    (event(timestamp=10**20), ("U1", None, 10), ("U1", 10.0)),
+    (event(timestamp=1772323200000.0), ("U1", None, 10), "bad_timestamp"),
     (event(timestamp="1772323200000"), ("U1", None, 10), "bad_timestamp"),
     (event(timestamp="2026-03-01"), ("U1", None, 10), "bad_timestamp"),
     (event(timestamp="2026-03-01 00:00:00"), ("U1", None, 10), "bad_timestamp"),

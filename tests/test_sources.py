@@ -109,6 +109,12 @@ def test_a_batch_that_was_merged_halfway_is_completed_not_doubled(spark, table,
     assert_same_rows(merged, [(1, "a", 11), (1, "new", 10), (2, "a", 11), (2, "b", None)])
 
 
+def test_a_folder_of_other_data_is_not_taken_for_a_keyed_table(spark, output):
+    frame(spark, COUNTS, [(1, "a", 1)]).write.parquet(output)
+    with pytest.raises(ValueError, match="not partitioned"):
+        KeyedTable(spark, output, ("day", "name"), F.col("day"))
+
+
 def test_scratch_folders_lie_in_the_folder_that_the_session_names():
     cluster = SimpleNamespace(conf={session.CHECKPOINT_SETTING: "hdfs://shared/checkpoints/"})
     first, second = (session.scratch_folder(cluster, "job") for _ in range(2))

@@ -2,17 +2,20 @@
 
 import random
 from collections import Counter
+from dataclasses import replace
 from datetime import date
 
 import pytest
 
 from eventlens import schemas
+from eventlens.operators.delivery import creation_times
 from eventlens.operators.events import flatten_window
 from eventlens.sources.folders import read_output
+from eventlens.sources.log import FolderLog
 from eventlens.streaming import enrichment, log_health, shoppers, totals
 from eventlens.streaming.replay import Replay, run_to_end
 from eventlens.streaming.runner import QueryGroup, Runner
-from tests.builders import Inbox, at, event, forget_last_commit, frame, lake_row, log_rows, rows_of
+from tests.builders import NAN, Inbox, at, event, forget_last_commit, frame, lake_row, log_rows, rows_of, sample
 from tests.comparison import assert_same_rows
 
 
@@ -117,6 +120,37 @@ def test_overdue_messages_are_reported_once_and_leave_no_state(spark, tmp_path,
     assert rows_of(read_output(spark, output, log_health.OVERDUE)) == [(0, 1, at(1), at(2.2))]
 
 
+def test_delay_metrics_see_messages_appended_while_the_query_runs(spark, tmp_path, log, output):
+    def created():
+        return creation_times(FolderLog(log.path).read(spark))
+
+    deliveries, runner = Inbox(spark, tmp_path / "deliveries", schemas.DELIVERIES), Runner(str(tmp_path / "live"))
+    query = log_health.streaming_delay_metrics(deliveries.stream, created, output, runner)
+    for offset, delay in enumerate([0.05, 2.0]):
+        log.add(log_rows(event(offset), first_offset=offset))
+        deliveries.add([(0, offset, "a", at(offset + delay))])
+        query.processAllAvailable()
+    query.stop()
+    forget_last_commit(runner)
+    _drain(log_health.streaming_delay_metrics(deliveries.stream, created, output, replace(runner, drain=True)))
+    assert rows_of(read_output(spark, output, log_health.DELAY_METRICS)) == [
+        ("a", at(0), 2, 2050.0, [0, 1, 1, 1, 1, 1, 2])
+    ]
+
+
+def test_a_minute_of_a_series_is_completed_across_restarts_and_then_leaves_the_state(spark, tmp_path, runner, output):
+    samples = Inbox(spark, tmp_path / "samples", schemas.SAMPLES)
+    samples.add([sample(0, 5.0, a="1", b="2"), sample(10, 1.0, a="1", b="2")])
+    _drain(log_health.downsample_series(samples.stream, output, runner))
+    forget_last_commit(runner)
+    samples.add([sample(10, 3.0, b="2", a="1"), sample(5, 9.0, a="1", b="2"), sample(20, NAN), sample(600, 7.0)])
+    assert _drain(log_health.downsample_series(samples.stream, output, runner)) == 1
+    assert_same_rows(
+        [row[3:] for row in rows_of(read_output(spark, output, log_health.SERIES_MINUTES))],
+        [("a=1,b=2", at(0), 3, 3.0, 9.0, 3.0), ("", at(600), 1, 7.0, 7.0, 7.0)],
+    )
+
+
 def test_carts_wait_across_batches_until_they_are_decided(spark, lake, runner, output):
     cart, purchase = "add_to_cart", "purchase"
     instalments = [
