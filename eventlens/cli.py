@@ -15,6 +15,7 @@ from eventlens.jobs.end_to_end import run_sources_to_revenue
 from eventlens.jobs.enrichment import run_enrichment
 from eventlens.jobs.layout import DataFolder
 from eventlens.jobs.monitoring import MONITORS, Inputs, run_monitor
+from eventlens.operators.signals import METRICS, TICK_SECONDS, Metrics
 from eventlens.plans.registry import named_queries
 from eventlens.policy import DEPLOYED_POLICY, Policy
 from eventlens.session import session_builder
@@ -45,11 +46,25 @@ SETTINGS = {
     "--ticks": dict(required=True, help="Parquet folder of scaler ticks"),
     "--runs": dict(required=True, help="Parquet folder of load-test runs"),
     "--samples": dict(required=True, help="Parquet folder of scraped metrics"),
+    "--tick-seconds": dict(type=int, default=TICK_SECONDS, help="time between two decisions (default: %(default)s)"),
+    "--window": dict(default="10 seconds", help="length of a counting window (default: %(default)s)"),
+    "--lateness": dict(default="1 minute", help="how long a window waits for late events (default: %(default)s)"),
     "--tables": dict(required=True, help="folder of <table>.parquet files or folders"),
     "--output": dict(required=True, help="folder to write"),
 }
-POLICY = {f"--{name.replace('_', '-')}": value for name, value in asdict(DEPLOYED_POLICY).items()}
-SETTINGS |= {flag: dict(type=type(value), default=value, help=f"default: {value}") for flag, value in POLICY.items()}
+
+
+def _field_settings(defaults: object, prefix: str = "") -> dict[str, dict]:
+    """A setting for each field of a dataclass."""
+    return {
+        f"--{prefix}{name}".replace("_", "-"): dict(type=type(value), default=value, help=f"default: {value}")
+        for name, value in asdict(defaults).items()
+    }
+
+
+POLICY = _field_settings(DEPLOYED_POLICY)
+METRIC_NAMES = _field_settings(METRICS, "metric_")
+SETTINGS |= POLICY | METRIC_NAMES
 LOG_SOURCE = ("--log", "--batch-messages", "--batch-bytes")
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -73,10 +88,11 @@ def command(*flags: str, **own_settings: dict) -> Callable[[Command], Command]:
     return register
 
 
-@command(*LOG_SOURCE, "--catalog", "--store", "--data-dir", "--drain")
+@command(*LOG_SOURCE, "--catalog", "--store", "--window", "--lateness", "--data-dir", "--drain")
 def enrich(spark: SparkSession, args: Namespace) -> None:
     """Parse and enrich the log into the lake, a document store and ten-second counts."""
-    run_enrichment(_source(args).stream(spark), args.catalog, args.store, args.data_dir, args.drain)
+    messages = _source(args).stream(spark)
+    run_enrichment(messages, args.catalog, args.store, args.data_dir, args.drain, args.window, args.lateness)
 
 
 @command("--data-dir")
@@ -139,11 +155,13 @@ def advise(spark: SparkSession, args: Namespace) -> None:
     advising.run_advice(ticks, args.data_dir, _policy(args), args.drain)
 
 
-@command("--samples", "--output", *POLICY)
+@command("--samples", "--output", "--tick-seconds", *POLICY, *METRIC_NAMES)
 def samples_to_advice(spark: SparkSession, args: Namespace) -> None:
     """Derive the scaler's signals from scraped metrics and write the advice."""
     require_apart(spark, args.samples, args.output)
-    advising.run_samples_to_advice(read_folder(spark, args.samples, schemas.SAMPLES), args.output, _policy(args))
+    samples = read_folder(spark, args.samples, schemas.SAMPLES)
+    names = Metrics(**{name: getattr(args, f"metric_{name}") for name in asdict(METRICS)})
+    advising.run_samples_to_advice(samples, args.output, _policy(args), names, args.tick_seconds)
 
 
 @command("--runs", "--ticks", "--output")

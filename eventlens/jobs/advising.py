@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from eventlens.jobs.layout import DataFolder
 from eventlens.operators.scaling import scaling_advice
-from eventlens.operators.signals import scaler_readings
+from eventlens.operators.signals import METRICS, TICK_SECONDS, Metrics, scaler_readings
 from eventlens.policy import Policy
 from eventlens.sources.folders import replace_table
 from eventlens.streaming.scaling import write_advice
@@ -15,6 +15,8 @@ def run_advice(ticks: DataFrame, folder: DataFolder, policy: Policy, drain: bool
     write_advice(ticks, folder.advice, folder.runner("advice", drain), folder.gauges, policy).awaitTermination()
 
 
-def run_samples_to_advice(samples: DataFrame, output: str, policy: Policy) -> DataFrame:
+def run_samples_to_advice(
+    samples: DataFrame, output: str, policy: Policy, names: Metrics = METRICS, tick_seconds: int = TICK_SECONDS
+) -> DataFrame:
     """Derive each service's signals from scraped metrics, advise at every tick, and replace the table ``output``."""
-    return replace_table(scaling_advice(scaler_readings(samples), policy), output)
+    return replace_table(scaling_advice(scaler_readings(samples, names, tick_seconds), policy), output)

@@ -12,7 +12,13 @@ from eventlens.streaming.runner import QueryGroup
 
 
 def run_enrichment(
-    messages: DataFrame, catalog_path: str, store: DocumentStore, folder: DataFolder, drain: bool = False
+    messages: DataFrame,
+    catalog_path: str,
+    store: DocumentStore,
+    folder: DataFolder,
+    drain: bool = False,
+    window: str = "10 seconds",
+    lateness: str = "1 minute",
 ) -> None:
     """Parse and enrich a stream of log messages, and feed the three outputs until one of them stops.
 
@@ -28,5 +34,5 @@ def run_enrichment(
             outputs.wait_for(all)
         events = stream_lake(spark, folder.lake)
         outputs.add(write_documents(events, store, runner.child("documents")))
-        outputs.add(write_window_counts(events, folder.window_counts, runner.child("window_counts")))
+        outputs.add(write_window_counts(events, folder.window_counts, runner.child("window_counts"), window, lateness))
         outputs.wait_for(all if drain else any)

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.times import DAY, MINUTE, floor_time, shift
-from eventlens.operators import series, signals
+from eventlens.operators import series
 from eventlens.operators.ordered import Timeline, spells
+from eventlens.operators.signals import METRICS, Metrics, minute_rates
 from eventlens.session import materialize
 
 POD_MINUTE = ["service", "pod", "window_start"]
@@ -14,21 +15,21 @@ POD_MINUTE = ["service", "pod", "window_start"]
 NORMAL_IQR = 1.349
 
 
-def pod_minutes(samples: DataFrame) -> DataFrame:
+def pod_minutes(samples: DataFrame, names: Metrics = METRICS) -> DataFrame:
     """One ``value`` per pod, minute and ``signal``: each counter's rate, the mean delay and the mean lag."""
     metric = F.col("metric_name")
-    counters = samples.where(metric.endswith("_total") | metric.isin(signals.DELAY_SUM, signals.DELAY_COUNT))
+    counters = samples.where(metric.endswith("_total") | metric.isin(names.delay_sum, names.delay_count))
     signal = F.when(metric.endswith("_total"), F.regexp_replace(metric, "_total$", "_rate")).otherwise("mean_delay_ms")
-    is_divisor = metric == signals.DELAY_COUNT
+    is_divisor = metric == names.delay_count
     rate, divisor = F.sum(F.when(~is_divisor, F.col("rate"))), F.sum(F.when(is_divisor, F.col("rate")))
     rates = (
-        signals.minute_rates(counters)
+        minute_rates(counters)
         .withColumn("signal", signal)
         .groupBy(*POD_MINUTE, "signal")
         .agg(F.when(F.col("signal") == "mean_delay_ms", F.try_divide(rate, divisor)).otherwise(rate).alias("value"))
     )
     lags = (
-        series.finite_points(series.select_series(samples, signals.LAG))
+        series.finite_points(series.select_series(samples, names.lag))
         .withColumns({"window_start": floor_time("sampled_at", MINUTE), "signal": F.lit("mean_lag")})
         .groupBy(*POD_MINUTE, "signal")
         .agg(F.avg("sample_value").alias("value"))
@@ -37,7 +38,7 @@ def pod_minutes(samples: DataFrame) -> DataFrame:
 
 
 def telemetry_anomalies(
-    samples: DataFrame, threshold: float = 3.5, min_spread: float = 0.1, min_minutes: int = 5
+    samples: DataFrame, names: Metrics = METRICS, threshold: float = 3.5, min_spread: float = 0.1, min_minutes: int = 5
 ) -> DataFrame:
     """The periods in which a pod's signal was more than ``threshold`` deviations above or below its service's norm.
 
@@ -45,7 +46,7 @@ def telemetry_anomalies(
     themselves barely move. Values are compared on an inverse hyperbolic sine scale, by ratio when they are large
     and by difference near zero; ``min_spread`` keeps the jitter of a flat signal from counting.
     """
-    minutes = materialize(pod_minutes(samples).withColumn("level", F.asinh("value")))
+    minutes = materialize(pod_minutes(samples, names).withColumn("level", F.asinh("value")))
     lower, median, upper = (F.percentile_approx("level", [0.25, 0.5, 0.75])[index] for index in range(3))
     norms = (
         minutes.groupBy("service", "signal")

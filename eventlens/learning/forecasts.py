@@ -7,18 +7,13 @@ from eventlens.functions.numbers import is_finite
 from eventlens.learning.linear import fit_least_squares, fit_probability
 from eventlens.operators.ordered import look_back
 from eventlens.operators.scaling import SIGNALS, distinct_ticks, running_replicas, tick_timeline
+from eventlens.operators.time_range import TimeRange
 from eventlens.policy import DEPLOYED_POLICY, Policy
 from eventlens.session import materialize
 
 TRAINING_SHARE = 0.75
 
 
-def training_cut(table: DataFrame, clock: str, share: float = TRAINING_SHARE) -> Column:
-    """The instant that lies ``share`` of the way from the clock's earliest to its latest reading."""
-    first, last = table.agg(F.unix_micros(F.min(clock)), F.unix_micros(F.max(clock))).first()
-    return F.timestamp_micros(F.lit(0 if first is None else first + int((last - first) * share)))
-
-
 def forecast_input_rate(ticks: DataFrame, depth: int = 12) -> DataFrame:
     """Forecast each input rate after the cut from the ``depth`` rates before it, with one model for all services.
 
@@ -31,7 +26,7 @@ def forecast_input_rate(ticks: DataFrame, depth: int = 12) -> DataFrame:
     rates = distinct_ticks(ticks.where(is_finite("in_rate")), "in_rate")
     examples = materialize(look_back(rates, tick_timeline(), depth, with_earlier_rates).where(F.size("earlier") > 0))
     earlier = [F.coalesce(F.get("earlier", age), F.element_at("earlier", -1)) for age in range(depth)]
-    cut = training_cut(ticks, "tick_at")
+    cut = TimeRange.of(ticks, "tick_at").instant_at(TRAINING_SHARE)
     training = examples.where(F.col("tick_at") <= cut)
     forecast = fit_least_squares(training, [*earlier, F.array_min("earlier")], F.col("in_rate"), fallback=earlier[0])
     return examples.where(F.col("tick_at") > cut).select(
@@ -69,7 +64,7 @@ def predict_breaches(ticks: DataFrame, policy: Policy = DEPLOYED_POLICY, ahead:
         .where(F.col("known_at").isNotNull())
         .select("service", "known_at", "known", "tick_at", over_target.alias("breached"))
     )
-    cut = training_cut(ticks, "tick_at")
+    cut = TimeRange.of(ticks, "tick_at").instant_at(TRAINING_SHARE)
     features = [F.col("known")[index] for index in range(len(levels) + len(changing))]
     probability = fit_probability(examples.where(F.col("tick_at") <= cut), features, F.col("breached"))
     return examples.where(F.col("known_at") > cut).select(

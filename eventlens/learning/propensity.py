@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.times import DAY, shift
-from eventlens.learning.forecasts import training_cut
 from eventlens.learning.linear import fit_probability
 from eventlens.operators.shoppers import CHECKOUT_SECONDS, INTEREST, cart_outcomes
+from eventlens.operators.time_range import TimeRange
 from eventlens.session import materialize
 
 # A user's or a product's record starts as if it had this many carts of each outcome.
@@ -18,7 +18,7 @@ def purchase_propensity(events: DataFrame, held_out_days: int = 7) -> DataFrame:
 
     The features are the cart's price and how often its user's and its product's carts were purchased in training.
     """
-    latest = training_cut(events, "event_time", share=1)
+    latest = TimeRange.of(events, "event_time").end()
     cut = shift(latest, -held_out_days * DAY)
     decided_at = shift("carted_at", CHECKOUT_SECONDS)
     carts = materialize(cart_outcomes(events).withColumn("in_training", decided_at <= cut))

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.numbers import is_finite, sum_or_zero
 from eventlens.functions.times import MINUTE
-from eventlens.learning.forecasts import training_cut
+from eventlens.learning.forecasts import TRAINING_SHARE
 from eventlens.operators import scaling
 from eventlens.operators.experiments import ticks_of_runs
 from eventlens.operators.ordered import look_back
 from eventlens.operators.signals import TICK_SECONDS
+from eventlens.operators.time_range import TimeRange
 from eventlens.policy import DEPLOYED_POLICY, Policy
 from eventlens.session import materialize
 
@@ -43,7 +44,7 @@ def tune_risk_score(
     runs: DataFrame, ticks: DataFrame, policy: Policy = DEPLOYED_POLICY, prices: Prices = Prices(), ahead: int = 2
 ) -> DataFrame:
     """The current and the best settings, each with its results on the training runs and on the later, held-out runs."""
-    cut = training_cut(ticks, "tick_at")
+    cut = TimeRange.of(ticks, "tick_at").instant_at(TRAINING_SHARE)
     part = F.when(F.col("started_at") > cut, "held_out").when(F.col("outcome_at") <= cut, "training")
     decisions = materialize(
         ticks_of_runs(runs, _outcomes(ticks, policy, ahead))

@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They read and write nothing, and compose with ``transform``."""
+"""Transformations of DataFrames. They know nothing of sources and outputs, and compose with ``transform``."""

@@ -1,6 +1,6 @@
 """Per-service signals derived from scraped metrics: throughput, delay, lag, CPU, and the scrapes' own health."""
 
-from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,42 +14,50 @@ from eventlens.policy import DEPLOYED_POLICY, Policy
 TICK_SECONDS = 30
 SCRAPE_SECONDS = 5
 
-# The names under which the producers, the consumers and the cluster publish their metrics.
-RATE_METRICS = {
-    "in_rate": "events_sent_total",
-    "out_rate": "events_processed_total",
-    "fail_rate": "events_failed_total",
-}
-DELAY_BUCKET = "processing_delay_ms_bucket"
-DELAY_COUNT = "processing_delay_ms_count"
-DELAY_SUM = "processing_delay_ms_sum"
-CPU_SECONDS = "process_cpu_seconds_total"
-LAG = "consumergroup_lag"
-REPLICAS = "deployment_replicas"
-SHOP_CONSUMERS = {"consumergroup": "store-writers", "topic": "shop-events"}
-
 TICK = ["service", "tick_at"]
 
 
-def service_throughput(samples: DataFrame, tick_seconds: int = TICK_SECONDS) -> DataFrame:
+@dataclass(frozen=True)
+class Metrics:
+    """The names under which a deployment publishes its metrics, and the consumer group whose lag counts."""
+
+    sent: str = "events_sent_total"
+    processed: str = "events_processed_total"
+    failed: str = "events_failed_total"
+    delay_bucket: str = "processing_delay_ms_bucket"
+    delay_count: str = "processing_delay_ms_count"
+    delay_sum: str = "processing_delay_ms_sum"
+    cpu_seconds: str = "process_cpu_seconds_total"
+    replicas: str = "deployment_replicas"
+    lag: str = "consumergroup_lag"
+    lag_group: str = "store-writers"
+    lag_topic: str = "shop-events"
+
+    @property
+    def lag_labels(self) -> dict[str, str]:
+        return {"consumergroup": self.lag_group, "topic": self.lag_topic}
+
+
+METRICS = Metrics()
+
+
+def service_throughput(samples: DataFrame, names: Metrics = METRICS, tick_seconds: int = TICK_SECONDS) -> DataFrame:
     """Each service's input, processing and failure rates over the last minute; null where no pod has one."""
-    counters = samples.where(F.col("metric_name").isin(*RATE_METRICS.values()))
-    totals = (
-        F.sum(F.when(F.col("metric_name") == metric, F.col("rate"))).alias(name)
-        for name, metric in RATE_METRICS.items()
-    )
+    sources = {"in_rate": names.sent, "out_rate": names.processed, "fail_rate": names.failed}
+    counters = samples.where(F.col("metric_name").isin(*sources.values()))
+    totals = (F.sum(F.when(is_series(metric), F.col("rate"))).alias(name) for name, metric in sources.items())
     return series.counter_rate(counters, MINUTE, tick_seconds).groupBy(*TICK).agg(*totals)
 
 
-def delay_bucket_rates(samples: DataFrame, tick_seconds: int = TICK_SECONDS) -> DataFrame:
+def delay_bucket_rates(samples: DataFrame, names: Metrics = METRICS, tick_seconds: int = TICK_SECONDS) -> DataFrame:
     """Each service's delay histogram over the last five minutes, as events per second at or below each ``le``."""
-    rates = series.counter_rate(series.select_series(samples, DELAY_BUCKET), 5 * MINUTE, tick_seconds)
+    rates = series.counter_rate(series.select_series(samples, names.delay_bucket), 5 * MINUTE, tick_seconds)
     return series.sum_series(rates, by=["service", label_value("labels", "le").alias("le")])
 
 
-def p95_delay(samples: DataFrame, tick_seconds: int = TICK_SECONDS) -> DataFrame:
+def p95_delay(samples: DataFrame, names: Metrics = METRICS, tick_seconds: int = TICK_SECONDS) -> DataFrame:
     """Each service's ``p95_delay_ms`` over the last five minutes; NaN while it is idle."""
-    quantiles = series.bucket_quantile(delay_bucket_rates(samples, tick_seconds), TICK, count="rate", q=0.95)
+    quantiles = series.bucket_quantile(delay_bucket_rates(samples, names, tick_seconds), TICK, count="rate", q=0.95)
     return quantiles.withColumnRenamed("quantile", "p95_delay_ms")
 
 
@@ -65,12 +73,10 @@ def service_ticks(samples: DataFrame, tick_seconds: int = TICK_SECONDS) -> DataF
     )
 
 
-def align_signals(
-    samples: DataFrame, lag_labels: Mapping[str, str] = SHOP_CONSUMERS, tick_seconds: int = TICK_SECONDS
-) -> DataFrame:
+def align_signals(samples: DataFrame, names: Metrics = METRICS, tick_seconds: int = TICK_SECONDS) -> DataFrame:
     """Each service's lag and replica gauges as of every tick. Missing lag is 0; missing or zero replicas is 1."""
-    gauges = samples.where(is_series(LAG, lag_labels) | is_series(REPLICAS))
-    is_lag, value = F.col("metric_name") == LAG, F.col("sample_value")
+    gauges = samples.where(is_series(names.lag, names.lag_labels) | is_series(names.replicas))
+    is_lag, value = is_series(names.lag), F.col("sample_value")
     current = (
         series.sample_series(gauges, tick_seconds)
         .groupBy("service", F.col("grid_at").alias("tick_at"))
@@ -85,24 +91,24 @@ def align_signals(
     return aligned.fillna({"consumer_lag": 0.0, "lag_series": 0, "replicas": 1})
 
 
-def scaler_readings(
-    samples: DataFrame, lag_labels: Mapping[str, str] = SHOP_CONSUMERS, tick_seconds: int = TICK_SECONDS
-) -> DataFrame:
+def scaler_readings(samples: DataFrame, names: Metrics = METRICS, tick_seconds: int = TICK_SECONDS) -> DataFrame:
     """What a scaler would read at every tick, in the shape of recorded ticks. A null signal had no answer."""
     return (
-        align_signals(samples, lag_labels, tick_seconds)
-        .join(p95_delay(samples, tick_seconds), TICK, "left")
-        .join(service_throughput(samples, tick_seconds), TICK, "left")
+        align_signals(samples, names, tick_seconds)
+        .join(p95_delay(samples, names, tick_seconds), TICK, "left")
+        .join(service_throughput(samples, names, tick_seconds), TICK, "left")
         .select(*TICK, "consumer_lag", "p95_delay_ms", "in_rate", "out_rate", "replicas")
     )
 
 
-def delay_attainment(samples: DataFrame, window_seconds: int = 10 * MINUTE) -> DataFrame:
+def delay_attainment(samples: DataFrame, names: Metrics = METRICS, window_seconds: int = 10 * MINUTE) -> DataFrame:
     """Per service and window: the events measured, their mean delay and the share handled within a second."""
-    counters = samples.where(is_series(DELAY_COUNT) | is_series(DELAY_SUM) | is_series(DELAY_BUCKET, {"le": "1000"}))
+    counters = samples.where(
+        is_series(names.delay_count) | is_series(names.delay_sum) | is_series(names.delay_bucket, {"le": "1000"})
+    )
     observed, total_ms, within_1s = (
-        F.sum(F.when(F.col("metric_name") == metric, F.col("increment")))
-        for metric in (DELAY_COUNT, DELAY_SUM, DELAY_BUCKET)
+        F.sum(F.when(is_series(metric), F.col("increment")))
+        for metric in (names.delay_count, names.delay_sum, names.delay_bucket)
     )
     return (
         series.increments(counters)
@@ -126,14 +132,18 @@ def minute_rates(counters: DataFrame) -> DataFrame:
 
 
 def cpu_utilization(
-    samples: DataFrame, requested_cores: float = 0.1, target: float = 0.6, bounds: Policy = DEPLOYED_POLICY
+    samples: DataFrame,
+    names: Metrics = METRICS,
+    requested_cores: float = 0.1,
+    target: float = 0.6,
+    bounds: Policy = DEPLOYED_POLICY,
 ) -> DataFrame:
     """Consumers' CPU use per service and minute against their request, and the replicas that would meet ``target``."""
     cores, consumers = F.sum("rate"), F.count("*")
     wanted = cores / (requested_cores * target)
     needed = F.least(F.greatest(wanted, F.lit(bounds.min_replicas)), F.lit(bounds.max_replicas))
     return (
-        minute_rates(series.select_series(samples, CPU_SECONDS, {"job": "consumer"}))
+        minute_rates(series.select_series(samples, names.cpu_seconds, {"job": "consumer"}))
         .groupBy("service", "window_start")
         .agg(
             consumers.alias("consumers"),

@@ -11,6 +11,7 @@ from eventlens.jobs.enrichment import run_enrichment
 from eventlens.jobs.layout import DataFolder
 from eventlens.operators import documents, events
 from eventlens.operators.intake import with_string_fields
+from eventlens.operators.time_range import TimeRange
 from eventlens.session import scratch_folder
 from eventlens.sources.catalog import write_catalog
 from eventlens.sources.documents import FolderStore
@@ -19,7 +20,7 @@ from eventlens.sources.log import FolderLog
 from eventlens.sources.tables import batch_bytes, read_table, stream_table, table_log
 from eventlens.streaming.consumer import STORED_DOCUMENTS
 from eventlens.streaming.enrichment import WINDOW_COUNTS, write_window_counts
-from eventlens.streaming.replay import Replay, midpoint_micros, run_to_end
+from eventlens.streaming.replay import Replay, run_to_end
 from eventlens.streaming.runner import Runner
 
 
@@ -77,14 +78,14 @@ def stream_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_window_counts_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The finished ten-second counts when the stream stops halfway through the log and is restarted."""
-    stopped_at = midpoint_micros(read_table(spark, tables_dir, "event_log"), "appended_at")
+    stopped_at = _halfway_micros(spark, tables_dir)
     return _window_counts(spark, tables_dir, Replay(table_log(tables_dir).read(spark), "appended_at", [stopped_at]))
 
 
 def tail_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The decoded messages that a consumer gets if it subscribes halfway through the log."""
     log, folder = table_log(tables_dir, batch_bytes(spark)), DataFolder(scratch_folder(spark, "tail"))
-    subscribed_at = midpoint_micros(read_table(spark, tables_dir, "event_log"), "appended_at")
+    subscribed_at = _halfway_micros(spark, tables_dir)
     consuming.run_tail(spark, log, folder.path("tail"), folder.runner("tail", drain=True), subscribed_at)
     return read_output(spark, folder.path("tail"), consuming.DECODED)
 
@@ -106,6 +107,10 @@ def conform_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return storable
 
 
+def _halfway_micros(spark: SparkSession, tables_dir: str) -> int:
+    return TimeRange.of(read_table(spark, tables_dir, "event_log"), "appended_at").micros_at(0.5)
+
+
 def _window_counts(spark: SparkSession, tables_dir: str, log: DataFrame | Replay) -> DataFrame:
     catalog = read_table(spark, tables_dir, "product_catalog")
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.times import DAY, shift
 from eventlens.learning import anomalies, flow_rank, forecasts, propensity, recommendations, regimes, tuning
+from eventlens.operators.time_range import TimeRange
 from eventlens.sources.tables import read_table, read_tables
 
 
@@ -42,7 +43,7 @@ def purchase_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten unmet products for every shopper, as of a week before the latest event."""
     lake = read_table(spark, tables_dir, "event_lake")
-    cut = shift(forecasts.training_cut(lake, "event_time", share=1), -7 * DAY)
+    cut = shift(TimeRange.of(lake, "event_time").end(), -7 * DAY)
     return recommendations.recommend_products(lake.where(F.col("event_time") <= cut))
 
 

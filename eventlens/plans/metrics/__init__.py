@@ -11,7 +11,7 @@ from eventlens.streaming.replay import Replay, run_to_end
 
 def select_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The samples of the per-partition lag of the shop's consumer group."""
-    lag = series.select_series(_samples(spark, tables_dir), signals.LAG, signals.SHOP_CONSUMERS)
+    lag = series.select_series(_samples(spark, tables_dir), signals.METRICS.lag, signals.METRICS.lag_labels)
     return series.with_label_text(series.with_label_set(lag)).drop("metric_name")
 
 

@@ -1,10 +1,10 @@
 """Upserts into a plain, partitioned Parquet table, by rewriting only the partitions that the new rows touch."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from eventlens.functions.times import floor_time
 from eventlens.session import cached
@@ -23,23 +23,22 @@ def by_hash(key: str, partitions: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(partitions))
 
 
-@dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per combination of ``keys``, nulls included, and with one writer at a time.
+    """A table with one row per combination of ``keys``, nulls included, that any Parquet reader can read.
 
-    New rows must have distinct keys too, and ``partition`` must depend on the keys alone.
-    Any Parquet reader can read the table.
+    New rows must have distinct keys too, ``partition`` must depend on the keys alone, and there may be only one
+    writer at a time. Spark replaces a partition by deleting it first, so merged partitions are saved in a hidden
+    folder beforehand. Opening the table finishes a replacement that was cut short.
     """
 
-    spark: SparkSession
-    path: str
-    keys: Sequence[str]
-    partition: Column
-
-    def __post_init__(self) -> None:
-        names = folders.visible_names(self.spark, self.path) if folders.exists(self.spark, self.path) else []
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], partition: Column):
+        self.spark, self.path, self.keys, self.partition = spark, path, keys, partition
+        self._merged = f"{path}/_last_merge/partitions"
+        names = folders.visible_names(spark, path) if folders.exists(spark, path) else []
         if not all(name.startswith(f"{PART}=") for name in names):
-            raise ValueError(f"{self.path} holds data that is not partitioned by '{PART}', so it cannot be merged into")
+            raise ValueError(f"{path} holds data that is not partitioned by '{PART}', so it cannot be merged into")
+        if folders.exists(spark, f"{self._merged}/_pending"):
+            self._apply(spark.read.parquet(self._merged).withColumn(PART, F.col(PART).cast("string")).schema)
 
     def create(self, rows: DataFrame) -> bool:
         """Start the table with ``rows``, all at once. If it exists, ``rows`` is not computed and this returns false."""
@@ -95,8 +94,15 @@ class KeyedTable:
             touched = [row[PART] for row in new.select(PART).distinct().collect()]
             if touched:
                 stored = self.spark.read.schema(new.schema).parquet(self.path).where(F.col(PART).isin(touched))
-                writer = self._writer(merge(stored, new)).option("partitionOverwriteMode", "dynamic")
-                writer.parquet(self.path, mode="overwrite")
+                writer = self._writer(merge(stored, new)).option("partitionOverwriteMode", "static")
+                writer.parquet(self._merged, mode="overwrite")
+                folders.make_folder(self.spark, f"{self._merged}/_pending")
+                self._apply(new.schema)
+
+    def _apply(self, schema: StructType) -> None:
+        writer = self.spark.read.schema(schema).parquet(self._merged).write.partitionBy(PART)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+        folders.move(self.spark, f"{self._merged}/_pending", f"{self._merged}/_applied")
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(PART, F.coalesce(self.partition.cast("string"), F.lit("none")))

@@ -68,12 +68,6 @@ def run_to_end(start: Callable[..., StreamingQuery], schema: str, *inputs: objec
     return folders.read_output(spark, output, schema)
 
 
-def midpoint_micros(table: DataFrame, clock: str) -> int:
-    """Halfway between the clock's earliest and latest readings; 0 for an empty table."""
-    first, last = table.agg(F.unix_micros(F.min(clock)), F.unix_micros(F.max(clock))).first()
-    return 0 if first is None else (first + last) // 2
-
-
 @contextmanager
 def _state_partition_per_core(spark: SparkSession) -> Iterator[None]:
     """Unless the session chooses a number. Adaptive execution cannot correct Spark's default of 200 for state."""

@@ -16,7 +16,7 @@ from eventlens.sources.documents import FolderStore
 from eventlens.sources.folders import read_output
 from eventlens.sources.log import FolderLog
 from eventlens.streaming import consumer, enrichment, scaling, totals
-from tests.builders import Inbox, at, event, forget_last_commit, frame, iso, lake_row, log_rows, rows_of, tick
+from tests.builders import Inbox, at, event, forget_last_commit, frame, iso, lake_row, log_rows, rows_of, sample, tick
 from tests.comparison import assert_same_rows
 
 
@@ -192,6 +192,14 @@ def test_advice_follows_the_policy_given_on_the_command_line(spark, tmp_path, fo
     assert_same_rows(advice, [("up", 5), ("cooldown", 1)])
 
 
+def test_signals_come_from_the_metrics_named_on_the_command_line(spark, tmp_path, output):
+    rows = [sample(second, 70.0, "backlog", consumergroup="writers", topic="shop-events") for second in (0, 60)]
+    samples = Inbox(spark, tmp_path / "samples", schemas.SAMPLES).add(rows)
+    names = dict(metric_lag="backlog", metric_lag_group="writers")
+    run("samples-to-advice", samples=samples.path, output=output, tick_seconds=60, **names)
+    assert_same_rows(rows_of(spark.read.parquet(output), "tick_at", "consumer_lag"), [(at(0), 70.0), (at(60), 70.0)])
+
+
 def test_compaction_gives_few_bounded_files_and_can_be_rerun(spark, lake, output):
     rows = [lake_row("", "purchase", "P1", second) for second in (0, 0, 0.000001, 2, 3, -1, None)]
     for row in rows:

@@ -109,6 +109,21 @@ def test_a_batch_that_was_merged_halfway_is_completed_not_doubled(spark, table,
     assert_same_rows(merged, [(1, "a", 11), (1, "new", 10), (2, "a", 11), (2, "b", None)])
 
 
+def test_a_crash_while_partitions_are_replaced_loses_nothing(spark, table, output, monkeypatch):
+    def crash(schema):
+        for file in Path(output, "part=1").iterdir():
+            file.unlink()
+        raise SystemExit
+
+    table.accumulate(frame(spark, COUNTS, [(1, "a", 1), (1, "b", 1), (2, "a", 1)]), "first")
+    second = frame(spark, COUNTS, [(1, "a", 10)])
+    monkeypatch.setattr(table, "_apply", crash)
+    with pytest.raises(SystemExit):
+        table.accumulate(second, "second")
+    KeyedTable(spark, output, table.keys, table.partition).accumulate(second, "second")
+    assert_same_rows(rows_of(folders.read_output(spark, output, COUNTS)), [(1, "a", 11), (1, "b", 1), (2, "a", 1)])
+
+
 def test_a_folder_of_other_data_is_not_taken_for_a_keyed_table(spark, output):
     frame(spark, COUNTS, [(1, "a", 1)]).write.parquet(output)
     with pytest.raises(ValueError, match="not partitioned"):
