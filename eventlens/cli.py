@@ -6,6 +6,7 @@ import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -38,7 +39,7 @@ SETTINGS = {
     "--from-start": dict(action="store_true", help="start a new group at the earliest message, not at the end"),
     "--drain": dict(action="store_true", help="stop once the input that is waiting has been processed"),
     "--store": dict(type=open_store, required=True, help="mongodb://host:port/database.collection, or a JSON folder"),
-    "--target": dict(type=open_store, required=True, help="the collection or JSON folder to replace"),
+    "--target": dict(type=open_store, required=True, help="a new collection or JSON folder"),
     "--catalog": dict(required=True, help="JSON array file of products and their categories"),
     "--files": dict(required=True, help="folder of uploaded JSON array files"),
     "--landing": dict(required=True, help="folder of JSON lines with request_id, received_at and request_body"),
@@ -95,10 +96,14 @@ def enrich(spark: SparkSession, args: Namespace) -> None:
     run_enrichment(messages, args.catalog, args.store, args.data_dir, args.drain, args.window, args.lateness)
 
 
-@command("--data-dir")
+@command(
+    "--data-dir",
+    lake=dict(help="the lake, if it is not the data folder's"),
+    days=dict(nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), help="only these days of a compacted lake"),
+)
 def reports(spark: SparkSession, args: Namespace) -> None:
     """Print the lake's four reports and write them as CSV."""
-    reporting.run_reports(spark, args.data_dir.lake, args.data_dir.reports)
+    reporting.run_reports(spark, args.lake or args.data_dir.lake, args.data_dir.reports, args.days)
 
 
 @command(*LOG_SOURCE, "--group", "--from-start", "--store", "--data-dir", "--drain")
@@ -245,7 +250,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("eventlens").setLevel(logging.INFO)
     try:
         args.run(session_builder(f"eventlens {args.run.__name__}").getOrCreate(), args)
-    except (EmptyLakeError, ValueError) as problem:
+    except (EmptyLakeError, FileExistsError, ValueError) as problem:
         print(f"eventlens: {problem}", file=sys.stderr)
         return 1
     return 0

@@ -56,9 +56,13 @@ def parse_array(text: Column) -> Column:
     return _parse_whole(text, "array<string>")
 
 
-def parse_value(text: Column) -> Column:
-    """The text as a token, with ``null`` spelled out; null unless the whole text is one JSON value."""
-    return F.coalesce(_parse_whole(text, "string"), F.when(F.btrim(text, F.lit(" \t\r\n")) == "null", "null"))
+def type_of_text(text: Column) -> Column:
+    """The ``json_type`` of the text; null unless the whole text is one JSON value."""
+    return (
+        F.when(text.rlike(_FLAT_OBJECT), "object")
+        .when(text.rlike(r"\A[ \t\r\n]*null[ \t\r\n]*\z"), "null")
+        .otherwise(_parse_whole(text, "string", json_type))
+    )
 
 
 def one_line(text: Column) -> Column:
@@ -85,7 +89,7 @@ def is_nested(token: Column) -> Column:
 
 
 def json_type(token: Column) -> Column:
-    """One of string, number, boolean, null, object and array."""
+    """One of string, number, boolean, object, array and null."""
     return (
         F.when(is_string(token), "string")
         .when(is_number(token), "number")

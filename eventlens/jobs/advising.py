@@ -6,7 +6,7 @@ from eventlens.jobs.layout import DataFolder
 from eventlens.operators.scaling import scaling_advice
 from eventlens.operators.signals import METRICS, TICK_SECONDS, Metrics, scaler_readings
 from eventlens.policy import Policy
-from eventlens.sources.folders import replace_table
+from eventlens.sources.folders import create_table
 from eventlens.streaming.scaling import write_advice
 
 
@@ -18,5 +18,5 @@ def run_advice(ticks: DataFrame, folder: DataFolder, policy: Policy, drain: bool
 def run_samples_to_advice(
     samples: DataFrame, output: str, policy: Policy, names: Metrics = METRICS, tick_seconds: int = TICK_SECONDS
 ) -> DataFrame:
-    """Derive each service's signals from scraped metrics, advise at every tick, and replace the table ``output``."""
-    return replace_table(scaling_advice(scaler_readings(samples, names, tick_seconds), policy), output)
+    """Derive each service's signals from scraped metrics, advise at every tick, and write the new table ``output``."""
+    return create_table(scaling_advice(scaler_readings(samples, names, tick_seconds), policy), output)

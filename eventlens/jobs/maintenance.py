@@ -21,6 +21,7 @@ ROWS_PER_FILE = 10_000_000
 def compact_lake(spark: SparkSession, lake: str, output: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Replace ``output`` with the lake in few files, partitioned by ``event_date``, and return it as read back."""
     folders.require_apart(spark, lake, output)
+    folders.require_replaceable(spark, output)
     events = read_lake(spark, lake).select(utc_date("event_time").alias("event_date"), "*")
     # A rebalance gives small days one file each and spreads a large day over as many tasks as it needs.
     writer = events.hint("rebalance", "event_date").write.partitionBy("event_date")
@@ -33,10 +34,10 @@ def compact_lake(spark: SparkSession, lake: str, output: str, rows_per_file: int
 
 
 def recategorize_lake(spark: SparkSession, lake: str, products: DataFrame, output: str) -> DataFrame:
-    """Replace ``output`` with the lake under the current catalog's categories, and return what moved."""
+    """Write a new lake with the current catalog's categories, and return what moved."""
     folders.require_apart(spark, lake, output)
     events = read_lake(spark, lake)
-    folders.replace_table(catalog.recategorize(events, products), output)
+    folders.create_table(catalog.recategorize(events, products), output)
     return catalog.category_moves(events, products)
 
 
@@ -48,19 +49,17 @@ def backfill_window_counts(spark: SparkSession, lake: str, counts: str) -> DataF
 
 
 def deduplicate_documents(spark: SparkSession, source: DocumentStore, target: DocumentStore) -> DataFrame:
-    """Replace ``target`` with one document per group of copies, and return those with their number of copies."""
-    if source == target:
-        raise ValueError("The cleaned collection must not be its own source")
+    """Fill the new store ``target`` with one document per group of copies, and return those with ``copies``."""
     if isinstance(source, FolderStore) and isinstance(target, FolderStore):
         folders.require_apart(spark, source.path, target.path)
     kept = materialize(documents.drop_copies(source.read(spark)))
-    target.replace(kept.drop("copies"))
+    target.create(kept.drop("copies"))
     return kept
 
 
 def quarantine_rejects(spark: SparkSession, log: EventLog, output: str) -> DataFrame:
-    """Replace ``output`` with the messages that cannot be stored, payloads untouched, and list them with their size."""
+    """Write a new table of the messages that cannot be stored, payloads untouched, and list them with their size."""
     if isinstance(log, FolderLog):
         folders.require_apart(spark, log.path, output)
     _, rejects = documents.split_rejects(documents.conform_events(log.read(spark)))
-    return folders.replace_table(rejects, output).withColumn("payload_bytes", F.octet_length("payload")).drop("payload")
+    return folders.create_table(rejects, output).withColumn("payload_bytes", F.octet_length("payload")).drop("payload")

@@ -1,24 +1,30 @@
 """Jobs that report: on the lake, on the document store and on load tests."""
 
 import time
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.jobs.layout import DataFolder
 from eventlens.operators import reports
+from eventlens.operators.events import normalize_types
 from eventlens.operators.experiments import experiment_summary
 from eventlens.session import materialize
 from eventlens.sources.documents import DocumentStore, FolderStore
-from eventlens.sources.lake import read_lake
+from eventlens.sources.lake import read_days, read_lake
 from eventlens.sources.reports import preview_reports, write_csv, write_reports
 from eventlens.streaming import totals
 
 WRITTEN_REPORTS = ("event_counts", "revenue", "time_analysis")
 
 
-def run_reports(spark: SparkSession, lake: str, output: str) -> DataFrame:
-    """Print the four reports, replace the CSV folders of three, and return all four stacked. Scans the lake once."""
-    stacked = materialize(reports.stacked_reports(read_lake(spark, lake)))
+def run_reports(spark: SparkSession, lake: str, output: str, days: tuple[date, date] | None = None) -> DataFrame:
+    """Print the four reports, replace the CSV folders of three, and return all four stacked.
+
+    The lake is scanned once. For a compacted lake, ``days`` can name the first and last day to report on.
+    """
+    events = read_days(spark, lake, *days) if days else read_lake(spark, lake)
+    stacked = materialize(reports.stacked_reports(normalize_types(events)))
     separate = reports.unstack_reports(stacked)
     preview_reports(separate)
     write_reports({name: separate[name] for name in WRITTEN_REPORTS}, output)

@@ -2,9 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +26,8 @@ def fit_probability(examples: DataFrame, features: Sequence[Column], label: Colu
     with cached(_labelled(examples, features, label)) as rows:
         if not _is_learnable(rows, features):
             return F.lit(rows.agg((F.count_if(F.col("label") > 0) + 1) / (F.count("*") + 2)).first()[0])
-        model = LogisticRegression(regParam=REGULARIZATION, tol=1e-4).fit(rows)
+        # With few features, this solver's Newton steps need a handful of passes where gradient steps need dozens.
+        model = GeneralizedLinearRegression(family="binomial", regParam=REGULARIZATION, tol=1e-4).fit(rows)
     return 1 / (1 + F.exp(-_weighted_sum(model, features)))
 
 

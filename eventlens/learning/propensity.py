@@ -1,9 +1,9 @@
 """The chance that a cart addition turns into a purchase."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.functions.times import DAY, shift
+from eventlens.functions.times import DAY, floor_time, shift
 from eventlens.learning.linear import fit_probability
 from eventlens.operators.shoppers import CHECKOUT_SECONDS, INTEREST, cart_outcomes
 from eventlens.operators.time_range import TimeRange
@@ -22,25 +22,38 @@ def purchase_propensity(events: DataFrame, held_out_days: int = 7) -> DataFrame:
     cut = shift(latest, -held_out_days * DAY)
     decided_at = shift("carted_at", CHECKOUT_SECONDS)
     carts = materialize(cart_outcomes(events).withColumn("in_training", decided_at <= cut))
-
+    examples = materialize(
+        carts.withColumn("day", floor_time("carted_at", DAY))
+        .join(_records(carts, "user_id"), ["user_id", "day"])
+        .join(_records(carts, "product_id"), ["product_id", "day"])
+    )
     price = F.col("price")
-    features = [F.coalesce(F.log1p(F.abs(price.cast("double"))), F.lit(0.0)), price.isNull()]
-    record = F.struct(F.count_if("purchased").alias("sold"), F.count_if(~F.col("purchased")).alias("left"))
-    examples = carts
-    for key in INTEREST:
-        records = carts.where("in_training").groupBy(key).agg(record.alias(f"{key}_record"))
-        examples = examples.join(records, key, "left")
-        features.append(_log_odds(F.col(f"{key}_record")))
-
+    features = [
+        F.coalesce(F.log1p(F.abs(price.cast("double"))), F.lit(0.0)),
+        price.isNull(),
+        _log_odds(F.col("user_id_record")),
+        _log_odds(F.col("product_id_record")),
+    ]
     probability = fit_probability(examples.where("in_training"), features, F.col("purchased"))
     scored = examples.where((F.col("carted_at") > cut) & (decided_at <= latest))
     return scored.select(*INTEREST, "carted_at", "purchased", probability.alias("probability"))
 
 
+def _records(carts: DataFrame, key: str) -> DataFrame:
+    """Each key's training carts that were sold and left, repeated for each of its days to split a busy key's join."""
+    outcomes = {"sold": F.col("purchased"), "left": ~F.col("purchased")}
+    totals = (F.sum(name).over(Window.partitionBy(key)).alias(name) for name in outcomes)
+    return (
+        carts.groupBy(key, floor_time("carted_at", DAY).alias("day"))
+        .agg(*(F.count_if(F.col("in_training") & outcome).alias(name) for name, outcome in outcomes.items()))
+        .select(key, "day", F.struct(*totals).alias(f"{key}_record"))
+    )
+
+
 def _log_odds(record: Column) -> Column:
     """A record's smoothed log odds of a purchase. A training cart is left out of its own record."""
 
     def others(count: Column, own_outcome: Column) -> Column:
-        return F.coalesce(count, F.lit(0)) - (F.col("in_training") & own_outcome).cast("int") + PRIOR_CARTS
+        return count - (F.col("in_training") & own_outcome).cast("int") + PRIOR_CARTS
 
     return F.log(others(record["sold"], F.col("purchased")) / others(record["left"], ~F.col("purchased")))

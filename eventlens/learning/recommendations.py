@@ -24,32 +24,26 @@ def recommend_products(events: DataFrame, count: int = 10, crowd_weight: float =
     known = attributable(events)
     met = materialize(known.select(*INTEREST).distinct())
     shelves = materialize(_shelves(known, met))
+    # From here on all work is per user, on at most a row per product and shelf, so one shuffle serves it all.
     tastes = (
-        met.join(shelves.select("product_id", "shelf", "shelf_size"), "product_id")
-        .groupBy("user_id", "shelf", "shelf_size")
-        .agg(F.count("*").alias("met"))
+        met.join(shelves.select("product_id", "shelf", "place"), "product_id")
+        .repartition("user_id")
+        .groupBy("user_id", "shelf")
+        .agg(F.count("*").alias("met"), F.collect_list("place").alias("met_places"))
+        .withColumn("met_in_all", F.max("met").over(Window.partitionBy("user_id")))
     )
-    is_crowd = F.col("shelf") == CROWD
-    # Of a shelf's first `count + met` products at least `count` are new to the user, so deeper ones cannot win.
-    depth = F.least(F.col("met") + count, F.col("shelf_size"))
-    weight = crowd_weight * F.col("crowd_share") + F.when(is_crowd, 0.0).otherwise(F.col("met") * F.col("share"))
-    candidates = (
-        tastes.select("user_id", "shelf", "met", F.explode(F.sequence(F.lit(1), depth)).alias("place"))
+    # Only the first `count` unmet places of a shelf can be among a user's best.
+    unmet_places = F.slice(F.array_except(F.sequence(F.lit(1), F.col("met") + count), "met_places"), 1, count)
+    own_weight = F.when(F.col("shelf") == CROWD, 0.0).otherwise(F.col("met") * F.col("share"))
+    score = (own_weight + crowd_weight * F.col("crowd_share")) / (F.col("met_in_all") + crowd_weight)
+    ranking = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
+    return (
+        tastes.withColumn("place", F.explode(unmet_places))
         .join(shelves, ["shelf", "place"])
-        .select(*INTEREST, weight.alias("weight"))
-    )
-    unmet = (
-        candidates.unionByName(met, allowMissingColumns=True)
         .groupBy(*INTEREST)
-        .agg(F.max("weight").alias("weight"), F.bool_or(F.col("weight").isNull()).alias("is_met"))
-        .where(~F.col("is_met"))
-    )
-    ranking = Window.partitionBy("user_id").orderBy(F.desc("weight"), "product_id")
-    return (
-        unmet.withColumn("slot", F.row_number().over(ranking))
+        .agg(F.max(score).alias("score"))
+        .select("user_id", F.row_number().over(ranking).alias("slot"), "product_id", "score")
         .where(F.col("slot") <= count)
-        .join(met.groupBy("user_id").agg(F.count("*").alias("met")), "user_id")
-        .select("user_id", "slot", "product_id", (F.col("weight") / (F.col("met") + crowd_weight)).alias("score"))
     )
 
 
@@ -69,7 +63,7 @@ def _shelves(events: DataFrame, met: DataFrame) -> DataFrame:
     )
     own_shelf = F.concat_ws(":", F.lit("category"), "category")
     shelved = materialize(products.withColumn("shelf", F.explode(F.array(own_shelf, F.lit(CROWD)))))
-    totals = shelved.groupBy("shelf").agg(F.count("*").alias("shelf_size"), F.sum("users").alias("shelf_users"))
+    totals = shelved.groupBy("shelf").agg(F.sum("users").alias("shelf_users"))
     # Equally popular products are spread over lots, so the long tail of one-user products is not a single slice.
     lots = 64
     position = -F.col("users") * lots + F.pmod(F.xxhash64("product_id"), F.lit(lots))
@@ -78,5 +72,5 @@ def _shelves(events: DataFrame, met: DataFrame) -> DataFrame:
         with_running(shelved.withColumns({"position": position, "one": F.lit(1)}), timeline, "place", F.sum, "one")
         .join(totals, "shelf")
         .withColumn("share", F.col("users") / F.col("shelf_users"))
-        .select("shelf", "place", "product_id", "shelf_size", "crowd_share", "share")
+        .select("shelf", "place", "product_id", "crowd_share", "share")
     )

@@ -90,11 +90,18 @@ def delivery_audit(log: DataFrame, deliveries: DataFrame) -> DataFrame:
         .groupBy(*PLACE)
         .agg(F.bool_or("in_log").alias("in_log"), F.count_if(~F.col("in_log")).alias("receipts"))
     )
-    progress = deliveries.groupBy("log_partition").agg(F.max("log_offset").alias("reached"))
+    # The salt spreads a busy partition over many tasks, should there be too many partitions to broadcast.
+    salts = 32
+    progress = (
+        deliveries.groupBy("log_partition")
+        .agg(F.max("log_offset").alias("reached"))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    )
     logged, received = F.col("in_log"), F.col("receipts") > 0
     passed = F.coalesce(F.col("log_offset") < F.col("reached"), F.lit(False))
     return (
-        messages.join(progress, "log_partition", "left")
+        messages.withColumn("salt", F.pmod("log_offset", F.lit(salts)))
+        .join(progress, ["log_partition", "salt"], "left")
         .groupBy("log_partition")
         .agg(
             F.count_if(logged).alias("logged"),

@@ -15,7 +15,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     text = F.col("file_text")
     status = (
         F.when(F.col("elements").isNotNull(), "ok")
-        .when(json_text.parse_value(text).isNotNull(), "not_array")
+        .when(json_text.type_of_text(text).isNotNull(), "not_array")
         .otherwise("bad_json")
     )
     return with_parsed(files, "elements", json_text.parse_array(text)).withColumn("status", status)
@@ -55,7 +55,7 @@ def screen_requests(requests: DataFrame, max_bytes: int = MAX_BODY_BYTES) -> Dat
     body = F.col("request_body")
     outcome = (
         F.when(F.octet_length(body) > max_bytes, "too_large")
-        .when(json_text.is_nested(json_text.parse_value(body)), "forwarded")
+        .when(json_text.type_of_text(body).isin("object", "array"), "forwarded")
         .otherwise("bad_json")
     )
     message = F.when(F.col("outcome") == "forwarded", json_text.one_line(body))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.operators import delivery, offsets
 from eventlens.session import scratch_folder
-from eventlens.sources.folders import replace_table
+from eventlens.sources.folders import create_table
 from eventlens.sources.tables import read_table, read_tables, table_log
 from eventlens.streaming import log_health
 from eventlens.streaming.replay import Replay, run_to_end
@@ -50,7 +50,7 @@ def stream_delay_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each consumer's processed count and delay histogram per minute, kept up as deliveries arrive."""
     # Every batch joins the creation times, so the payloads are parsed once beforehand.
     created = delivery.creation_times(table_log(tables_dir).read(spark))
-    stored = replace_table(created, scratch_folder(spark, "creation-times"))
+    stored = create_table(created, scratch_folder(spark, "creation-times"))
     deliveries = Replay.in_time_order(read_table(spark, tables_dir, "deliveries"), "received_at")
     return run_to_end(log_health.streaming_delay_metrics, log_health.DELAY_METRICS, deliveries, lambda: stored)
 

@@ -105,4 +105,4 @@ def _runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _replayed_ticks(spark: SparkSession, tables_dir: str) -> Replay:
-    return Replay.in_time_order(_ticks(spark, tables_dir), "tick_at", live.MAX_BATCH_TICKS)
+    return Replay.in_time_order(_ticks(spark, tables_dir), "tick_at", max_rows_per=("service", live.MAX_SERVICE_TICKS))

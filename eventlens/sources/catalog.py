@@ -14,7 +14,7 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_catalog(catalog: DataFrame, path: str, entries_per_file: int = 100_000) -> None:
-    """Replace the folder ``path`` with the catalog as a JSON array, one entry per line.
+    """Write the catalog to the new folder ``path`` as a JSON array, one entry per line.
 
     An array cannot be split between readers, so a catalog beyond ``entries_per_file`` becomes several arrays.
     """
@@ -29,7 +29,5 @@ def write_catalog(catalog: DataFrame, path: str, entries_per_file: int = 100_000
         .sortWithinPartitions("file", "position")
         .select("file", F.concat(opening, "entry", "closing"))
         .write.partitionBy("file")
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "static")
         .text(path)
     )

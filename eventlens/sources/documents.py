@@ -19,8 +19,8 @@ class DocumentStore(Protocol):
     def append(self, documents: DataFrame, name: str) -> None:
         """Insert the documents. ``name`` identifies the write, should it have to be repeated."""
 
-    def replace(self, documents: DataFrame) -> None:
-        """Make these documents the whole collection."""
+    def create(self, documents: DataFrame) -> None:
+        """Start the collection with these documents. Fails rather than replace an existing one."""
 
 
 @dataclass(frozen=True)
@@ -40,8 +40,9 @@ class FolderStore:
     def append(self, documents: DataFrame, name: str) -> None:
         folders.append_segment(documents, self.path, name, self.file_format)
 
-    def replace(self, documents: DataFrame) -> None:
-        documents.write.save(self.path, self.file_format, mode="overwrite")
+    def create(self, documents: DataFrame) -> None:
+        folders.require_new(documents.sparkSession, self.path)
+        documents.write.save(self.path, self.file_format)
 
 
 @dataclass(frozen=True)
@@ -61,13 +62,13 @@ class MongoStore:
         return documents.withColumnRenamed("_id", "document_id")
 
     def append(self, documents: DataFrame, name: str) -> None:
-        self._write(documents, "append")
+        stored = documents.withColumnRenamed("document_id", "_id")
+        stored.write.save(format="mongodb", mode="append", **self.options())
 
-    def replace(self, documents: DataFrame) -> None:
-        self._write(documents, "overwrite")
-
-    def _write(self, documents: DataFrame, mode: str) -> None:
-        documents.withColumnRenamed("document_id", "_id").write.save(format="mongodb", mode=mode, **self.options())
+    def create(self, documents: DataFrame) -> None:
+        if not self.read(documents.sparkSession).isEmpty():
+            raise FileExistsError(f"The collection {self.database}.{self.collection} is not empty")
+        self.append(documents, "all")
 
 
 def open_store(address: str) -> DocumentStore:

@@ -49,9 +49,10 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
-    """Make ``rows`` the Parquet table at ``path``, and return them as read back."""
-    rows.write.parquet(path, mode="overwrite")
+def create_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as a new Parquet table, and return them as read back."""
+    require_new(rows.sparkSession, path)
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -83,8 +84,10 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def visible_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in ``folder`` that Spark's readers do not skip."""
+    """The names in ``folder`` that Spark's readers do not skip; none if there is no such folder."""
     file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
     names = (status.getPath().getName() for status in file_system.listStatus(location))
     return [name for name in names if not name.startswith(("_", "."))]
 
@@ -100,8 +103,19 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
+def require_new(spark: SparkSession, output: str) -> None:
+    if exists(spark, output):
+        raise FileExistsError(f"The output {output} exists already")
+
+
+def require_replaceable(spark: SparkSession, output: str) -> None:
+    """Refuse to replace a folder that holds anything but the finished output of an earlier job."""
+    if visible_names(spark, output) and not exists(spark, f"{output}/_SUCCESS"):
+        raise FileExistsError(f"The folder {output} holds files that are not the output of an earlier run")
+
+
 def require_apart(spark: SparkSession, source: str, output: str) -> None:
-    """Refuse an output that is the source, holds it or lies inside it: replacing it would damage the source."""
+    """Refuse an output that is the source, holds it or lies inside it: writing it would damage the source."""
     first, second = sorted(_locate(spark, path)[1].toString().rstrip("/") + "/" for path in (source, output))
     if second.startswith(first):
         raise ValueError(f"The output {output} overlaps the source {source}")

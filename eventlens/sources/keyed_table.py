@@ -34,8 +34,7 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], partition: Column):
         self.spark, self.path, self.keys, self.partition = spark, path, keys, partition
         self._merged = f"{path}/_last_merge/partitions"
-        names = folders.visible_names(spark, path) if folders.exists(spark, path) else []
-        if not all(name.startswith(f"{PART}=") for name in names):
+        if not all(name.startswith(f"{PART}=") for name in folders.visible_names(spark, path)):
             raise ValueError(f"{path} holds data that is not partitioned by '{PART}', so it cannot be merged into")
         if folders.exists(spark, f"{self._merged}/_pending"):
             self._apply(spark.read.parquet(self._merged).withColumn(PART, F.col(PART).cast("string")).schema)

@@ -1,5 +1,7 @@
 """The Parquet lake of enriched events."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens import schemas
@@ -18,6 +20,15 @@ def read_lake(spark: SparkSession, path: str) -> DataFrame:
     return lake
 
 
+def read_days(spark: SparkSession, path: str, first: date, last: date) -> DataFrame:
+    """The events of the days from ``first`` to ``last`` in a compacted lake. No other day's files are opened."""
+    names = folders.visible_names(spark, path)
+    if not names or not all(name.startswith("event_date=") for name in names):
+        raise ValueError(f"There is no lake partitioned by day at {path}. Run the compaction job first.")
+    lake = spark.read.schema(f"{schemas.LAKE}, event_date DATE").parquet(path)
+    return lake.where(lake["event_date"].between(first, last)).drop("event_date")
+
+
 def stream_lake(spark: SparkSession, path: str) -> DataFrame:
     """The lake's events in the batches in which they are committed."""
     return spark.readStream.schema(schemas.LAKE).parquet(path)

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from eventlens.sources.folders import require_replaceable
+
 # Standard CSV quoting, with padded text left as it is. Null is an empty cell and empty text is "".
 CSV_OPTIONS = {
     "header": "true",
@@ -15,7 +17,8 @@ CSV_OPTIONS = {
 
 
 def write_csv(report: DataFrame, path: str) -> None:
-    """Replace the folder ``path`` with the report."""
+    """Write the report to the folder ``path``, replacing an earlier one."""
+    require_replaceable(report.sparkSession, path)
     report.write.save(path, "csv", mode="overwrite", **CSV_OPTIONS)
 
 

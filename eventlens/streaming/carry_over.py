@@ -27,7 +27,8 @@ class CarryOver:
 
     def leave(self, batch: Batch, rows: DataFrame) -> DataFrame:
         """Save ``rows`` for the next batch, and return them as saved."""
-        return folders.replace_table(rows, self._path(batch.number))
+        rows.write.parquet(self._path(batch.number), mode="overwrite")
+        return folders.read_folder(rows.sparkSession, self._path(batch.number), self.schema)
 
     def _path(self, number: int) -> str:
         return f"{self.runner.checkpoint}/carried/{number % 2}"

@@ -1,0 +1,110 @@
+"""The state functions behind live advice and alerts. Spark calls them with one key's rows of one micro-batch.
+
+A tick that is not newer than the key's last one is passed over, which makes repeats harmless. Times are epoch
+microseconds in the column ``micros``, so no time zone is involved.
+"""
+
+from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pandas as pd
+from pyspark.sql.streaming.state import GroupState
+
+from eventlens.operators.first_fit import ALWAYS_FREE, take_fitting
+from eventlens.operators.scaling import SIGNALS, pause_micros
+from eventlens.policy import MIN_TREND_BASE, Policy
+
+ADVICE_STATE = "recent_ticks ARRAY<BIGINT>, recent_bands ARRAY<INT>, last_rate DOUBLE, free_from BIGINT"
+ALERT_STATE = "last_tick BIGINT, recently_over ARRAY<BOOLEAN>, is_on BOOLEAN"
+
+HIGH, MID, LOW = 1, 0, -1
+
+
+class AdviceState(NamedTuple):
+    """The last few ticks and their bands, the last input rate, and when the last cooldown ends."""
+
+    recent_ticks: Sequence[int] = ()
+    recent_bands: Sequence[int] = ()
+    last_rate: float = 0.0
+    free_from: int = ALWAYS_FREE
+
+
+class AlertState(NamedTuple):
+    """The last tick, which of the last few readings were over the limit, and whether the alert is raised."""
+
+    last_tick: int | None = None
+    recently_over: Sequence[bool] = ()
+    is_on: bool = False
+
+
+def advise(policy: Policy, _key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Advice for a service's ticks, which bring their level terms and the replicas after a step up or down."""
+    past = AdviceState(*state.getOption or ())
+    ticks = _newer_ticks(chunks, max(past.recent_ticks, default=None))
+    if ticks.empty:
+        return
+
+    risk = _risk(ticks, past.last_rate, policy)
+    band = np.select([risk > policy.up_threshold, risk < policy.down_threshold], [HIGH, LOW], MID)
+    at, replicas = ticks.micros.to_numpy(), ticks.replicas.to_numpy()
+    times, bands = _continued(past.recent_ticks, at), _continued(past.recent_bands, band)
+
+    # As in the batch operator, a completed streak proposes a step, and the proposals that fit become actions.
+    needed = np.where(band == HIGH, policy.up_confirm, policy.down_confirm)
+    stepped = np.where(band == HIGH, ticks.stepped_up, ticks.stepped_down)
+    completed = (band != MID) & (_streak_lengths(bands)[-len(at) :] >= needed)
+    proposals = np.flatnonzero(completed & (stepped != replicas))
+    streak_starts = times[len(past.recent_ticks) + proposals - needed[proposals] + 1]
+    cooldown_ends = at + pause_micros(policy)
+    acts = np.zeros(len(at), dtype=bool)
+    acts[proposals[take_fitting(streak_starts, cooldown_ends[proposals], past.free_from)]] = True
+    free_from = np.maximum.accumulate(np.where(acts, cooldown_ends, past.free_from))
+
+    recent = slice(-policy.longest_streak, None)
+    state.update((times[recent].tolist(), bands[recent].tolist(), float(ticks.in_rate.iloc[-1]), int(free_from[-1])))
+    yield ticks[["service", "micros", *SIGNALS, "replicas"]].assign(
+        risk_score=risk,
+        action=np.select([acts & (stepped > replicas), acts, at < free_from], ["up", "down", "cooldown"], "hold"),
+        desired_replicas=np.where(acts, stepped, replicas),
+    )
+
+
+def debounce(policy: Policy, _key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The readings at which an alert changes: those that complete a streak against its current state."""
+    past = AlertState(*state.getOption or ())
+    readings = _newer_ticks(chunks, past.last_tick)
+    if readings.empty:
+        return
+
+    over = _continued(past.recently_over, readings.is_over.to_numpy())
+    needed = np.where(readings.is_over, policy.up_confirm, policy.down_confirm)
+    confirmed = readings[_streak_lengths(over)[-len(readings) :] >= needed]
+    verdicts = _continued([past.is_on], confirmed.is_over.to_numpy())
+    state.update((int(readings.micros.iloc[-1]), over[-policy.longest_streak :].tolist(), bool(verdicts[-1])))
+    yield confirmed[verdicts[1:] != verdicts[:-1]]
+
+
+def _risk(ticks: pd.DataFrame, last_rate: float, policy: Policy) -> pd.Series:
+    before = ticks.in_rate.shift(fill_value=last_rate)
+    trend = (ticks.in_rate - before) / np.maximum(before, MIN_TREND_BASE)
+    return ticks.lag_term + ticks.delay_term + policy.trend_weight * np.maximum(trend, 0.0) - ticks.cost_term
+
+
+def _newer_ticks(chunks: Iterable[pd.DataFrame], last_tick: int | None) -> pd.DataFrame:
+    """A key's distinct ticks after ``last_tick``, in time order. Copies are dropped chunk by chunk."""
+    ticks = pd.concat(chunk.drop_duplicates("micros") for chunk in chunks).drop_duplicates("micros")
+    if last_tick is not None:
+        ticks = ticks[ticks.micros > last_tick]
+    return ticks.sort_values("micros", ignore_index=True)
+
+
+def _continued(earlier: Sequence, values: np.ndarray) -> np.ndarray:
+    return np.concatenate([np.array(earlier, dtype=values.dtype), values])
+
+
+def _streak_lengths(values: np.ndarray) -> np.ndarray:
+    """For each position, how many equal values end there."""
+    positions = np.arange(len(values))
+    changes = _continued([True], values[1:] != values[:-1])
+    return positions - np.maximum.accumulate(np.where(changes, positions, 0)) + 1

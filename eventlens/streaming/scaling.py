@@ -1,26 +1,19 @@
-"""Scaling advice and SLA alerts as ticks arrive.
-
-Both keep a few numbers of state per service. A tick that is not newer than the service's last one is passed over,
-which makes repeats harmless. Times cross into Python as epoch microseconds, so no time zone is involved.
-"""
+"""Scaling advice and SLA alerts as ticks arrive. Both keep a few numbers of state per service."""
 
 import math
-from collections.abc import Iterable, Iterator
 from functools import partial
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventlens.operators import scaling
-from eventlens.operators.first_fit import ALWAYS_FREE, take_fitting
-from eventlens.policy import MIN_TREND_BASE, Policy
+from eventlens.policy import Policy
 from eventlens.session import cached
 from eventlens.sources import folders
 from eventlens.sources.keyed_table import KeyedTable, by_hash
+from eventlens.streaming.hysteresis import ADVICE_STATE, ALERT_STATE, advise, debounce
 from eventlens.streaming.runner import Batch, Runner
 
 ADVICE = (
@@ -30,14 +23,12 @@ ADVICE = (
 GAUGES = "service STRING, gauge_name STRING, tick_at TIMESTAMP, gauge_value DOUBLE"
 ALERTS = "service STRING, alert_name STRING, tick_at TIMESTAMP, transition STRING, observed DOUBLE"
 
-# A service's share of a batch is handled by one task, so the sources of ticks bound their batches by these.
-MAX_BATCH_TICKS = 2_000_000
+# A service's share of a batch is handled by one task, so replays bound that share and live sources the batch.
+MAX_SERVICE_TICKS = 1_000_000
 MAX_BATCH_BYTES = 32 * 2**20
 
 _ADVISED = ADVICE.replace("tick_at TIMESTAMP", "micros BIGINT")
-_ADVICE_STATE = "recent_ticks ARRAY<BIGINT>, recent_bands ARRAY<INT>, last_rate DOUBLE, free_from BIGINT"
 _TRANSITIONS = "service STRING, alert_name STRING, micros BIGINT, observed DOUBLE, is_over BOOLEAN"
-_ALERT_STATE = "last_tick BIGINT, recently_over ARRAY<BOOLEAN>, is_on BOOLEAN"
 _KEEP_STATE = GroupStateTimeout.NoTimeout
 
 
@@ -45,10 +36,10 @@ def streaming_advice(ticks: DataFrame, policy: Policy) -> DataFrame:
     """The rows of ``operators.scaling.scaling_advice``, for a stream of ticks in time order."""
     more, fewer = scaling.stepped_replicas(policy)
     prepared = scaling.with_fallbacks(ticks).withColumns(
-        {**scaling.level_terms(policy), "more": more, "fewer": fewer, "micros": F.unix_micros("tick_at")}
+        {**scaling.level_terms(policy), "stepped_up": more, "stepped_down": fewer, "micros": F.unix_micros("tick_at")}
     )
     services = prepared.drop("tick_at").groupBy("service")
-    advised = services.applyInPandasWithState(partial(_advise, policy), _ADVISED, _ADVICE_STATE, "append", _KEEP_STATE)
+    advised = services.applyInPandasWithState(partial(advise, policy), _ADVISED, ADVICE_STATE, "append", _KEEP_STATE)
     # NaN comes back from pandas as null. Real nulls were replaced on the way in.
     restored = {name: F.coalesce(name, F.lit(math.nan)) for name in (*scaling.SIGNALS, "risk_score")}
     return advised.withColumns({**restored, "tick_at": F.timestamp_micros("micros")}).select(*scaling.ADVICE_COLUMNS)
@@ -97,7 +88,7 @@ def sla_alerts(ticks: DataFrame, output: str, runner: Runner, policy: Policy) ->
         ticks.select("service", F.unix_micros("tick_at").alias("micros"), F.inline(F.array(*readings)))
         .where(F.col("observed").isNotNull() & ~F.isnan("observed"))
         .groupBy("service", "alert_name")
-        .applyInPandasWithState(partial(_debounce, policy), _TRANSITIONS, _ALERT_STATE, "append", _KEEP_STATE)
+        .applyInPandasWithState(partial(debounce, policy), _TRANSITIONS, ALERT_STATE, "append", _KEEP_STATE)
         .select(
             "service",
             "alert_name",
@@ -107,62 +98,3 @@ def sla_alerts(ticks: DataFrame, output: str, runner: Runner, policy: Policy) ->
         )
     )
     return runner.append_parquet(transitions, output)
-
-
-def _advise(policy: Policy, _key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    recent_ticks, recent_bands, last_rate, free_from = state.get if state.exists else ([], [], 0.0, ALWAYS_FREE)
-    ticks = _newer_ticks(chunks, recent_ticks[-1] if recent_ticks else None)
-    if ticks.empty:
-        return
-
-    before = ticks.in_rate.shift(fill_value=last_rate)
-    trend = (ticks.in_rate - before) / np.maximum(before, MIN_TREND_BASE)
-    risk = ticks.lag_term + ticks.delay_term + policy.trend_weight * np.maximum(trend, 0.0) - ticks.cost_term
-    high, low = (risk > policy.up_threshold).to_numpy(), (risk < policy.down_threshold).to_numpy()
-
-    at = ticks.micros.to_numpy()
-    times = np.concatenate([np.array(recent_ticks, dtype=np.int64), at])
-    bands = np.concatenate([np.array(recent_bands, dtype=int), high.astype(int) - low])
-    needed = np.where(high, policy.up_confirm, policy.down_confirm)
-    stepped = ticks.more.where(high, ticks.fewer)
-    confirmed = (high | low) & (_streak_lengths(bands)[len(recent_bands) :] >= needed)
-    proposals = np.flatnonzero(confirmed & (stepped != ticks.replicas))
-    starts = times[len(recent_ticks) + proposals - needed[proposals] + 1]
-    ends = at + scaling.pause_micros(policy)
-    acts = np.isin(np.arange(len(at)), proposals[take_fitting(starts, ends[proposals], free_from)])
-    busy_until = np.maximum.accumulate(np.where(acts, ends, free_from))
-
-    recent = slice(-policy.longest_streak, None)
-    state.update((times[recent].tolist(), bands[recent].tolist(), float(ticks.in_rate.iloc[-1]), int(busy_until[-1])))
-    action = np.select([acts & (stepped > ticks.replicas), acts, at < busy_until], ["up", "down", "cooldown"], "hold")
-    yield ticks[["service", "micros", *scaling.SIGNALS, "replicas"]].assign(
-        risk_score=risk, action=action, desired_replicas=stepped.where(acts, ticks.replicas)
-    )
-
-
-def _debounce(policy: Policy, _key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    last_tick, recently_over, is_on = state.get if state.exists else (None, [], False)
-    readings = _newer_ticks(chunks, last_tick)
-    if readings.empty:
-        return
-    over = np.concatenate([np.array(recently_over, dtype=bool), readings.is_over])
-    needed = np.where(readings.is_over, policy.up_confirm, policy.down_confirm)
-    confirmed = readings[_streak_lengths(over)[len(recently_over) :] >= needed]
-    settled = bool(confirmed.is_over.iloc[-1]) if len(confirmed) else is_on
-    state.update((int(readings.micros.iloc[-1]), over[-policy.longest_streak :].tolist(), settled))
-    yield confirmed[confirmed.is_over != confirmed.is_over.shift(fill_value=is_on)]
-
-
-def _newer_ticks(chunks: Iterable[pd.DataFrame], last_tick: int | None) -> pd.DataFrame:
-    """A key's distinct ticks after ``last_tick``, in time order."""
-    ticks = pd.concat(chunk.drop_duplicates("micros") for chunk in chunks).drop_duplicates("micros")
-    if last_tick is not None:
-        ticks = ticks[ticks.micros > last_tick]
-    return ticks.sort_values("micros", ignore_index=True)
-
-
-def _streak_lengths(values: np.ndarray) -> np.ndarray:
-    """For each position, how many equal values end there."""
-    positions = np.arange(len(values))
-    changes = np.concatenate([[True], values[1:] != values[:-1]])
-    return positions - np.maximum.accumulate(np.where(changes, positions, 0)) + 1

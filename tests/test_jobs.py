@@ -212,6 +212,16 @@ def test_compaction_gives_few_bounded_files_and_can_be_rerun(spark, lake, output
     assert len(list(Path(lake.path).iterdir())) == len(rows)
 
 
+def test_reports_on_some_days_of_a_compacted_lake_open_no_others(lake, folder, output):
+    lake.add(lake_row("U1", "purchase", "P1", second, price) for second, price in ((-1, 1), (0, 20), (86399, 300)))
+    one_day = ("--days", "2026-03-01", "2026-03-01")
+    assert run("reports", *one_day, data_dir=folder.root) == 1
+    run("compact", lake=lake.path, output=output)
+    next(Path(output, "event_date=2026-02-28").glob("*.parquet")).write_text("unreadable")
+    assert run("reports", *one_day, lake=output, data_dir=folder.root) == 0
+    assert _read_csv(f"{folder.reports}/revenue") == [{"category": "", "total_revenue": "320.0"}]
+
+
 @pytest.mark.parametrize("place", ["lake", "lake/inside", "lake/..", "./lake/"])
 def test_no_rewrite_may_overlap_its_source(lake, catalog, folder, place):
     lake.add([lake_row("U1", "purchase", "P1", 0)])
@@ -222,6 +232,15 @@ def test_no_rewrite_may_overlap_its_source(lake, catalog, folder, place):
     assert [file.name for file in Path(lake.path).iterdir()] == ["1.parquet"]
 
 
+def test_no_job_replaces_a_folder_of_other_files(lake, catalog, output):
+    lake.add([lake_row("U1", "purchase", "P1", 0)])
+    notes = _write(Path(output, "notes.txt"), "keep me")
+    assert run("compact", lake=lake.path, output=output) == 1
+    assert run("backfill", lake=lake.path, output=output) == 1
+    assert run("recategorize", lake=lake.path, catalog=catalog, output=output) == 1
+    assert list(Path(output).iterdir()) == [notes]
+
+
 def test_recategorizing_writes_the_same_rows_with_current_categories(spark, lake, catalog, output):
     unlisted = lake_row("U1", "purchase", "P2", 0, 1, "Kept")
     lake.add([lake_row("U1", "purchase", "P1", 0, 1, "Old"), unlisted])

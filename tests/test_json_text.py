@@ -58,10 +58,8 @@ def evaluate(spark):
 
 
 def test_only_one_whole_value_is_valid(evaluate):
-    token = json_text.parse_value(F.col("text"))
-    for value, is_valid, kind in evaluate(token.isNotNull(), json_text.json_type(token)):
-        assert is_valid == (value is not INVALID)
-        assert not is_valid or kind == _type_of(value)
+    for value, kind in evaluate(json_text.type_of_text(F.col("text"))):
+        assert kind == (None if value is INVALID else _type_of(value))
 
 
 def test_fields_keep_their_type_and_their_last_value(evaluate):

@@ -17,7 +17,7 @@ from eventlens import schemas
 from eventlens.operators import baskets, first_fit, ordered, scaling
 from eventlens.plans.registry import named_queries
 from eventlens.policy import DEFAULT_POLICY
-from eventlens.streaming import scaling as live_scaling
+from eventlens.streaming import hysteresis
 from tests.builders import arrow_table, frame, lake_row, rows_of
 from tests.comparison import assert_same_rows
 
@@ -106,6 +106,6 @@ def test_large_baskets_give_the_same_pairs_when_cut_into_tiles(spark):
 
 
 def test_worker_functions_load_where_the_package_is_not_installed(tmp_path):
-    shipped = cloudpickle.dumps((live_scaling._advise, live_scaling._debounce, first_fit.take_fitting, DEFAULT_POLICY))
+    shipped = cloudpickle.dumps((hysteresis.advise, hysteresis.debounce, first_fit.take_fitting, DEFAULT_POLICY))
     load = "import pickle, sys; pickle.loads(sys.stdin.buffer.read()); assert 'eventlens' not in sys.modules"
     subprocess.run([sys.executable, "-c", load], input=shipped, cwd=tmp_path, check=True)

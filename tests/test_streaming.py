@@ -181,20 +181,34 @@ def test_heavy_users_stay_within_their_bounds_with_few_counters(spark, log, runn
         assert 0 <= Counter(users)[user] - estimate <= total / (counters + 1)
 
 
-def test_a_replay_delivers_every_row_in_time_order_and_bounded_batches(spark):
-    seconds = [*random.Random(1).sample(range(100), 100), None]
-    table = frame(spark, schemas.LAKE, [lake_row("U1", "purchase", "P1", second) for second in seconds])
+def _replayed_batches(replay: Replay, column: str) -> list[list]:
     batches = []
 
     def start(stream, output, runner):
-        return runner.each_batch(stream, lambda batch: batches.append(rows_of(batch.rows, "event_time")))
+        return runner.each_batch(stream, lambda batch: batches.append([row[0] for row in rows_of(batch.rows, column)]))
+
+    run_to_end(start, schemas.LAKE, replay)
+    return batches
+
 
-    run_to_end(start, schemas.LAKE, Replay.in_time_order(table, "event_time", max_rows=30))
-    timed = [sorted(time for (time,) in batch if time) for batch in batches]
-    assert sum(timed, []) == [at(second) for second in range(100)]
+def test_a_replay_delivers_every_row_in_time_order_and_bounded_batches(spark):
+    seconds = [*random.Random(1).sample(range(100), 100), None]
+    table = frame(spark, schemas.LAKE, [lake_row("U1", "purchase", "P1", second) for second in seconds])
+    batches = _replayed_batches(Replay.in_time_order(table, "event_time", max_rows=30), "event_time")
+    assert [time for batch in batches for time in sorted(filter(None, batch))] == [at(second) for second in range(100)]
     assert sum(map(len, batches)) == 101 and max(map(len, batches)) <= 30
 
 
+def test_a_replay_cuts_more_often_only_for_a_busy_key(spark):
+    crowd = [lake_row(f"U{number}", "purchase", "P1", number) for number in range(600)]
+    busy = [lake_row("busy", "purchase", "P1", 1000 + 30 * number) for number in range(100)]
+    for rows, most_batches in ((crowd, 2), (crowd + busy, 7)):
+        replay = Replay.in_time_order(frame(spark, schemas.LAKE, rows), "event_time", max_rows_per=("user_id", 20))
+        batches = _replayed_batches(replay, "user_id")
+        assert sum(map(len, batches)) == len(rows) and len(batches) <= most_batches
+        assert max(batch.count("busy") for batch in batches) <= 20 + 2
+
+
 def test_a_failing_query_stops_the_others_of_its_group(spark, log, tmp_path):
     def fail(batch):
         raise OSError("the store is down")
