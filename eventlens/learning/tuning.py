@@ -44,10 +44,11 @@ def tune_risk_score(
     runs: DataFrame, ticks: DataFrame, policy: Policy = DEPLOYED_POLICY, prices: Prices = Prices(), ahead: int = 2
 ) -> DataFrame:
     """The current and the best settings, each with its results on the training runs and on the later, held-out runs."""
-    cut = TimeRange.of(ticks, "tick_at").instant_at(TRAINING_SHARE)
+    recorded = TimeRange.of(ticks, "tick_at")
+    cut = recorded.instant_at(TRAINING_SHARE)
     part = F.when(F.col("started_at") > cut, "held_out").when(F.col("outcome_at") <= cut, "training")
     decisions = materialize(
-        ticks_of_runs(runs, _outcomes(ticks, policy, ahead))
+        ticks_of_runs(runs, _outcomes(ticks, policy, ahead), recorded)
         .select(part.alias("part"), "consumer_lag", "p95_delay_ms", "rate_trend", "replicas", "breached")
         .where(F.col("part").isNotNull())
     )

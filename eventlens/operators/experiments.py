@@ -8,6 +8,7 @@ from eventlens.functions.times import MINUTE, floor_time, floor_to, micros, time
 from eventlens.operators.scaling import distinct_ticks
 from eventlens.operators.service_history import recovery_time, total_replica_minutes
 from eventlens.operators.signals import TICK_SECONDS
+from eventlens.operators.time_range import TimeRange
 
 RUN = ["run_id", "service", "scenario", "scaler"]
 
@@ -15,14 +16,18 @@ RUN = ["run_id", "service", "scenario", "scaler"]
 JOIN_PERIOD_SECONDS = 15 * MINUTE
 
 
-def ticks_of_runs(runs: DataFrame, ticks: DataFrame) -> DataFrame:
+def ticks_of_runs(runs: DataFrame, ticks: DataFrame, recorded: TimeRange | None = None) -> DataFrame:
     """Each run paired with its service's ticks from ``started_at`` up to, but without, ``ended_at``.
 
-    The join is on service and period, so a run is only compared with the ticks near it.
+    The join is on service and period, so a run is only compared with the ticks near it. Only periods within
+    ``recorded``, the time that the ticks cover, take part, so a mistyped year in the sheet costs nothing.
     """
-    periods = time_steps(floor_time("started_at", JOIN_PERIOD_SECONDS), "ended_at", JOIN_PERIOD_SECONDS)
+    recorded = recorded or TimeRange.of(ticks, "tick_at")
+    first, last = F.greatest("started_at", recorded.instant_at(0)), F.least("ended_at", recorded.end())
+    periods = time_steps(floor_time(first, JOIN_PERIOD_SECONDS), last, JOIN_PERIOD_SECONDS)
     return (
-        runs.select(*RUN, "started_at", "ended_at", F.explode(periods).alias("period"))
+        runs.where(F.col("started_at") < F.col("ended_at"))
+        .select(*RUN, "started_at", "ended_at", F.explode(periods).alias("period"))
         .join(ticks.withColumn("period", floor_time("tick_at", JOIN_PERIOD_SECONDS)), ["service", "period"])
         .where((F.col("started_at") <= F.col("tick_at")) & (F.col("tick_at") < F.col("ended_at")))
         .drop("period")

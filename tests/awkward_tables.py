@@ -81,7 +81,7 @@ def _log(rng: random.Random) -> list[tuple]:
 def _deliveries(rng: random.Random, log: list[tuple]) -> list[tuple]:
     rows = [(9, 0, "a", at(0))]
     for partition, offset, appended_at, _ in rng.choices(log[:-10], k=len(log)):
-        wait = at(rng.choice([0, 0.01, 0.1, 1.2, 1.201, -0.001, 5, 90])) - at(0)
+        wait = at(rng.choice([0, 0.0109, 0.1, 1.2, 1.201, -0.001, 5, 90])) - at(0)
         rows.append((partition, offset + rng.choice([0] * 9 + [1]), rng.choice("ab"), appended_at + wait))
     return _with_copies(rng, rows)
 
@@ -167,7 +167,7 @@ def _ticks(rng: random.Random) -> list[tuple]:
 def _runs(rng: random.Random, ticks: list[tuple]) -> list[tuple]:
     rows = []
     for run_id, (service, started_at, *_) in enumerate(rng.choices(ticks, k=60)):
-        ended_at = started_at + (at(rng.choice([600, 600, 900, 30, 0, -60, 100000])) - at(0))
+        ended_at = started_at + (at(rng.choice([600, 600, 900, 30, 0, -60, 1e5, 2e11])) - at(0))
         labels = rng.choice(["steady", "Steady", None]), rng.choice(["baseline", "proposed"] * 3 + ["Proposed", None])
         service, started_at, ended_at = (rng.choice([cell] * 15 + [None]) for cell in (service, started_at, ended_at))
         rows.append((run_id, service, *labels, started_at, ended_at, None))
