@@ -1,8 +1,11 @@
-"""Strict, typed JSON on top of ``from_json``, which falls short in two ways.
+"""Strict, typed JSON on top of ``from_json``, which falls short in three ways.
 
 Read as text, ``1`` and ``"1"`` look the same. So every string gets a mark before parsing, and values come out as
 *tokens*: a string as the mark and its content, null as null, and anything else as its JSON text.
 
+Numbers are respelled through a double, which turns ``1.50`` into ``1.5`` and loses digits. So they go through the
+parser in quotes, without a mark, and come out as they were written.
+
 And parsing stops after the first value, which accepts ``{"a": 1} junk`` and reads a file of JSON lines as its first
 line. So the text is parsed inside a frame, ``{"items": [text], "end": null}``, that must come back with exactly one
 item, followed by its end. A text cannot forge that end, because its own names are all marked.
@@ -14,11 +17,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _MARK = "_"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
-
-_REST_OF_STRING = r'((?:[^"\\]++|\\.)*+"?)'
-_DECIMAL = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+"
-_FLAT_MEMBER = rf'"\w++":(?:"[^"\\\x00-\x1f]*+"|{_DECIMAL}|true|false|null)'
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damage",
+    **dict.fromkeys(("maxNestingDepth", "maxStringLen"), str(2**31 - 1)),
+}
+
+_SPACE = r"[ \t\r\n]*+"
+_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_NEXT_NUMBER = rf'\G((?:[^"\d-]++|"{_CONTENT}")*+)({_NUMBER})(?!{_SPACE}:)'
+
+# No option lifts the parser's limit on the length of a name, so a long one travels as the value of an extra member.
+_LONG_NAME_CHARS = 10_000
+_LONG_NAME = rf'([{{,]{_SPACE})("{_MARK}(?:[^"\\]|\\.){{{_LONG_NAME_CHARS},}}+")(?={_SPACE}:)'
+_NAME_FOLLOWS, _VALUE_FOLLOWS = "name", "value"
+
+_FLAT_MEMBER = rf'"\w++":(?:"[^"\\\x00-\x1f]*+"|{_NUMBER}|true|false|null)'
 _FLAT_OBJECT = rf"\A\{{{_FLAT_MEMBER}(?:,{_FLAT_MEMBER})*+\}}\z"
 
 
@@ -48,19 +64,38 @@ def parse_fields(text: Column, *names: str) -> Column:
 
 def parse_members(text: Column) -> Column:
     """All top-level members as ``key`` and ``value`` tokens, repeated names too; null unless it is one object."""
-    return _parse_whole(text, "map<string, string>", F.map_entries)
+
+    def entries(members: Column) -> Column:
+        def named(entry: Column, index: Column) -> Column:
+            long_name = F.when(entry["key"] == _VALUE_FOLLOWS, F.get(F.map_values(members), index - 1))
+            return entry.withField("key", F.coalesce(long_name, entry["key"]))
+
+        return F.filter(F.transform(F.map_entries(members), named), lambda entry: entry["key"] != _NAME_FOLLOWS)
+
+    return _parse_whole(text, "map<string, string>", entries)
 
 
 def parse_array(text: Column) -> Column:
-    """The elements as tokens; null unless the whole text is one JSON array."""
-    return _parse_whole(text, "array<string>")
+    """The elements, for ``element_json``; null unless the whole text is one JSON array.
+
+    Escaped backslashes and code units are escaped once more, so that even half a surrogate pair survives.
+    """
+    return _parse_whole(F.regexp_replace(text, r"(\\\\)|(\\)(u\p{XDigit}{4})", "$1$1$2$2$3"), "array<string>")
+
+
+def element_json(element: Column) -> Column:
+    """An element of ``parse_array`` as one line of JSON, with its numbers as they were written."""
+    quoted = F.btrim(F.to_json(F.array(as_string(element))), F.lit("[]"))
+    json = F.when(is_string(element), quoted).otherwise(F.coalesce(_restored(element), F.lit("null")))
+    return F.replace(json, F.lit("\\\\"), F.lit("\\"))
 
 
 def type_of_text(text: Column) -> Column:
     """The ``json_type`` of the text; null unless the whole text is one JSON value."""
     return (
         F.when(text.rlike(_FLAT_OBJECT), "object")
-        .when(text.rlike(r"\A[ \t\r\n]*null[ \t\r\n]*\z"), "null")
+        .when(text.rlike(rf"\A{_SPACE}\{{"), _parse_whole(text, "struct<none: string>", lambda _: F.lit("object")))
+        .when(text.rlike(rf"\A{_SPACE}null{_SPACE}\z"), "null")
         .otherwise(_parse_whole(text, "string", json_type))
     )
 
@@ -80,8 +115,8 @@ def is_number(token: Column) -> Column:
 
 
 def is_integer(token: Column) -> Column:
-    """True for a number written without fraction or exponent. The parser spells 1e3 as 1000.0."""
-    return is_number(token) & ~token.contains(".") & ~token.startswith('"')
+    """True for a number written without fraction or exponent."""
+    return is_number(token) & ~token.contains(".") & ~token.contains("e") & ~token.contains("E")
 
 
 def is_nested(token: Column) -> Column:
@@ -107,13 +142,7 @@ def as_string(token: Column) -> Column:
 
 def as_text(token: Column) -> Column:
     """The content of a string, and the JSON text of any other value but null."""
-    return F.coalesce(as_string(token), _unmarked(token))
-
-
-def as_json(token: Column) -> Column:
-    """Any value as one line of JSON."""
-    quoted = F.btrim(F.to_json(F.array(as_string(token))), F.lit("[]"))
-    return F.when(is_string(token), quoted).otherwise(F.coalesce(_unmarked(token), F.lit("null")))
+    return F.coalesce(as_string(token), _restored(token))
 
 
 def as_integer(token: Column, width: str = "bigint") -> Column:
@@ -122,19 +151,18 @@ def as_integer(token: Column, width: str = "bigint") -> Column:
 
 
 def as_number(token: Column) -> Column:
-    """Any JSON number. The parser spells one beyond the range of a double as "Infinity", in quotes."""
-    return F.when(is_number(token), F.replace(token, F.lit('"')).try_cast("double"))
+    """Any JSON number. One beyond the range of a double is infinite."""
+    return F.when(is_number(token), token.try_cast("double"))
 
 
 def as_quoted_number(token: Column) -> Column:
     """The value of a string that spells a JSON number."""
-    return F.when(token.rlike(rf"\A{_MARK}{_DECIMAL}(?:[eE][+-]?\d++)?\z"), as_string(token).try_cast("double"))
+    return F.when(token.rlike(rf"\A{_MARK}{_NUMBER}\z"), as_string(token).try_cast("double"))
 
 
 def _parse_whole(text: Column, item_type: str, then: Callable[[Column], Column] = lambda item: item) -> Column:
     """``then`` of the marked text as ``item_type``; null unless the text is exactly one value of that type."""
-    marked = F.regexp_replace(text, '"' + _REST_OF_STRING, f'"{_MARK}$1')
-    framed = F.concat(F.lit('{"frame":{"items":['), marked, F.lit('],"end":null}}'))
+    framed = F.concat(F.lit('{"frame":{"items":['), _protected(text), F.lit('],"end":null}}'))
 
     def only_item(parsed: Column) -> Column:
         frame = parsed["frame"]
@@ -144,8 +172,16 @@ def _parse_whole(text: Column, item_type: str, then: Callable[[Column], Column]
 
     # Going through a one-element array lets `only_item` use the result several times for one parse.
     schema = f"frame map<string, array<{item_type}>>, damage string"
-    return F.transform(F.array(F.from_json(framed, schema, _STRICT)), only_item)[0]
+    return F.transform(F.array(F.from_json(framed, schema, _OPTIONS)), only_item)[0]
+
+
+def _protected(text: Column) -> Column:
+    """The text with its strings marked, its numbers quoted and its long names moved. It is valid if the text is."""
+    marked = F.regexp_replace(text, f'"({_CONTENT}"?)', f'"{_MARK}$1')
+    quoted = F.regexp_replace(marked, _NEXT_NUMBER, '$1"$2"')
+    return F.regexp_replace(quoted, _LONG_NAME, f'$1"{_NAME_FOLLOWS}":$2,"{_VALUE_FOLLOWS}"')
 
 
-def _unmarked(json: Column) -> Column:
-    return F.regexp_replace(json, f'"{_MARK}' + _REST_OF_STRING, '"$1')
+def _restored(json: Column) -> Column:
+    moved_name = f'"{_NAME_FOLLOWS}":|,"{_VALUE_FOLLOWS}"'
+    return F.regexp_replace(json, f'("){_MARK}({_CONTENT}")|{moved_name}|"([^"]*+)"', "$1$2$3")

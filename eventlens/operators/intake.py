@@ -24,7 +24,7 @@ def parse_files(files: DataFrame) -> DataFrame:
 def file_messages(files: DataFrame) -> DataFrame:
     """One ``message`` per element of every ``ok`` file. Any other file has one row with its status and no message."""
     elements = F.posexplode_outer("elements").alias("element_index", "element")
-    message = F.when(F.col("element_index").isNotNull(), json_text.as_json(F.col("element")))
+    message = F.when(F.col("element_index").isNotNull(), json_text.element_json(F.col("element")))
     # One task has to parse a file, but the elements of a long one need not stay in that task.
     spread = parse_files(files).select("file_path", "status", elements).hint("rebalance")
     return spread.withColumn("message", message).drop("element")

@@ -2,6 +2,7 @@
 
 import json
 import random
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from tests.builders import frame, rows_of
 INVALID = object()
 SCALARS = [
     *("1", "-0", "2.50", "5.0", "3000000000", "true", "false", "null"),
+    *("1e3", "-1E-999", "1e999", "12345678.5", "12345678901234567890.12", r'"\u00e9 7"', r'"\\u00e9"'),
     *('"x"', '""', '"1"', '"_"', '"null"', '"é😀"', '"[x]"', '"a,b}"', r'"é"', r'"\\"', r'"{\"a\":1}"'),
 ]
 FORGED_FRAMES = ['1],"end":null}} x', '1],"x":[2', '1],"items":[2', '1]},"frame":{"items":[2', "{},{}", "{}\n{}"]
@@ -38,7 +40,7 @@ def _load(text: str | None):
         raise ValueError(constant)
 
     try:
-        return json.loads(text, parse_constant=refuse)
+        return json.loads(text, parse_constant=refuse, parse_float=Decimal)
     except (TypeError, ValueError):
         return INVALID
 
@@ -71,7 +73,7 @@ def test_fields_keep_their_type_and_their_last_value(evaluate):
             continue
         for name, kind, text in zip("ab", kinds, texts, strict=True):
             assert kind == _type_of(value.get(name))
-            assert (text if kind in ("string", "null") else json.loads(text)) == value.get(name)
+            assert (text if kind in ("string", "null") else _load(text)) == value.get(name)
 
 
 def test_members_are_listed_with_unescaped_names(evaluate):
@@ -81,9 +83,9 @@ def test_members_are_listed_with_unescaped_names(evaluate):
 
 
 def test_array_elements_keep_their_value_on_one_line(evaluate):
-    for value, elements in evaluate(F.transform(json_text.parse_array(F.col("text")), json_text.as_json)):
+    for value, elements in evaluate(F.transform(json_text.parse_array(F.col("text")), json_text.element_json)):
         if isinstance(value, list):
-            assert [json.loads(element) for element in elements] == value
+            assert [_load(element) for element in elements] == value
             assert "\n" not in "".join(elements)
         else:
             assert elements is None
@@ -91,7 +93,7 @@ def test_array_elements_keep_their_value_on_one_line(evaluate):
 
 def test_one_line_keeps_the_value(evaluate):
     for value, line in evaluate(json_text.one_line(F.col("text"))):
-        assert value is INVALID or (json.loads(line) == value and "\n" not in line)
+        assert value is INVALID or (_load(line) == value and "\n" not in line)
 
 
 @pytest.mark.parametrize("spacing", ["", " "], ids=["cut out", "parsed"])
@@ -116,3 +118,34 @@ def test_numbers_are_told_apart_by_how_they_are_written(spark, spacing):
         }
     )
     assert {text: tuple(values) for text, *values in rows_of(numbers)} == expected
+
+
+def _evaluate_each(spark, texts: list[str], expression) -> list:
+    return [value for (value,) in rows_of(frame(spark, "text STRING", zip(texts)).select(expression(F.col("text"))))]
+
+
+def _field_text(text):
+    return json_text.as_text(json_text.parse_fields(text, "n")[0])
+
+
+def _elements(text):
+    return F.transform(json_text.parse_array(text), json_text.element_json)
+
+
+@pytest.mark.parametrize("spacing", ["", " "], ids=["compact", "spaced"])
+def test_numbers_stay_as_they_were_written(spark, spacing):
+    written = ["1.50", "1e3", "1e999", "1E-999", "12345678.5", "1234567890123456789012", '[-0.0,{"1":2e0}]']
+    assert _evaluate_each(spark, [f'{{"n":{spacing}{value}}}' for value in written], _field_text) == written
+    written += [r'"\ud800"', r'{"\udfff\\":"\"\\\n"}']
+    assert _evaluate_each(spark, [f"[{f',{spacing}'.join(written)}]"], _elements) == [written]
+
+
+def test_long_and_deep_extra_fields_reject_nothing(spark):
+    long_name = "x" * 60_000
+    extras = [f'"x":{"9" * 1_200}', f'"{long_name}":{{"{long_name}":1}}', f'"x":{"[" * 1_100}{"]" * 1_100}']
+    texts = [f'{{{extra},"n":7}}' for extra in extras]
+    assert _evaluate_each(spark, texts, _field_text) == ["7"] * 3
+    assert _evaluate_each(spark, texts, json_text.type_of_text) == ["object"] * 3
+    assert _evaluate_each(spark, [f"[{text}]" for text in texts[:2]], _elements) == [[text] for text in texts[:2]]
+    names = _evaluate_each(spark, texts[1:2], lambda text: json_text.parse_members(text)["key"])
+    assert [name[1:] for name in names[0]] == [long_name, "n"]
