@@ -45,24 +45,28 @@ def telemetry_anomalies(
     The norm is the median and the interquartile range over all the service's pods and minutes, which the anomalies
     themselves barely move. Values are compared on an inverse hyperbolic sine scale, by ratio when they are large
     and by difference near zero; ``min_spread`` keeps the jitter of a flat signal from counting.
+
+    A service with fewer than ``min_minutes`` of a signal has no norm of its own yet, and is held against that of all
+    services together. The column ``norm`` says which it was: ``service`` or ``pooled``.
     """
     minutes = materialize(pod_minutes(samples, names).withColumn("level", F.asinh("value")))
     lower, median, upper = (F.percentile_approx("level", [0.25, 0.5, 0.75])[index] for index in range(3))
+    norm = (median.alias("median"), F.greatest((upper - lower) / NORMAL_IQR, F.lit(min_spread)).alias("spread"))
+    own = F.when(F.count("*") >= min_minutes, F.struct(F.lit("service").alias("norm"), *norm))
+    pooled = minutes.groupBy("signal").agg(F.struct(F.lit("pooled").alias("norm"), *norm).alias("pooled"))
     norms = (
         minutes.groupBy("service", "signal")
-        .agg(
-            F.count("*").alias("observed"),
-            median.alias("median"),
-            F.greatest((upper - lower) / NORMAL_IQR, F.lit(min_spread)).alias("spread"),
-        )
-        .where(F.col("observed") >= min_minutes)
+        .agg(own.alias("own"))
+        .join(pooled, "signal")
+        .withColumn("chosen", F.coalesce("own", "pooled"))
+        .select("service", "signal", "chosen.*")
     )
     score = (F.col("level") - F.col("median")) / F.col("spread")
     direction = F.when(score > threshold, "above").when(score < -threshold, "below")
     worst = F.struct(
         F.abs(score).alias("score"), F.col("value").alias("worst_value"), F.sinh("median").alias("usual_value")
     )
-    timeline = Timeline.by_time(["service", "pod", "signal"], "window_start", seconds=DAY)
+    timeline = Timeline.by_time(["service", "pod", "signal", "norm"], "window_start", seconds=DAY)
     return (
         spells(minutes.join(norms, ["service", "signal"]), timeline, state=direction, worst=(F.max, worst))
         .where(F.col("state").isNotNull())

@@ -9,22 +9,21 @@ from pyspark.sql import functions as F
 
 from eventlens.session import cached
 
-EXAMPLES_PER_FEATURE = 10
 REGULARIZATION = 1e-3
 
 
 def fit_least_squares(examples: DataFrame, features: Sequence[Column], label: Column, fallback: Column) -> Column:
-    """The ridge regression's prediction of ``label``, or ``fallback`` if there is too little to learn from."""
+    """The ridge regression's prediction of ``label``, or ``fallback`` if no two examples differ in it."""
     with cached(_labelled(examples, features, label)) as rows:
-        if not _is_learnable(rows, features):
+        if not _label_varies(rows):
             return fallback
         return _weighted_sum(LinearRegression(solver="normal", regParam=REGULARIZATION).fit(rows), features)
 
 
 def fit_probability(examples: DataFrame, features: Sequence[Column], label: Column) -> Column:
-    """The logistic regression's chance that ``label`` is true; with too little to learn from, its smoothed share."""
+    """The logistic regression's chance that ``label`` is true; without examples of both, its smoothed share."""
     with cached(_labelled(examples, features, label)) as rows:
-        if not _is_learnable(rows, features):
+        if not _label_varies(rows):
             return F.lit(rows.agg((F.count_if(F.col("label") > 0) + 1) / (F.count("*") + 2)).first()[0])
         # With few features, this solver's Newton steps need a handful of passes where gradient steps need dozens.
         model = GeneralizedLinearRegression(family="binomial", regParam=REGULARIZATION, tol=1e-4).fit(rows)
@@ -36,9 +35,8 @@ def _labelled(examples: DataFrame, features: Sequence[Column], label: Column) ->
     return examples.select(vector.alias("features"), label.cast("double").alias("label"))
 
 
-def _is_learnable(rows: DataFrame, features: Sequence[Column]) -> bool:
-    count, varies = rows.agg(F.count("*"), F.min("label") < F.max("label")).first()
-    return count >= EXAMPLES_PER_FEATURE * len(features) and varies
+def _label_varies(rows: DataFrame) -> bool:
+    return bool(rows.agg(F.min("label") < F.max("label")).first()[0])
 
 
 def _weighted_sum(model, features: Sequence[Column]) -> Column:

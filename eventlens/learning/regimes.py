@@ -14,6 +14,9 @@ from eventlens.session import materialize
 
 AXES = ("lag", "delay", "size")
 
+# The regimes have settled when no more than this share of the ticks is nearer to another regime's mean.
+UNSETTLED_SHARE = 0.002
+
 Centres = Sequence[Sequence[float]]
 
 
@@ -30,12 +33,17 @@ def load_regimes(ticks: DataFrame, count: int = 4, policy: Policy = DEPLOYED_POL
         )
     )
     assigned, means = _assign(points, _fit_centres(points, count, seed))
-    # K-means may leave a cluster empty. The point farthest from its regime's mean then founds a new one.
-    while 0 < len(means) < count:
-        gap, farthest = assigned.agg(F.max("distance"), F.max_by(F.array(*AXES), "distance")).first()
-        if gap < 1e-12:
+    # MLlib stops when the centres move less than a fixed distance, which says nothing about points that lie close
+    # together. So Lloyd's steps go on from there. If one leaves a regime empty, the farthest point founds a new one.
+    while means:
+        is_misplaced = F.array_min(_distances(means)) < F.col("distance") - 1e-12
+        unsettled, gap, farthest = assigned.agg(
+            F.avg(is_misplaced.cast("double")), F.max("distance"), F.max_by(F.array(*AXES), "distance")
+        ).first()
+        founders = [farthest] if len(means) < count and gap >= 1e-12 else []
+        if not founders and unsettled <= UNSETTLED_SHARE:
             break
-        assigned, means = _assign(points, [*means, farthest])
+        assigned, means = _assign(points, [*means, *founders])
     return assigned.select("service", "tick_at", "regime", "distance")
 
 

@@ -14,6 +14,7 @@ from eventlens import schemas
 from eventlens.learning.anomalies import telemetry_anomalies
 from eventlens.learning.flow_rank import product_flow_rank
 from eventlens.learning.forecasts import forecast_input_rate, predict_breaches
+from eventlens.learning.linear import fit_least_squares, fit_probability
 from eventlens.learning.propensity import purchase_propensity
 from eventlens.learning.recommendations import recommend_products
 from eventlens.learning.regimes import load_regimes
@@ -92,6 +93,14 @@ def test_breach_predictions_beat_simple_rules_without_seeing_later_ticks(spark,
     assert after[:501] == [row[:3] for row in rows[:501]]
 
 
+def test_a_tiny_training_set_is_fitted_like_any_other(spark):
+    examples, features = spark.range(4), [F.col("id"), F.col("id") % 2, F.lit(1), F.col("id") * 2, -F.col("id")]
+    line = fit_least_squares(examples, features, 3 * F.col("id") + 1, fallback=F.lit(0.0))
+    fitted, chances = zip(*examples.select(line, fit_probability(examples, features, F.col("id") >= 2)).collect())
+    assert fitted == pytest.approx([1, 4, 7, 10], abs=0.05)
+    assert max(chances[:2]) < 0.5 < min(chances[2:])
+
+
 def test_tuned_settings_cost_less_on_held_out_runs(spark, tables):
     cost = {row[:2]: row[2] for row in rows_of(learning.risk_weight_tuning(spark, tables), "settings", "part", "cost")}
     assert cost["tuned", "training"] < cost["current", "training"]
@@ -124,6 +133,21 @@ def test_anomalies_are_the_planted_ones_and_not_the_jitter_or_a_restart(spark):
     )
 
 
+def test_a_service_of_three_minutes_is_held_against_all_services(spark):
+    steady = [sample(second, 10.0 * second) for second in range(0, 1800, 5)]
+    brief = [sample(second, 900.0 * second, service="new") for second in range(0, 180, 5)]
+    anomalies = telemetry_anomalies(frame(spark, schemas.SAMPLES, steady + brief))
+    assert rows_of(anomalies, "service", "norm", "direction", "minutes") == [("new", "pooled", "above", 3)]
+
+
+def test_the_regimes_of_a_quiet_service_settle_too(spark):
+    delays = np.random.default_rng(3).lognormal(2.2, 0.02, 2_000)
+    ticks = frame(spark, schemas.TICKS, [tick(30 * n, p95=delay) for n, delay in enumerate(delays)])
+    regimes = np.array([regime for _, regime in sorted(rows_of(load_regimes(ticks), "tick_at", "regime"))])
+    centres = np.array([delays[regimes == regime].mean() for regime in range(4)])
+    assert np.mean(abs(delays[:, None] - centres).argmin(axis=1) == regimes) >= 0.995
+
+
 def test_regimes_have_settled_around_their_means(spark, any_tables):
     located = """
         SELECT service, tick_at, ln(1 + greatest(consumer_lag, 0) / 250) AS x, p95_delay_ms / 1200 AS y,
