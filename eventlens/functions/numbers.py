@@ -1,6 +1,7 @@
-"""Guards for NaN and infinity. Spark sorts NaN above every number, so a bare ``x > limit`` is true for it."""
+"""Numeric helpers and guards. Spark sorts NaN above every number, so a bare ``x > limit`` is true for it."""
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,3 +18,15 @@ def nan_to_null(name: str) -> Column:
 
 def sum_or_zero(value: Column) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
+
+
+def cuts_below(value: Column, cuts: Iterable[int]) -> Column:
+    """How many of the distinct ``cuts`` are below ``value``, by bisection; 0 for null."""
+    ordered = sorted(set(cuts))
+    literal = F.expr(f"CAST(array({', '.join(map(str, ordered))}) AS ARRAY<BIGINT>)")
+    strides = F.lit([2**power for power in range(len(ordered).bit_length(), -1, -1)])
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(literal, passed + stride - 1) < value, passed + stride).otherwise(passed)
+
+    return F.aggregate(strides, F.lit(0), advance)

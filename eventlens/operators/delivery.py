@@ -117,7 +117,7 @@ def delivery_audit(log: DataFrame, deliveries: DataFrame) -> DataFrame:
 def producer_outages(send_attempts: DataFrame) -> DataFrame:
     """Each producer's spells of failed sends, from the first failure to the next instant without one."""
     instants = send_attempts.groupBy("pod", "attempted_at").agg(F.count("error_text").alias("failures"))
-    timeline = Timeline.by_time(["pod"], "attempted_at", seconds=MINUTE)
+    timeline = Timeline.by_share(send_attempts, ["pod"], "attempted_at")
     return (
         spells(instants, timeline, state=F.col("failures") > 0, failed_sends=(F.sum, F.col("failures")))
         .where("state")
@@ -137,7 +137,7 @@ def partition_handovers(deliveries: DataFrame) -> DataFrame:
     This is the price of a change of replicas. Receipts at the same instant are ordered by offset, then by pod.
     """
     receipts = deliveries.select("log_partition", "received_at", "log_offset", "pod").distinct()
-    timeline = Timeline.by_time(["log_partition"], "received_at", "log_offset", "pod", seconds=MINUTE)
+    timeline = Timeline.by_share(deliveries, ["log_partition"], "received_at", "log_offset", "pod")
     return (
         with_previous(receipts, timeline, from_pod="pod", left_at="received_at", left_offset="log_offset")
         .where(F.col("from_pod") != F.col("pod"))

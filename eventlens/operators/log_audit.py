@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions import json_text, shop
 from eventlens.functions.numbers import sum_or_zero
-from eventlens.functions.times import MINUTE, floor_time, micros, parse_iso_time, shift
+from eventlens.functions.times import MINUTE, floor_time, parse_iso_time, shift
 from eventlens.operators.events import decode_payload, with_body, with_parsed
 from eventlens.operators.ordered import Timeline, with_previous, with_running
 from eventlens.schemas import EVENT_FIELDS
@@ -50,7 +50,7 @@ def late_events(
     An event is late if its window ends at or before the latest event time appended before it, less the lateness.
     """
     event_time = parse_iso_time(json_text.as_string(F.col("body.timestamp")))
-    arrivals = (
+    arrivals = materialize(
         with_parsed(with_body(log, "event_type", "timestamp"), "event_time", event_time)
         .where(F.col("event_time").isNotNull())
         .withColumn("event_type", json_text.as_string(F.col("body.event_type")))
@@ -60,8 +60,8 @@ def late_events(
         )
         .agg(shop.event_count(), shop.purchases(), F.max("event_time").alias("latest"))
     )
-    timeline = Timeline.by_number([], "arrival", width=micros(MINUTE))
-    marked = with_running(materialize(arrivals), timeline, "high_mark", F.max, "latest", strictly_before=True)
+    timeline = Timeline.by_share(arrivals, [], "arrival")
+    marked = with_running(arrivals, timeline, "high_mark", F.max, "latest", strictly_before=True)
 
     def losses(lateness: int) -> Column:
         late = F.col("window_end") <= shift("high_mark", -lateness)

@@ -5,13 +5,17 @@ slices, run the window within each slice, and connect the slices through a few r
 of the plain window; the largest task holds one slice of one key.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from eventlens.functions.times import floor_to, micros
+from eventlens.functions.numbers import cuts_below
+from eventlens.functions.times import HOUR, floor_to, micros, shift, time_steps
+
+SLICES_PER_PARTITION = 4
+_STEPS_AT_ONCE = 2_000
 
 _SLICE = "_slice"
 _BORROWED = "_borrowed"
@@ -36,6 +40,18 @@ class Timeline:
     def by_number(cls, keys: Sequence[str], number: str, *, width: int) -> "Timeline":
         return cls(keys, (number,), floor_to(F.col(number), width))
 
+    @classmethod
+    def by_share(cls, rows: DataFrame, keys: Sequence[str], clock: str, *tie_breaks: str) -> "Timeline":
+        """For keys of any density: slices that hold equal shares of ``rows``, a few for each shuffle partition.
+
+        This scans the clock, an instant or an integer, for its quantiles. Only rows that tie in it stay together.
+        """
+        count = SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        reading = F.unix_micros(clock) if dict(rows.dtypes)[clock] == "timestamp" else F.col(clock)
+        shares = F.expr(f"array({', '.join(f'{number}D / {count}' for number in range(1, count))})")
+        cuts = rows.agg(F.percentile_approx(reading, shares, 20 * count)).first()[0]
+        return cls(keys, (clock, *tie_breaks), cuts_below(reading, cuts or []))
+
     def sliced(self, df: DataFrame) -> DataFrame:
         return df.withColumn(_SLICE, self.slice_of)
 
@@ -88,18 +104,35 @@ def with_running(
 
     With ``strictly_before`` the row and its ties are left out; the order must then be one integer column.
     """
-    rows = timeline.sliced(df)
-    earlier = Window.partitionBy(*timeline.keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    # One row per slice stands for all earlier slices. Its order columns are null, so it sorts first.
-    carried = (
-        rows.groupBy(*timeline.keys, _SLICE)
-        .agg(combine(value).alias(value))
-        .withColumn(value, combine(value).over(earlier))
-    )
-    frame = timeline.within_slice().rangeBetween(
-        Window.unboundedPreceding, -1 if strictly_before else Window.currentRow
-    )
-    return _without_borrowed(_with_borrowed(rows, carried).withColumn(name, combine(value).over(frame)))
+    return _with_runnings(df.withColumn(name, F.col(value)), timeline, {name: combine}, strictly_before)
+
+
+def running_grid(
+    marks: DataFrame, keys: Sequence[str], measures: Mapping[str, Combine], seconds: int, until: Column | None = None
+) -> DataFrame:
+    """Each key's ``measures`` combined over its marks so far, at every step from its first mark to its last.
+
+    The marks' instant ``at`` must lie on the grid of ``seconds``. With ``until``, every key goes on up to then.
+    """
+    combined = [combine(name).alias(name) for name, combine in measures.items()]
+    last = F.max("at") if until is None else until
+    quiet = every_step(marks.groupBy(*keys).agg(F.min("at").alias("first_at"), last.alias("last_at")), seconds, "at")
+    steps = marks.unionByName(quiet, allowMissingColumns=True).groupBy(*keys, "at").agg(*combined)
+    return _with_runnings(steps, Timeline.by_time(keys, "at", seconds=HOUR), measures)
+
+
+def every_step(spans: DataFrame, seconds: int, name: str) -> DataFrame:
+    """Replace each row's ``first_at`` and ``last_at`` by a row for every step between them, without one long array."""
+    stride = _STEPS_AT_ONCE * seconds
+    strides = spans.withColumn("first_at", F.explode(time_steps("first_at", "last_at", stride)))
+    steps = time_steps("first_at", F.least(shift("first_at", stride - seconds), "last_at"), seconds)
+    return strides.withColumn(name, F.explode(steps)).drop("first_at", "last_at")
+
+
+def latest_rows(df: DataFrame, keys: Sequence[str], clock: str, count: int) -> DataFrame:
+    """Each key's last ``count`` rows. Every task keeps only its own last ones before the shuffle."""
+    from_end = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(clock)))
+    return df.withColumn("_from_end", from_end).where(F.col("_from_end") <= count).drop("_from_end")
 
 
 def spells(df: DataFrame, timeline: Timeline, state: Column, **measures: tuple[Combine, Column]) -> DataFrame:
@@ -149,6 +182,24 @@ def spells(df: DataFrame, timeline: Timeline, state: Column, **measures: tuple[C
     )
 
 
+def _with_runnings(
+    df: DataFrame, timeline: Timeline, measures: Mapping[str, Combine], strictly_before: bool = False
+) -> DataFrame:
+    rows = timeline.sliced(df)
+    earlier = Window.partitionBy(*timeline.keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per slice stands for all earlier slices. Its order columns are null, so it sorts first.
+    carried = (
+        rows.groupBy(*timeline.keys, _SLICE)
+        .agg(*(combine(name).alias(name) for name, combine in measures.items()))
+        .withColumns({name: combine(name).over(earlier) for name, combine in measures.items()})
+    )
+    frame = timeline.within_slice().rangeBetween(
+        Window.unboundedPreceding, -1 if strictly_before else Window.currentRow
+    )
+    running = {name: combine(name).over(frame) for name, combine in measures.items()}
+    return _without_borrowed(_with_borrowed(rows, carried).withColumns(running))
+
+
 def _with_borrowed(rows: DataFrame, borrowed: DataFrame) -> DataFrame:
     return rows.withColumn(_BORROWED, F.lit(False)).unionByName(
         borrowed.withColumn(_BORROWED, F.lit(True)), allowMissingColumns=True

@@ -127,10 +127,13 @@ def activity_rollup(events: DataFrame) -> DataFrame:
     """
     levels = ("event_date", "category", "event_type")
     depth = (len(levels) - F.bit_count(F.grouping_id())).alias("depth")
+    sums = (F.sum(name).alias(name) for name in ("event_count", "revenue"))
     return (
         events.withColumn("event_date", utc_date("event_time"))
+        .groupBy(*levels, "user_id")
+        .agg(shop.event_count(), shop.revenue())
         .rollup(*levels)
-        .agg(depth, shop.event_count(), F.count_distinct("user_id").alias("user_count"), shop.revenue())
+        .agg(depth, *sums, F.count_distinct("user_id").alias("user_count"))
         .select("depth", *levels, "event_count", "user_count", "revenue")
     )
 

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions import shop
-from eventlens.functions.times import DAY, HOUR, MINUTE, floor_time, shift, time_steps
+from eventlens.functions.times import HOUR, MINUTE, floor_time, shift, utc_date
 from eventlens.operators.events import filter_events
+from eventlens.operators.joins import join_summary
 from eventlens.operators.ordered import Timeline, with_previous
 
 VISIT_GAP_SECONDS = 30 * MINUTE
@@ -36,15 +37,11 @@ def purchase_funnel(events: DataFrame) -> DataFrame:
         .where(F.col("first_view").isNotNull())
     )
     # A buyer has a cart between the first view and the last purchase. The last cart settles that for everybody
-    # who did not cart the product again after buying it; for those, the carts in between are looked up day by day.
+    # who did not cart the product again after buying it; for those, the earlier carts are looked up.
     carted = F.col("last_cart") >= F.col("first_view")
     bought = carted & (F.col("last_cart") <= F.col("last_purchase"))
-    days_between = time_steps(floor_time("first_view", DAY), "last_purchase", DAY)
-    carts = filter_events(known, shop.CART).select(*INTEREST, "event_time", floor_time("event_time", DAY).alias("day"))
     returning_buyers = (
-        journeys.where(F.col("last_cart") > F.col("last_purchase"))
-        .withColumn("day", F.explode(days_between))
-        .join(carts, [*INTEREST, "day"])
+        join_summary(filter_events(known, shop.CART), journeys.where("last_cart > last_purchase"), *INTEREST)
         .where(F.col("event_time").between(F.col("first_view"), F.col("last_purchase")))
         .groupBy("product_id")
         .agg(F.count_distinct("user_id").alias("returning"))
@@ -88,6 +85,25 @@ def user_sessions(events: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> Da
     )
 
 
+def retention(events: DataFrame) -> DataFrame:
+    """For the users first seen on each ``cohort_date``, how many are active, buy and spend on each later day."""
+    timed = events.where(F.isnotnull("user_id") & F.isnotnull("event_time"))
+    days = timed.groupBy("user_id", utc_date("event_time").alias("day")).agg(shop.purchases(), shop.revenue())
+    cohorts = (
+        days.withColumn("cohort_date", F.min("day").over(Window.partitionBy("user_id")))
+        .groupBy("cohort_date", F.datediff("day", "cohort_date").alias("day_number"))
+        .agg(
+            F.count("*").alias("active_users"),
+            F.count_if(F.col("purchases") > 0).alias("buyers"),
+            F.sum("revenue").alias("revenue"),
+        )
+    )
+    # Everybody is active on their first day, so that day's users are the cohort.
+    sized = cohorts.withColumn("cohort_size", F.max("active_users").over(Window.partitionBy("cohort_date")))
+    share = (F.col("active_users") / F.col("cohort_size")).alias("retention")
+    return sized.select("cohort_date", "day_number", "cohort_size", "active_users", "buyers", share, "revenue")
+
+
 def cart_outcomes(events: DataFrame, checkout_seconds: int = CHECKOUT_SECONDS) -> DataFrame:
     """Each distinct cart addition, its largest price, and whether it was ``purchased`` within ``checkout_seconds``.
 
