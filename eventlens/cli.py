@@ -5,10 +5,11 @@ import logging
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import date
+from typing import TypeVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from eventlens import schemas
 from eventlens.jobs import advising, consuming, maintenance, publishing, reporting
@@ -16,18 +17,19 @@ from eventlens.jobs.end_to_end import run_sources_to_revenue
 from eventlens.jobs.enrichment import run_enrichment
 from eventlens.jobs.layout import DataFolder
 from eventlens.jobs.monitoring import MONITORS, Inputs, run_monitor
-from eventlens.operators.signals import METRICS, TICK_SECONDS, Metrics
+from eventlens.jobs.telemetry import Telemetry
+from eventlens.operators.signals import METRICS, RANGES, SCRAPE_SECONDS, Metrics, Ranges
 from eventlens.plans.registry import named_queries
-from eventlens.policy import DEPLOYED_POLICY, Policy
+from eventlens.policy import DEPLOYED_POLICY, CpuPolicy, Policy
 from eventlens.session import session_builder
 from eventlens.sources.catalog import read_catalog
 from eventlens.sources.documents import open_store
-from eventlens.sources.folders import read_folder, require_apart, stream_folder
+from eventlens.sources.folders import read_folder, require_apart, require_shared, stream_folder
 from eventlens.sources.lake import EmptyLakeError, read_lake
 from eventlens.sources.log import EventLog, open_log
 from eventlens.sources.tables import table_path
 from eventlens.sources.uploads import read_event_files, stream_event_files
-from eventlens.streaming.scaling import MAX_BATCH_BYTES
+from eventlens.streaming.telemetry import DEFAULT_SERVICE
 
 # Every setting means the same in each command that takes it.
 SETTINGS = {
@@ -35,6 +37,7 @@ SETTINGS = {
     "--log": dict(required=True, help="the event log: kafka://host:port/topic, or a folder"),
     "--batch-messages": dict(type=int, default=1_000_000, help="most messages that a batch takes from a topic"),
     "--batch-bytes": dict(type=int, default=2**30, help="most bytes that a batch takes from a folder"),
+    "--max-message-bytes": dict(type=int, help="the log's largest message; larger ones go to the table oversized"),
     "--group": dict(default=consuming.DEFAULT_GROUP, help="consumer group; each resumes from its own position"),
     "--from-start": dict(action="store_true", help="start a new group at the earliest message, not at the end"),
     "--drain": dict(action="store_true", help="stop once the input that is waiting has been processed"),
@@ -47,7 +50,8 @@ SETTINGS = {
     "--ticks": dict(required=True, help="Parquet folder of scaler ticks"),
     "--runs": dict(required=True, help="Parquet folder of load-test runs"),
     "--samples": dict(required=True, help="Parquet folder of scraped metrics"),
-    "--tick-seconds": dict(type=int, default=TICK_SECONDS, help="time between two decisions (default: %(default)s)"),
+    "--service": dict(default=DEFAULT_SERVICE, help="the service to report as (default: %(default)s)"),
+    "--sample-seconds": dict(type=int, default=SCRAPE_SECONDS, help="time between samples (default: %(default)s)"),
     "--window": dict(default="10 seconds", help="length of a counting window (default: %(default)s)"),
     "--lateness": dict(default="1 minute", help="how long a window waits for late events (default: %(default)s)"),
     "--tables": dict(required=True, help="folder of <table>.parquet files or folders"),
@@ -65,9 +69,15 @@ def _field_settings(defaults: object, prefix: str = "") -> dict[str, dict]:
 
 POLICY = _field_settings(DEPLOYED_POLICY)
 METRIC_NAMES = _field_settings(METRICS, "metric_")
-SETTINGS |= POLICY | METRIC_NAMES
+SIGNAL_RANGES = _field_settings(RANGES)
+CPU_POLICY = _field_settings(CpuPolicy())
+SETTINGS |= POLICY | METRIC_NAMES | SIGNAL_RANGES | CPU_POLICY
 LOG_SOURCE = ("--log", "--batch-messages", "--batch-bytes")
+LOG_TARGET = ("--log", "--max-message-bytes")
+TELEMETRY = ("--tables", "--data-dir", "--drain", "--service", "--sample-seconds", *METRIC_NAMES)
+OPTIONAL_LOG = dict(help="the event log, if it is not the table event_log")
 
+Settings = TypeVar("Settings")
 Command = Callable[[SparkSession, Namespace], None]
 
 parser = argparse.ArgumentParser(prog="eventlens", description="Analytics for shop events and their streams.")
@@ -92,8 +102,8 @@ def command(*flags: str, **own_settings: dict) -> Callable[[Command], Command]:
 @command(*LOG_SOURCE, "--catalog", "--store", "--window", "--lateness", "--data-dir", "--drain")
 def enrich(spark: SparkSession, args: Namespace) -> None:
     """Parse and enrich the log into the lake, a document store and ten-second counts."""
-    messages = _source(args).stream(spark)
-    run_enrichment(messages, args.catalog, args.store, args.data_dir, args.drain, args.window, args.lateness)
+    log = _source(args)
+    run_enrichment(spark, log, args.catalog, args.store, args.data_dir, args.drain, args.window, args.lateness)
 
 
 @command(
@@ -124,24 +134,24 @@ def totals(spark: SparkSession, args: Namespace) -> None:
     reporting.run_totals(spark, args.store, args.data_dir, args.drain)
 
 
-@command("--files", "--log", "--data-dir")
+@command("--files", *LOG_TARGET, "--data-dir")
 def upload(spark: SparkSession, args: Namespace) -> None:
     """Publish every element of a folder of JSON array files, and record the files that are not arrays."""
-    publishing.publish_files(read_event_files(spark, args.files), open_log(args.log), args.data_dir.refused_files)
+    publishing.publish_files(read_event_files(spark, args.files), _target(args), args.data_dir)
 
 
-@command("--landing", "--log", "--data-dir", "--drain")
+@command("--landing", *LOG_TARGET, "--data-dir", "--drain")
 def push(spark: SparkSession, args: Namespace) -> None:
     """Forward posted JSON bodies to the log and record each request's outcome."""
     requests, folder = stream_folder(spark, args.landing, schemas.REQUESTS, "json"), args.data_dir
     runner = folder.runner("push", args.drain)
-    publishing.ingest_pushed(requests, open_log(args.log), folder.request_outcomes, runner).awaitTermination()
+    publishing.ingest_pushed(requests, _target(args), folder.request_outcomes, runner).awaitTermination()
 
 
-@command("--lake", "--log")
+@command("--lake", *LOG_TARGET, "--data-dir")
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish a lake's events to the log in the producers' format."""
-    receipt = publishing.publish_events(read_lake(spark, args.lake), open_log(args.log))
+    receipt = publishing.publish_events(read_lake(spark, args.lake), _target(args), args.data_dir.oversized)
     print(f"sent {receipt.sent}, failed {receipt.failed}")
 
 
@@ -156,26 +166,61 @@ def sources_to_revenue(spark: SparkSession, args: Namespace) -> None:
 @command("--ticks", "--data-dir", "--drain", *POLICY)
 def advise(spark: SparkSession, args: Namespace) -> None:
     """Score each arriving tick's SLA risk and append the advised replicas and six gauges."""
-    ticks = stream_folder(spark, args.ticks, schemas.TICKS, max_batch_bytes=MAX_BATCH_BYTES)
-    advising.run_advice(ticks, args.data_dir, _policy(args), args.drain)
+    advising.run_advice(stream_folder(spark, args.ticks, schemas.TICKS), args.data_dir, _policy(args), args.drain)
 
 
-@command("--samples", "--output", "--tick-seconds", *POLICY, *METRIC_NAMES)
+@command("--samples", "--output", *POLICY, *METRIC_NAMES, *SIGNAL_RANGES)
 def samples_to_advice(spark: SparkSession, args: Namespace) -> None:
     """Derive the scaler's signals from scraped metrics and write the advice."""
     require_apart(spark, args.samples, args.output)
     samples = read_folder(spark, args.samples, schemas.SAMPLES)
-    names = Metrics(**{name: getattr(args, f"metric_{name}") for name in asdict(METRICS)})
-    advising.run_samples_to_advice(samples, args.output, _policy(args), names, args.tick_seconds)
+    advising.run_samples_to_advice(samples, args.output, _policy(args), *_signals(args))
+
+
+@command("--samples", "--data-dir", "--drain", *POLICY, *METRIC_NAMES, *SIGNAL_RANGES)
+def advise_from_samples(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table of ticks and advice up to date as scraped metrics arrive."""
+    samples = stream_folder(spark, args.samples, schemas.SAMPLES)
+    advising.run_advice_from_samples(samples, args.data_dir, _policy(args), *_signals(args), args.drain)
+
+
+@command(*TELEMETRY, log=OPTIONAL_LOG)
+def export_metrics(spark: SparkSession, args: Namespace) -> None:
+    """Store the producers' and consumers' own counters and delay histogram as metric samples."""
+    _telemetry(spark, args).export_metrics()
+
+
+@command(*TELEMETRY, log=OPTIONAL_LOG)
+def export_offsets(spark: SparkSession, args: Namespace) -> None:
+    """Store the log's end and the consumers' position, under --metric-lag-group and --metric-lag-topic."""
+    _telemetry(spark, args).export_offsets()
+
+
+@command(*TELEMETRY, *POLICY, *SIGNAL_RANGES, log=OPTIONAL_LOG)
+def log_to_advice(spark: SparkSession, args: Namespace) -> None:
+    """Turn the sends, the log and the deliveries into samples and offsets, and those into ticks and advice."""
+    _telemetry(spark, args, _policy(args)).advise(_chosen(RANGES, args))
+
+
+@command("--samples", "--output", *CPU_POLICY, *METRIC_NAMES, *SIGNAL_RANGES)
+def baseline_advice(spark: SparkSession, args: Namespace) -> None:
+    """Write what a scaler that only watches the consumers' CPU would have advised."""
+    require_apart(spark, args.samples, args.output)
+    samples = read_folder(spark, args.samples, schemas.SAMPLES)
+    advising.run_baseline_advice(samples, args.output, _chosen(CpuPolicy(), args), *_signals(args))
+
+
+@command("--runs", "--ticks", "--output")
+def applied_scaling(spark: SparkSession, args: Namespace) -> None:
+    """Write the changes of replicas that really happened, with the signals before and after."""
+    runs, ticks = _load_tests(spark, args)
+    advising.run_applied_scaling(ticks, runs, args.output)
 
 
 @command("--runs", "--ticks", "--output")
 def experiment_results(spark: SparkSession, args: Namespace) -> None:
     """Write the load tests' results table as CSV."""
-    for source in (args.runs, args.ticks):
-        require_apart(spark, source, args.output)
-    runs, ticks = read_folder(spark, args.runs, schemas.RUNS), read_folder(spark, args.ticks, schemas.TICKS)
-    reporting.run_experiment_results(runs, ticks, args.output).show()
+    reporting.run_experiment_results(*_load_tests(spark, args), args.output).show()
 
 
 @command("--lake", "--output")
@@ -216,10 +261,10 @@ def quarantine(spark: SparkSession, args: Namespace) -> None:
     "--drain",
     *POLICY,
     name=dict(choices=sorted(MONITORS)),
-    log=dict(help="the event log, if it is not the table event_log"),
+    log=OPTIONAL_LOG,
 )
 def monitor(spark: SparkSession, args: Namespace) -> None:
-    """Keep one of the live tables up to date."""
+    """Keep one of the live tables up to date. Those that go by time take a backlog whole, whatever the batch size."""
     args.log = args.log or table_path(args.tables, "event_log")
     run_monitor(args.name, Inputs(spark, _source(args), args.tables, _policy(args)), args.data_dir, args.drain)
 
@@ -249,7 +294,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("eventlens").setLevel(logging.INFO)
     try:
-        args.run(session_builder(f"eventlens {args.run.__name__}").getOrCreate(), args)
+        spark = session_builder(f"eventlens {args.run.__name__}").getOrCreate()
+        if "data_dir" in args:
+            require_shared(spark, args.data_dir.root)
+        args.run(spark, args)
     except (EmptyLakeError, FileExistsError, ValueError) as problem:
         print(f"eventlens: {problem}", file=sys.stderr)
         return 1
@@ -260,5 +308,30 @@ def _source(args: Namespace) -> EventLog:
     return open_log(args.log, getattr(args, "group", None), args.batch_messages, args.batch_bytes)
 
 
+def _target(args: Namespace) -> EventLog:
+    return open_log(args.log, max_message_bytes=args.max_message_bytes)
+
+
+def _load_tests(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
+    for source in (args.runs, args.ticks):
+        require_apart(spark, source, args.output)
+    return read_folder(spark, args.runs, schemas.RUNS), read_folder(spark, args.ticks, schemas.TICKS)
+
+
+def _telemetry(spark: SparkSession, args: Namespace, policy: Policy = DEPLOYED_POLICY) -> Telemetry:
+    inputs = Inputs(spark, open_log(args.log or table_path(args.tables, "event_log")), args.tables, policy)
+    names = _chosen(METRICS, args, "metric_")
+    return Telemetry(inputs, args.data_dir, args.drain, args.service, args.sample_seconds, names)
+
+
+def _chosen(defaults: Settings, args: Namespace, prefix: str = "") -> Settings:
+    """The dataclass as its ``_field_settings`` were given."""
+    return replace(defaults, **{name: getattr(args, prefix + name) for name in asdict(defaults)})
+
+
 def _policy(args: Namespace) -> Policy:
-    return Policy(**{name: getattr(args, name) for name in asdict(DEPLOYED_POLICY)})
+    return _chosen(DEPLOYED_POLICY, args)
+
+
+def _signals(args: Namespace) -> tuple[Metrics, Ranges]:
+    return _chosen(METRICS, args, "metric_"), _chosen(RANGES, args)

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame
 
 from eventlens.jobs.layout import DataFolder
+from eventlens.operators.applied_scaling import applied_scaling
+from eventlens.operators.cpu_scaling import baseline_advice
 from eventlens.operators.scaling import scaling_advice
-from eventlens.operators.signals import METRICS, TICK_SECONDS, Metrics, scaler_readings
-from eventlens.policy import Policy
+from eventlens.operators.signals import METRICS, RANGES, Metrics, Ranges, scaler_readings
+from eventlens.policy import CpuPolicy, Policy
+from eventlens.session import materialize
 from eventlens.sources.folders import create_table
-from eventlens.streaming.scaling import write_advice
+from eventlens.streaming.scaling import advise_from_samples, write_advice
 
 
 def run_advice(ticks: DataFrame, folder: DataFolder, policy: Policy, drain: bool = False) -> None:
@@ -16,7 +19,32 @@ def run_advice(ticks: DataFrame, folder: DataFolder, policy: Policy, drain: bool
 
 
 def run_samples_to_advice(
-    samples: DataFrame, output: str, policy: Policy, names: Metrics = METRICS, tick_seconds: int = TICK_SECONDS
+    samples: DataFrame, output: str, policy: Policy, names: Metrics = METRICS, ranges: Ranges = RANGES
 ) -> DataFrame:
     """Derive each service's signals from scraped metrics, advise at every tick, and write the new table ``output``."""
-    return create_table(scaling_advice(scaler_readings(samples, names, tick_seconds), policy), output)
+    return create_table(scaling_advice(materialize(scaler_readings(samples, names, ranges)), policy), output)
+
+
+def run_advice_from_samples(
+    samples: DataFrame,
+    folder: DataFolder,
+    policy: Policy,
+    names: Metrics = METRICS,
+    ranges: Ranges = RANGES,
+    drain: bool = False,
+) -> None:
+    """The same for a stream of samples, into the folder's table ``advised_ticks``."""
+    runner = folder.runner("advised_ticks", drain)
+    advise_from_samples([samples], folder.advised_ticks, runner, policy, names, ranges).awaitTermination()
+
+
+def run_baseline_advice(
+    samples: DataFrame, output: str, policy: CpuPolicy, names: Metrics = METRICS, ranges: Ranges = RANGES
+) -> DataFrame:
+    """Write what the CPU scaler would have advised at every tick as the new table ``output``."""
+    return create_table(baseline_advice(samples, policy, names, ranges), output)
+
+
+def run_applied_scaling(ticks: DataFrame, runs: DataFrame, output: str) -> DataFrame:
+    """Write the changes of replicas that really happened, with their effects, as the new table ``output``."""
+    return create_table(applied_scaling(ticks, runs), output)

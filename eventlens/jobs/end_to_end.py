@@ -10,7 +10,7 @@ from eventlens.operators.reports import category_summary
 from eventlens.session import materialize
 from eventlens.sources import folders
 from eventlens.sources.log import FolderLog
-from eventlens.sources.reports import write_csv
+from eventlens.sources.reports import write_reports
 from eventlens.streaming.enrichment import write_lake
 from eventlens.streaming.runner import QueryGroup
 
@@ -28,10 +28,10 @@ def run_sources_to_revenue(
     folders.make_folder(spark, folder.log)
     with QueryGroup() as sources:
         sources.add(publishing.relay(live, log, runner.child("live")))
-        sources.add(publishing.ingest_files(files, log, folder.refused_files, runner.child("files")))
+        sources.add(publishing.ingest_files(files, log, folder, runner.child("files")))
         sources.add(publishing.ingest_pushed(requests, log, folder.request_outcomes, runner.child("requests")))
         sources.wait_for(all)
     write_lake(lake_events(log.stream(spark), catalog), folder.lake, runner.child("lake")).awaitTermination()
     report = materialize(category_summary(folders.read_output(spark, folder.lake, schemas.LAKE)))
-    write_csv(report, f"{folder.reports}/category_summary")
+    write_reports({"category_summary": report}, folder.reports)
     return report

@@ -1,18 +1,21 @@
 """The main streaming job: from the log to the lake, the document store and the window counts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.jobs.layout import DataFolder
 from eventlens.operators.events import lake_events
 from eventlens.sources.catalog import read_catalog
 from eventlens.sources.documents import DocumentStore
 from eventlens.sources.lake import stream_lake
+from eventlens.sources.log import EventLog
 from eventlens.streaming.enrichment import write_documents, write_lake, write_window_counts
 from eventlens.streaming.runner import QueryGroup
 
 
 def run_enrichment(
-    messages: DataFrame,
+    spark: SparkSession,
+    log: EventLog,
     catalog_path: str,
     store: DocumentStore,
     folder: DataFolder,
@@ -20,18 +23,24 @@ def run_enrichment(
     window: str = "10 seconds",
     lateness: str = "1 minute",
 ) -> None:
-    """Parse and enrich a stream of log messages, and feed the three outputs until one of them stops.
+    """Parse and enrich the log's messages, and feed the three outputs until one of them stops.
 
     The store and the window counts follow the lake's commits, so the log is read and parsed once rather than three
     times. Each output has its own checkpoint and resumes from it.
+
+    The log's intake limit does not cut a backlog in time order. So the lake first catches up in bounded batches, and
+    only then do the window counts start and take all of it at once. From there on a batch takes whatever has arrived.
     """
-    spark = messages.sparkSession
-    runner = folder.runner("enrichment", drain)
+    runner, catalog = folder.runner("enrichment", drain), read_catalog(spark, catalog_path)
+
+    def fill_lake(source: EventLog, until_drained: bool) -> StreamingQuery:
+        enriched = lake_events(source.stream(spark), catalog)
+        return write_lake(enriched, folder.lake, folder.runner("enrichment/lake", until_drained))
+
+    fill_lake(log, until_drained=True).awaitTermination()
     with QueryGroup() as outputs:
-        enriched = lake_events(messages, read_catalog(spark, catalog_path))
-        outputs.add(write_lake(enriched, folder.lake, runner.child("lake")))
-        if drain:
-            outputs.wait_for(all)
+        if not drain:
+            outputs.add(fill_lake(log.without_intake_limit(), until_drained=False))
         events = stream_lake(spark, folder.lake)
         outputs.add(write_documents(events, store, runner.child("documents")))
         outputs.add(write_window_counts(events, folder.window_counts, runner.child("window_counts"), window, lateness))

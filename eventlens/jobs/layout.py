@@ -24,6 +24,10 @@ class DataFolder:
     totals = _subfolder("totals")
     request_outcomes = _subfolder("request_outcomes")
     refused_files = _subfolder("refused_files")
+    oversized = _subfolder("oversized")
+    metric_samples = _subfolder("metric_samples")
+    partition_offsets = _subfolder("partition_offsets")
+    advised_ticks = _subfolder("advised_ticks")
     advice = _subfolder("advice")
     gauges = _subfolder("gauges")
 

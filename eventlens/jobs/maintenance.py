@@ -21,11 +21,11 @@ ROWS_PER_FILE = 10_000_000
 def compact_lake(spark: SparkSession, lake: str, output: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Replace ``output`` with the lake in few files, partitioned by ``event_date``, and return it as read back."""
     folders.require_apart(spark, lake, output)
-    folders.require_replaceable(spark, output)
     events = read_lake(spark, lake).select(utc_date("event_time").alias("event_date"), "*")
     # A rebalance gives small days one file each and spreads a large day over as many tasks as it needs.
     writer = events.hint("rebalance", "event_date").write.partitionBy("event_date")
-    writer.options(maxRecordsPerFile=rows_per_file, partitionOverwriteMode="static").parquet(output, mode="overwrite")
+    with folders.replacing(spark, output, "compaction"):
+        writer.save(output, "parquet", "overwrite", maxRecordsPerFile=rows_per_file, partitionOverwriteMode="static")
     compacted = spark.read.schema(events.schema).parquet(output).select(*events.columns)
     rows_read, rows_written = events.count(), compacted.count()
     if rows_read != rows_written:

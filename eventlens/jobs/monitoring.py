@@ -1,4 +1,4 @@
-"""The streaming monitors, run live on tables to which files keep being added in time order."""
+"""The streaming monitors, run on a log and on tables to which files keep being added."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.jobs.layout import DataFolder
-from eventlens.operators.delivery import creation_times
 from eventlens.policy import DEPLOYED_POLICY, Policy
+from eventlens.session import scratch_folder
+from eventlens.sources.folders import read_output
 from eventlens.sources.log import EventLog
-from eventlens.sources.tables import batch_bytes, read_table, stream_table
+from eventlens.sources.tables import batch_bytes, read_table, stream_table, table_log
 from eventlens.streaming import log_health, scaling, shoppers, totals
 from eventlens.streaming.runner import Runner
 
@@ -25,17 +26,22 @@ class Inputs:
     tables_dir: str
     policy: Policy = DEPLOYED_POLICY
 
+    @classmethod
+    def of_tables(cls, spark: SparkSession, tables_dir: str) -> "Inputs":
+        """With the table ``event_log`` as the log."""
+        return cls(spark, table_log(tables_dir, batch_bytes(spark)), tables_dir)
+
     def messages(self) -> DataFrame:
+        """The log in bounded batches, for queries to which the order of the messages means nothing."""
         return self.log.stream(self.spark)
 
-    def creation_times(self) -> DataFrame:
-        return creation_times(self.log.read(self.spark))
-
-    def ticks(self) -> DataFrame:
-        return stream_table(self.spark, self.tables_dir, "scaler_ticks", scaling.MAX_BATCH_BYTES)
+    def all_messages(self) -> DataFrame:
+        """The log with its whole backlog in each batch, for queries that go by time."""
+        return self.log.without_intake_limit().stream(self.spark)
 
     def stream(self, table: str) -> DataFrame:
-        return stream_table(self.spark, self.tables_dir, table, batch_bytes(self.spark))
+        """A table with its whole backlog in each batch."""
+        return stream_table(self.spark, self.tables_dir, table)
 
     def read(self, table: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, table)
@@ -45,17 +51,15 @@ class Inputs:
 MONITORS: dict[str, Callable[[Inputs], Callable[[str, Runner], StreamingQuery]]] = {
     "abandoned_carts": lambda given: partial(shoppers.abandoned_carts, given.stream("event_lake")),
     "category_revenue": lambda given: partial(totals.category_revenue, given.messages(), given.read("product_catalog")),
-    "cleaned_log": lambda given: partial(log_health.drop_resends, given.messages()),
+    "cleaned_log": lambda given: partial(log_health.drop_resends, given.all_messages()),
     "daily_totals": lambda given: partial(totals.merge_daily_totals, given.messages(), given.read("event_lake")),
-    "delay_metrics": lambda given: partial(
-        log_health.streaming_delay_metrics, given.stream("deliveries"), given.creation_times
-    ),
-    "gauge_snapshot": lambda given: partial(scaling.gauge_snapshot, given.ticks(), policy=given.policy),
+    "delay_metrics": lambda given: partial(log_health.streaming_delay_metrics, given.stream("deliveries"), given.log),
+    "gauge_snapshot": lambda given: partial(scaling.gauge_snapshot, given.stream("scaler_ticks"), policy=given.policy),
     "heavy_users": lambda given: partial(shoppers.heavy_users, given.messages()),
-    "log_rate": lambda given: partial(log_health.log_rate, given.messages()),
-    "overdue": lambda given: partial(log_health.overdue_messages, given.messages(), given.stream("deliveries")),
+    "log_rate": lambda given: partial(log_health.log_rate, given.all_messages()),
+    "overdue": lambda given: partial(log_health.overdue_messages, given.all_messages(), given.stream("deliveries")),
     "series_minutes": lambda given: partial(log_health.downsample_series, given.stream("metric_samples")),
-    "sla_alerts": lambda given: partial(scaling.sla_alerts, given.ticks(), policy=given.policy),
+    "sla_alerts": lambda given: partial(scaling.sla_alerts, given.stream("scaler_ticks"), policy=given.policy),
 }
 
 
@@ -63,3 +67,10 @@ def run_monitor(name: str, inputs: Inputs, folder: DataFolder, drain: bool = Fal
     """Keep the table ``name`` in the data folder up to date."""
     start = MONITORS[name](inputs)
     start(folder.path(name), folder.runner(name, drain)).awaitTermination()
+
+
+def drain_monitor(spark: SparkSession, tables_dir: str, name: str, schema: str) -> DataFrame:
+    """The table that a monitor makes of a folder of tables, in a scratch folder."""
+    folder = DataFolder(scratch_folder(spark, name))
+    run_monitor(name, Inputs.of_tables(spark, tables_dir), folder, drain=True)
+    return read_output(spark, folder.path(name), schema)

@@ -4,10 +4,11 @@ import logging
 import uuid
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventlens.jobs.layout import DataFolder
 from eventlens.operators import intake
 from eventlens.operators.events import serialize_events
 from eventlens.session import cached, materialize
@@ -26,49 +27,50 @@ class Receipt(NamedTuple):
     failed: int
 
 
-def publish(messages: DataFrame, log: EventLog, name: str | None = None) -> Receipt:
-    """Append each row's ``payload`` to the log. One too large for the log fails alone, without stopping the rest.
+def publish(messages: DataFrame, log: EventLog, oversized: str, name: str | None = None) -> Receipt:
+    """Append each row's ``payload`` to the log. Rows that are too large for it go, whole, to the table ``oversized``.
 
     Give a ``name`` to make the publication safe to repeat.
     """
-    limit = log.max_message_bytes
-    fits = F.lit(True) if limit is None else F.coalesce(F.octet_length("payload") <= limit, F.lit(True))
-    tally = Observation()
+    name, fits, tally = name or uuid.uuid4().hex, _fits("payload", log), Observation()
+    if log.max_message_bytes is not None:
+        too_large = messages.where(~fits).withColumn("payload", F.col("payload").cast("binary"))
+        folders.append_if_any(too_large, oversized, name)
     counted = messages.observe(tally, F.count_if(fits).alias("sent"), F.count_if(~fits).alias("failed"))
-    written = log.append(counted.where(fits), name or uuid.uuid4().hex)
-    receipt = Receipt(**tally.get) if written else Receipt(0, 0)
-    logger.info("Published %d messages; %d failed", *receipt)
+    receipt = Receipt(**tally.get) if log.append(counted.where(fits), name) else Receipt(0, 0)
+    logger.info("Published %d messages; %d were too large", *receipt)
     return receipt
 
 
-def publish_events(events: DataFrame, log: EventLog, name: str | None = None) -> Receipt:
+def publish_events(events: DataFrame, log: EventLog, oversized: str, name: str | None = None) -> Receipt:
     """Publish typed events in the producers' wire format, for instance to replay the lake."""
-    return publish(serialize_events(events), log, name)
+    return publish(serialize_events(events), log, oversized, name)
 
 
-def publish_files(files: DataFrame, log: EventLog, refused: str, name: str | None = None) -> DataFrame:
-    """Publish every element of every JSON array file, and append the other files' paths to the table ``refused``.
+def publish_files(files: DataFrame, log: EventLog, folder: DataFolder) -> DataFrame:
+    """Publish every element of every JSON array file, and return the published messages with their file and position.
 
-    Returns the published messages with their file and position.
+    The other files' paths go to the folder's table ``refused_files``, and elements that are too large to ``oversized``.
     """
-    name = name or uuid.uuid4().hex
-    contents = materialize(intake.file_messages(files))
-    messages = contents.where(F.col("message").isNotNull()).drop("status")
-    publish(messages.select(F.col("message").alias("payload")), log, name)
-    folders.append_segment(contents.where(F.col("status") != "ok").select("file_path", "status"), refused, name)
-    return messages
+    return _publish_contents(materialize(intake.file_messages(files)), log, folder, uuid.uuid4().hex)
 
 
-def ingest_files(files: DataFrame, log: EventLog, refused: str, runner: Runner) -> StreamingQuery:
+def ingest_files(files: DataFrame, log: EventLog, folder: DataFolder, runner: Runner) -> StreamingQuery:
     """``publish_files`` for a stream of files: each is published once, however often the job runs."""
-    return runner.each_batch(files, lambda batch: publish_files(batch.rows, log, refused, batch.name))
+
+    def forward(batch: Batch) -> None:
+        with cached(intake.file_messages(batch.rows)) as contents:
+            _publish_contents(contents, log, folder, batch.name)
+
+    return runner.each_batch(files, forward)
 
 
 def ingest_pushed(requests: DataFrame, log: EventLog, outcomes: str, runner: Runner) -> StreamingQuery:
     """Forward each posted JSON object or array to the log, and append every request's outcome to ``outcomes``."""
+    max_bytes = min(intake.MAX_BODY_BYTES, log.max_message_bytes or intake.MAX_BODY_BYTES)
 
     def forward(batch: Batch) -> None:
-        with cached(intake.screen_requests(batch.rows)) as screened:
+        with cached(intake.screen_requests(batch.rows, max_bytes)) as screened:
             forwarded = screened.where(F.col("outcome") == "forwarded")
             log.append(forwarded.select(F.col("message").alias("payload")), batch.name)
             folders.append_segment(screened, outcomes, batch.name)
@@ -79,3 +81,16 @@ def ingest_pushed(requests: DataFrame, log: EventLog, outcomes: str, runner: Run
 def relay(messages: DataFrame, log: EventLog, runner: Runner) -> StreamingQuery:
     """Copy a stream of messages to another log, payloads unchanged."""
     return runner.each_batch(messages.select("payload"), lambda batch: log.append(batch.rows, batch.name))
+
+
+def _publish_contents(contents: DataFrame, log: EventLog, folder: DataFolder, name: str) -> DataFrame:
+    messages = contents.where(F.col("message").isNotNull()).drop("status")
+    publish(messages.withColumnRenamed("message", "payload"), log, folder.oversized, name)
+    refused = contents.where(F.col("status") != "ok").select("file_path", "status")
+    folders.append_segment(refused, folder.refused_files, name)
+    return messages.where(_fits("message", log))
+
+
+def _fits(payload: str, log: EventLog) -> Column:
+    limit = log.max_message_bytes
+    return F.lit(True) if limit is None else F.coalesce(F.octet_length(payload) <= limit, F.lit(True))

@@ -49,5 +49,5 @@ def run_totals(spark: SparkSession, store: DocumentStore, folder: DataFolder, dr
 def run_experiment_results(runs: DataFrame, ticks: DataFrame, output: str) -> DataFrame:
     """Replace the CSV folder ``output`` with the load tests' results table, and return the table."""
     results = materialize(experiment_summary(runs, ticks))
-    write_csv(results, output)
+    write_csv(results, output, "experiment_results")
     return results

@@ -2,87 +2,72 @@
 
 Every choice depends on the one before, so no window function can express it. Still, all that a slice of history
 needs from the past is the end of the last interval taken, and that can only change which of its first few intervals
-is taken first. Each slice works out where it would end for each of those openings, the openings are chained per
-key, and the slices then make their choices in parallel.
+is taken first. Each such *opening* is an interval itself, from its own start to where the slice would then end, and
+first fit among the openings tells every slice how it begins. So the same step is applied to ever wider slices, and
+no array holds more than one slice's intervals or a few openings for each of ``FAN_IN`` slices.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.times import floor_to
-from eventlens.session import materialize
 
 ALWAYS_FREE = -(2**62)
+FAN_IN = 1_000
 
 
-def take_fitting(starts: np.ndarray, ends: np.ndarray, free_from: int = ALWAYS_FREE) -> np.ndarray:
-    """The positions taken among intervals in the given order, when nothing may start before ``free_from``."""
-    reach = np.maximum.accumulate(starts)
-    successors = np.searchsorted(reach, ends).tolist()
-    taken = []
-    position = int(np.searchsorted(reach, free_from))
-    while position < len(successors):
-        taken.append(position)
-        position = successors[position]
-    return np.array(taken, dtype=np.int64)
+def first_fit(intervals: DataFrame, keys: Sequence[str], slice_width: int, fan_in: int = FAN_IN) -> DataFrame:
+    """The rows taken from each key's intervals.
 
+    The BIGINT columns ``start`` and ``end`` bound a row's interval, with ``start < end``; a key's ends all differ.
+    """
+    placed = intervals.withColumn("place", F.col("end"))
+    return _first_fit(placed, keys, [slice_width, slice_width * fan_in]).select(*intervals.columns)
 
-def last_taken_by_opening(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """For each leading interval of a slice that could be taken first, the position that would be taken last."""
-    successors = np.searchsorted(np.maximum.accumulate(starts), ends)
-    last_taken = np.where(successors < len(ends), successors, np.arange(len(ends)))
-    for _ in range(len(ends).bit_length()):
-        last_taken = last_taken[last_taken]
-    # Whatever came before ended earlier than this slice's first interval, so it cannot block that one's successor.
-    return last_taken[: successors[0] + 1]
 
+def _first_fit(intervals: DataFrame, keys: Sequence[str], widths: Sequence[int]) -> DataFrame:
+    """First fit in the order of ``place`` and ``start``, through slices of each of the ``widths`` in turn."""
+    member = F.struct("place", "start", *(name for name in intervals.columns if name not in (*keys, "place", "start")))
+    gathered, members = F.sort_array(F.collect_list(member)).alias("members"), F.col("members")
+    if not widths:
+        return intervals.groupBy(*keys).agg(gathered).select(*keys, F.inline(_taken(members, F.lit(ALWAYS_FREE))))
+    slices = intervals.groupBy(*keys, floor_to(F.col("place"), widths[0]).alias("place")).agg(gathered)
+    chosen = _first_fit(slices.select(*keys, "place", F.inline(_openings(members, F.col("place")))), keys, widths[1:])
+    same_slice = [F.col(f"slices.{name}").eqNullSafe(F.col(f"chosen.{name}")) for name in (*keys, "place")]
+    begun = slices.alias("slices").join(chosen.alias("chosen"), same_slice)
+    return begun.select(*(f"slices.{name}" for name in keys), F.inline(_taken(members, F.col("chosen.start"))))
 
-def first_fit(intervals: DataFrame, keys: Sequence[str], slice_width: int) -> DataFrame:
-    """The rows taken from each key's intervals.
 
-    The BIGINT columns ``start`` and ``end`` bound a row's interval, with ``start < end``; a key's ends all differ.
-    A task holds one slice of one key at a time, or one key's openings.
-    """
-    member = F.struct("end", *(name for name in intervals.columns if name not in (*keys, "end")))
-    members = F.col("members")
-    slices = materialize(
-        intervals.groupBy(*keys, floor_to(F.col("end"), slice_width).alias("slice")).agg(
-            F.sort_array(F.collect_list(member)).alias("members")
-        )
-    )
-    exits = _positions(last_taken_by_opening, members["start"], members["end"])
-    opening = F.struct(
-        "slice", "first", members[F.col("first")]["start"].alias("start"), members[F.col("last")]["end"].alias("end")
-    )
-    chosen = (
-        slices.select("*", F.posexplode(exits).alias("first", "last"))
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(opening)).alias("members"))
-        .select(*keys, F.inline(_taken(members)))
-    )
-    same_slice = [F.col(f"slices.{name}").eqNullSafe(F.col(f"chosen.{name}")) for name in (*keys, "slice")]
-    return (
-        slices.alias("slices")
-        .join(chosen.alias("chosen"), same_slice)
-        .select("slices.*", F.inline(_taken(members, F.col("chosen.start"))))
-        .select(*intervals.columns)
-    )
+def _taken(members: Column, free_from: Column) -> Column:
+    def take_if_fitting(taken: Column, member: Column) -> Column:
+        fits = member["start"] >= F.coalesce(F.try_element_at(taken, F.lit(-1))["end"], free_from)
+        return F.when(fits, F.array_append(taken, member)).otherwise(taken)
 
+    return F.aggregate(members, _none_of(members), take_if_fitting)
 
-def _taken(members: Column, *free_from: Column) -> Column:
-    positions = _positions(take_fitting, members["start"], members["end"], *free_from)
-    return F.transform(positions, lambda position: members[position])
 
+def _openings(members: Column, slice_start: Column) -> Column:
+    """The members that could be taken first, each with the end that the slice then comes to.
+
+    Such a member starts later than all before it. Whatever came before the slice ended before it began, so the first
+    member that starts inside the slice always fits, and is the last opening.
+    """
 
-def _positions(function: Callable[..., np.ndarray], *arguments: Column) -> Column:
-    """Apply a NumPy function to each row's arrays, a batch of rows at a time."""
+    def note_if_opening(starts: Column, start: Column) -> Column:
+        latest = F.try_element_at(starts, F.lit(-1))
+        return F.when((start <= latest) | (latest >= slice_start), starts).otherwise(F.array_append(starts, start))
+
+    def free_after(free: Column, member: Column) -> Column:
+        return F.when(member["start"] >= free, member["end"]).otherwise(free)
+
+    return F.transform(
+        F.aggregate(members["start"], _none_of(members["start"]), note_if_opening),
+        lambda start: F.struct(start.alias("start"), F.aggregate(members, start, free_after).alias("end")),
+    )
 
-    @F.pandas_udf("array<bigint>")
-    def apply(*columns: pd.Series) -> pd.Series:
-        return pd.Series([function(*row) for row in zip(*columns)], dtype=object)
 
-    return apply(*arguments)
+def _none_of(array: Column) -> Column:
+    """An empty array of the type that appending one of these elements gives."""
+    return F.slice(F.array(F.get(array, 0)), 1, 0)

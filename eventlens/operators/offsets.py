@@ -11,7 +11,7 @@ OFFSETS_PER_SLICE = 100_000
 POLL_SLICE_SECONDS = 5 * MINUTE
 
 
-def _lag() -> Column:
+def unread_messages() -> Column:
     """Unread messages; null if the group has no usable commit, and negative if the commit ran ahead of the poll."""
     committed = F.col("committed_offset")
     return F.when(committed >= 0, F.col("end_offset") - committed)
@@ -27,10 +27,10 @@ def consumer_lag(offsets: DataFrame) -> DataFrame:
         _distinct_polls(offsets)
         .groupBy("consumer_group", "topic", "polled_at")
         .agg(
-            F.sum(_lag()).alias("total_lag"),
-            F.max(_lag()).alias("max_lag"),
-            F.count(_lag()).alias("measured_partitions"),
-            F.count_if(_lag().isNull()).alias("unmeasured_partitions"),
+            F.sum(unread_messages()).alias("total_lag"),
+            F.max(unread_messages()).alias("max_lag"),
+            F.count(unread_messages()).alias("measured_partitions"),
+            F.count_if(unread_messages().isNull()).alias("unmeasured_partitions"),
         )
     )
 
@@ -42,7 +42,7 @@ def lag_in_seconds(offsets: DataFrame) -> DataFrame:
     turns it into a running minimum, so polls are never paired up, and offsets may go backwards in time.
     """
     polls = _distinct_polls(offsets)
-    unread = F.when(_lag() > 0, F.col("committed_offset"))
+    unread = F.when(unread_messages() > 0, F.col("committed_offset"))
     newest_message = F.struct((1 - F.col("end_offset")).alias("descent"), F.col("polled_at").alias("shown_at"))
     oldest_unread = F.struct((-unread).alias("descent"), F.lit(None).alias("shown_at"))
     marks = (
@@ -53,15 +53,16 @@ def lag_in_seconds(offsets: DataFrame) -> DataFrame:
     )
     timeline = Timeline.by_number(PARTITION, "descent", width=OFFSETS_PER_SLICE)
     first_shown = with_running(marks, timeline, "waiting_since", F.min, "shown_at")
+    waited = seconds_between("waiting_since", "polled_at")
     return (
-        polls.where(_lag().isNotNull())
+        polls.where(unread_messages().isNotNull())
         .withColumn("descent", -F.col("committed_offset"))
         .join(first_shown, [*PARTITION, "descent"], "left")
         .select(
             *PARTITION,
             "polled_at",
-            _lag().alias("lag_messages"),
-            F.when(_lag() > 0, seconds_between("waiting_since", "polled_at")).otherwise(0.0).alias("lag_seconds"),
+            unread_messages().alias("lag_messages"),
+            F.when(unread_messages() > 0, waited).otherwise(0.0).alias("lag_seconds"),
         )
     )
 
@@ -69,10 +70,10 @@ def lag_in_seconds(offsets: DataFrame) -> DataFrame:
 def stalled_partitions(offsets: DataFrame, min_seconds: float = 30) -> DataFrame:
     """Spells of at least ``min_seconds`` in which a partition was behind and its commit did not move."""
     polls = _distinct_polls(offsets.where(F.col("committed_offset") >= 0))
-    stuck_at = F.when(_lag() > 0, F.col("committed_offset"))
+    stuck_at = F.when(unread_messages() > 0, F.col("committed_offset"))
     timeline = Timeline.by_time(PARTITION, "polled_at", seconds=POLL_SLICE_SECONDS)
     return (
-        spells(polls, timeline, state=stuck_at, peak_lag=(F.max, _lag()))
+        spells(polls, timeline, state=stuck_at, peak_lag=(F.max, unread_messages()))
         .where(F.col("state").isNotNull() & (seconds_between("first_at", "last_at") >= min_seconds))
         .select(
             *PARTITION,

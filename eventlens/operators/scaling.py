@@ -5,14 +5,14 @@ occupies the time from the streak's first tick to the end of its cooldown, and b
 overlaps the previous action's time. Proposals come from window functions, and actions from ``first_fit``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from eventlens.functions.times import HOUR, micros
-from eventlens.operators.first_fit import first_fit
+from eventlens.operators.first_fit import ALWAYS_FREE, first_fit
 from eventlens.operators.ordered import Timeline, look_back, with_running
 from eventlens.policy import MIN_TREND_BASE, Policy
 from eventlens.session import materialize
@@ -49,18 +49,14 @@ def rate_trend(ticks: DataFrame) -> DataFrame:
     return look_back(_readings(ticks), tick_timeline(), 1, _with_trend)
 
 
-def level_terms(policy: Policy) -> dict[str, Column]:
-    """The terms of the risk score that need no earlier tick."""
-    return {
+def risk_score(trended: DataFrame, policy: Policy) -> DataFrame:
+    """Add the four terms and ``risk_score``: lag, delay and a rising input count for more replicas, cost against."""
+    terms = {
         "lag_term": policy.lag_weight * F.col("consumer_lag") / policy.lag_target,
         "delay_term": policy.delay_weight * F.col("p95_delay_ms") / policy.delay_target_ms,
+        "trend_term": policy.trend_weight * F.greatest("rate_trend", F.lit(0.0)),
         "cost_term": policy.cost_weight * F.col("replicas") / policy.max_replicas,
     }
-
-
-def risk_score(trended: DataFrame, policy: Policy) -> DataFrame:
-    """Add the four terms and ``risk_score``: lag, delay and a rising input count for more replicas, cost against."""
-    terms = {**level_terms(policy), "trend_term": policy.trend_weight * F.greatest("rate_trend", F.lit(0.0))}
     score = F.col("lag_term") + F.col("delay_term") + F.col("trend_term") - F.col("cost_term")
     return trended.withColumns(terms).withColumn("risk_score", score)
 
@@ -94,22 +90,40 @@ def direction() -> Column:
 
 def scaling_actions(ticks: DataFrame, policy: Policy) -> DataFrame:
     """Only the ticks at which the policy would have changed the replicas."""
-    return _actions(_with_proposals(ticks, [policy]), "risk_score").select(
+    return _actions(_proposals(_with_proposals(ticks, [policy]), "risk_score")).select(
         "service", "tick_at", direction().alias("action"), "replicas", "desired_replicas", "risk_score"
     )
 
 
 def scaling_advice(ticks: DataFrame, policy: Policy) -> DataFrame:
     """Every distinct tick with its risk, its ``action`` (up, down, hold or cooldown) and ``desired_replicas``."""
-    proposed = materialize(_with_proposals(ticks, [policy]))
-    actions = _actions(proposed).select("service", "tick_at", "desired_replicas", "end")
+    return resume_advice(ticks, None, policy).select(*ADVICE_COLUMNS)
+
+
+def resume_advice(
+    ticks: DataFrame, recent: DataFrame | None, policy: Policy, store: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
+    """``scaling_advice`` for ticks that follow the ``recent`` ones, with ``cooling_until`` in epoch microseconds.
+
+    ``recent`` holds each service's last ``policy.longest_streak`` rows of earlier results, which is all that the
+    policy remembers. ``store`` saves an intermediate result that is read more than once.
+    """
+    proposed = store(_with_proposals(ticks, [policy], recent))
+    proposals = _proposals(proposed)
+    if recent is not None:
+        # The last action so far takes part as a proposal that always fits.
+        last = recent.groupBy("service").agg(F.max("tick_at").alias("tick_at"), F.max("cooling_until").alias("end"))
+        always_fitting = last.dropna().withColumns({"start": F.lit(ALWAYS_FREE), "variant": F.lit(0)})
+        proposals = proposals.unionByName(always_fitting, allowMissingColumns=True)
+    actions = _actions(proposals).select("service", "tick_at", "desired_replicas", "end")
     decided = proposed.drop("desired_replicas", "intervals").join(actions, ["service", "tick_at"], "left")
     cooling = F.unix_micros("tick_at") < F.col("cooling_until")
     return (
         with_running(decided, tick_timeline(), "cooling_until", F.max, "end")
+        .where("is_new")
         .withColumn("action", F.coalesce(direction(), F.when(cooling, "cooldown"), F.lit("hold")))
         .withColumn("desired_replicas", F.coalesce("desired_replicas", "replicas"))
-        .select(*ADVICE_COLUMNS)
+        .select(*ADVICE_COLUMNS, "cooling_until")
     )
 
 
@@ -126,7 +140,7 @@ def policy_sweep(
     variants = [
         replace(policy, up_confirm=count, cooldown_seconds=pause) for count in up_confirms for pause in cooldowns
     ]
-    actions = _actions(_with_proposals(ticks, variants)).select("service", "variant", direction().alias("action"))
+    actions = _actions(_proposals(_with_proposals(ticks, variants))).withColumn("action", direction())
     blanks = ticks.select("service").distinct().withColumn("variant", F.explode(F.lit(list(range(len(variants))))))
     settings = (
         F.lit([getattr(variant, name) for variant in variants])[F.col("variant")].alias(name)
@@ -151,10 +165,11 @@ def _with_trend(readings: DataFrame, history: WindowSpec) -> DataFrame:
     return readings.withColumn("rate_trend", (F.col("in_rate") - before) / F.greatest(before, F.lit(MIN_TREND_BASE)))
 
 
-def _with_proposals(ticks: DataFrame, variants: Sequence[Policy]) -> DataFrame:
+def _with_proposals(ticks: DataFrame, variants: Sequence[Policy], recent: DataFrame | None = None) -> DataFrame:
     """Scored ticks with ``intervals``: per variant, the time that the tick's proposal would occupy, or null.
 
     The variants may differ in confirmations and cooldown only, which lets them share one pass over the ticks.
+    The ``recent`` ticks are among the rows, but are not ``is_new``.
     """
     policy = variants[0]
     high, at = F.col("band") == "high", F.unix_micros("tick_at")
@@ -179,16 +194,21 @@ def _with_proposals(ticks: DataFrame, variants: Sequence[Policy]) -> DataFrame:
             F.array(*(interval(variant, history) for variant in variants)).alias("intervals"),
         )
 
-    depth = max(variant.longest_streak for variant in variants)
-    return look_back(_readings(ticks), tick_timeline(), depth, propose)
+    readings = _readings(ticks).withColumn("is_new", F.lit(True))
+    if recent is not None:
+        readings = readings.union(recent.withColumn("is_new", F.lit(False)).select(*readings.columns))
+    return look_back(readings, tick_timeline(), max(variant.longest_streak for variant in variants), propose)
 
 
-def _actions(proposed: DataFrame, *kept: str) -> DataFrame:
+def _proposals(proposed: DataFrame, *kept: str) -> DataFrame:
     columns = ("service", "tick_at", "replicas", "desired_replicas", *kept)
-    proposals = (
-        proposed.where(direction().isNotNull())
+    return (
+        proposed.where(F.col("is_new") & direction().isNotNull())
         .select(*columns, F.posexplode("intervals").alias("variant", "interval"))
         .select(*columns, "variant", "interval.*")
         .where(F.col("start").isNotNull())
     )
+
+
+def _actions(proposals: DataFrame) -> DataFrame:
     return first_fit(proposals, ["service", "variant"], micros(TICK_SLICE_SECONDS))

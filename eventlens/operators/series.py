@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.labels import is_series, label_set, label_text
 from eventlens.functions.numbers import is_finite
-from eventlens.functions.times import MINUTE, ceil_to, floor_to, micros, seconds_between
+from eventlens.functions.times import MINUTE, ceil_to, floor_time, floor_to, micros, seconds_between
 from eventlens.operators.ordered import Timeline, with_previous
 
 SERIES = ["service", "pod", "metric_name", "labels"]
@@ -89,17 +89,15 @@ def sample_series(
     return grid if until is None else grid.where(F.col("grid_at") <= until)
 
 
-def counter_rate(samples: DataFrame, span_seconds: int = MINUTE, step_seconds: int = 30) -> DataFrame:
-    """Each counter's ``increase`` and per-second ``rate`` over the closed span that ends at every ``tick_at``.
+def counter_spans(samples: DataFrame, span_seconds: int, step_seconds: int) -> DataFrame:
+    """Each counter's ``increase`` from ``first_at`` to ``last_at``, its outer samples in the span up to every ``tick``.
 
-    A span needs two samples. A drop is a reset. The rate is extrapolated from the outer samples to the span's
-    edges, but not back past the time at which the counter would have been zero, and only by half a scrape
-    interval where the series seems to start or end inside the span.
+    Times are epoch microseconds. Spans are closed and need two samples, and a drop is a reset.
     """
     step, span = micros(step_seconds), micros(span_seconds)
     at = F.unix_micros("sampled_at")
     in_order = Window.partitionBy(*SERIES, "slice").orderBy("sampled_at")
-    spans = (
+    return (
         _with_reach(finite_points(samples), step, span)
         .withColumns({"before": F.lag("sample_value").over(in_order), "before_at": F.lag(at).over(in_order)})
         .withColumn("tick", F.explode(F.sequence("first_step", "last_step", F.lit(step))))
@@ -113,6 +111,16 @@ def counter_rate(samples: DataFrame, span_seconds: int = MINUTE, step_seconds: i
         )
         .where(F.col("points") >= 2)
     )
+
+
+def counter_rate(samples: DataFrame, span_seconds: int = MINUTE, step_seconds: int = 30) -> DataFrame:
+    """Each counter's ``increase`` and per-second ``rate`` over the closed span that ends at every ``tick_at``.
+
+    A span needs two samples. A drop is a reset. The rate is extrapolated from the outer samples to the span's
+    edges, but not back past the time at which the counter would have been zero, and only by half a scrape
+    interval where the series seems to start or end inside the span.
+    """
+    spans, span = counter_spans(samples, span_seconds, step_seconds), micros(span_seconds)
     increase, first_value = F.col("increase"), F.col("first_value")
     covered = (F.col("last_at") - F.col("first_at")) / 1e6
     interval = covered / (F.col("points") - 1)
@@ -165,29 +173,14 @@ def bucket_quantile(buckets: DataFrame, keys: Sequence[str], count: str, q: floa
     return bounded.groupBy(*keys).agg(F.coalesce(quantile, F.lit(math.nan)).alias("quantile"))
 
 
-def downsample(samples: DataFrame, size: str = "1 minute") -> DataFrame:
-    """Count, extremes and closing value of each series' ``finite_points`` per window; for batches and streams.
-
-    A stream in update mode allows only one aggregate, so a window keeps its distinct readings, about one per scrape.
-    """
-    readings = F.col("readings")
-
-    def is_largest_of_its_instant(reading: Column, index: Column) -> Column:
-        return ~reading["sampled_at"].eqNullSafe(F.get(readings, index + 1)["sampled_at"])
-
-    return (
-        with_label_set(samples.where(is_finite("sample_value")))
-        .groupBy(F.window("sampled_at", size), *SERIES)
-        .agg(F.sort_array(F.collect_set(F.struct("sampled_at", "sample_value"))).alias("readings"))
-        .withColumn("values", F.filter(readings, is_largest_of_its_instant)["sample_value"])
-        .select(
-            *SERIES,
-            F.col("window.start").alias("window_start"),
-            F.size("values").cast("long").alias("sample_count"),
-            F.array_min("values").alias("min_value"),
-            F.array_max("values").alias("max_value"),
-            F.element_at("values", -1).alias("closing_value"),
-        )
+def downsample(samples: DataFrame, window_seconds: int = MINUTE) -> DataFrame:
+    """Count, extremes and closing value of each series' ``finite_points`` per window."""
+    windows = finite_points(samples).groupBy(*SERIES, floor_time("sampled_at", window_seconds).alias("window_start"))
+    return windows.agg(
+        F.count("*").alias("sample_count"),
+        F.min("sample_value").alias("min_value"),
+        F.max("sample_value").alias("max_value"),
+        F.max_by("sample_value", "sampled_at").alias("closing_value"),
     )
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.labels import is_series, label_value
-from eventlens.functions.times import DAY, MINUTE, ceil_time, floor_time, seconds_between, shift, time_steps
+from eventlens.functions.times import MINUTE, ceil_time, floor_time, seconds_between
 from eventlens.operators import series
-from eventlens.operators.ordered import with_previous
+from eventlens.operators.ordered import every_step, with_previous
 from eventlens.policy import DEPLOYED_POLICY, Policy
 
 TICK_SECONDS = 30
@@ -38,47 +38,58 @@ class Metrics:
         return {"consumergroup": self.lag_group, "topic": self.lag_topic}
 
 
+@dataclass(frozen=True)
+class Ranges:
+    """How often the signals are read, how many seconds of samples each one sees, and which quantile of the delay."""
+
+    tick_seconds: int = TICK_SECONDS
+    rate_seconds: int = MINUTE
+    delay_seconds: int = 5 * MINUTE
+    gauge_seconds: int = series.LOOKBACK_SECONDS
+    quantile: float = 0.95
+
+    @property
+    def longest(self) -> int:
+        return max(self.rate_seconds, self.delay_seconds, self.gauge_seconds)
+
+
 METRICS = Metrics()
+RANGES = Ranges()
 
 
-def service_throughput(samples: DataFrame, names: Metrics = METRICS, tick_seconds: int = TICK_SECONDS) -> DataFrame:
-    """Each service's input, processing and failure rates over the last minute; null where no pod has one."""
+def service_throughput(samples: DataFrame, names: Metrics = METRICS, ranges: Ranges = RANGES) -> DataFrame:
+    """Each service's input, processing and failure rates at every tick; null where no pod has one."""
     sources = {"in_rate": names.sent, "out_rate": names.processed, "fail_rate": names.failed}
     counters = samples.where(F.col("metric_name").isin(*sources.values()))
     totals = (F.sum(F.when(is_series(metric), F.col("rate"))).alias(name) for name, metric in sources.items())
-    return series.counter_rate(counters, MINUTE, tick_seconds).groupBy(*TICK).agg(*totals)
+    return series.counter_rate(counters, ranges.rate_seconds, ranges.tick_seconds).groupBy(*TICK).agg(*totals)
 
 
-def delay_bucket_rates(samples: DataFrame, names: Metrics = METRICS, tick_seconds: int = TICK_SECONDS) -> DataFrame:
-    """Each service's delay histogram over the last five minutes, as events per second at or below each ``le``."""
-    rates = series.counter_rate(series.select_series(samples, names.delay_bucket), 5 * MINUTE, tick_seconds)
+def delay_bucket_rates(samples: DataFrame, names: Metrics = METRICS, ranges: Ranges = RANGES) -> DataFrame:
+    """Each service's delay histogram at every tick, as events per second at or below each ``le``."""
+    buckets = series.select_series(samples, names.delay_bucket)
+    rates = series.counter_rate(buckets, ranges.delay_seconds, ranges.tick_seconds)
     return series.sum_series(rates, by=["service", label_value("labels", "le").alias("le")])
 
 
-def p95_delay(samples: DataFrame, names: Metrics = METRICS, tick_seconds: int = TICK_SECONDS) -> DataFrame:
-    """Each service's ``p95_delay_ms`` over the last five minutes; NaN while it is idle."""
-    quantiles = series.bucket_quantile(delay_bucket_rates(samples, names, tick_seconds), TICK, count="rate", q=0.95)
+def p95_delay(samples: DataFrame, names: Metrics = METRICS, ranges: Ranges = RANGES) -> DataFrame:
+    """Each service's ``p95_delay_ms``, or whichever quantile the ranges name, at every tick; NaN while it is idle."""
+    quantiles = series.bucket_quantile(delay_bucket_rates(samples, names, ranges), TICK, "rate", ranges.quantile)
     return quantiles.withColumnRenamed("quantile", "p95_delay_ms")
 
 
 def service_ticks(samples: DataFrame, tick_seconds: int = TICK_SECONDS) -> DataFrame:
-    """Every tick between each service's first and last sample, generated a day at a time."""
-    stride = max(DAY // tick_seconds, 1) * tick_seconds
-    stride_end = F.least(shift("stride_start", stride - tick_seconds), "last_at")
-    return (
-        samples.groupBy("service")
-        .agg(ceil_time(F.min("sampled_at"), tick_seconds).alias("first_at"), F.max("sampled_at").alias("last_at"))
-        .withColumn("stride_start", F.explode(time_steps("first_at", "last_at", stride)))
-        .select("service", F.explode(time_steps("stride_start", stride_end, tick_seconds)).alias("tick_at"))
-    )
+    """Every tick between each service's first and last sample."""
+    bounds = (ceil_time(F.min("sampled_at"), tick_seconds).alias("first_at"), F.max("sampled_at").alias("last_at"))
+    return every_step(samples.groupBy("service").agg(*bounds), tick_seconds, "tick_at")
 
 
-def align_signals(samples: DataFrame, names: Metrics = METRICS, tick_seconds: int = TICK_SECONDS) -> DataFrame:
+def align_signals(samples: DataFrame, names: Metrics = METRICS, ranges: Ranges = RANGES) -> DataFrame:
     """Each service's lag and replica gauges as of every tick. Missing lag is 0; missing or zero replicas is 1."""
     gauges = samples.where(is_series(names.lag, names.lag_labels) | is_series(names.replicas))
     is_lag, value = is_series(names.lag), F.col("sample_value")
     current = (
-        series.sample_series(gauges, tick_seconds)
+        series.sample_series(gauges, ranges.tick_seconds, ranges.gauge_seconds)
         .groupBy("service", F.col("grid_at").alias("tick_at"))
         .agg(
             F.sum(F.when(is_lag, value)).alias("consumer_lag"),
@@ -87,16 +98,16 @@ def align_signals(samples: DataFrame, names: Metrics = METRICS, tick_seconds: in
             F.nullifzero(F.max(F.when(~is_lag, value)).try_cast("int")).alias("replicas"),
         )
     )
-    aligned = service_ticks(samples, tick_seconds).join(current, TICK, "left")
+    aligned = service_ticks(samples, ranges.tick_seconds).join(current, TICK, "left")
     return aligned.fillna({"consumer_lag": 0.0, "lag_series": 0, "replicas": 1})
 
 
-def scaler_readings(samples: DataFrame, names: Metrics = METRICS, tick_seconds: int = TICK_SECONDS) -> DataFrame:
+def scaler_readings(samples: DataFrame, names: Metrics = METRICS, ranges: Ranges = RANGES) -> DataFrame:
     """What a scaler would read at every tick, in the shape of recorded ticks. A null signal had no answer."""
     return (
-        align_signals(samples, names, tick_seconds)
-        .join(p95_delay(samples, names, tick_seconds), TICK, "left")
-        .join(service_throughput(samples, names, tick_seconds), TICK, "left")
+        align_signals(samples, names, ranges)
+        .join(p95_delay(samples, names, ranges), TICK, "left")
+        .join(service_throughput(samples, names, ranges), TICK, "left")
         .select(*TICK, "consumer_lag", "p95_delay_ms", "in_rate", "out_rate", "replicas")
     )
 

@@ -1,13 +1,17 @@
 """How fast and how completely the log's messages reach their consumers."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from eventlens import schemas
+from eventlens.jobs.layout import DataFolder
+from eventlens.jobs.monitoring import Inputs, drain_monitor
+from eventlens.jobs.telemetry import Telemetry
 from eventlens.operators import delivery, offsets
 from eventlens.session import scratch_folder
-from eventlens.sources.folders import create_table
+from eventlens.sources.folders import read_output
 from eventlens.sources.tables import read_table, read_tables, table_log
 from eventlens.streaming import log_health
-from eventlens.streaming.replay import Replay, run_to_end
 
 
 def processing_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,26 +52,34 @@ def partition_handovers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_delay_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each consumer's processed count and delay histogram per minute, kept up as deliveries arrive."""
-    # Every batch joins the creation times, so the payloads are parsed once beforehand.
-    created = delivery.creation_times(table_log(tables_dir).read(spark))
-    stored = create_table(created, scratch_folder(spark, "creation-times"))
-    deliveries = Replay.in_time_order(read_table(spark, tables_dir, "deliveries"), "received_at")
-    return run_to_end(log_health.streaming_delay_metrics, log_health.DELAY_METRICS, deliveries, lambda: stored)
+    return drain_monitor(spark, tables_dir, "delay_metrics", log_health.DELAY_METRICS)
 
 
 def stream_overdue_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The messages that no consumer received within the delay target, from a join of two streams."""
-    replays = (
-        Replay.in_time_order(read_table(spark, tables_dir, name).select(*delivery.PLACE, clock), clock)
-        for name, clock in (("event_log", "appended_at"), ("deliveries", "received_at"))
-    )
-    return run_to_end(log_health.overdue_messages, log_health.OVERDUE, *replays)
+    """The messages that no consumer received within the delay target, from two streams."""
+    return drain_monitor(spark, tables_dir, "overdue", log_health.OVERDUE)
 
 
 def stream_log_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each partition's input rate over a trailing minute, every five seconds."""
-    log = Replay.in_time_order(read_table(spark, tables_dir, "event_log"), "appended_at")
-    return run_to_end(log_health.log_rate, log_health.LOG_RATES, log)
+    return drain_monitor(spark, tables_dir, "log_rate", log_health.LOG_RATES)
+
+
+def metrics_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five-second samples that are stored of the producers' and consumers' own counters and delay histogram."""
+    folder = DataFolder(scratch_folder(spark, "telemetry"))
+    Telemetry(Inputs.of_tables(spark, tables_dir), folder, drain=True).export_metrics()
+    le = F.try_element_at("label_map", F.lit("le")).alias("le")
+    samples = read_output(spark, folder.metric_samples, schemas.SAMPLES)
+    return samples.select("pod", "metric_name", le, "sampled_at", "sample_value")
+
+
+def consumer_offsets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five-second polls that are stored of each partition's end and its consumers' position, with the lag."""
+    folder = DataFolder(scratch_folder(spark, "telemetry"))
+    Telemetry(Inputs.of_tables(spark, tables_dir), folder, drain=True).export_offsets()
+    polls = read_output(spark, folder.partition_offsets, schemas.OFFSETS)
+    return polls.withColumn("lag_messages", offsets.unread_messages())
 
 
 def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:

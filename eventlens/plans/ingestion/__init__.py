@@ -28,8 +28,8 @@ def stream_enrich_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lake after the main streaming job has parsed and enriched the whole log."""
     folder = DataFolder(scratch_folder(spark, "enrichment"))
     write_catalog(read_table(spark, tables_dir, "product_catalog"), folder.path("catalog"))
-    messages, store = table_log(tables_dir).stream(spark), FolderStore(folder.path("documents"))
-    run_enrichment(messages, folder.path("catalog"), store, folder, drain=True)
+    log, store = table_log(tables_dir, batch_bytes(spark)), FolderStore(folder.path("documents"))
+    run_enrichment(spark, log, folder.path("catalog"), store, folder, drain=True)
     return read_output(spark, folder.lake, schemas.LAKE)
 
 
@@ -45,7 +45,7 @@ def upload_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The messages that the bulk loader publishes from the uploaded files."""
     folder = DataFolder(scratch_folder(spark, "uploads"))
     files = read_table(spark, tables_dir, "upload_files")
-    messages = publishing.publish_files(files, FolderLog(folder.log), folder.refused_files)
+    messages = publishing.publish_files(files, FolderLog(folder.log), folder)
     return with_string_fields(messages, **{name: name for name in schemas.TEXT_FIELDS}, time_text="timestamp")
 
 
@@ -58,8 +58,9 @@ def push_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The messages that a log holds after the lake has been published to it."""
-    log = FolderLog(scratch_folder(spark, "log"))
-    publishing.publish_events(read_table(spark, tables_dir, "event_lake"), log)
+    folder = DataFolder(scratch_folder(spark, "publishing"))
+    log = FolderLog(folder.log)
+    publishing.publish_events(read_table(spark, tables_dir, "event_lake"), log, folder.oversized)
     return log.read(spark).select(F.col("payload").cast("string").alias("message"))
 
 

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlens import schemas
 from eventlens.jobs.maintenance import quarantine_rejects
+from eventlens.jobs.monitoring import drain_monitor
 from eventlens.operators import intake, log_audit
 from eventlens.session import scratch_folder
 from eventlens.sources.tables import read_table, table_log
-from eventlens.streaming import log_health
-from eventlens.streaming.replay import Replay, run_to_end
 
 
 def message_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -18,8 +17,7 @@ def message_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_drop_resends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The messages left in a log that was cleaned of payloads sent again within a minute."""
-    log = Replay.in_time_order(read_table(spark, tables_dir, "event_log"), "appended_at")
-    return run_to_end(log_health.drop_resends, schemas.LOG, log).drop("payload")
+    return drain_monitor(spark, tables_dir, "cleaned_log", schemas.LOG).drop("payload")
 
 
 def upload_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.jobs.monitoring import drain_monitor
 from eventlens.operators import series, signals
 from eventlens.sources.tables import read_table
 from eventlens.streaming import log_health
-from eventlens.streaming.replay import Replay, run_to_end
 
 
 def select_series(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,8 +63,7 @@ def cpu_utilization(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_series_downsample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per series and minute, kept up as samples arrive."""
-    samples = Replay.in_time_order(_samples(spark, tables_dir), "sampled_at")
-    return run_to_end(log_health.downsample_series, log_health.SERIES_MINUTES, samples)
+    return drain_monitor(spark, tables_dir, "series_minutes", log_health.SERIES_MINUTES)
 
 
 def _samples(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,41 +1,67 @@
 """SLA risk, scaling advice, and the load tests that compare scalers."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.jobs.advising import run_samples_to_advice
+from eventlens.jobs import advising
+from eventlens.jobs.layout import DataFolder
+from eventlens.jobs.monitoring import Inputs, drain_monitor
 from eventlens.jobs.reporting import run_experiment_results
+from eventlens.jobs.telemetry import Telemetry
 from eventlens.operators import experiments, scaling, service_history
-from eventlens.policy import DEFAULT_POLICY, DEPLOYED_POLICY
+from eventlens.policy import DEFAULT_POLICY, DEPLOYED_POLICY, CpuPolicy
 from eventlens.session import scratch_folder
-from eventlens.sources.tables import read_table
+from eventlens.sources.folders import read_output
+from eventlens.sources.tables import read_table, stream_table
 from eventlens.streaming import scaling as live
-from eventlens.streaming.replay import Replay, run_to_end
 
 
 def scaling_advice_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The advice appended at every tick by the streaming job, under the deployed policy."""
-    start = partial(live.write_advice, gauges=scratch_folder(spark, "gauges"), policy=DEPLOYED_POLICY)
-    return run_to_end(start, live.ADVICE, _replayed_ticks(spark, tables_dir)).drop(*scaling.SIGNALS)
+    folder = DataFolder(scratch_folder(spark, "advice"))
+    advising.run_advice(stream_table(spark, tables_dir, "scaler_ticks"), folder, DEPLOYED_POLICY, drain=True)
+    return read_output(spark, folder.advice, live.ADVICE).drop(*scaling.SIGNALS)
 
 
 def samples_to_advice_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Signals, risk and advice for each service every thirty seconds, straight from its scraped metrics."""
     samples = read_table(spark, tables_dir, "metric_samples")
-    return run_samples_to_advice(samples, scratch_folder(spark, "advice"), DEPLOYED_POLICY)
+    return advising.run_samples_to_advice(samples, scratch_folder(spark, "advice"), DEPLOYED_POLICY)
+
+
+def stream_samples_to_advice_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ticks and advice that the streaming job keeps from each service's scraped metrics."""
+    samples, folder = stream_table(spark, tables_dir, "metric_samples"), DataFolder(scratch_folder(spark, "advice"))
+    advising.run_advice_from_samples(samples, folder, DEPLOYED_POLICY, drain=True)
+    return read_output(spark, folder.advised_ticks, live.ADVICE)
+
+
+def log_to_advice_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ticks and advice for the shop's own consumers, from its sends, its log and its deliveries."""
+    folder = DataFolder(scratch_folder(spark, "telemetry"))
+    Telemetry(Inputs.of_tables(spark, tables_dir), folder, drain=True).advise()
+    return read_output(spark, folder.advised_ticks, live.ADVICE)
+
+
+def baseline_advice_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the CPU scaler would have advised for each service every thirty seconds."""
+    samples = read_table(spark, tables_dir, "metric_samples")
+    return advising.run_baseline_advice(samples, scratch_folder(spark, "baseline"), CpuPolicy())
+
+
+def applied_scaling_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every real change of replicas, with the scaler in charge and the signals before and after."""
+    output = scratch_folder(spark, "applied")
+    return advising.run_applied_scaling(_ticks(spark, tables_dir), _runs(spark, tables_dir), output)
 
 
 def health_gauges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The snapshot of each service's six gauges after its latest tick."""
-    start = partial(live.gauge_snapshot, policy=DEPLOYED_POLICY)
-    return run_to_end(start, live.GAUGES, _replayed_ticks(spark, tables_dir))
+    return drain_monitor(spark, tables_dir, "gauge_snapshot", live.GAUGES)
 
 
 def stream_sla_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every time that a service's delay or lag alert was raised or cleared."""
-    start = partial(live.sla_alerts, policy=DEPLOYED_POLICY)
-    return run_to_end(start, live.ALERTS, _replayed_ticks(spark, tables_dir))
+    return drain_monitor(spark, tables_dir, "sla_alerts", live.ALERTS)
 
 
 def risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,7 +128,3 @@ def _ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "experiment_runs")
-
-
-def _replayed_ticks(spark: SparkSession, tables_dir: str) -> Replay:
-    return Replay.in_time_order(_ticks(spark, tables_dir), "tick_at", max_rows_per=("service", live.MAX_SERVICE_TICKS))

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventlens.jobs.monitoring import drain_monitor
 from eventlens.operators import baskets, shoppers
-from eventlens.sources.tables import batch_bytes, read_table, table_log
+from eventlens.sources.tables import read_table
 from eventlens.streaming import shoppers as live
-from eventlens.streaming.replay import Replay, run_to_end
 
 
 def purchase_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -18,6 +18,11 @@ def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shoppers.user_sessions(read_table(spark, tables_dir, "event_lake"))
 
 
+def shopper_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For the shoppers first seen on each day, how many come back, buy and spend on each later day."""
+    return shoppers.retention(read_table(spark, tables_dir, "event_lake"))
+
+
 def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The pairs of products that shoppers buy on the same day, with their lift."""
     return baskets.bought_together(read_table(spark, tables_dir, "event_lake"))
@@ -25,11 +30,9 @@ def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_cart_abandonment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cart additions that no purchase followed within half an hour, flagged from the stream of events."""
-    events = Replay.in_time_order(read_table(spark, tables_dir, "event_lake").drop("category"), "event_time")
-    return run_to_end(live.abandoned_carts, live.ABANDONED_CARTS, events)
+    return drain_monitor(spark, tables_dir, "abandoned_carts", live.ABANDONED_CARTS)
 
 
 def stream_heavy_users_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The users behind a hundredth of the log or more, found with a fixed amount of state."""
-    messages = table_log(tables_dir, batch_bytes(spark)).stream(spark)
-    return run_to_end(live.heavy_users, live.HEAVY_USERS, messages)
+    return drain_monitor(spark, tables_dir, "heavy_users", live.HEAVY_USERS)

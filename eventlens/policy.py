@@ -1,4 +1,4 @@
-"""The scaling policy: how risk is weighed, and how much evidence a change of replicas needs."""
+"""The scaling policies: how risk is weighed, and how much evidence a change of replicas needs."""
 
 from dataclasses import dataclass
 
@@ -49,5 +49,30 @@ class Policy:
         return max(self.up_confirm, self.down_confirm)
 
 
+@dataclass(frozen=True)
+class CpuPolicy:
+    """The baseline scaler: as many replicas as keep each at ``target_utilization`` of its ``requested_cores``.
+
+    A step multiplies the replicas by ``up_factor`` at most, and leaves at least ``down_factor`` of the last minute's
+    most. It never goes below the highest recommendation of the last ``stabilization_seconds``.
+    """
+
+    requested_cores: float = 0.1
+    target_utilization: float = 0.6
+    up_factor: float = 2.0
+    down_factor: float = 0.5
+    stabilization_seconds: int = 120
+    min_replicas: int = 1
+    max_replicas: int = 15
+
+    def __post_init__(self) -> None:
+        if min(self.requested_cores, self.target_utilization) <= 0:
+            raise ValueError("requested_cores and target_utilization must be positive")
+        if not 0 <= self.down_factor <= 1 <= self.up_factor:
+            raise ValueError("down_factor must lie between 0 and 1, and up_factor must be at least 1")
+        if self.min_replicas > self.max_replicas:
+            raise ValueError("min_replicas must not exceed max_replicas")
+
+
 DEFAULT_POLICY = Policy()
 DEPLOYED_POLICY = Policy(max_replicas=15)

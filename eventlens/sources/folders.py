@@ -1,8 +1,10 @@
 """Folders of data files on any file system that Spark can reach."""
 
+import itertools
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,8 +13,10 @@ from eventlens.session import scratch_folder
 # JSON's default format would cut instants to milliseconds.
 _FORMAT_OPTIONS = {"json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}}
 
-_SMALLEST_TASK_BYTES = 256 * 2**10
-_FULL_TASK_BYTES = 32 * 2**20
+# By default a stream skips the files that are a week older than the newest it has seen.
+ANY_FILE_AGE = "36500d"
+
+Store = Callable[[DataFrame], DataFrame]
 
 
 def read_folder(spark: SparkSession, path: str, schema: str, file_format: str = "parquet") -> DataFrame:
@@ -23,26 +27,17 @@ def read_folder(spark: SparkSession, path: str, schema: str, file_format: str =
 def stream_folder(
     spark: SparkSession, path: str, schema: str, file_format: str = "parquet", max_batch_bytes: int | None = None
 ) -> DataFrame:
-    """The files under ``path`` as they appear, oldest first. A batch takes at least one file, however large."""
-    reader = spark.readStream.option("recursiveFileLookup", True)
+    """The files under ``path`` as they appear, however old their modification times are.
+
+    ``max_batch_bytes`` cuts a backlog by file, whatever times the files hold. It is only for queries whose results do
+    not depend on the order of their input.
+    """
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
     if max_batch_bytes:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     return reader.load(path, file_format, schema)
 
 
-def spread_single_file(rows: DataFrame, path: str) -> DataFrame:
-    """Share the rows among the cores if ``path`` is one file that Spark would read in a single task or a few.
-
-    The shuffle pays off for rows that are expensive to process. Folders and large files are left to Spark's splits.
-    """
-    spark = rows.sparkSession
-    file_system, location = _locate(spark, path)
-    size = file_system.getFileStatus(location).getLen() if file_system.isFile(location) else 0
-    cores = spark.sparkContext.defaultParallelism
-    tasks = min(size // _SMALLEST_TASK_BYTES, cores)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _FULL_TASK_BYTES else rows
-
-
 def read_output(spark: SparkSession, path: str, schema: str, file_format: str = "parquet") -> DataFrame:
     """What a job has written to ``path`` so far; no rows if it has not written anything."""
     return read_folder(spark, path, schema, file_format) if exists(spark, path) else no_rows(spark, schema)
@@ -76,6 +71,11 @@ def append_segment(rows: DataFrame, folder: str, name: str, file_format: str = "
     return True
 
 
+def append_if_any(rows: DataFrame, folder: str, name: str) -> bool:
+    """``append_segment`` for rows that are usually absent, so that readers are spared a folder for every batch."""
+    return not rows.isEmpty() and append_segment(rows, folder, name)
+
+
 def staging_path(target: str) -> str:
     """An unused path beside ``target``. Its name starts with an underscore, which hides it from Spark's readers."""
     parent, slash, _ = target.rstrip("/").rpartition("/")
@@ -113,6 +113,30 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """Gives a function that writes a DataFrame to the shared folder and reads it back.
+
+    The tables outlive any executor and are removed when the block ends, so a result must be saved before that.
+    """
+    numbers = itertools.count()
+    with temporary_folder(spark, purpose) as folder:
+        yield lambda rows: create_table(rows, f"{folder}/{next(numbers)}")
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Save a short text in a file of its own."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as file:
+        file.writeUTF(text)
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as file:
+        return file.readUTF()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     file_system, location = _locate(spark, source)
     if not file_system.rename(location, _locate(spark, target)[1]):
@@ -124,10 +148,21 @@ def require_new(spark: SparkSession, output: str) -> None:
         raise FileExistsError(f"The output {output} exists already")
 
 
-def require_replaceable(spark: SparkSession, output: str) -> None:
-    """Refuse to replace a folder that holds anything but the finished output of an earlier job."""
-    if visible_names(spark, output) and not exists(spark, f"{output}/_SUCCESS"):
-        raise FileExistsError(f"The folder {output} holds files that are not the output of an earlier run")
+@contextmanager
+def replacing(spark: SparkSession, output: str, job: str) -> Iterator[None]:
+    """Guard a block that overwrites ``output``: refuse a folder that holds anything but what ``job`` wrote there."""
+    marker = f"{output}/_written_by_{job}"
+    if visible_names(spark, output) and not exists(spark, marker):
+        raise FileExistsError(f"The folder {output} holds files that are not an earlier output of this job")
+    yield
+    write_note(spark, marker, job)
+
+
+def require_shared(spark: SparkSession, path: str) -> None:
+    """On a cluster, refuse a path that means each machine's own disk. A shared mount can be named with ``file://``."""
+    is_cluster = not spark.sparkContext.master.startswith("local")
+    if is_cluster and not urlsplit(path).scheme and _locate(spark, path)[1].toUri().getScheme() == "file":
+        raise ValueError(f"{path} is local to each machine. Name a folder that all executors can reach.")
 
 
 def require_apart(spark: SparkSession, source: str, output: str) -> None:

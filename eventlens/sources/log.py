@@ -1,10 +1,11 @@
 """The event log: a Kafka topic, or a folder in its place. Both give rows of ``schemas.LOG``."""
 
-from dataclasses import dataclass
-from typing import ClassVar, Protocol
+import json
+from dataclasses import dataclass, replace
+from typing import Protocol
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens import schemas
@@ -13,6 +14,12 @@ from eventlens.sources import folders
 # A busy partition of a topic is read by as many tasks as it takes to stay within this.
 MESSAGES_PER_TASK = 500_000
 
+# About the largest message that a broker takes unless it is configured otherwise.
+BROKER_MESSAGE_BYTES = 1_000_000
+
+# A lookup in a folder filters on at most this many ranges of partitions and offsets.
+MAX_LOOKUP_RANGES = 64
+
 # `monotonically_increasing_id` numbers the rows of a task in its lowest 33 bits.
 _ROW_IN_TASK = (1 << 33) - 1
 
@@ -28,6 +35,12 @@ class EventLog(Protocol):
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages from the earliest on, going past lost offsets."""
 
+    def without_intake_limit(self) -> "EventLog":
+        """The same log, of which a batch takes all that is waiting. A limit would not cut a backlog in time order."""
+
+    def around(self, places: DataFrame) -> DataFrame:
+        """The messages in the ranges of offsets that ``places`` touches. No others are read."""
+
     def tail(self, spark: SparkSession, checkpoint: str, since_micros: int | None = None) -> DataFrame:
         """The messages after the log's end at ``since_micros``, or now. A restart keeps that starting point."""
 
@@ -41,14 +54,22 @@ class FolderLog:
 
     path: str
     max_batch_bytes: int | None = None
-    max_message_bytes: ClassVar[None] = None
+    max_message_bytes: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return folders.spread_single_file(folders.read_folder(spark, self.path, schemas.LOG), self.path)
+        return folders.read_folder(spark, self.path, schemas.LOG)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        messages = folders.stream_folder(spark, self.path, schemas.LOG, max_batch_bytes=self.max_batch_bytes)
-        return folders.spread_single_file(messages, self.path)
+        return folders.stream_folder(spark, self.path, schemas.LOG, max_batch_bytes=self.max_batch_bytes)
+
+    def without_intake_limit(self) -> "FolderLog":
+        return replace(self, max_batch_bytes=None)
+
+    def around(self, places: DataFrame) -> DataFrame:
+        wanted = F.lit(False)
+        for _, first, last, lowest, highest in _ranges(places, F.pmod("log_partition", F.lit(MAX_LOOKUP_RANGES))):
+            wanted |= F.col("log_partition").between(first, last) & F.col("log_offset").between(lowest, highest)
+        return self.read(places.sparkSession).where(wanted)
 
     def tail(self, spark: SparkSession, checkpoint: str, since_micros: int | None = None) -> DataFrame:
         # A query that has run before, even from the earliest message, must not jump to the end.
@@ -81,9 +102,9 @@ class KafkaLog:
     topic: str
     group: str | None = None
     max_batch_messages: int | None = None
-    max_message_bytes: int | None = 1_000_000
+    max_message_bytes: int | None = BROKER_MESSAGE_BYTES
 
-    def source_options(self, **start: str) -> dict[str, str]:
+    def source_options(self, **start: str | None) -> dict[str, str]:
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.topic,
@@ -101,6 +122,26 @@ class KafkaLog:
     def stream(self, spark: SparkSession) -> DataFrame:
         return from_kafka(spark.readStream.load(format="kafka", **self.source_options(startingOffsets="earliest")))
 
+    def without_intake_limit(self) -> "KafkaLog":
+        return replace(self, max_batch_messages=None)
+
+    def around(self, places: DataFrame) -> DataFrame:
+        spark, options = places.sparkSession, self.lookup_options(places)
+        if not options:
+            return folders.no_rows(spark, schemas.LOG)
+        return from_kafka(spark.read.load(format="kafka", **options))
+
+    def lookup_options(self, places: DataFrame) -> dict[str, str]:
+        """The connector's options for reading ``around`` the places; none if there are no places."""
+        ranges = sorted(_ranges(places, F.col("log_partition")))
+        bounds = {
+            "assign": [found.first for found in ranges],
+            "startingOffsets": {found.first: found.lowest for found in ranges},
+            "endingOffsets": {found.first: found.highest + 1 for found in ranges},
+        }
+        of_topic = {name: json.dumps({self.topic: value}) for name, value in bounds.items()}
+        return self.source_options(subscribe=None, **of_topic) if ranges else {}
+
     def tail(self, spark: SparkSession, checkpoint: str, since_micros: int | None = None) -> DataFrame:
         start = {"startingOffsets": "latest"}
         if since_micros is not None:
@@ -124,13 +165,24 @@ def from_kafka(records: DataFrame) -> DataFrame:
 
 
 def open_log(
-    address: str, group: str | None = None, max_batch_messages: int | None = None, max_batch_bytes: int | None = None
+    address: str,
+    group: str | None = None,
+    max_batch_messages: int | None = None,
+    max_batch_bytes: int | None = None,
+    max_message_bytes: int | None = None,
 ) -> EventLog:
     """``kafka://host:port[,host:port]/topic``, whose batches are bounded in messages, or a folder, in bytes."""
     parts = urlsplit(address)
     if parts.scheme != "kafka":
-        return FolderLog(address, max_batch_bytes)
+        return FolderLog(address, max_batch_bytes, max_message_bytes)
     topic = parts.path.strip("/")
     if not parts.netloc or not topic:
         raise ValueError(f"Expected kafka://host:port/topic, not {address}")
-    return KafkaLog(parts.netloc, topic, group, max_batch_messages)
+    return KafkaLog(parts.netloc, topic, group, max_batch_messages, max_message_bytes or BROKER_MESSAGE_BYTES)
+
+
+def _ranges(places: DataFrame, group: Column) -> list[Row]:
+    """Per group of partitions, the ``first`` and ``last`` of them and their ``lowest`` and ``highest`` offset."""
+    partitions = (F.min("log_partition").alias("first"), F.max("log_partition").alias("last"))
+    offsets = (F.min("log_offset").alias("lowest"), F.max("log_offset").alias("highest"))
+    return places.groupBy(group).agg(*partitions, *offsets).collect()

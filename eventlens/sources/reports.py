@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from eventlens.sources.folders import require_replaceable
+from eventlens.sources.folders import replacing
 
 # Standard CSV quoting, with padded text left as it is. Null is an empty cell and empty text is "".
 CSV_OPTIONS = {
@@ -16,16 +16,16 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv(report: DataFrame, path: str) -> None:
-    """Write the report to the folder ``path``, replacing an earlier one."""
-    require_replaceable(report.sparkSession, path)
-    report.write.save(path, "csv", mode="overwrite", **CSV_OPTIONS)
+def write_csv(report: DataFrame, path: str, name: str) -> None:
+    """Write the report to the folder ``path``, replacing an earlier one of the same ``name``."""
+    with replacing(report.sparkSession, path, name):
+        report.write.save(path, "csv", mode="overwrite", **CSV_OPTIONS)
 
 
 def write_reports(reports: Mapping[str, DataFrame], folder: str) -> None:
     """Replace one CSV folder per report, under the report's name."""
     for name, report in reports.items():
-        write_csv(report, f"{folder}/{name}")
+        write_csv(report, f"{folder}/{name}", name)
 
 
 def preview_reports(reports: Mapping[str, DataFrame], rows: int = 20) -> None:

@@ -21,9 +21,9 @@ def read_tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataF
     return [read_table(spark, tables_dir, name) for name in names]
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str, max_batch_bytes: int | None = None) -> DataFrame:
-    """The table's files as a stream. For a stream in time order, see ``eventlens.streaming.replay``."""
-    return stream_folder(spark, table_path(tables_dir, name), TABLES[name], max_batch_bytes=max_batch_bytes)
+def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The table's files as a stream, of which a batch takes all that is waiting."""
+    return stream_folder(spark, table_path(tables_dir, name), TABLES[name])
 
 
 def table_log(tables_dir: str, max_batch_bytes: int | None = None) -> FolderLog:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.json_text import utf8_text
+from eventlens.sources.folders import ANY_FILE_AGE
 
 _FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
@@ -20,7 +21,7 @@ def read_event_files(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_event_files(spark: SparkSession, path: str) -> DataFrame:
     """Each file that is not empty, once, as it appears, however old its modification time is."""
-    return _as_uploads(spark.readStream.load(path, "binaryFile", _FILES, maxFileAge="36500d", **_OPTIONS))
+    return _as_uploads(spark.readStream.load(path, "binaryFile", _FILES, maxFileAge=ANY_FILE_AGE, **_OPTIONS))
 
 
 def _as_uploads(files: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ def store_events(
         with cached(conform_events(batch.rows).withColumn("payload", only_if_rejected)) as conformed:
             documents, rejected = split_rejects(conformed)
             store.append(documents, batch.name)
-            folders.append_segment(rejected, rejects, batch.name)
+            folders.append_if_any(rejected, rejects, batch.name)
             delays = with_delay(conformed.where(F.col("created_ms").isNotNull()), F.current_timestamp())
             measures = delays.agg(F.current_timestamp().alias("consumed_at"), *delay_measures())
             folders.append_segment(measures, metrics, batch.name)

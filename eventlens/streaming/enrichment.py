@@ -1,8 +1,10 @@
 """The three outputs of enriched events: the lake, the document store and the window counts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventlens.functions.times import DAY, micros
 from eventlens.operators.events import LAKE_COLUMNS
 from eventlens.operators.reports import windowed_counts
 from eventlens.sources.documents import DocumentStore
@@ -10,6 +12,9 @@ from eventlens.streaming.runner import Runner
 
 WINDOW_COUNTS = "window STRUCT<start TIMESTAMP, end TIMESTAMP>, event_type STRING, category STRING, event_count BIGINT"
 
+# More than the time from the year 0 to the epoch.
+_ERA_MICROS = micros(2_000 * 365 * DAY)
+
 
 def with_lateness(events: DataFrame, lateness: str = "1 minute") -> DataFrame:
     """A window is finished once an event is ``lateness`` past its end; events that come for it later are dropped."""
@@ -28,5 +33,18 @@ def write_documents(events: DataFrame, store: DocumentStore, runner: Runner) ->
 def write_window_counts(
     events: DataFrame, output: str, runner: Runner, size: str = "10 seconds", lateness: str = "1 minute"
 ) -> StreamingQuery:
-    """Append each window's counts by event type and category once, when it is finished, and forget the window."""
-    return runner.append_parquet(windowed_counts(with_lateness(events, lateness), size), output)
+    """Append each window's counts by event type and category once, when it is finished, and forget the window.
+
+    Spark's watermark starts at the epoch and would drop whatever is dated earlier. So the events are counted two
+    thousand years on, by a whole number of windows, and the windows are moved back.
+    """
+    length = F.unix_micros(F.timestamp_micros(F.lit(0)) + F.lit(size).cast("interval"))
+    era = F.lit(_ERA_MICROS) + F.pmod(F.lit(-_ERA_MICROS), length)
+    moved = events.withColumn("event_time", _moved("event_time", era))
+    window = F.struct(*(_moved(f"window.{edge}", -era).alias(edge) for edge in ("start", "end")))
+    counts = windowed_counts(with_lateness(moved, lateness), size).withColumn("window", window)
+    return runner.append_parquet(counts, output)
+
+
+def _moved(instant: str, by_micros: Column) -> Column:
+    return F.timestamp_micros(F.unix_micros(instant) + by_micros)

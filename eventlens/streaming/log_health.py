@@ -1,18 +1,19 @@
-"""Live views of the log and its consumers. Each stream is expected in the order of its own clock."""
-
-from collections.abc import Callable
+"""Live views of the log and its consumers. Rows that come too late for one are saved beside it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventlens.functions.times import HOUR, MINUTE, floor_time, shift
+from eventlens.functions.numbers import sum_or_zero
+from eventlens.functions.times import MINUTE, floor_time, shift, time_steps
 from eventlens.operators import delivery, series
+from eventlens.operators.delivery import PLACE
 from eventlens.policy import DEFAULT_POLICY
 from eventlens.session import cached
 from eventlens.sources import folders
-from eventlens.sources.keyed_table import KeyedTable, by_period
+from eventlens.sources.log import EventLog
 from eventlens.streaming.carry_over import CarryOver
+from eventlens.streaming.horizon import LATENESS_SECONDS, Step, follow, keep_windows, late_rows
 from eventlens.streaming.runner import Batch, Runner
 
 LOG_RATES = (
@@ -26,55 +27,70 @@ SERIES_MINUTES = (
     "sample_count BIGINT, min_value DOUBLE, max_value DOUBLE, closing_value DOUBLE"
 )
 
-LATENESS = "1 minute"
+RATE_STEP_SECONDS = 5
 
 
-def log_rate(messages: DataFrame, output: str, runner: Runner, lateness: str = LATENESS) -> StreamingQuery:
+def log_rate(
+    messages: DataFrame, output: str, runner: Runner, lateness_seconds: float = LATENESS_SECONDS
+) -> StreamingQuery:
     """Keep each partition's input rate over a trailing minute, for a window that ends every five seconds."""
-    size = F.coalesce(F.octet_length("payload"), F.lit(0)).alias("bytes")
-    rates = (
-        messages.select("log_partition", "appended_at", size)
-        .withWatermark("appended_at", lateness)
-        .groupBy("log_partition", F.window("appended_at", "60 seconds", "5 seconds"))
-        .agg(F.count("*").alias("message_count"), F.sum("bytes").alias("bytes"))
-        .select(
-            "log_partition",
-            F.col("window.end").alias("window_end"),
-            "message_count",
-            (F.col("message_count") / MINUTE).alias("messages_per_second"),
-            (F.col("bytes") / MINUTE).alias("bytes_per_second"),
+
+    def by_step(sizes: DataFrame) -> DataFrame:
+        needed_until = shift(floor_time("appended_at", RATE_STEP_SECONDS), MINUTE).alias("needed_until")
+        steps = sizes.groupBy("log_partition", needed_until)
+        return steps.agg(F.count("*").alias("messages"), sum_or_zero(F.col("bytes")).alias("bytes"))
+
+    def by_window(steps: DataFrame) -> DataFrame:
+        ends = time_steps(shift("needed_until", RATE_STEP_SECONDS - MINUTE), "needed_until", RATE_STEP_SECONDS)
+        return (
+            steps.withColumn("window_end", F.explode(ends))
+            .groupBy("log_partition", "window_end")
+            .agg(
+                F.sum("messages").alias("message_count"),
+                (F.sum("messages") / MINUTE).alias("messages_per_second"),
+                (F.sum("bytes") / MINUTE).alias("bytes_per_second"),
+            )
+            .withColumn("finished_at", F.col("window_end"))
         )
-    )
-    return _upsert_windows(rates, ["log_partition"], "window_end", output, runner)
+
+    sizes = messages.select(*PLACE, "appended_at", F.octet_length("payload").alias("bytes"))
+    return keep_windows(sizes, "appended_at", by_step, by_window, output, runner, lateness_seconds)
 
 
 def streaming_delay_metrics(
-    deliveries: DataFrame, creation_times: Callable[[], DataFrame], output: str, runner: Runner
+    deliveries: DataFrame, log: EventLog, output: str, runner: Runner, lateness_seconds: float = LATENESS_SECONDS
 ) -> StreamingQuery:
-    """Keep each consumer's processed count and delay histogram per minute, by adding every batch to the table.
+    """Keep each consumer's processed count and delay histogram per minute.
 
-    The log grows while the query runs, so ``creation_times`` is called anew for each batch. Only the range of offsets
-    that the batch touches in each partition takes part in the join.
+    The log grows while the query runs. Each batch reads and parses only the ranges of offsets that it touches.
     """
-    table = KeyedTable(deliveries.sparkSession, output, ("pod", "window_start"), by_period("window_start", HOUR))
-    ends = (F.min("log_offset").alias("lowest"), F.max("log_offset").alias("highest"))
-    in_range = F.expr("log_partition = touched AND log_offset BETWEEN lowest AND highest")
 
-    def merge(batch: Batch) -> None:
-        with cached(batch.rows.groupBy(F.col("log_partition").alias("touched")).agg(*ends)) as ranges:
-            # Counting fills the cache, which gives Spark the true size on which to decide for a broadcast.
-            if ranges.count():
-                delays = delivery.processing_delay(batch.rows, creation_times().join(ranges, in_range, "left_semi"))
-                minutes = delays.groupBy("pod", floor_time("received_at", MINUTE).alias("window_start"))
-                table.accumulate(minutes.agg(*delivery.delay_measures()), batch.name)
+    def by_minute(received: DataFrame) -> DataFrame:
+        delays = delivery.processing_delay(received, delivery.creation_times(log.around(received)))
+        minutes = delays.groupBy("pod", floor_time("received_at", MINUTE).alias("window_start"))
+        return minutes.agg(*delivery.delay_measures()).withColumn("needed_until", shift("window_start", MINUTE))
+
+    def added_up(parts: DataFrame) -> DataFrame:
+        buckets = (F.sum(F.col("bucket_counts")[index]) for index in range(len(delivery.DELAY_BOUNDS_MS)))
+        sums = (F.sum(name).alias(name) for name in ("processed", "delay_sum_ms"))
+        minutes = parts.groupBy("pod", "window_start", F.col("needed_until").alias("finished_at"))
+        return minutes.agg(*sums, F.array(*buckets).alias("bucket_counts"))
 
-    return runner.each_batch(deliveries, merge)
+    return keep_windows(deliveries, "received_at", by_minute, added_up, output, runner, lateness_seconds)
 
 
-def downsample_series(samples: DataFrame, output: str, runner: Runner, lateness: str = LATENESS) -> StreamingQuery:
+def downsample_series(
+    samples: DataFrame, output: str, runner: Runner, lateness_seconds: float = LATENESS_SECONDS
+) -> StreamingQuery:
     """Keep one row per series and minute, for long-term storage."""
-    minutes = series.with_label_text(series.downsample(samples.withWatermark("sampled_at", lateness)))
-    return _upsert_windows(minutes, ["service", "pod", "metric_name", "label_text"], "window_start", output, runner)
+
+    def dated(arrived: DataFrame) -> DataFrame:
+        return arrived.withColumn("needed_until", shift(floor_time("sampled_at", MINUTE), MINUTE))
+
+    def by_minute(known: DataFrame) -> DataFrame:
+        return series.with_label_text(series.downsample(known)).withColumn("finished_at", shift("window_start", MINUTE))
+
+    return keep_windows(samples, "sampled_at", dated, by_minute, output, runner, lateness_seconds)
 
 
 def overdue_messages(
@@ -83,22 +99,29 @@ def overdue_messages(
     output: str,
     runner: Runner,
     target_ms: float = DEFAULT_POLICY.delay_target_ms,
-    lateness: str = LATENESS,
+    lateness_seconds: float = LATENESS_SECONDS,
 ) -> StreamingQuery:
-    """Append each message that nobody received within ``target_ms``, once both clocks are ``lateness`` past that."""
-    appended = messages.select(*delivery.PLACE, "appended_at").withWatermark("appended_at", lateness)
-    received = deliveries.select(
-        F.col("log_partition").alias("from_partition"), F.col("log_offset").alias("from_offset"), "received_at"
-    ).withWatermark("received_at", lateness)
-    # Spark derives from this interval when it can let go of each side's rows.
-    deadline = F.col("appended_at") + F.expr(f"INTERVAL {round(target_ms)} MILLISECONDS")
-    in_time = (
-        (F.col("log_partition") == F.col("from_partition"))
-        & (F.col("log_offset") == F.col("from_offset"))
-        & F.col("received_at").between(F.col("appended_at"), deadline)
-    )
-    overdue = appended.join(received, in_time, "left").where(F.col("received_at").isNull())
-    return runner.append_parquet(overdue.select(*delivery.PLACE, "appended_at", deadline.alias("deadline")), output)
+    """Append each message that nobody received within ``target_ms``, once that deadline is before the horizon.
+
+    Between batches it keeps the messages that are still waiting, and the receipts whose messages may yet arrive.
+    """
+    undecided = CarryOver(runner, f"{OVERDUE}, received_at TIMESTAMP")
+    in_time = [F.col(f"message.{name}") == F.col(f"receipt.{name}") for name in PLACE]
+    in_time.append(F.col("received_at").between(F.col("appended_at"), F.col("deadline")))
+
+    def decide(step: Step) -> None:
+        carried, (appended, received) = undecided.before(step.batch), step.inputs
+        appended = appended.withColumn("deadline", shift("appended_at", target_ms / 1000))
+        appended, received = (rows.union(carried.select(*rows.columns).dropna()) for rows in (appended, received))
+        receipts, is_overdue = received.distinct(), F.col("deadline") < step.horizon
+        with cached(appended.alias("message").join(receipts.alias("receipt"), in_time, "left_anti")) as waiting:
+            folders.append_if_any(waiting.where(is_overdue), output, step.batch.name)
+            early = receipts.where(F.col("received_at") >= step.horizon)
+            undecided.leave(step.batch, waiting.where(~is_overdue).unionByName(early, allowMissingColumns=True))
+
+    clocked = ((messages, "appended_at"), (deliveries, "received_at"))
+    inputs = [(stream.select(*PLACE, clock), clock) for stream, clock in clocked]
+    return follow(inputs, decide, late_rows(output), runner, lateness_seconds)
 
 
 def drop_resends(messages: DataFrame, output: str, runner: Runner, within_seconds: int = MINUTE) -> StreamingQuery:

@@ -1,24 +1,17 @@
-"""Running a streaming query over stored history.
+"""Handing stored history to a streaming query in instalments, as if the query had been stopped between them."""
 
-Stored rows are in no order, but a stateful query needs them in time order and in batches of bounded size. A replay
-cuts a table into instalments, hands them to the query one at a time, and restarts it for each.
-"""
-
-import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventlens.functions.times import MINUTE, ceil_to, micros
+from eventlens.functions.numbers import cuts_below
 from eventlens.session import scratch_folder
 from eventlens.sources import folders
 from eventlens.streaming.runner import Runner
 
-ROWS_PER_CORE = 2_000_000
-
 
 class Replay:
     """A table as a ``stream``. Each instalment holds the rows up to and including one of the ``cuts`` of its clock."""
@@ -27,30 +20,13 @@ class Replay:
         self._spark = table.sparkSession
         folder = scratch_folder(self._spark, "replay")
         self._waiting, self._arrived = f"{folder}/waiting", f"{folder}/arrived"
-        numbered = table.withColumn("instalment", _cuts_below(F.unix_micros(clock), sorted(cuts_micros)))
+        numbered = table.withColumn("instalment", cuts_below(F.unix_micros(clock), cuts_micros))
         numbered.write.partitionBy("instalment").parquet(self._waiting)
         names = folders.visible_names(self._spark, self._waiting)
         self.instalments = sorted(names, key=lambda name: int(name.removeprefix("instalment=")))
         folders.make_folder(self._spark, self._arrived)
         self.stream = folders.stream_folder(self._spark, self._arrived, table.schema.toDDL())
 
-    @classmethod
-    def in_time_order(
-        cls, table: DataFrame, clock: str, max_rows: int | None = None, max_rows_per: tuple[str, int] | None = None
-    ) -> "Replay":
-        """At least two instalments, of about ``max_rows`` at most. By default their size grows with the cluster.
-
-        For a query with keyed state, ``max_rows_per=(key, rows)`` also cuts wherever one key could exceed ``rows``.
-        """
-        rows = table.count()
-        max_rows = max_rows or ROWS_PER_CORE * table.sparkSession.sparkContext.defaultParallelism
-        count = max(math.ceil(rows / max_rows), 2)
-        shares = [number / count for number in range(1, count)]
-        cuts = table.agg(F.percentile_approx(F.unix_micros(clock), shares, 100 * count)).first()[0] or []
-        if max_rows_per and rows > max_rows_per[1]:
-            cuts += _cuts_for_busy_keys(table, clock, *max_rows_per)
-        return cls(table, clock, cuts)
-
     def deliver_next(self) -> None:
         name = self.instalments.pop(0)
         folders.move(self._spark, f"{self._waiting}/{name}", f"{self._arrived}/{name}")
@@ -86,21 +62,3 @@ def _state_partition_per_core(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(setting, spark.sparkContext.defaultParallelism)
             restore.callback(spark.conf.unset, setting)
         yield
-
-
-def _cuts_for_busy_keys(table: DataFrame, clock: str, key: str, max_rows: int) -> list[int]:
-    """Cuts between which no key has more than ``max_rows`` and a minute's rows, even if it were always the busiest."""
-    minute_end = ceil_to(F.unix_micros(clock), micros(MINUTE)).alias("minute_end")
-    busiest = table.groupBy(key, minute_end).count().groupBy("minute_end").agg(F.max("count").alias("rows"))
-    instalment = F.ceil(F.sum("rows").over(Window.orderBy("minute_end")) / max_rows)
-    ends = busiest.dropna().withColumn("instalment", instalment).groupBy("instalment").agg(F.max("minute_end"))
-    return [cut for _, cut in ends.collect()]
-
-
-def _cuts_below(value: Column, cuts: Sequence[int], passed: int = 0) -> Column:
-    """How many of the sorted ``cuts`` are below ``value``, by bisection."""
-    if not cuts:
-        return F.lit(passed)
-    middle = len(cuts) // 2
-    above = _cuts_below(value, cuts[middle + 1 :], passed + middle + 1)
-    return F.when(value > cuts[middle], above).otherwise(_cuts_below(value, cuts[:middle], passed))

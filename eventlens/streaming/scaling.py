@@ -1,61 +1,60 @@
-"""Scaling advice and SLA alerts as ticks arrive. Both keep a few numbers of state per service."""
+"""Scaling advice and SLA alerts as ticks or samples arrive.
 
-import math
-from functools import partial
+Each micro-batch goes through the batch operators, which slice a service's history, together with the service's last
+few results. A tick that is not newer than those is either a repeat of one of them or goes to the table of late rows.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from eventlens.operators import scaling
+from eventlens import schemas
+from eventlens.functions.times import shift
+from eventlens.operators import alerts, scaling
+from eventlens.operators.joins import join_summary
+from eventlens.operators.ordered import latest_rows
+from eventlens.operators.signals import METRICS, RANGES, Metrics, Ranges, scaler_readings
 from eventlens.policy import Policy
-from eventlens.session import cached
 from eventlens.sources import folders
+from eventlens.sources.folders import Store
 from eventlens.sources.keyed_table import KeyedTable, by_hash
-from eventlens.streaming.hysteresis import ADVICE_STATE, ALERT_STATE, advise, debounce
+from eventlens.streaming.carry_over import CarryOver
+from eventlens.streaming.horizon import Step, follow, late_rows
 from eventlens.streaming.runner import Batch, Runner
 
-ADVICE = (
-    "service STRING, tick_at TIMESTAMP, consumer_lag DOUBLE, p95_delay_ms DOUBLE, in_rate DOUBLE, out_rate DOUBLE, "
-    "replicas INT, risk_score DOUBLE, action STRING, desired_replicas INT"
-)
+ADVICE = f"{schemas.TICKS}, risk_score DOUBLE, action STRING, desired_replicas INT"
 GAUGES = "service STRING, gauge_name STRING, tick_at TIMESTAMP, gauge_value DOUBLE"
 ALERTS = "service STRING, alert_name STRING, tick_at TIMESTAMP, transition STRING, observed DOUBLE"
 
-# A service's share of a batch is handled by one task, so replays bound that share and live sources the batch.
-MAX_SERVICE_TICKS = 1_000_000
-MAX_BATCH_BYTES = 32 * 2**20
+_RECENT_ADVICE = f"{ADVICE}, cooling_until BIGINT"
+_RECENT_READINGS = f"{ALERTS}, is_over BOOLEAN, is_on BOOLEAN"
 
-_ADVISED = ADVICE.replace("tick_at TIMESTAMP", "micros BIGINT")
-_TRANSITIONS = "service STRING, alert_name STRING, micros BIGINT, observed DOUBLE, is_over BOOLEAN"
-_KEEP_STATE = GroupStateTimeout.NoTimeout
+Publish = Callable[[DataFrame, Batch], object]
 
 
-def streaming_advice(ticks: DataFrame, policy: Policy) -> DataFrame:
-    """The rows of ``operators.scaling.scaling_advice``, for a stream of ticks in time order."""
-    more, fewer = scaling.stepped_replicas(policy)
-    prepared = scaling.with_fallbacks(ticks).withColumns(
-        {**scaling.level_terms(policy), "stepped_up": more, "stepped_down": fewer, "micros": F.unix_micros("tick_at")}
+def streaming_advice(ticks: DataFrame, publish: Publish, late: str, runner: Runner, policy: Policy) -> StreamingQuery:
+    """Hand ``publish`` each batch's rows of ``operators.scaling.scaling_advice``."""
+    return _resume_by_key(
+        ticks,
+        ["service"],
+        lambda new, recent, store: scaling.resume_advice(new, recent, policy, store),
+        lambda advised, batch: publish(advised.select(*scaling.ADVICE_COLUMNS), batch),
+        CarryOver(runner, _RECENT_ADVICE),
+        policy.longest_streak,
+        late,
     )
-    services = prepared.drop("tick_at").groupBy("service")
-    advised = services.applyInPandasWithState(partial(advise, policy), _ADVISED, ADVICE_STATE, "append", _KEEP_STATE)
-    # NaN comes back from pandas as null. Real nulls were replaced on the way in.
-    restored = {name: F.coalesce(name, F.lit(math.nan)) for name in (*scaling.SIGNALS, "risk_score")}
-    return advised.withColumns({**restored, "tick_at": F.timestamp_micros("micros")}).select(*scaling.ADVICE_COLUMNS)
 
 
 def write_advice(ticks: DataFrame, output: str, runner: Runner, gauges: str, policy: Policy) -> StreamingQuery:
     """Append every tick's advice to ``output`` and its six gauges to ``gauges``."""
 
-    def publish(batch: Batch) -> None:
-        with cached(batch.rows) as advised:
-            if not folders.append_segment(advised, output, batch.name):
-                # Spark saves the state only if the batch is computed, even when its output is already there.
-                advised.count()
-            folders.append_segment(scaling.health_gauges(advised), gauges, batch.name)
+    def publish(advised: DataFrame, batch: Batch) -> None:
+        folders.append_segment(advised, output, batch.name)
+        folders.append_segment(scaling.health_gauges(advised), gauges, batch.name)
 
-    return runner.each_batch(streaming_advice(ticks, policy), publish)
+    return streaming_advice(ticks, publish, late_rows(output), runner, policy)
 
 
 def gauge_snapshot(
@@ -63,38 +62,95 @@ def gauge_snapshot(
 ) -> StreamingQuery:
     """Keep each service's six latest gauges. An older tick never replaces a newer one, even from another run."""
     table = KeyedTable(ticks.sparkSession, output, ("service", "gauge_name"), by_hash("service", partitions))
-    latest = [F.max_by(name, "tick_at").alias(name) for name in ("tick_at", *scaling.GAUGES)]
 
-    def refresh(batch: Batch) -> None:
-        table.upsert(scaling.health_gauges(batch.rows.groupBy("service").agg(*latest)), newest_by="tick_at")
+    def refresh(advised: DataFrame, _: Batch) -> None:
+        table.upsert(scaling.health_gauges(latest_rows(advised, ["service"], "tick_at", 1)), newest_by="tick_at")
 
-    return runner.each_batch(streaming_advice(ticks, policy), refresh)
+    return streaming_advice(ticks, refresh, late_rows(output), runner, policy)
 
 
 def sla_alerts(ticks: DataFrame, output: str, runner: Runner, policy: Policy) -> StreamingQuery:
-    """Append a row whenever a service's delay or lag alert is raised or cleared.
+    """Append a row whenever a service's delay or lag alert is raised or cleared."""
+
+    def publish(judged: DataFrame, batch: Batch) -> None:
+        changes = judged.where(F.isnotnull("transition")).select(*alerts.ALERT, "tick_at", "transition", "observed")
+        folders.append_if_any(changes, output, batch.name)
+
+    return _resume_by_key(
+        alerts.alert_readings(ticks, policy),
+        alerts.ALERT,
+        lambda new, recent, _: alerts.resume_alerts(new, recent, policy),
+        publish,
+        CarryOver(runner, _RECENT_READINGS),
+        policy.longest_streak,
+        late_rows(output),
+    )
+
 
-    ``up_confirm`` consecutive readings above the target raise an alert, and ``down_confirm`` within it clear it.
-    Ticks without a reading are passed over.
+def advise_from_samples(
+    streams: Sequence[DataFrame],
+    output: str,
+    runner: Runner,
+    policy: Policy,
+    names: Metrics = METRICS,
+    ranges: Ranges = RANGES,
+    derive: Callable[[DataFrame], DataFrame] = lambda samples: samples,
+) -> StreamingQuery:
+    """Keep a table of each service's ticks, with their signals and advice, from streams of metric samples.
+
+    It always equals the advice over all the samples that came in time: ticks before the horizon are final, and the
+    rest provisional. A service carries its last few final ticks, and the samples that its later ticks can still see.
+    ``derive`` may add series that are computed from the others.
     """
-    watched = {"delay": ("p95_delay_ms", policy.delay_target_ms), "lag": ("consumer_lag", policy.lag_target)}
-    readings = (
-        F.struct(
-            F.lit(name).alias("alert_name"), F.col(signal).alias("observed"), (F.col(signal) > limit).alias("is_over")
-        )
-        for name, (signal, limit) in watched.items()
-    )
-    transitions = (
-        ticks.select("service", F.unix_micros("tick_at").alias("micros"), F.inline(F.array(*readings)))
-        .where(F.col("observed").isNotNull() & ~F.isnan("observed"))
-        .groupBy("service", "alert_name")
-        .applyInPandasWithState(partial(debounce, policy), _TRANSITIONS, ALERT_STATE, "append", _KEEP_STATE)
-        .select(
-            "service",
-            "alert_name",
-            F.timestamp_micros("micros").alias("tick_at"),
-            F.when(F.col("is_over"), "raised").otherwise("cleared").alias("transition"),
-            "observed",
-        )
-    )
-    return runner.append_parquet(transitions, output)
+    past_advice = CarryOver(runner.child("advice"), _RECENT_ADVICE)
+    past_samples = CarryOver(runner.child("samples"), schemas.SAMPLES)
+
+    def update(step: Step) -> None:
+        recent, samples = past_advice.before(step.batch), past_samples.before(step.batch)
+        for arrived in step.inputs:
+            samples = samples.unionByName(arrived)
+        # A sample without a metric at each recent tick keeps the ticks going through a gap in the samples.
+        anchors = recent.select("service", F.col("tick_at").alias("sampled_at"))
+        readings = scaler_readings(derive(samples).unionByName(anchors, allowMissingColumns=True), names, ranges)
+        is_final = F.col("tick_at") < step.horizon
+        with folders.scratch_tables(samples.sparkSession, "advice") as store:
+            ticks, _ = _split_at_recent(readings, recent, ["service"])
+            advised = store(scaling.resume_advice(store(ticks), recent, policy, store))
+            step.publish(advised, is_final, output, *scaling.ADVICE_COLUMNS)
+            final = recent.unionByName(advised.where(is_final))
+            recent = past_advice.leave(step.batch, latest_rows(final, ["service"], "tick_at", policy.longest_streak))
+        reach = recent.groupBy("service").agg(shift(F.max("tick_at"), -ranges.longest).alias("seen_from"))
+        needed = join_summary(samples, reach, "service", how="left").where("(sampled_at < seen_from) IS NOT TRUE")
+        past_samples.leave(step.batch, needed.drop("seen_from"))
+
+    return follow([(stream, "sampled_at") for stream in streams], update, late_rows(output), runner)
+
+
+def _resume_by_key(
+    ticks: DataFrame,
+    keys: list[str],
+    resume: Callable[[DataFrame, DataFrame, Store], DataFrame],
+    publish: Publish,
+    past: CarryOver,
+    depth: int,
+    late: str,
+) -> StreamingQuery:
+    """Publish ``resume(new ticks, recent results)`` for every batch, and carry each key's last ``depth`` results."""
+
+    def advance(batch: Batch) -> None:
+        recent = past.before(batch)
+        new, old = _split_at_recent(batch.rows, recent, keys)
+        folders.append_if_any(old.join(recent, [*keys, "tick_at"], "left_anti"), late, batch.name)
+        with folders.scratch_tables(recent.sparkSession, "ticks") as store:
+            results = store(resume(new, recent, store))
+            publish(results, batch)
+            past.leave(batch, latest_rows(recent.unionByName(results), keys, "tick_at", depth))
+
+    return past.runner.each_batch(ticks, advance)
+
+
+def _split_at_recent(ticks: DataFrame, recent: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The ticks after their key's recent ones, and the others."""
+    placed = join_summary(ticks, recent.groupBy(*keys).agg(F.max("tick_at").alias("last_at")), *keys, how="left")
+    is_new = F.expr("last_at IS NULL OR tick_at > last_at")
+    return placed.where(is_new).drop("last_at"), placed.where(~is_new).drop("last_at")

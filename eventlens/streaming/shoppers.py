@@ -11,6 +11,7 @@ from eventlens.operators.shoppers import CHECKOUT_SECONDS, INTEREST, cart_outcom
 from eventlens.session import cached
 from eventlens.sources import folders
 from eventlens.streaming.carry_over import CarryOver
+from eventlens.streaming.horizon import late_rows
 from eventlens.streaming.runner import Batch, Runner
 
 ABANDONED_CARTS = "user_id STRING, product_id STRING, carted_at TIMESTAMP, price INT"
@@ -22,7 +23,7 @@ def abandoned_carts(events: DataFrame, output: str, runner: Runner, lateness_sec
 
     A cart is decided once the latest event time is ``lateness_seconds`` past that half hour. Between batches the
     query keeps the undecided carts, the purchases that a slightly late cart could still need, and the latest time.
-    A cart that arrives later than ``lateness_seconds`` cannot be judged and is left out.
+    A cart that arrives later than ``lateness_seconds`` cannot be judged, and goes to the table of late rows.
     """
     events = events.select(*INTEREST, "event_type", "event_time", "price")
     undecided = CarryOver(runner, events.schema.toDDL())
@@ -31,6 +32,7 @@ def abandoned_carts(events: DataFrame, output: str, runner: Runner, lateness_sec
         carried = undecided.before(batch)
         latest_before, latest = _latest_times(carried, batch.rows)
         too_late = shop.is_event(shop.CART) & (F.col("event_time") < shift(latest_before, -lateness_seconds))
+        folders.append_if_any(batch.rows.where(too_late), late_rows(output), batch.name)
         known = batch.rows.where(~F.coalesce(too_late, F.lit(False))).unionByName(carried)
         horizon = shift(latest, -lateness_seconds)
         is_decided = shift("carted_at", CHECKOUT_SECONDS) < horizon

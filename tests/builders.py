@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from eventlens import cli
 from eventlens.sources.folders import stream_folder
 from eventlens.streaming.runner import Runner
 
@@ -87,3 +88,9 @@ def forget_last_commit(runner: Runner) -> None:
     last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
     (commits / str(last)).unlink()
     (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
+def run(*words, **settings) -> int:
+    """Run a command as from the shell, and give its exit code."""
+    flags = [part for name, value in settings.items() for part in (f"--{name.replace('_', '-')}", str(value))]
+    return cli.main([*words, *flags])

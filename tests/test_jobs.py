@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from eventlens import cli, schemas
+from eventlens import schemas
 from eventlens.jobs import consuming, maintenance, publishing
 from eventlens.jobs.enrichment import run_enrichment
 from eventlens.jobs.layout import DataFolder
@@ -16,7 +16,20 @@ from eventlens.sources.documents import FolderStore
 from eventlens.sources.folders import read_output
 from eventlens.sources.log import FolderLog
 from eventlens.streaming import consumer, enrichment, scaling, totals
-from tests.builders import Inbox, at, event, forget_last_commit, frame, iso, lake_row, log_rows, rows_of, sample, tick
+from tests.builders import (
+    Inbox,
+    at,
+    event,
+    forget_last_commit,
+    frame,
+    iso,
+    lake_row,
+    log_rows,
+    rows_of,
+    run,
+    sample,
+    tick,
+)
 from tests.comparison import assert_same_rows
 
 
@@ -45,11 +58,6 @@ def catalog(tmp_path) -> Path:
     return _write(tmp_path / "catalog.json", '[\n{"product_id": "P1", "category": "Books"}\n]')
 
 
-def run(*words, **settings) -> int:
-    flags = [part for name, value in settings.items() for part in (f"--{name.replace('_', '-')}", str(value))]
-    return cli.main([*words, *flags])
-
-
 def _write(file: Path, text: str) -> Path:
     file.parent.mkdir(parents=True, exist_ok=True)
     file.write_text(text, "utf-8")
@@ -85,7 +93,7 @@ def test_live_enrichment_ends_when_an_output_fails(spark, log, catalog, folder):
             raise OSError("the store is down")
 
     with pytest.raises(Exception, match="the store is down"):
-        run_enrichment(log.add(log_rows(event())).stream, str(catalog), UnreachableStore(), folder)
+        run_enrichment(spark, FolderLog(log.add(log_rows(event())).path), str(catalog), UnreachableStore(), folder)
     assert not spark.streams.active
 
 
@@ -163,14 +171,21 @@ def test_pushed_requests_are_forwarded_once_across_a_crash(spark, tmp_path, fold
 
 
 def test_publishing_reports_what_was_sent_and_what_the_log_cannot_take(spark, lake, folder, output, capsys):
-    class SmallLog(FolderLog):
-        max_message_bytes = 200
-
     events = [lake_row("U1", "purchase", "P1", 0), lake_row("U" * 200, "purchase", "P1", 0), (None,) * 6]
     run("publish", lake=lake.add(events).path, log=folder.log)
     assert "sent 3, failed 0" in capsys.readouterr().out
-    assert publishing.publish_events(frame(spark, schemas.LAKE, events), SmallLog(output)) == (2, 1)
-    assert SmallLog(output).read(spark).count() == 2
+    run("publish", lake=lake.path, log=output, max_message_bytes=200, data_dir=folder.root)
+    assert "sent 2, failed 1" in capsys.readouterr().out
+    assert FolderLog(output).read(spark).count() == 2
+    assert rows_of(read_output(spark, folder.oversized, "payload BINARY")) == [(event(user_id="U" * 200),)]
+
+
+def test_an_element_that_the_log_cannot_take_is_kept_and_not_reported_as_published(spark, folder):
+    files = frame(spark, schemas.UPLOADS, [("f.json", at(0), json.dumps([1, "x" * 20]))])
+    published = publishing.publish_files(files, FolderLog(folder.log, max_message_bytes=10), folder)
+    assert rows_of(published) == [("f.json", 0, "1")]
+    oversized = read_output(spark, folder.oversized, "file_path STRING, element_index INT, payload BINARY")
+    assert rows_of(oversized) == [("f.json", 1, json.dumps("x" * 20).encode())]
 
 
 def test_a_rerun_from_sources_to_revenue_takes_in_only_what_is_new(tmp_path, log, catalog, folder):
@@ -200,6 +215,14 @@ def test_signals_come_from_the_metrics_named_on_the_command_line(spark, tmp_path
     assert_same_rows(rows_of(spark.read.parquet(output), "tick_at", "consumer_lag"), [(at(0), 70.0), (at(60), 70.0)])
 
 
+def test_live_advice_from_samples_takes_its_quantile_and_ranges_from_the_command_line(spark, tmp_path, folder):
+    buckets = [sample(n, n, "processing_delay_ms_bucket", le=le) for n in (0, 30, 60) for le in ("80", "+Inf")]
+    samples = Inbox(spark, tmp_path / "samples", schemas.SAMPLES).add([*buckets, sample(0, 4.0, "deployment_replicas")])
+    run("advise-from-samples", "--drain", samples=samples.path, data_dir=folder.root, quantile=0.5, gauge_seconds=30)
+    ticks = rows_of(read_output(spark, folder.advised_ticks, scaling.ADVICE), "tick_at", "p95_delay_ms", "replicas")
+    assert_same_rows(ticks, [(at(0), 0.0, 4), (at(30), 40.0, 4), (at(60), 40.0, 1)])
+
+
 def test_compaction_gives_few_bounded_files_and_can_be_rerun(spark, lake, output):
     rows = [lake_row("", "purchase", "P1", second) for second in (0, 0, 0.000001, 2, 3, -1, None)]
     for row in rows:
@@ -241,6 +264,23 @@ def test_no_job_replaces_a_folder_of_other_files(lake, catalog, output):
     assert list(Path(output).iterdir()) == [notes]
 
 
+def test_no_job_replaces_the_finished_table_of_another(spark, lake, folder, output):
+    lake.add([lake_row("U1", "purchase", "P1", 0)])
+    spark.range(3).write.parquet(output)
+    run("reports", data_dir=folder.root)
+    for other_table in (output, f"{folder.reports}/revenue"):
+        assert run("compact", lake=lake.path, output=other_table) == 1
+    assert spark.read.parquet(output).count() == 3
+
+
+def test_a_cluster_refuses_a_data_folder_on_each_machines_own_disk(spark, lake, folder, monkeypatch, capsys):
+    lake.add([lake_row("U1", "purchase", "P1", 0)])
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    assert run("reports", data_dir=folder.root) == 1
+    assert "local to each machine" in capsys.readouterr().err
+    assert run("reports", data_dir=f"file://{folder.root}") == 0
+
+
 def test_recategorizing_writes_the_same_rows_with_current_categories(spark, lake, catalog, output):
     unlisted = lake_row("U1", "purchase", "P2", 0, 1, "Kept")
     lake.add([lake_row("U1", "purchase", "P1", 0, 1, "Old"), unlisted])
@@ -275,7 +315,10 @@ def test_table_commands_write_their_results(spark, data_dir, folder):
     run("quarantine", log=tables / "event_log.parquet", output=folder.path("rejects"))
     run("samples-to-advice", samples=tables / "metric_samples.parquet", output=folder.path("advice"))
     run("experiment-results", runs=runs, ticks=ticks, output=folder.path("results"))
-    assert all(spark.read.parquet(folder.path(name)).count() for name in ("query", "rejects", "advice"))
+    run("applied-scaling", runs=runs, ticks=ticks, output=folder.path("applied"))
+    run("baseline-advice", samples=tables / "metric_samples.parquet", output=folder.path("baseline"), min_replicas=15)
+    assert all(spark.read.parquet(folder.path(name)).count() for name in ("query", "rejects", "advice", "applied"))
+    assert set(rows_of(spark.read.parquet(folder.path("baseline")), "recommended")) == {(15,)}
     assert "recovery_seconds" in _read_csv(folder.path("results"))[0]
 
 

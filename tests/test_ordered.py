@@ -3,14 +3,11 @@
 import random
 from itertools import groupby
 
-import numpy as np
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from eventlens.operators import ordered
-from eventlens.operators.first_fit import first_fit, take_fitting
+from eventlens.operators.first_fit import first_fit
 from tests.builders import frame, rows_of
 from tests.comparison import assert_same_rows
 
@@ -32,8 +29,10 @@ def readings(spark):
     return frame(spark, "key STRING, position BIGINT, value BIGINT", rows).repartition(3)
 
 
-@pytest.fixture(params=WIDTHS)
-def timeline(spark, request):
+@pytest.fixture(params=[*WIDTHS, "by share"])
+def timeline(readings, request):
+    if request.param == "by share":
+        return ordered.Timeline.by_share(readings, ["key"], "position")
     return ordered.Timeline.by_number(["key"], "position", width=request.param)
 
 
@@ -80,21 +79,16 @@ def _one_by_one(intervals, free_from):
             yield start, end
 
 
-@given(st.dictionaries(st.integers(-50, 50), st.integers(1, 30)), st.integers(-90, 60))
-def test_taking_fitting_intervals_equals_trying_them_one_by_one(lengths_by_end, free_from):
-    intervals = [(end - length, end) for end, length in sorted(lengths_by_end.items())]
-    starts, ends = np.array(intervals, dtype=np.int64).reshape(-1, 2).T
-    taken = [intervals[position] for position in take_fitting(starts, ends, free_from)]
-    assert taken == list(_one_by_one(intervals, free_from))
-
-
 @pytest.mark.parametrize("width", WIDTHS)
 def test_first_fit_does_not_depend_on_the_slices(spark, width):
     rng = random.Random(width)
     by_key = {key: [(end - rng.choice([1, 3, 4, 25]), end) for end, _ in history] for key, history in HISTORIES.items()}
+    for trial in range(200):
+        ends = sorted(rng.sample(range(-50, 50), rng.randrange(40)))
+        by_key[f"trial {trial}"] = [(end - rng.randint(1, 30), end) for end in ends]
     # Equal, overlapping intervals never forget which of them was taken first.
     by_key["periodic"] = [(end - 5, end) for end in range(200)]
     rows = [(key, *interval) for key, intervals in by_key.items() for interval in intervals]
-    taken = first_fit(frame(spark, "key STRING, start BIGINT, end BIGINT", rows), ["key"], width)
+    taken = first_fit(frame(spark, "key STRING, start BIGINT, end BIGINT", rows), ["key"], width, fan_in=4)
     expected = [(key, *interval) for key, intervals in by_key.items() for interval in _one_by_one(intervals, -1000)]
     assert_same_rows(rows_of(taken), expected)

@@ -3,22 +3,20 @@
 import contextlib
 import io
 import re
-import subprocess
-import sys
 from collections import Counter
 from itertools import combinations
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark import cloudpickle
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from eventlens import schemas
-from eventlens.operators import baskets, first_fit, ordered, scaling
+from eventlens.operators import baskets, delivery, ordered, scaling, shoppers
+from eventlens.operators.joins import join_summary
 from eventlens.plans.registry import named_queries
-from eventlens.policy import DEFAULT_POLICY
-from eventlens.streaming import hysteresis
-from tests.builders import arrow_table, frame, lake_row, rows_of
+from eventlens.sources.tables import table_log
+from tests.builders import arrow_table, at, frame, lake_row, rows_of
 from tests.comparison import assert_same_rows
 
 QUERIES = named_queries()
@@ -45,10 +43,30 @@ def nothing_is_small(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def saved_plans(spark, monkeypatch) -> list[str]:
+    """The plan of everything that a job or one of its micro-batches writes or checkpoints."""
+    plans = []
+
+    def record(owner: type, method: str, frame_of) -> None:
+        def recording(self, *arguments, original=getattr(owner, method), **options):
+            plans.append(frame_of(self)._jdf.queryExecution().executedPlan().toString())
+            return original(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, method, recording)
+
+    record(type(spark.range(0)), "checkpoint", lambda rows: rows)
+    for method in ("save", "parquet"):
+        record(DataFrameWriter, method, lambda writer: writer._df)
+    return plans
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_every_query_runs_on_empty_tables_and_forces_no_broadcast(spark, empty_tables, nothing_is_small, name):
+def test_every_query_runs_on_empty_tables_without_python_or_a_forced_broadcast(
+    spark, empty_tables, nothing_is_small, saved_plans, name
+):
     result = QUERIES[name](spark, empty_tables)
-    assert not re.search("Broadcast|CartesianProduct|BatchEvalPython", _plan(result))
+    assert not re.search("Broadcast|CartesianProduct|Python|Pandas|InArrow", "".join([*saved_plans, _plan(result)]))
     always_present = {"running_totals_job": 1, "store_totals": 1, "late_event_audit": 4}
     assert len(result.collect()) == always_present.get(name, 0)
 
@@ -86,6 +104,46 @@ def test_a_key_that_holds_all_rows_is_cut_into_small_groups(spark):
     assert sized.agg(F.count("*"), F.max("rows_so_far")).first() == (100_000, scaling.TICK_SLICE_SECONDS // 30 + 2)
 
 
+def test_a_million_rows_of_one_key_in_one_minute_are_cut_into_small_groups(spark):
+    sends = spark.range(1_000_000).selectExpr(
+        "'hot' AS pod", "timestamp_micros(50 * id) AS attempted_at", "IF(id % 400000 < 150000, '', NULL) AS error_text"
+    )
+    timeline = ordered.Timeline.by_share(sends, ["pod"], "attempted_at")
+    sizes = [size for _, size in sends.groupBy(timeline.slice_of).count().collect()]
+    assert len(sizes) == 16 and max(sizes) < 70_000
+    outages = rows_of(delivery.producer_outages(sends), "outage_seconds", "failed_sends")
+    assert outages == [(7.5, 150_000)] * 3
+
+
+def test_a_hot_key_is_split_when_rows_meet_their_summary(spark):
+    session = spark.newSession()
+    for setting in ("autoBroadcastJoinThreshold", "skewJoin.skewedPartitionThresholdInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{setting}", 1)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", 10_000)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = session.range(100_000, numPartitions=8).selectExpr("id", "IF(id % 20 = 0, id, 1) AS key")
+    joined = join_summary(rows, rows.groupBy("key").count(), "key").agg(F.sum("id"), F.max("count"))
+    assert joined.collect() == [(sum(range(100_000)), 95_000)]
+    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_batch_reads_only_its_own_offsets_of_the_log(spark, data_dir, saved_plans):
+    tables = str(data_dir / "sf0.001")
+    places = table_log(tables).read(spark).orderBy(*delivery.PLACE).limit(3)
+    assert table_log(tables).around(places).count() == 3
+    QUERIES["stream_delay_metrics"](spark, tables)
+    assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(log_partition", "".join(saved_plans))
+    assert "LessThanOrEqual(log_offset" in _plan(table_log(tables).around(places))
+
+
+def test_a_view_from_the_year_one_costs_the_funnel_nothing(spark):
+    journey = [lake_row("U1", kind, "P1", n) for n, kind in enumerate(["add_to_cart", "purchase", "add_to_cart"])]
+    lake = frame(spark, schemas.LAKE, [("P1", "U1", "view_product", at(0).replace(year=1), 1, None), *journey])
+    funnel = shoppers.purchase_funnel(lake)
+    assert "Generate" not in _plan(funnel)
+    assert rows_of(funnel) == [("P1", 1, 1, 1, 1.0)]
+
+
 def test_a_bulk_order_is_counted_without_forming_its_pairs(spark):
     small = [lake_row(user, "purchase", product, 0) for user, product in ("a1", "a2", "b3", "b4")]
     bulk = frame(spark, schemas.LAKE, [lake_row("bulk", "purchase", None, 0)]).withColumn(
@@ -103,9 +161,3 @@ def test_large_baskets_give_the_same_pairs_when_cut_into_tiles(spark):
         rows_of(baskets.bought_together(lake, products_per_tile=4), "product_a", "product_b", "together"),
         [(*pair, count) for pair, count in shared.items() if count >= 2],
     )
-
-
-def test_worker_functions_load_where_the_package_is_not_installed(tmp_path):
-    shipped = cloudpickle.dumps((hysteresis.advise, hysteresis.debounce, first_fit.take_fitting, DEFAULT_POLICY))
-    load = "import pickle, sys; pickle.loads(sys.stdin.buffer.read()); assert 'eventlens' not in sys.modules"
-    subprocess.run([sys.executable, "-c", load], input=shipped, cwd=tmp_path, check=True)

@@ -1,4 +1,4 @@
-"""Risk scores and advice: worked examples, and the stream against the batch."""
+"""Risk scores and advice: worked examples, and the stream and the batch against a plain loop."""
 
 import random
 
@@ -10,6 +10,7 @@ from eventlens.operators import scaling
 from eventlens.policy import DEFAULT_POLICY, DEPLOYED_POLICY, Policy
 from eventlens.sources.folders import read_output
 from eventlens.streaming import scaling as live
+from tests import plain
 from tests.builders import NAN, Inbox, at, forget_last_commit, frame, rows_of, sample, tick
 from tests.comparison import assert_same_rows
 
@@ -88,7 +89,8 @@ def test_the_stream_equals_the_batch_across_restarts_repeats_and_a_crash(spark,
         if first == 0:
             forget_last_commit(runner)
 
-    expected = rows_of(scaling.scaling_advice(frame(spark, schemas.TICKS, ticks), policy))
+    expected = list(plain.advice(ticks, policy))
+    assert_same_rows(rows_of(scaling.scaling_advice(frame(spark, schemas.TICKS, ticks), policy)), expected)
     assert {"up", "down", "hold"} <= {row[-2] for row in expected}
     assert_same_rows(rows_of(read_output(spark, output, live.ADVICE)), expected)
     assert read_output(spark, gauges, live.GAUGES).count() == 6 * len(ticks)

@@ -67,6 +67,17 @@ def test_addresses_choose_the_kind_of_log():
         open_log("kafka://one:9092")
 
 
+def test_a_lookup_in_a_topic_names_its_partitions_and_offsets(spark):
+    places = frame(spark, "log_partition BIGINT, log_offset BIGINT", [(2, 7), (0, 5), (2, 9)])
+    options = open_log("kafka://one:9092/shop").lookup_options(places)
+    assert "subscribe" not in options
+    assert [json.loads(options[name])["shop"] for name in ("assign", "startingOffsets", "endingOffsets")] == [
+        [0, 2],
+        {"0": 5, "2": 7},
+        {"0": 6, "2": 10},
+    ]
+
+
 def test_connector_records_become_log_rows(spark):
     schema = "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
     messages = from_kafka(frame(spark, schema, [(None, b"{}", "shop", 3, 70, at(1))]))

@@ -3,12 +3,11 @@
 import random
 from collections import Counter
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime, timezone
 
 import pytest
 
 from eventlens import schemas
-from eventlens.operators.delivery import creation_times
 from eventlens.operators.events import flatten_window
 from eventlens.sources.folders import read_output
 from eventlens.sources.log import FolderLog
@@ -17,6 +16,7 @@ from eventlens.streaming.replay import Replay, run_to_end
 from eventlens.streaming.runner import QueryGroup, Runner
 from tests.builders import NAN, Inbox, at, event, forget_last_commit, frame, lake_row, log_rows, rows_of, sample
 from tests.comparison import assert_same_rows
+from tests.plain import floor
 
 
 @pytest.fixture
@@ -51,6 +51,15 @@ def test_a_window_is_emitted_once_and_takes_late_events_only_while_open(spark, l
         assert_same_rows(rows_of(counts, "window_start", "event_count"), expected)
 
 
+@pytest.mark.parametrize("size", [10, 17])
+def test_events_before_the_epoch_are_counted_in_aligned_windows(spark, lake, runner, output, size):
+    times = [datetime(1, 1, 2, tzinfo=timezone.utc), datetime(1969, 12, 31, 23, 59, 59, tzinfo=timezone.utc), at(1)]
+    lake.add(("P1", "U1", "purchase", time, 1, None) for time in [*times, at(600)])
+    _drain(enrichment.write_window_counts(lake.stream, output, runner, f"{size} seconds"))
+    counts = flatten_window(read_output(spark, output, enrichment.WINDOW_COUNTS))
+    assert_same_rows(rows_of(counts, "window_start", "event_count"), [(floor(time, size), 1) for time in times])
+
+
 def test_totals_start_at_zero_and_cover_all_history_after_restarts(spark, tmp_path, runner, output):
     store = Inbox(spark, tmp_path / "store", schemas.DOCUMENTS)
 
@@ -116,23 +125,29 @@ def test_overdue_messages_are_reported_once_and_leave_no_state(spark, tmp_path,
     _drain(log_health.overdue_messages(log.stream, deliveries.stream, output, runner))
     log.add(log_rows(None, first_offset=500))
     deliveries.add([(0, 1, "a", at(2.201)), (0, 2, "a", at(3)), (0, 500, "a", at(500))])
-    assert _drain(log_health.overdue_messages(log.stream, deliveries.stream, output, runner)) == 2
+    assert _drain(log_health.overdue_messages(log.stream, deliveries.stream, output, runner)) == 0
     assert rows_of(read_output(spark, output, log_health.OVERDUE)) == [(0, 1, at(1), at(2.2))]
+    assert rows_of(_carried(spark, runner, batch=1), "log_offset") == [(500,)]
 
 
-def test_delay_metrics_see_messages_appended_while_the_query_runs(spark, tmp_path, log, output):
-    def created():
-        return creation_times(FolderLog(log.path).read(spark))
+def test_the_horizon_of_overdue_messages_is_exact_to_the_microsecond(spark, tmp_path, log, runner, output):
+    log.add((0, offset, at(second), None) for offset, second in enumerate([0.000498, 0.000499, 0.0005, 61.2005]))
+    deliveries = Inbox(spark, tmp_path / "deliveries", schemas.DELIVERIES).add([(0, 9, "a", at(99))])
+    _drain(log_health.overdue_messages(log.stream, deliveries.stream, output, runner))
+    assert_same_rows(rows_of(read_output(spark, output, log_health.OVERDUE), "log_offset"), [(0,), (1,)])
 
+
+def test_delay_metrics_see_messages_appended_while_the_query_runs(spark, tmp_path, log, output):
+    source = FolderLog(log.path)
     deliveries, runner = Inbox(spark, tmp_path / "deliveries", schemas.DELIVERIES), Runner(str(tmp_path / "live"))
-    query = log_health.streaming_delay_metrics(deliveries.stream, created, output, runner)
+    query = log_health.streaming_delay_metrics(deliveries.stream, source, output, runner)
     for offset, delay in enumerate([0.05, 2.0]):
         log.add(log_rows(event(offset), first_offset=offset))
         deliveries.add([(0, offset, "a", at(offset + delay))])
         query.processAllAvailable()
     query.stop()
     forget_last_commit(runner)
-    _drain(log_health.streaming_delay_metrics(deliveries.stream, created, output, replace(runner, drain=True)))
+    _drain(log_health.streaming_delay_metrics(deliveries.stream, source, output, replace(runner, drain=True)))
     assert rows_of(read_output(spark, output, log_health.DELAY_METRICS)) == [
         ("a", at(0), 2, 2050.0, [0, 1, 1, 1, 1, 1, 2])
     ]
@@ -144,7 +159,8 @@ def test_a_minute_of_a_series_is_completed_across_restarts_and_then_leaves_the_s
     _drain(log_health.downsample_series(samples.stream, output, runner))
     forget_last_commit(runner)
     samples.add([sample(10, 3.0, b="2", a="1"), sample(5, 9.0, a="1", b="2"), sample(20, NAN), sample(600, 7.0)])
-    assert _drain(log_health.downsample_series(samples.stream, output, runner)) == 1
+    assert _drain(log_health.downsample_series(samples.stream, output, runner)) == 0
+    assert rows_of(_carried(spark, runner, batch=1), "sampled_at") == [(at(600),)]
     assert_same_rows(
         [row[3:] for row in rows_of(read_output(spark, output, log_health.SERIES_MINUTES))],
         [("a=1,b=2", at(0), 3, 3.0, 9.0, 3.0), ("", at(600), 1, 7.0, 7.0, 7.0)],
@@ -194,21 +210,12 @@ def _replayed_batches(replay: Replay, column: str) -> list[list]:
 def test_a_replay_delivers_every_row_in_time_order_and_bounded_batches(spark):
     seconds = [*random.Random(1).sample(range(100), 100), None]
     table = frame(spark, schemas.LAKE, [lake_row("U1", "purchase", "P1", second) for second in seconds])
-    batches = _replayed_batches(Replay.in_time_order(table, "event_time", max_rows=30), "event_time")
+    cuts = [int(at(second).timestamp() * 1e6) for second in (50, 25, 75)]
+    batches = _replayed_batches(Replay(table, "event_time", cuts), "event_time")
     assert [time for batch in batches for time in sorted(filter(None, batch))] == [at(second) for second in range(100)]
     assert sum(map(len, batches)) == 101 and max(map(len, batches)) <= 30
 
 
-def test_a_replay_cuts_more_often_only_for_a_busy_key(spark):
-    crowd = [lake_row(f"U{number}", "purchase", "P1", number) for number in range(600)]
-    busy = [lake_row("busy", "purchase", "P1", 1000 + 30 * number) for number in range(100)]
-    for rows, most_batches in ((crowd, 2), (crowd + busy, 7)):
-        replay = Replay.in_time_order(frame(spark, schemas.LAKE, rows), "event_time", max_rows_per=("user_id", 20))
-        batches = _replayed_batches(replay, "user_id")
-        assert sum(map(len, batches)) == len(rows) and len(batches) <= most_batches
-        assert max(batch.count("busy") for batch in batches) <= 20 + 2
-
-
 def test_a_failing_query_stops_the_others_of_its_group(spark, log, tmp_path):
     def fail(batch):
         raise OSError("the store is down")
