@@ -42,7 +42,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that share ten words in a row with a benchmark item. Null and empty texts stay; ids play no part."""
+    """Drop what shares ten words in a row with a benchmark item. Null and empty texts stay; ids play no part."""
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm import positional_index
-from eventlens.llm.frames import attach, scratch_tables, unpack
+from eventlens.llm.frames import attach, unpack
 from eventlens.session import materialize
+from eventlens.sources.folders import scratch_tables
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 10, slop: int = 0) -> DataFrame:

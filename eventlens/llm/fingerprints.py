@@ -135,8 +135,8 @@ def _peel(state: Column, cells: Column) -> Column:
     """Take out every digest that has a cell to itself."""
 
     def alone(sign: int) -> Column:
-        pure = F.filter(state["rest"], lambda cell: (cell["count"] == sign) & (F.hash(cell["digests"]) == cell["checksums"]))
-        return F.array_distinct(pure["digests"])
+        single = F.filter(state["rest"], lambda cell: cell["count"] == sign)
+        return F.array_distinct(F.filter(single, lambda cell: F.hash(cell["digests"]) == cell["checksums"])["digests"])
 
     def take_out(found: Column) -> Column:
         removed, added = found[0], found[1]

@@ -1,18 +1,12 @@
-"""What the corpus operators share on the DataFrame side: the identity of a document, and intermediate tables."""
+"""What the corpus operators share on the DataFrame side: the identity of a document, and joins on it."""
 
-import itertools
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.sources.folders import create_table, temporary_folder
-
 DOCUMENT_KEY = "STRUCT<doc_id: BIGINT, text_hash: BIGINT>"
 
-Store = Callable[[DataFrame], DataFrame]
-
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, however often and in whatever loops the body uses it."""
@@ -47,14 +41,3 @@ def unpack(attached: DataFrame, **columns: Column) -> DataFrame:
     """The documents' own columns again after ``attach``, with ``columns`` replaced or added."""
     own = {name: F.col("document")[name] for name in attached.schema["document"].dataType.names}
     return attached.select(*(value.alias(name) for name, value in {**own, **columns}.items()))
-
-
-@contextmanager
-def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
-    """Gives a function that writes a DataFrame to the shared folder and reads it back.
-
-    The tables outlive any executor and are removed when the block ends, so a result must be materialized before.
-    """
-    numbers = itertools.count()
-    with temporary_folder(spark, purpose) as folder:
-        yield lambda rows: create_table(rows, f"{folder}/{next(numbers)}")

@@ -8,9 +8,10 @@ the same document.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.llm.frames import Store, attach, keyed_texts, let, scratch_tables, unpack
+from eventlens.llm.frames import attach, keyed_texts, let, unpack
 from eventlens.llm.suffix_array import longest_repeats, suffix_array
 from eventlens.session import materialize
+from eventlens.sources.folders import Store, scratch_tables
 
 _WHITE_SPACE = " \t\n\v\f\r"
 
@@ -49,7 +50,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
         end = F.col("position") + F.col("length")
         is_tail = end.eqNullSafe(F.lag(end).over(Window.partitionBy("start").orderBy("position")))
         runs = repeats.withColumn("is_tail", is_tail).where("NOT is_tail")
-        return materialize(runs.select("doc", F.col("line").alias("first"), F.col("length").cast("int").alias("n_lines")))
+        return materialize(runs.selectExpr("doc", "line AS first", "CAST(length AS INT) AS n_lines"))
 
 
 def _line_id_sequences(docs: DataFrame, store: Store) -> DataFrame:

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from eventlens.llm import arrays, minhash
 from eventlens.llm.components import connected_components
-from eventlens.llm.frames import DOCUMENT_KEY, Store, attach, keyed_texts, scratch_tables, unpack
+from eventlens.llm.frames import DOCUMENT_KEY, attach, keyed_texts, unpack
 from eventlens.llm.minhash import Similarity
 from eventlens.session import materialize
+from eventlens.sources.folders import Store, scratch_tables
 
 # A tile holds about this many shingles. Every vertex counts as some more, which bounds the tiles of short texts.
 TILE_SHINGLES = 200_000

@@ -1,7 +1,7 @@
 """A distributed suffix array with its longest common prefixes, and the repeats that those reveal.
 
 The input is a table of sequences with a row per element: its ``position`` and its ``symbol``, which is not negative,
-and the ``start`` and ``stop`` of the consecutive positions that its sequence occupies. Suffixes end with their sequence.
+and the ``start`` and ``stop`` of the consecutive positions of its sequence. A suffix ends with its sequence.
 """
 
 from functools import reduce
@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.llm.frames import Store
+from eventlens.sources.folders import Store
 
 # Ranks in a block of the suffix array, and the blocks that are merged into one at each further level.
 BLOCK_RANKS = 2**15

@@ -1,11 +1,14 @@
 import re
+import subprocess
+import sys
 
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
-from eventlens.llm import arrays
+from eventlens.llm import arrays, html_blocks, minhash
 from eventlens.llm.fitting import bounded_sample
 from tests.llm.corpus import documents, sentence
 
@@ -39,3 +42,9 @@ def test_a_sample_keeps_both_bounds_and_ignores_order_and_copies(spark):
     assert len(sample(texts, 10, 10**6)) == 10
     assert len(by_bytes := sample(texts, 50, 1_000)) == 5
     assert sample(texts[::-1] * 2 + ["x" * 1_001], 50, 1_000) == by_bytes
+
+
+def test_worker_functions_load_where_the_package_is_not_installed(tmp_path):
+    shipped = cloudpickle.dumps((minhash.shingle_sets, minhash.Similarity(), html_blocks.leaf_blocks))
+    load = "import pickle, sys; pickle.loads(sys.stdin.buffer.read()); assert 'eventlens' not in sys.modules"
+    subprocess.run([sys.executable, "-c", load], input=shipped, cwd=tmp_path, check=True)

@@ -46,9 +46,9 @@ def test_mixed_texts_belong_to_both_domains_and_the_draw_follows_the_rates(spark
     def text(domain: str) -> str:
         return " ".join(chance.choices(vocabulary[domain], k=20))
 
-    classifier = train_domain_classifier(table(spark, [(text(domain), domain) for domain in [*vocabulary] * 99], LABELLED))
-    texts = [" ".join(vocabulary["code"] + vocabulary["web"])] + [text("code" if n < 200 else "web") for n in range(999)]
-    docs = documents(spark, texts)
+    classifier = train_domain_classifier(table(spark, [(text(name), name) for name in [*vocabulary] * 99], LABELLED))
+    half_and_half = " ".join(vocabulary["code"] + vocabulary["web"])
+    docs = documents(spark, [half_and_half, *(text("code" if n < 200 else "web") for n in range(999))])
     rates = fit_rates(domain_posteriors(docs, classifier), {"code": 1, "web": 1})
     assert rates.where("doc.doc_id = 0").first().posteriors == pytest.approx({"code": 0.5, "web": 0.5}, abs=0.1)
     drawn = Counter(row.doc_id <= 200 for row in draw_mixture(docs, rates).collect())

@@ -35,7 +35,8 @@ def test_the_prefilter_loses_nothing(spark):
     pieces = ["password", "PassWD", "secret", "TOKEN", "api_key", "apiKey", "ſecret", "toKen", "=", "=", ": ", '"', "'"]
     pieces += [" ", "\n", "é😀", "AKIA", "akia", "Q7" * 4, "0a1b2c3d4e5f", "ABCDEF", "x", "-"]
     chance = random.Random(1)
-    texts = ["".join(chance.choices(pieces, k=40)) for _ in range(3_000)] + ["f" * 100_000, prose(1, 3_000) + " token=abcdef"]
+    texts = ["".join(chance.choices(pieces, k=40)) for _ in range(3_000)]
+    texts += ["f" * 100_000, prose(1, 3_000) + " token=abcdef"]
     found = dict(find_secrets(documents(spark, texts), BASE_RULES).collect())
     assert found == {number: plain_scan(text) for number, text in enumerate(texts)}
     assert {secret.kind for secrets in found.values() for secret in secrets} == {"assign", "access", "hex"}
