@@ -79,7 +79,10 @@ def extract_main_text(pages: DataFrame, model: ChainCrf) -> DataFrame:
 
 def _main_text(html: str, model: ChainCrf) -> str:
     blocks = leaf_blocks(html)
-    labels = model.decode(_features(blocks), _edges(blocks))
+    # A wrapper with an unlucky name, such as "sidebar-left", can mark a whole article as chrome.
+    has_article = any("article" in block.element.ancestor_tags for block in blocks)
+    is_mismarked = has_article and all(block.landmark == "chrome" for block in blocks)
+    labels = model.decode(_features(blocks, with_landmarks=not is_mismarked), _edges(blocks))
     return BLOCK_SEPARATOR.join(block.text for block, is_main in zip(blocks, labels) if is_main)
 
 

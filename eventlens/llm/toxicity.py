@@ -72,10 +72,12 @@ def train_toxicity(
             return ToxicityModel(features, np.zeros(0))
         bags = examples.mapInArrow(
             lambda batches: _bags(batches, features),
-            "toxic BOOLEAN, n_sentences BIGINT, sentences ARRAY<INT>, features ARRAY<INT>",
+            "text_hash BIGINT, toxic BOOLEAN, n_sentences BIGINT, sentences ARRAY<INT>, features ARRAY<INT>",
         )
-        # An adaptive elastic net: the more a feature leans on its own, the less its weight costs.
-        return _fit_noisy_or(bags.where("n_sentences > 0").toArrow(), features, sparsity / leanings**4)
+        # Sorted, so that the model does not depend on the order of the rows even in its last digits.
+        collected = bags.where("n_sentences > 0").toArrow().sort_by("toxic").sort_by("text_hash")
+    # An adaptive elastic net: the more a feature leans on its own, the less its weight costs.
+    return _fit_noisy_or(collected, features, sparsity / leanings**4)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -179,6 +181,7 @@ def _bags(batches: Iterable[pa.RecordBatch], features: np.ndarray) -> Iterator[p
         within_text = sentence - arrays.offsets_of(sentences.per_text)[text]
         yield pa.record_batch(
             {
+                "text_hash": arrays.hash_strings(chunk["text"]).view(np.int64),
                 "toxic": chunk["toxic"],
                 "n_sentences": sentences.per_text,
                 "sentences": arrays.list_array(pairs, within_text.astype(np.int32)),

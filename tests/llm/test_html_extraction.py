@@ -25,6 +25,8 @@ LAYOUTS = {
     "<aside><p>{}</p></aside><form><label>{}</label><button>Send</button></form><footer><p>{}</p></footer>",
     "class names": f"<div class='page has-sidebar'><div class=menu>{MENU}</div><div class=post-content>"
     "<h1>{title}</h1>{paragraphs}</div><div class=comment><p>{}</p></div><div class=sidebar><p>{}</p></div></div>",
+    "unlucky wrapper": f"<div class=sidebar-left><nav>{MENU}</nav><article><h1>{{title}}</h1>{{paragraphs}}</article>"
+    "<footer>{}</footer></div>",
     "bare divs": f"<div>{MENU}</div><div>{{}}</div><div><div><h1>{{title}}</h1>{{paragraphs}}</div>"
     "<div><div><b>reader</b><p>{}</p></div><div><b>reader</b><p>{}</p></div></div></div><div>&copy; {}</div>",
 }

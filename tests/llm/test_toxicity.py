@@ -54,6 +54,12 @@ def test_held_out_sample_documents(spark, tables):
     assert flagged[1] >= 0.75 and flagged[0] <= 0.03
 
 
+def test_the_model_does_not_depend_on_the_order_of_the_rows(spark, data_dir):
+    docs, labels = (read_corpus_table(spark, data_dir / "sf0.001", name) for name in ("documents", "labels"))
+    one, other = train_toxicity(docs, labels), train_toxicity(docs.repartition(3), labels.repartition(2))
+    assert one.weights.tolist() == other.weights.tolist() != []
+
+
 def test_odd_rows(spark, model):
     docs = odd_documents(spark)
     scores = score_toxicity(docs, model).collect()
