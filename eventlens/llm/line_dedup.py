@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from eventlens.llm.frames import attach, keyed_texts, let, unpack
 from eventlens.llm.suffix_array import longest_repeats, suffix_array
+from eventlens.operators.joins import join_summary
 from eventlens.session import materialize
 from eventlens.sources.folders import Store, scratch_tables
 
@@ -59,7 +60,8 @@ def _line_id_sequences(docs: DataFrame, store: Store) -> DataFrame:
     documents = keyed_texts(docs.where(F.col("doc_id").isNotNull())).select("doc", digests.alias("digests"))
     lines = store(documents.distinct().select("doc", F.posexplode("digests").alias("line", "digest")))
     frequent = lines.groupBy("digest").count().where("count > 1").sortWithinPartitions("digest")
-    repeated = lines.join(frequent.select("digest", F.monotonically_increasing_id().alias("symbol")), "digest")
+    line_ids = frequent.select("digest", F.monotonically_increasing_id().alias("symbol"))
+    repeated = join_summary(lines, line_ids, "digest")
     in_order = repeated.drop("digest").repartitionByRange("doc").sortWithinPartitions("doc", "line")
     placed = in_order.withColumn("position", F.monotonically_increasing_id())
     stretch = Window.partitionBy("doc", F.col("position") - F.col("line"))
