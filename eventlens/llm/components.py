@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.operators.joins import join_summary
 from eventlens.sources.folders import Store
 
 
@@ -25,14 +26,14 @@ def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Tie the larger neighbours of every vertex to its smallest."""
-    lifted = edges.join(_lowest_neighbours(edges, "low"), "low", "left")
+    lifted = join_summary(edges, _lowest_neighbours(edges, "low"), "low", how="left")
     return lifted.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie every vertex and its smaller neighbours to the smallest of them."""
     other = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    tied = edges.join(_lowest_neighbours(edges, "high"), "high")
+    tied = join_summary(edges, _lowest_neighbours(edges, "high"), "high")
     return tied.select(other.alias("high"), F.col("lowest").alias("low")).distinct()
 
 

@@ -19,6 +19,7 @@ from eventlens.llm import arrays, minhash
 from eventlens.llm.components import connected_components
 from eventlens.llm.frames import DOCUMENT_KEY, attach, keyed_texts, unpack
 from eventlens.llm.minhash import Similarity
+from eventlens.operators.joins import join_summary
 from eventlens.session import materialize
 from eventlens.sources.folders import Store, scratch_tables
 
@@ -58,7 +59,7 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
         components = _link(vertices, texts, similarity, store)
         placed = _with_component(vertices.select("vertex", "digest", "doc.doc_id"), components)
         firsts = placed.groupBy("component").agg(F.min("doc_id").alias("first_id"))
-        rows = signed.join(placed.join(firsts, "component").select("digest", "first_id"), "digest", "left")
+        rows = signed.join(join_summary(placed, firsts, "component").select("digest", "first_id"), "digest", "left")
         rows = rows.select("doc", "n_shingles", F.coalesce("first_id", "doc.doc_id").alias("component_id"))
         return materialize(rows.withColumn("kept", F.col("component_id").eqNullSafe(F.col("doc.doc_id"))))
 
@@ -85,7 +86,7 @@ def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _link(vertices: DataFrame, texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     members = store(_bucket_members(store(_shared_halves(vertices))))
     candidates = vertices.join(members, "vertex", "left_semi").select("vertex", "doc")
-    texts = store(texts.join(candidates, "doc").select("vertex", "text"))
+    texts = store(texts.join(candidates, "doc").dropDuplicates(["doc"]).select("vertex", "text"))
 
     components = connected_components(store(_verify(_pivot_pairs(members), texts, similarity)), store)
     unsettled = store(_unsettled_members(members, components))
@@ -99,7 +100,7 @@ def _shared_halves(vertices: DataFrame) -> DataFrame:
     halves = halves.select("vertex", "n_shingles", F.expr("2 * pos < slots AS in_first"), F.col("col").alias("half"))
     shared = halves.groupBy("half").count().where("count > 1")
     return (
-        halves.join(shared, "half", "left_semi")
+        join_summary(halves, shared, "half", how="left_semi")
         .groupBy("vertex", "n_shingles")
         .agg(
             F.collect_list(F.when(F.col("in_first"), F.col("half"))).alias("firsts"),
@@ -141,7 +142,7 @@ def _unsettled_members(members: DataFrame, components: DataFrame) -> DataFrame:
         F.max(F.struct("weight", "component"))["component"].alias("largest"),
         _tiles_for(F.sum("weight") - F.max("weight")).alias("straggler_tiles"),
     )
-    return others.join(divided.where("straggler_tiles > 0"), "bucket")
+    return join_summary(others, divided.where("straggler_tiles > 0"), "bucket")
 
 
 def _straggler_pairs(unsettled: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
