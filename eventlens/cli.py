@@ -43,6 +43,7 @@ SETTINGS = {
     "--drain": dict(action="store_true", help="stop once the input that is waiting has been processed"),
     "--store": dict(type=open_store, required=True, help="mongodb://host:port/database.collection, or a JSON folder"),
     "--target": dict(type=open_store, required=True, help="a new collection or JSON folder"),
+    "--deliveries": dict(help="Parquet folder in which to record every receipt, for the telemetry jobs"),
     "--catalog": dict(required=True, help="JSON array file of products and their categories"),
     "--files": dict(required=True, help="folder of uploaded JSON array files"),
     "--landing": dict(required=True, help="folder of JSON lines with request_id, received_at and request_body"),
@@ -116,10 +117,11 @@ def reports(spark: SparkSession, args: Namespace) -> None:
     reporting.run_reports(spark, args.lake or args.data_dir.lake, args.data_dir.reports, args.days)
 
 
-@command(*LOG_SOURCE, "--group", "--from-start", "--store", "--data-dir", "--drain")
+@command(*LOG_SOURCE, "--group", "--from-start", "--store", "--deliveries", "--data-dir", "--drain")
 def consume(spark: SparkSession, args: Namespace) -> None:
     """Validate the log's messages, store them as documents and quarantine the rest."""
-    consuming.run_consumer(spark, _source(args), args.store, args.data_dir, args.group, args.from_start, args.drain)
+    log, folder = _source(args), args.data_dir
+    consuming.run_consumer(spark, log, args.store, folder, args.group, args.from_start, args.drain, args.deliveries)
 
 
 @command(*LOG_SOURCE, "--group", "--output", "--data-dir", "--drain")

@@ -21,11 +21,13 @@ def run_consumer(
     group: str = DEFAULT_GROUP,
     from_start: bool = False,
     drain: bool = False,
+    deliveries: str | None = None,
 ) -> None:
     """Store the valid messages and quarantine the rest. A new group starts at the log's end unless ``from_start``."""
     runner = folder.runner(f"consumers/{group}", drain)
     messages = log.stream(spark) if from_start else log.tail(spark, runner.checkpoint)
-    store_events(messages, store, folder.quarantine, folder.consumer_metrics, runner).awaitTermination()
+    query = store_events(messages, store, folder.quarantine, folder.consumer_metrics, runner, deliveries, pod=group)
+    query.awaitTermination()
 
 
 def run_tail(spark: SparkSession, log: EventLog, output: str, runner: Runner, since_micros: int | None = None) -> None:

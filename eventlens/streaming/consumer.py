@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlens import schemas
-from eventlens.operators.delivery import DELAY_BOUNDS_MS, delay_measures, with_delay
+from eventlens.operators.delivery import DELAY_BOUNDS_MS, PLACE, delay_measures, with_delay
 from eventlens.operators.documents import conform_events, split_rejects
 from eventlens.session import cached
 from eventlens.sources import folders
@@ -22,12 +22,19 @@ logger = logging.getLogger(__name__)
 
 
 def store_events(
-    messages: DataFrame, store: DocumentStore, rejects: str, metrics: str, runner: Runner
+    messages: DataFrame,
+    store: DocumentStore,
+    rejects: str,
+    metrics: str,
+    runner: Runner,
+    deliveries: str | None = None,
+    pod: str = "consumer",
 ) -> StreamingQuery:
     """Store each valid message once and quarantine the others; a bad message never stops the stream.
 
     Every batch also logs its processed count and delay histogram and appends them to ``metrics``. A message is
-    processed if its time can be read, even if another field gets it rejected.
+    processed if its time can be read, even if another field gets it rejected. With ``deliveries``, every receipt is
+    appended to that table in the name of ``pod``, from where the telemetry jobs turn it into samples and offsets.
     """
 
     def consume(batch: Batch) -> None:
@@ -39,6 +46,9 @@ def store_events(
             delays = with_delay(conformed.where(F.col("created_ms").isNotNull()), F.current_timestamp())
             measures = delays.agg(F.current_timestamp().alias("consumed_at"), *delay_measures())
             folders.append_segment(measures, metrics, batch.name)
+            if deliveries:
+                receipts = conformed.select(*PLACE, F.lit(pod).alias("pod"), F.current_timestamp().alias("received_at"))
+                folders.append_segment(receipts, deliveries, batch.name)
         _log_measures(batch, metrics)
 
     return runner.each_batch(messages, consume)

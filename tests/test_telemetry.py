@@ -1,5 +1,7 @@
 """The loop from the pipeline's own traffic to samples, offsets, ticks and advice."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import functions as F
 
 from eventlens import schemas
@@ -82,3 +84,20 @@ def test_consumers_that_fall_behind_are_advised_to_grow(spark, tmp_path, output)
     assert ("writers", at(300), 600) in rows_of(lag, "consumer_group", "polled_at", "total_lag")
     delay = signals.p95_delay(read_output(spark, folder.metric_samples, schemas.SAMPLES))
     assert ("checkout", at(300), 5000.0) in rows_of(delay)
+
+
+def test_the_consumers_own_receipts_give_its_lag_and_its_counter(spark, tmp_path, output):
+    log, folder = Inbox(spark, tmp_path / "event_log.parquet", schemas.LOG), DataFolder(output)
+    Inbox(spark, tmp_path / "send_attempts.parquet", schemas.SEND_ATTEMPTS)
+    just_now = datetime.now(timezone.utc)
+    log.add((0, offset, just_now, event()) for offset in range(3))
+    settings = dict(store=tmp_path / "store", deliveries=tmp_path / "deliveries.parquet", data_dir=output)
+    run("consume", "--from-start", "--drain", log=log.path, **settings)
+    log.add((0, offset, just_now, event()) for offset in range(3, 5))
+    for command in ("export-offsets", "export-metrics"):
+        run(command, "--drain", tables=tmp_path, data_dir=output)
+
+    lags = offsets.consumer_lag(read_output(spark, folder.partition_offsets, schemas.OFFSETS))
+    assert max(rows_of(lags, "polled_at", "total_lag"))[1] == 2
+    samples = read_output(spark, folder.metric_samples, schemas.SAMPLES)
+    assert ("store-writers", "events_processed_total", 3.0) in rows_of(samples, "pod", "metric_name", "sample_value")
