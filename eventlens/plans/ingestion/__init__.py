@@ -16,10 +16,11 @@ from eventlens.session import scratch_folder
 from eventlens.sources.catalog import write_catalog
 from eventlens.sources.documents import FolderStore
 from eventlens.sources.folders import read_output
+from eventlens.sources.lake import stream_lake
 from eventlens.sources.log import FolderLog
 from eventlens.sources.tables import batch_bytes, read_table, stream_table, table_log
 from eventlens.streaming.consumer import STORED_DOCUMENTS
-from eventlens.streaming.enrichment import WINDOW_COUNTS, write_window_counts
+from eventlens.streaming.enrichment import WINDOW_COUNTS, write_lake, write_window_counts
 from eventlens.streaming.replay import Replay, run_to_end
 from eventlens.streaming.runner import Runner
 
@@ -113,9 +114,11 @@ def _halfway_micros(spark: SparkSession, tables_dir: str) -> int:
 
 
 def _window_counts(spark: SparkSession, tables_dir: str, log: DataFrame | Replay) -> DataFrame:
-    catalog = read_table(spark, tables_dir, "product_catalog")
+    catalog, lake = read_table(spark, tables_dir, "product_catalog"), scratch_folder(spark, "lake")
 
     def start(messages: DataFrame, output: str, runner: Runner) -> StreamingQuery:
-        return write_window_counts(events.lake_events(messages, catalog), output, runner)
+        # As in the enrichment job, the catalog is joined in a query without state, where Spark can split a hot product.
+        write_lake(events.lake_events(messages, catalog), lake, runner.child("lake")).awaitTermination()
+        return write_window_counts(stream_lake(spark, lake), output, runner.child("window_counts"))
 
     return events.flatten_window(run_to_end(start, WINDOW_COUNTS, log))

@@ -14,7 +14,7 @@ def read_event_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``.json`` files under ``path`` as rows of ``schemas.UPLOADS``; no text if a file is empty or not UTF-8."""
     files = spark.read.load(path, "binaryFile", _FILES, **_OPTIONS)
     # Spark lists files of zero bytes but scans none of them. The scan spells "file:///" as "file:/".
-    listed = spark.createDataFrame([(uri.replace(":///", ":/", 1),) for uri in files.inputFiles()], "path STRING")
+    listed = _listing(files).select(F.regexp_replace("value", r"^(\w+):///", "$1:/").alias("path"))
     empty = listed.subtract(files.select("_metadata.file_path"))
     return _as_uploads(files.unionByName(empty, allowMissingColumns=True))
 
@@ -24,6 +24,14 @@ def stream_event_files(spark: SparkSession, path: str) -> DataFrame:
     return _as_uploads(spark.readStream.load(path, "binaryFile", _FILES, maxFileAge=ANY_FILE_AGE, **_OPTIONS))
 
 
+def _listing(files: DataFrame) -> DataFrame:
+    """The paths in the index that Spark has built for a scan. They stay in the JVM."""
+    spark = files.sparkSession
+    paths = spark._jvm.java.util.Arrays.asList(files._jdf.inputFiles())
+    strings = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(strings.toDF(), spark)
+
+
 def _as_uploads(files: DataFrame) -> DataFrame:
     return files.select(
         F.col("path").alias("file_path"),
