@@ -4,5 +4,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# The few functions that run in Python workers travel with their tasks, so executors need no copy of the package.
+# The functions that run in Python workers travel with their tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
