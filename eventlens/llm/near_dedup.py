@@ -1,11 +1,12 @@
 """Groups of near duplicates, by MinHash with tensored banding and an exact check of the candidates.
 
 1. Documents with the same shingle set become one vertex, so a group of copies costs as much as one text.
-2. Vertices that share a table key form a bucket. Each is checked against its bucket's first vertex, the pivot.
-3. That connects nearly all of a bucket. Those left outside its largest component are checked against the rest.
+2. Vertices that share a table key form a bucket, whose first vertex is its pivot. The buckets of one pivot mostly
+   hold the same vertices, so they are taken together as its neighbourhood. Each neighbour is checked against the pivot.
+3. That connects most of a neighbourhood. The stragglers outside its largest component are checked against the rest.
 
-The groups are thus the same as if every pair in every bucket had been checked, though no pair is formed between
-vertices that are connected already. Large buckets are cut into tiles and never capped.
+No link in any bucket is thus lost, though no pair is formed between vertices that are connected already. Large
+neighbourhoods are cut into tiles and never capped.
 """
 
 from collections.abc import Iterable, Iterator
@@ -84,7 +85,7 @@ def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _link(vertices: DataFrame, texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    members = store(_bucket_members(store(_shared_halves(vertices))))
+    members = store(_neighbourhoods(store(_shared_halves(vertices))))
     candidates = vertices.join(members, "vertex", "left_semi").select("vertex", "doc")
     texts = store(texts.join(candidates, "doc").dropDuplicates(["doc"]).select("vertex", "text"))
 
@@ -109,23 +110,19 @@ def _shared_halves(vertices: DataFrame) -> DataFrame:
     )
 
 
-def _bucket_members(halves: DataFrame) -> DataFrame:
-    """The vertices of every bucket that has several. Of buckets with the same vertices, one is enough."""
+def _neighbourhoods(halves: DataFrame) -> DataFrame:
+    """Each pivot with the vertices of all its buckets, itself included, once each."""
     weight = (F.col("n_shingles") + _VERTEX_SHINGLES).alias("weight")
     keyed = halves.select("vertex", weight, F.explode("firsts").alias("first"), F.explode("seconds").alias("second"))
     keyed = keyed.select("vertex", "weight", F.xxhash64("first", "second").alias("bucket"))
-    buckets = keyed.groupBy("bucket").agg(
-        F.count("*").alias("size"),
-        F.min("vertex").alias("pivot"),
-        F.bit_xor(F.xxhash64("vertex")).alias("roster"),
-        _tiles_for(F.sum("weight")).alias("tiles"),
-    )
-    different = buckets.where("size > 1").groupBy("pivot", "roster", "tiles").agg(F.min("bucket").alias("bucket"))
-    return keyed.join(different, "bucket")
+    buckets = keyed.groupBy("bucket").agg(F.count("*").alias("size"), F.min("vertex").alias("pivot"))
+    return join_summary(keyed, buckets.where("size > 1"), "bucket").select("pivot", "vertex", "weight").distinct()
 
 
 def _pivot_pairs(members: DataFrame) -> DataFrame:
-    return members.where("vertex <> pivot").select(
+    # Only the pivot travels to more than one of these tiles, so they may as well be small.
+    sizes = members.groupBy("pivot").agg(_tiles_for(4 * F.sum("weight")).alias("tiles"))
+    return join_summary(members.where("vertex <> pivot"), sizes, "pivot").select(
         "pivot",
         F.lit(0).alias("tile_a"),
         _tile_among("tiles").alias("tile_b"),
@@ -135,18 +132,19 @@ def _pivot_pairs(members: DataFrame) -> DataFrame:
 
 
 def _unsettled_members(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of buckets that still span several components. The pivots have met everyone, and are left out."""
+    """The members of neighbourhoods that still span several components. Pivots have met everyone, and are left out."""
     others = _with_component(members.where("vertex <> pivot"), components)
-    shares = others.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
-    divided = shares.groupBy("bucket").agg(
+    shares = others.groupBy("pivot", "component").agg(F.sum("weight").alias("weight"))
+    divided = shares.groupBy("pivot").agg(
         F.max(F.struct("weight", "component"))["component"].alias("largest"),
+        _tiles_for(F.sum("weight")).alias("tiles"),
         _tiles_for(F.sum("weight") - F.max("weight")).alias("straggler_tiles"),
     )
-    return join_summary(others, divided.where("straggler_tiles > 0"), "bucket")
+    return join_summary(others, divided.where("straggler_tiles > 0"), "pivot")
 
 
 def _straggler_pairs(unsettled: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs across the components of a bucket, but for those that their sizes or parity bits prove too different."""
+    """Pairs across a neighbourhood's components, but for those that their sizes or parity bits prove too different."""
 
     def parities(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in arrays.chunks(batches):
@@ -158,7 +156,6 @@ def _straggler_pairs(unsettled: DataFrame, texts: DataFrame, similarity: Similar
 
     def side(rows: DataFrame, name: str, other: str, own_tiles: str, other_tiles: str) -> DataFrame:
         return rows.select(
-            "bucket",
             "pivot",
             _tile_among(own_tiles).alias(f"tile_{name}"),
             F.explode(F.sequence(F.lit(0), F.col(other_tiles) - 1)).alias(f"tile_{other}"),
@@ -170,7 +167,7 @@ def _straggler_pairs(unsettled: DataFrame, texts: DataFrame, similarity: Similar
         )
 
     stragglers = side(members.where("component <> largest"), "a", "b", "straggler_tiles", "tiles")
-    pairs = stragglers.join(side(members, "b", "a", "tiles", "straggler_tiles"), ["bucket", *_TILE])
+    pairs = stragglers.join(side(members, "b", "a", "tiles", "straggler_tiles"), list(_TILE))
     flipped = sum(F.expr(f"bit_count(bits_a[{word}] ^ bits_b[{word}])") for word in range(minhash.PARITY_WORDS))
     differing, both = F.greatest(flipped, F.expr("abs(size_a - size_b)")), F.expr("size_a + size_b")
     may_link = (100 + similarity.percent) * differing <= (100 - similarity.percent) * both
