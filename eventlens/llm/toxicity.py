@@ -29,6 +29,9 @@ _SHORTEST_STEM = 3
 _BIAS = -12.0
 # In training, the chance that a document is labelled toxic although none of its sentences is.
 _LABEL_NOISE = 1e-3
+# In training, the share of a toxic document's sentences that each step hides. One insult is enough to explain a
+# label, and the others in the document would never be learned.
+_DROPOUT = 0.3
 
 _VERDICT = "score DOUBLE, offending ARRAY<STRUCT<start: BIGINT, end: BIGINT, probability: DOUBLE>>"
 
@@ -52,7 +55,7 @@ def train_toxicity(
     max_examples: int = 12_000,
     max_bytes: int = 64 * 2**20,
     max_features: int = 2_000,
-    sparsity: float = 0.3,
+    sparsity: float = 0.1,
 ) -> ToxicityModel:
     """Fit a model to the documents that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1.
 
@@ -196,12 +199,14 @@ def _fit_noisy_or(bags: pa.Table, features: np.ndarray, costs: np.ndarray) -> To
     first_sentences = arrays.offsets_of(n_sentences)[pc.list_parent_indices(bags["sentences"]).to_numpy()]
     sentence = first_sentences + pc.list_flatten(bags["sentences"]).to_numpy()
     feature = pc.list_flatten(bags["features"]).to_numpy().astype(np.int64)
-    shortness = -np.log(n_sentences)[bag_of]
+    shortness, chance = -np.log(n_sentences)[bag_of], np.random.default_rng(0)
+    in_toxic = np.flatnonzero(toxic[bag_of])
 
     def gradient(point: np.ndarray) -> np.ndarray:
         weights, length_weight = point[:-1], point[-1]
         logits = _BIAS + length_weight * shortness + np.bincount(sentence, weights[feature], len(bag_of))
         odds = np.exp(np.minimum(logits, 50))
+        odds[in_toxic[chance.random(len(in_toxic)) < _DROPOUT]] = 0
         # A bag is clean with probability exp(-hazard), so the loss is the hazard or -log(1 - exp(-hazard)).
         hazards = np.minimum(np.bincount(bag_of, np.log1p(odds)) + _LABEL_NOISE, 500)
         slopes = np.where(toxic, -1 / np.expm1(hazards), 1.0)[bag_of] * odds / (1 + odds)
