@@ -115,14 +115,14 @@ class _Sentences:
         self.text_of = arrays.owners(self.per_text)
 
     def holding(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a sentence and a feature's index, for each distinct word that has it, ordered by sentence."""
+        """Pairs of a sentence and a feature's index, for each distinct word that has it, sorted."""
         word, hashes = _word_features(self.words.vocabulary)
         feature = arrays.find(features, hashes)
         per_word = np.bincount(word[feature >= 0], minlength=len(self.words.vocabulary))
         telling = np.flatnonzero(per_word[self.words.codes])
         sentence, word = arrays.distinct_pairs(self.of_word[telling], self.words.codes[telling])
         held = feature[feature >= 0][arrays.ranges(arrays.offsets_of(per_word)[word], per_word[word])]
-        return np.repeat(sentence, per_word[word]), held
+        return np.divmod(np.sort(np.repeat(sentence, per_word[word]) * 2**32 + held), 2**32)
 
     def spans(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the chosen sentences start and end in their texts, in code points."""
