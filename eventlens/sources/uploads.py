@@ -27,7 +27,7 @@ def stream_event_files(spark: SparkSession, path: str) -> DataFrame:
 def _listing(files: DataFrame) -> DataFrame:
     """The paths in the index that Spark has built for a scan. They stay in the JVM."""
     spark = files.sparkSession
-    paths = spark._jvm.java.util.Arrays.asList(files._jdf.inputFiles())
+    paths = spark._jvm.scala.Predef.genericWrapArray(files._jdf.inputFiles()).toVector()
     strings = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
     return DataFrame(strings.toDF(), spark)
 
