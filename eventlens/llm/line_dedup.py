@@ -3,8 +3,13 @@
 Lines end at ``\\n`` and compare exactly. Blank lines are passed over: they neither match nor interrupt a run, and are
 deleted only from the inside of one. The corpus is ordered by ``doc_id`` and then by line, and a run may repeat one in
 the same document.
+
+A passage that was pasted into the middle of a line is no run of lines. With ``unit=SENTENCES`` every sentence counts
+as a line, which finds the whole sentences of such a passage, in several times as many rows.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +22,20 @@ from eventlens.sources.folders import Store, scratch_tables
 _WHITE_SPACE = " \t\n\v\f\r"
 
 
-def dedup_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 50) -> DataFrame:
+@dataclass(frozen=True)
+class Unit:
+    """What counts as a line: a text is split at the pattern ``cut``, and its pieces joined by ``glue`` are the text."""
+
+    cut: str
+    glue: str
+
+
+LINES = Unit(cut="\n", glue="\n")
+# A line break, or the space after a sentence, is a blank piece of its own and so stays at the ends of a deleted run.
+SENTENCES = Unit(cut=r"(?=\n)|(?= )(?<=[.!?])|(?<=\n|[.!?] )", glue="")
+
+
+def dedup_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 50, unit: Unit = LINES) -> DataFrame:
     """One row per input row: ``doc_id``, the ``text`` that is left, its ``n_chars`` and ``n_lines_deleted``.
 
     A run is deleted if it also starts earlier in the corpus and has at least ``min_lines`` lines and ``min_chars``
@@ -26,12 +44,12 @@ def dedup_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 50) -> Dat
     Null and empty texts stay as they are. So do rows without an id, which have no place in the order. Rows with the
     same id and text are one document and get the same result; different texts under one id are ordered by hash.
     """
-    cleaned = _cleaned(docs, min_lines, min_chars)
+    cleaned = _cleaned(docs, min_lines, min_chars, unit)
     n_chars = F.coalesce(F.length("text"), F.lit(0)).cast("bigint").alias("n_chars")
     return cleaned.select("doc.doc_id", "text", n_chars, "n_lines_deleted")
 
 
-def drop_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 50) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 50, unit: Unit = LINES) -> DataFrame:
     """The documents with the texts of ``dedup_lines``, without those that it leaves nothing of.
 
     A column ``n_chars`` follows the texts that change.
@@ -40,13 +58,13 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 50
     changes = {"text": F.col("text")}
     if n_chars_type := dict(docs.dtypes).get("n_chars"):
         changes["n_chars"] = F.when(untouched, F.col("document.n_chars")).otherwise(F.length("text").cast(n_chars_type))
-    return unpack(_cleaned(docs, min_lines, min_chars).where(untouched | _is_filled(F.col("text"))), **changes)
+    return unpack(_cleaned(docs, min_lines, min_chars, unit).where(untouched | _is_filled(F.col("text"))), **changes)
 
 
-def repeated_runs(docs: DataFrame) -> DataFrame:
+def repeated_runs(docs: DataFrame, unit: Unit = LINES) -> DataFrame:
     """The maximal runs that also start earlier: ``doc``, ``first`` among its filled lines from 0, and ``n_lines``."""
     with scratch_tables(docs.sparkSession, "line-dedup") as store:
-        sequences = _line_id_sequences(docs, store)
+        sequences = _line_id_sequences(docs, unit, store)
         repeats = sequences.join(longest_repeats(suffix_array(sequences.drop("doc", "line"), store), store), "position")
         end = F.col("position") + F.col("length")
         is_tail = end.eqNullSafe(F.lag(end).over(Window.partitionBy("start").orderBy("position")))
@@ -54,9 +72,9 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
         return materialize(runs.selectExpr("doc", "line AS first", "CAST(length AS INT) AS n_lines"))
 
 
-def _line_id_sequences(docs: DataFrame, store: Store) -> DataFrame:
+def _line_id_sequences(docs: DataFrame, unit: Unit, store: Store) -> DataFrame:
     """The stretches of lines that occur more than once. No repeat can cross any other line, so those are left out."""
-    digests = F.transform(F.filter(F.split("text", "\n"), _is_filled), lambda line: F.unhex(F.md5(line)))
+    digests = F.transform(F.filter(F.split("text", unit.cut), _is_filled), lambda line: F.unhex(F.md5(line)))
     documents = keyed_texts(docs.where(F.col("doc_id").isNotNull())).select("doc", digests.alias("digests"))
     lines = store(documents.distinct().select("doc", F.posexplode("digests").alias("line", "digest")))
     frequent = lines.groupBy("digest").count().where("count > 1").sortWithinPartitions("digest")
@@ -69,17 +87,17 @@ def _line_id_sequences(docs: DataFrame, store: Store) -> DataFrame:
     return store(placed.withColumns(bounds))
 
 
-def _cleaned(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    runs = repeated_runs(docs).where(F.col("n_lines") >= min_lines)
+def _cleaned(docs: DataFrame, min_lines: int, min_chars: int, unit: Unit) -> DataFrame:
+    runs = repeated_runs(docs, unit).where(F.col("n_lines") >= min_lines)
     by_document = runs.groupBy("doc").agg(F.collect_list(F.struct("first", "n_lines")).alias("runs"))
     text = F.col("document.text")
     as_it_is = F.struct(text.alias("text"), F.lit(0).cast("bigint").alias("n_lines_deleted"))
-    rewritten = let(F.split(text, "\n"), lambda lines: _without_runs(lines, F.col("runs"), min_chars))
+    rewritten = let(F.split(text, unit.cut), lambda lines: _without_runs(lines, F.col("runs"), min_chars, unit.glue))
     outcome = F.when(F.col("runs").isNull(), as_it_is).otherwise(rewritten)
     return attach(docs, by_document, "left").withColumn("outcome", outcome).select("doc", "document", "outcome.*")
 
 
-def _without_runs(lines: Column, runs: Column, min_chars: int) -> Column:
+def _without_runs(lines: Column, runs: Column, min_chars: int, glue: str) -> Column:
     numbers = F.sequence(F.lit(0), F.size(lines) - 1)
 
     def covered(filled: Column) -> Column:
@@ -90,7 +108,7 @@ def _without_runs(lines: Column, runs: Column, min_chars: int) -> Column:
         return F.flatten(F.transform(long_enough, lambda run: F.sequence(F.array_min(run), F.array_max(run))))
 
     def outcome(kept: Column) -> Column:
-        text = F.array_join(F.transform(kept, lambda at: lines[at]), "\n")
+        text = F.array_join(F.transform(kept, lambda at: lines[at]), glue)
         return F.struct(text.alias("text"), (F.size(lines) - F.size(kept)).cast("bigint").alias("n_lines_deleted"))
 
     deleted = let(F.filter(numbers, lambda at: _is_filled(lines[at])), covered)

@@ -4,7 +4,7 @@ from os.path import commonprefix
 import pytest
 
 from eventlens.llm import suffix_array
-from eventlens.llm.line_dedup import dedup_lines, drop_repeated_lines
+from eventlens.llm.line_dedup import LINES, SENTENCES, dedup_lines, drop_repeated_lines
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, id_text_pairs, odd_documents, prose, sentence, table
 
@@ -74,9 +74,24 @@ def test_documents_are_rewritten_and_emptied_ones_dropped(spark):
     assert_same_rows(kept, [(number, text, len(text)) for number, text in expected])
 
 
-def test_odd_rows(spark):
+def test_sentences_reveal_a_passage_inside_a_line(spark):
+    passage, quote = " ".join(sentence(f"passage {number}") for number in range(5)), sentence("quote")
+    texts = [
+        f"First! {passage} {quote}",
+        f"Ünï 😀? {passage} Second.",
+        f"Third. {passage}\nNext line.\n",
+        f"Fourth. {quote} Too short a copy to go.",
+    ]
+    assert_same_rows(id_text_pairs(dedup_lines(documents(spark, texts))), list(enumerate(texts)))
+    found = dedup_lines(documents(spark, texts), min_chars=150, unit=SENTENCES)
+    expected = [texts[0], "Ünï 😀?  Second.", "Third. \nNext line.\n", texts[3]]
+    assert_same_rows(id_text_pairs(found), list(enumerate(expected)))
+
+
+@pytest.mark.parametrize("unit", [LINES, SENTENCES], ids=["lines", "sentences"])
+def test_odd_rows(spark, unit):
     docs = odd_documents(spark)
-    kept = drop_repeated_lines(docs)
+    kept = drop_repeated_lines(docs, unit=unit)
     assert kept.dtypes == docs.dtypes
     assert_same_rows(id_text_pairs(kept), [row for row in ODD_ROWS if row != (8, prose("twice"))])
 
