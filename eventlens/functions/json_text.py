@@ -34,7 +34,8 @@ _LONG_NAME_CHARS = 10_000
 _LONG_NAME = rf'([{{,]{_SPACE})("{_MARK}(?:[^"\\]|\\.){{{_LONG_NAME_CHARS},}}+")(?={_SPACE}:)'
 _NAME_FOLLOWS, _VALUE_FOLLOWS = "name", "value"
 
-_FLAT_MEMBER = rf'"\w++":(?:"[^"\\\x00-\x1f]*+"|{_NUMBER}|true|false|null)'
+# Java runs a greedy loop over one class of characters faster than a possessive one.
+_FLAT_MEMBER = rf'"\w+":(?:"[^"\\\x00-\x1f]*"|{_NUMBER}|true|false|null)'
 _FLAT_OBJECT = rf"\A\{{{_FLAT_MEMBER}(?:,{_FLAT_MEMBER})*+\}}\z"
 
 
