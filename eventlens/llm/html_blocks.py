@@ -2,8 +2,10 @@
 
 import re
 from collections import Counter
+from collections.abc import Container, Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import accumulate
 
 # Classes of HTML elements, from the HTML standard.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -31,6 +33,12 @@ _CHROME_WORDS = frozenset(
     "modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply search share "
     "sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# Such words run together with another, as in "topnav" or "commentlist".
+_CHROME_COMPOUND = re.compile(
+    r"(?:bottom|left|main|page|right|site|sub|top|user)?"
+    r"(?:ads?|advert(?:s|ising)?|banner|comments?|cookies?|footer|menu|nav|notices?|share|sidebar)"
+    r"(?:area|banner|bar|block|box|form|links|list|notice|slot|unit|wrap|wrapper)?"
+)
 LANDMARK_TAGS = _ARTICLE_TAGS | _CHROME_TAGS
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -41,30 +49,42 @@ _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block element, with what it inherits from those around it."""
+    """A block element, with what it inherits from those around it. It holds the blocks ``first`` to ``stop - 1``."""
 
     tag: str
+    number: int = 0
+    classes: str = ""
     parent: "Element | None" = None
     ancestor_tags: frozenset[str] = frozenset()
     landmark: str | None = None
     container: "Element | None" = None
+    first: int = 0
+    stop: int = 0
+
+    def upwards(self) -> Iterator["Element"]:
+        """This element and those around it, from the inside out."""
+        element = self
+        while element:
+            yield element
+            element = element.parent
+
+    def holds(self, *blocks: int) -> bool:
+        return all(self.first <= block < self.stop for block in blocks)
 
-    def child(self, tag: str, names: str) -> "Element":
-        """An element inside this one. Its landmark is ``article``, ``heading`` (an article's header) or ``chrome``."""
+    def landmark_of_child(self, tag: str, names: str, is_wrapper: bool) -> str | None:
+        """``article``, ``heading`` (an article's header) or ``chrome``, where the markup tells."""
         words = {word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", names))} if names else set()
-        marks = (words & _CHROME_WORDS) | ({tag} & _CHROME_TAGS)
+        marks = {word for word in words if word in _CHROME_WORDS or _CHROME_COMPOUND.fullmatch(word)}
+        marks = ({tag} & _CHROME_TAGS) - {"form"} if is_wrapper else marks | ({tag} & _CHROME_TAGS)
         if tag == "body":
-            landmark = None
-        elif tag == "main" or (tag == "article" and not marks and "form" in self.ancestor_tags):
-            landmark = "article"
-        elif self.landmark in ("article", "heading") and marks == {"header"}:
-            landmark = "heading"
-        elif marks:
-            landmark = "chrome"
-        else:
-            landmark = self.landmark or ("article" if tag in _ARTICLE_TAGS or words & _ARTICLE_WORDS else None)
-        container = self.container if self.tag in _PROSE else self
-        return Element(tag, self, self.ancestor_tags | {tag}, landmark, container)
+            return None
+        if tag == "main" or (tag == "article" and not marks and "form" in self.ancestor_tags):
+            return "article"
+        if self.landmark in ("article", "heading") and marks == {"header"}:
+            return "heading"
+        if marks:
+            return "chrome"
+        return self.landmark or ("article" if tag in _ARTICLE_TAGS or words & _ARTICLE_WORDS else None)
 
 
 @dataclass(slots=True)
@@ -72,29 +92,80 @@ class Block:
     text: str
     linked_chars: int
     element: Element
+    is_in_title: bool
 
     @property
     def landmark(self) -> str | None:
         """``article`` or ``chrome`` where the markup tells. Of an article's own header, the headings belong to it."""
         if self.element.landmark == "heading":
-            return "article" if self.element.tag in _HEADINGS else "chrome"
+            return "article" if self.is_heading else "chrome"
         return self.element.landmark
 
+    @property
+    def is_heading(self) -> bool:
+        return self.element.tag in _HEADINGS
 
-def leaf_blocks(html: str) -> list[Block]:
-    """The visible blocks in page order, with references decoded and white space collapsed. Any markup is accepted."""
-    reader = _BlockReader()
+    @property
+    def has_full_stop(self) -> bool:
+        return self.text[-1] in ".!?。"
+
+    @property
+    def unlinked_chars(self) -> int:
+        return len(self.text) - self.linked_chars
+
+    @property
+    def is_link(self) -> bool:
+        return self.linked_chars >= self.unlinked_chars
+
+    @property
+    def is_paragraph(self) -> bool:
+        return self.has_full_stop and not self.is_heading and not self.is_link
+
+
+def leaf_blocks(html: str, wrappers: Container[int] = ()) -> list[Block]:
+    """The visible blocks in page order, with references decoded and white space collapsed. Any markup is accepted.
+
+    The elements whose numbers are among ``wrappers`` are not taken for chrome by their names, nor for being forms.
+    """
+    reader = _BlockReader(wrappers)
     # The standard parser rejects unknown marked sections, which browsers skip like comments.
     reader.feed(html.replace("<![", "<!_"))
     reader.close()
+    _assign_containers(reader.elements, reader.blocks)
     return reader.blocks
 
 
+def _assign_containers(elements: list[Element], blocks: list[Block]) -> None:
+    """A container is an element that groups blocks. Prose markup does not, nor does the wrapper of a lone heading.
+
+    Siblings that look alike and hold only paragraphs are parts of one container, which the first stands for.
+    """
+    root, *others = elements
+    root.container, first_alike = root, {}
+    paragraphs_before = [0, *accumulate(block.is_paragraph for block in blocks)]
+    for element in others:
+        size, element.container = element.stop - element.first, element.parent.container
+        if not size or (element.tag in _PROSE and (element.tag != "td" or size == 1)):
+            continue
+        opening = blocks[element.first]
+        is_bare = size == 1 and (opening.element is element or opening.is_heading)
+        if is_bare and element.landmark == element.parent.landmark:
+            continue
+        element.container = element
+        only_paragraphs = paragraphs_before[element.stop] - paragraphs_before[element.first] == size
+        if only_paragraphs and (element.classes or size == 1):
+            look = (element.parent, element.tag, element.classes, element.landmark, opening.element.tag)
+            element.container = first_alike.setdefault(look, element)
+
+
 class _BlockReader(HTMLParser):
-    def __init__(self):
+    def __init__(self, wrappers: Container[int]):
         super().__init__()
         self.blocks: list[Block] = []
         self._element = Element("html")
+        self.elements = [self._element]
+        self._wrappers = wrappers
+        self._title = ""
         self._open: list[tuple[str, bool]] = []
         self._open_tags = Counter()
         self._hiding = 0
@@ -118,8 +189,7 @@ class _BlockReader(HTMLParser):
         self._open_tags[tag] += 1
         self._hiding += hidden
         if tag in _BLOCKS:
-            names = " ".join(attributes[name] for name in ("class", "id", "role") if name in attributes)
-            self._element = self._element.child(tag, names)
+            self._enter(tag, attributes)
 
     def handle_endtag(self, tag: str) -> None:
         closed = None
@@ -129,6 +199,7 @@ class _BlockReader(HTMLParser):
             self._hiding -= hidden
             if closed in _BLOCKS:
                 self._end_block()
+                self._element.stop = len(self.blocks)
                 self._element = self._element.parent
 
     def handle_data(self, data: str) -> None:
@@ -136,16 +207,29 @@ class _BlockReader(HTMLParser):
             self._pieces.append(data)
             self._linked_chars += len(data.strip()) if self._open_tags["a"] else 0
             self._after_break = self._after_break and data.isspace()
+        elif self._open_tags["title"] and not self._open_tags["svg"]:
+            self._title += " ".join(data.split())
 
     def close(self) -> None:
         # A page that is cut off inside a tag or a comment ends before it.
         if not self.rawdata.startswith("<"):
             super().close()
         self._end_block()
+        for element in self._element.upwards():
+            element.stop = len(self.blocks)
+
+    def _enter(self, tag: str, attributes: dict[str, str]) -> None:
+        parent, number = self._element, len(self.elements)
+        names = " ".join(attributes[name] for name in ("class", "id", "role") if name in attributes)
+        landmark = parent.landmark_of_child(tag, names, number in self._wrappers)
+        classes, ancestor_tags = attributes.get("class", ""), parent.ancestor_tags | {tag}
+        self._element = Element(tag, number, classes, parent, ancestor_tags, landmark, first=len(self.blocks))
+        self.elements.append(self._element)
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append(Block(text, self._linked_chars, self._element))
+            is_in_title = self._element.tag in _HEADINGS and text in self._title
+            self.blocks.append(Block(text, self._linked_chars, self._element, is_in_title))
         self._pieces, self._linked_chars, self._after_break = [], 0, False
 
 

@@ -1,10 +1,9 @@
 """The main text of web pages, chosen block by block by a linear-chain conditional random field.
 
-A block is described by the tags above it, its landmark, its text, and its place relative to the element that holds
-most of the page's prose. The chain lets a short line share the fate of its neighbours.
+A block is described by the tags above it, its landmark, its text, and its place relative to the page's headline
+and its main body of prose. The chain lets a short line share the fate of its neighbours.
 """
 
-from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -15,7 +14,8 @@ from eventlens.llm import arrays
 from eventlens.llm.chain_crf import SEQUENCES, ChainCrf
 from eventlens.llm.fitting import bounded_sample
 from eventlens.llm.frames import text_or_empty
-from eventlens.llm.html_blocks import LANDMARK_TAGS, Block, Element, leaf_blocks
+from eventlens.llm.html_blocks import LANDMARK_TAGS, Block
+from eventlens.llm.html_layout import Layout, page_blocks
 
 BLOCK_SEPARATOR = "\n\n"
 
@@ -26,12 +26,14 @@ PRIOR = ChainCrf(
         "bias": -1.0,
         "landmark:article": 4.0,
         "landmark:chrome": -10.0,
+        "place:headline": 4.0,
         "place:core": 3.0,
         "place:under_core": 1.0,
-        "place:like_core": 1.5,
+        "place:like_core": 2.5,
         "place:outside": -2.0,
+        "place:beyond_story": -6.0,
         "links:most": -4.0,
-        "tag:h1": 4.0,
+        "tag:h1": 2.0,
         "tag:p": 0.5,
     },
     transitions=[[[0.0, 0.0], [0.0, 0.0]], [[0.5, -0.5], [-0.5, 0.5]]],
@@ -78,7 +80,7 @@ def extract_main_text(pages: DataFrame, model: ChainCrf) -> DataFrame:
 
 
 def _main_text(html: str, model: ChainCrf) -> str:
-    blocks = leaf_blocks(html)
+    blocks = page_blocks(html)
     # A wrapper with an unlucky name, such as "sidebar-left", can mark a whole article as chrome.
     has_article = any("article" in block.element.ancestor_tags for block in blocks)
     is_mismarked = has_article and all(block.landmark == "chrome" for block in blocks)
@@ -90,7 +92,7 @@ def _labelled_sequences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Record
     for chunk in arrays.chunks(batches, "html"):
         sequences = []
         for page in chunk.to_pylist():
-            blocks = leaf_blocks(page["html"])
+            blocks = page_blocks(page["html"])
             if page["truth"] is None:
                 labels = _landmark_labels(blocks)
             else:
@@ -121,7 +123,7 @@ def _edges(blocks: list[Block]) -> list[int]:
 
 
 def _features(blocks: list[Block], with_landmarks: bool = True) -> list[list[str]]:
-    places = _Places([block for block in blocks if not with_landmarks or block.landmark != "chrome"])
+    layout = Layout(blocks, with_landmarks)
     unseen_tags = frozenset() if with_landmarks else LANDMARK_TAGS
     return [
         [
@@ -129,39 +131,15 @@ def _features(blocks: list[Block], with_landmarks: bool = True) -> list[list[str
             f"tag:{'div' if block.element.tag in unseen_tags else block.element.tag}",
             *[f"in:{tag}" for tag in block.element.ancestor_tags - unseen_tags - {"body", "div"}],
             f"landmark:{block.landmark if with_landmarks else None}",
-            f"place:{places.of(block.element.container)}",
+            f"place:{layout.place(at)}",
             f"links:{_links(block)}",
             f"length:{min(len(block.text).bit_length(), 10)}",
-            f"full_stop:{block.text[-1] in '.!?。'}",
+            f"full_stop:{block.has_full_stop}",
             f"copyright:{'©' in block.text}",
         ]
-        for block in blocks
+        for at, block in enumerate(blocks)
     ]
 
 
 def _links(block: Block) -> str:
     return "none" if not block.linked_chars else "most" if block.linked_chars > 0.7 * len(block.text) else "some"
-
-
-class _Places:
-    """Where containers lie relative to the core, which is the container with the most unlinked text."""
-
-    def __init__(self, blocks: list[Block]):
-        prose = Counter()
-        for block in blocks:
-            prose[block.element.container] += len(block.text) - block.linked_chars
-        self.core = max(prose, key=prose.get, default=None)
-        self.is_inside = {None: False, self.core: True}
-
-    def of(self, container: Element | None) -> str:
-        if container is self.core:
-            return "core"
-        path, above = [], container
-        while above not in self.is_inside:
-            path.append(above)
-            above = above.parent
-        self.is_inside.update(dict.fromkeys(path, self.is_inside[above]))
-        if self.is_inside[above]:
-            return "under_core"
-        is_sibling_section = container and container.tag == "section" and container.parent is self.core.parent
-        return "like_core" if is_sibling_section else "outside"

@@ -16,7 +16,7 @@ from tests.llm.corpus import sentence, table, with_clashing_columns
 
 PAGES = "page_id BIGINT, url STRING, html STRING"
 
-# Made-up layouts. Each {} stands for some other text; the article is {title} and {paragraphs}.
+# Made-up layouts. Each {} stands for some other text; the article is {title} and its paragraphs in some form.
 MENU = "<ul><li><a href=/a>Home</a><li><a href=/b>About us</a></ul>"
 LAYOUTS = {
     "landmarks": f"<header><h1>Site</h1><nav>{MENU}</nav></header><div id=cookieBanner><p>{{}}</p></div><main><article>"
@@ -29,6 +29,31 @@ LAYOUTS = {
     "<footer>{}</footer></div>",
     "bare divs": f"<div>{MENU}</div><div>{{}}</div><div><div><h1>{{title}}</h1>{{paragraphs}}</div>"
     "<div><div><b>reader</b><p>{}</p></div><div><b>reader</b><p>{}</p></div></div></div><div>&copy; {}</div>",
+    "table cells": f"<table><tr><td colspan=2>{{}}<tr><td>{MENU}<p>{{}}</p><td><h1>{{title}}</h1>{{paragraphs}}"
+    "<tr><td colspan=2>{}</table>",
+    "page in a form": f"<form><div class=menu>{MENU}</div><div><h1>{{title}}</h1>{{paragraphs}}<div class=ad>{{}}</div>"
+    "</div><div class=footer>{}</div></form><div>{}</div>",
+    "wrapper named after both": "<div>{}</div><div class=content-sidebar-wrap><div class=post><h1>{title}</h1>"
+    "{paragraphs}<p class=promo>{}</p></div><div class=sidebar><p>{}</p></div></div>",
+    "names run together": "<main><div class=topnav>{}</div><article><h1>{title}</h1>{paragraphs}<div class=adbox>{}"
+    "</div><ol class=commentlist><li>{}<li>{}</ol></article><div id=cookiebar>{}</div></main>",
+    "long thread": f"<div>{MENU}</div><div><h1>{{title}}</h1>{{paragraphs}}</div><div><h3>Replies</h3>{{thread}}</div>",
+    "site name as heading": f"<div><h1>Site</h1>{MENU}</div><div><h2>{{title}}</h2>{{paragraphs}}</div><div>{{}}</div>",
+    "all inside content": "<div id=content><div><p>{}</p></div><div><h1>{title}</h1>{paragraphs}</div>"
+    "<div><div><b>reader</b><p>{}</p></div><div><b>reader</b><p>{}</p></div></div></div>",
+    "teasers": "<article><h1>{title}</h1>{paragraphs}</article><div><article><h3><a href=/c>Next</a></h3><p>{}"
+    "</article><article><h3><a href=/d>Other</a></h3><p>{}</article></div>",
+    "wrapped paragraphs": f"<div>{MENU}</div><div><div><h1>{{title}}</h1></div>{{wrapped}}</div><div><p>{{}}</p></div>",
+    "split by an advert": "<div><h1>{title}</h1><div class=x1>{opening}</div><div class=x2><p>{}</p><a href=/e>Buy</a>"
+    "</div><div class=x1>{ending}</div></div><div class=x3>{}</div>",
+    "nested sections": "<article><h1>{title}</h1><div class=lead>{opening}</div><div class=text><div>{ending}</div>"
+    "</div></article><div>{}</div>",
+    "introduction apart": "<div class=post><div><h1>{title}</h1>{opening}</div><div>{ending}</div></div><div>{}</div>",
+    "site name only": f"<div><h1>Site</h1>{MENU}</div><div><p>{{title}}{{paragraphs}}</div><div>{{}}</div>",
+    "site name above an article": "<div><h1>Site</h1></div><article><h2>{title}</h2>{paragraphs}</article>",
+    "columns of one class": f"<div class=x1>{MENU}<p>{{}}</div><div class=x1><h1>{{title}}</h1>{{paragraphs}}</div>"
+    "<div class=x1><p>{}</div>",
+    "replies of one class": "<div><p>{title}{paragraphs}</div><div>" + "<div class=x1><b>reader</b><p>{}</div>" * 9,
 }
 
 
@@ -36,8 +61,17 @@ def made_up_page(layout: str, seed: int) -> tuple[str, str]:
     chance = random.Random(seed)
     title, *paragraphs = (sentence(f"{seed}/{n}", chance.randint(2, 60)) for n in range(chance.randint(4, 9)))
     others = (sentence(f"{seed}/other {n}", chance.randint(5, 25)) for n in range(9))
-    page = layout.format(*others, title=title, paragraphs="".join(f"<p>{text}" for text in paragraphs))
-    return f"<html><body>{page}</body></html>", "\n\n".join([title, *paragraphs])
+    marked = [f"<p>{text}" for text in paragraphs]
+    page = layout.format(
+        *others,
+        title=title,
+        paragraphs="".join(marked),
+        opening="".join(marked[:2]),
+        ending="".join(marked[2:]),
+        wrapped="".join(f"<div>{paragraph}</div>" for paragraph in marked),
+        thread="".join(f"<p>{sentence(f'{seed}/reply {n}', 30)}" for n in range(8)),
+    )
+    return f"<html><title>{title} | Site</title><body>{page}</body></html>", "\n\n".join([title, *paragraphs])
 
 
 def extracted(spark, pages: list[str], model: ChainCrf) -> list[str]:
@@ -99,6 +133,22 @@ def test_layouts_that_training_never_saw(spark, model, layout):
     assert np.mean(np.array(extracted(spark, pages, model)) == np.array(articles)) >= 0.95
 
 
+def test_a_lone_paragraph_is_not_joined_by_its_neighbours(spark, model):
+    article = sentence("alone", 80)
+    page = f"<body><div>{MENU}</div><div><p>{article}</div><div>{sentence('small print', 6)}</div>"
+    assert extracted(spark, [page], model) == [article]
+
+
+def test_any_tangle_of_tags_gives_some_of_its_own_blocks(spark, model):
+    # Deliberately broken markup, made up for the test.
+    chance = random.Random(1)
+    tags = "div form h1 h2 p td tr table title article main section a br body svg header".split()
+    pieces = [*(f"<{slash}{tag}>" for tag in tags for slash in ("", "/")), "<div class=sidebar>", *["x y.", "z"] * 9]
+    pages = ["".join(chance.choices(pieces, k=chance.randint(0, 30))) for _ in range(2_000)]
+    for page, text in zip(pages, extracted(spark, pages, model), strict=True):
+        assert set(text.split("\n\n")) <= {"", *(block.text for block in leaf_blocks(page))}
+
+
 def test_labelled_pages_overrule_the_prior(spark):
     layout = "<div><p>{}<p>{}<p>{}<p>{}</div><blockquote><h2>{title}</h2>{paragraphs}</blockquote><div><p>{}</div>"
     pages, articles = zip(*(made_up_page(layout, seed) for seed in range(100)))
