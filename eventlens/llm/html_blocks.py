@@ -208,7 +208,7 @@ class _BlockReader(HTMLParser):
             self._linked_chars += len(data.strip()) if self._open_tags["a"] else 0
             self._after_break = self._after_break and data.isspace()
         elif self._open_tags["title"] and not self._open_tags["svg"]:
-            self._title += " ".join(data.split())
+            self._title = self._title or " ".join(data.split())
 
     def close(self) -> None:
         # A page that is cut off inside a tag or a comment ends before it.
@@ -228,7 +228,8 @@ class _BlockReader(HTMLParser):
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            is_in_title = self._element.tag in _HEADINGS and text in self._title
+            # A title is the headline with the site's name before or after it.
+            is_in_title = self._title.startswith(text) or self._title.endswith(text)
             self.blocks.append(Block(text, self._linked_chars, self._element, is_in_title))
         self._pieces, self._linked_chars, self._after_break = [], 0, False
 

@@ -85,7 +85,9 @@ class Layout:
 
 def _headline(blocks: dict[int, Block]) -> int | None:
     """The longest heading that the page's title repeats or that is an ``h1``; of equals, the first ``h1``."""
-    headings = [at for at, block in blocks.items() if block.is_in_title or block.element.tag == "h1"]
+    headings = [
+        at for at, block in blocks.items() if block.element.tag == "h1" or (block.is_heading and block.is_in_title)
+    ]
     return max(headings, key=lambda at: (len(blocks[at].text), blocks[at].element.tag == "h1"), default=None)
 
 
