@@ -153,11 +153,25 @@ def replacing(spark: SparkSession, output: str, job: str) -> Iterator[None]:
     """Guard a block that overwrites ``output``: refuse a folder that holds anything but what ``job`` wrote there."""
     marker = f"{output}/_written_by_{job}"
     if visible_names(spark, output) and not exists(spark, marker):
-        raise FileExistsError(f"The folder {output} holds files that are not an earlier output of this job")
+        raise _foreign_files(output)
     yield
     write_note(spark, marker, job)
 
 
+def replace_snapshot(rows: DataFrame, output: str, job: str) -> None:
+    """Write the Parquet table ``output`` anew, refusing a folder that holds anything but ``job``'s last snapshot.
+
+    The files carry the job's name. Unlike a marker, that cannot be lost when a stream is stopped in mid-write.
+    """
+    if not all(name.startswith(f"{job}-") for name in visible_names(rows.sparkSession, output)):
+        raise _foreign_files(output)
+    rows.write.option("mapreduce.output.basename", job).parquet(output, mode="overwrite")
+
+
+def _foreign_files(output: str) -> FileExistsError:
+    return FileExistsError(f"The folder {output} holds files that are not an earlier output of this job")
+
+
 def require_shared(spark: SparkSession, path: str) -> None:
     """On a cluster, refuse a path that means each machine's own disk. A shared mount can be named with ``file://``."""
     is_cluster = not spark.sparkContext.master.startswith("local")

@@ -68,12 +68,12 @@ def heavy_users(
         ranked = counts.groupBy("user_id").agg(F.sum("events").alias("events")).orderBy(events.desc(), "user_id")
         overflow = F.when(~is_total & (F.count("user_id").over(kept) > counters), F.min(events).over(kept))
         reduced = ranked.limit(counters + 2).withColumn("events", events - F.coalesce(overflow, F.lit(0)))
-        (
+        heavy = (
             summary.leave(batch, reduced.where(events > 0))
             .select("user_id", events.alias("estimated_events"), F.max(events).over(kept).alias("total_events"))
             .where(~is_total & (F.col("estimated_events") >= (share - slack) * F.col("total_events")))
-            .write.parquet(output, mode="overwrite")
         )
+        folders.replace_snapshot(heavy, output, "heavy_users")
 
     users = with_body(messages, "user_id").select(json_text.as_string(F.col("body.user_id")).alias("user_id"))
     return runner.each_batch(users.where(~is_total), merge)

@@ -24,8 +24,8 @@ logger = logging.getLogger(__name__)
 
 
 def publish_totals(totals: DataFrame, output: str) -> None:
-    """Replace the one-row table ``output``, and log it."""
-    totals.write.parquet(output, mode="overwrite")
+    """Replace the one-row table ``output``, and log it. A folder that holds anything else is refused."""
+    folders.replace_snapshot(totals, output, "running_totals")
     if logger.isEnabledFor(logging.INFO):
         logger.info("Totals: %s", folders.read_folder(totals.sparkSession, output, TOTALS).first().asDict())
 

@@ -6,6 +6,7 @@ from dataclasses import replace
 from datetime import date, datetime, timezone
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from eventlens import schemas
 from eventlens.operators.events import flatten_window
@@ -182,6 +183,16 @@ def test_carts_wait_across_batches_until_they_are_decided(spark, lake, runner, o
     assert_same_rows(rows_of(_carried(spark, runner, batch=2), "user_id"), [("undecided",), (None,)])
 
 
+def test_snapshots_do_not_replace_another_table(spark, log, runner, output):
+    spark.range(3).write.parquet(output)
+    with pytest.raises(FileExistsError):
+        totals.publish_totals(frame(spark, totals.TOTALS, [(1, 1, 1.0)]), output)
+    log.add(log_rows(event()))
+    with pytest.raises(StreamingQueryException, match="not an earlier output"):
+        shoppers.heavy_users(log.stream, output, runner).awaitTermination()
+    assert_same_rows(rows_of(spark.read.parquet(output)), [(0,), (1,), (2,)])
+
+
 def test_heavy_users_stay_within_their_bounds_with_few_counters(spark, log, runner, output):
     rng, counters, share = random.Random(5), 19, 0.1
     users = ["early"] * 150 + [""] * 130 + [f"U{rng.randrange(200)}" for _ in range(790)] + ["late"] * 130
