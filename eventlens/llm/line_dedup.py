@@ -21,6 +21,9 @@ from eventlens.sources.folders import Store, scratch_tables
 
 _WHITE_SPACE = " \t\n\v\f\r"
 
+# A line that this many documents hold is boilerplate, however short. In fewer it may be a match by chance.
+COMMON_DOCS = 4
+
 
 @dataclass(frozen=True)
 class Unit:
@@ -35,21 +38,26 @@ LINES = Unit(cut="\n", glue="\n")
 SENTENCES = Unit(cut=r"(?=\n)|(?= )(?<=[.!?])|(?<=\n|[.!?] )", glue="")
 
 
-def dedup_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 50, unit: Unit = LINES) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame, min_lines: int = 1, min_chars: int = 50, unit: Unit = LINES, common_docs: int | None = COMMON_DOCS
+) -> DataFrame:
     """One row per input row: ``doc_id``, the ``text`` that is left, its ``n_chars`` and ``n_lines_deleted``.
 
     A run is deleted if it also starts earlier in the corpus and has at least ``min_lines`` lines and ``min_chars``
-    characters, line breaks and blank lines apart. Short lines thus go only as part of a longer copy.
+    characters, line breaks and blank lines apart. A run of common lines, each of which is in ``common_docs``
+    documents or more, needs no number of characters. With ``common_docs=None`` no line is common.
 
     Null and empty texts stay as they are. So do rows without an id, which have no place in the order. Rows with the
     same id and text are one document and get the same result; different texts under one id are ordered by hash.
     """
-    cleaned = _cleaned(docs, min_lines, min_chars, unit)
+    cleaned = _cleaned(docs, min_lines, min_chars, unit, common_docs)
     n_chars = F.coalesce(F.length("text"), F.lit(0)).cast("bigint").alias("n_chars")
     return cleaned.select("doc.doc_id", "text", n_chars, "n_lines_deleted")
 
 
-def drop_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 50, unit: Unit = LINES) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, min_lines: int = 1, min_chars: int = 50, unit: Unit = LINES, common_docs: int | None = COMMON_DOCS
+) -> DataFrame:
     """The documents with the texts of ``dedup_lines``, without those that it leaves nothing of.
 
     A column ``n_chars`` follows the texts that change.
@@ -58,27 +66,42 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 50
     changes = {"text": F.col("text")}
     if n_chars_type := dict(docs.dtypes).get("n_chars"):
         changes["n_chars"] = F.when(untouched, F.col("document.n_chars")).otherwise(F.length("text").cast(n_chars_type))
-    return unpack(_cleaned(docs, min_lines, min_chars, unit).where(untouched | _is_filled(F.col("text"))), **changes)
+    cleaned = _cleaned(docs, min_lines, min_chars, unit, common_docs)
+    return unpack(cleaned.where(untouched | _is_filled(F.col("text"))), **changes)
+
 
+def repeated_runs(docs: DataFrame, unit: Unit = LINES, common_docs: int | None = None) -> DataFrame:
+    """The maximal runs that also start earlier: ``doc``, ``first`` among its filled lines from 0, and ``n_lines``.
+
+    Their maximal parts whose lines are each in ``common_docs`` documents or more are listed too, with ``is_common``.
+    """
+    in_sequence, position = Window.partitionBy("start"), F.col("position")
+
+    def run_to(end: str, is_common: bool) -> Column:
+        is_tail = F.col(end).eqNullSafe(F.lag(end).over(in_sequence.orderBy(position)))
+        n_lines = F.when(~is_tail, F.col(end) - position).cast("int")
+        return F.struct(n_lines.alias("n_lines"), F.lit(is_common).alias("is_common"))
 
-def repeated_runs(docs: DataFrame, unit: Unit = LINES) -> DataFrame:
-    """The maximal runs that also start earlier: ``doc``, ``first`` among its filled lines from 0, and ``n_lines``."""
     with scratch_tables(docs.sparkSession, "line-dedup") as store:
-        sequences = _line_id_sequences(docs, unit, store)
-        repeats = sequences.join(longest_repeats(suffix_array(sequences.drop("doc", "line"), store), store), "position")
-        end = F.col("position") + F.col("length")
-        is_tail = end.eqNullSafe(F.lag(end).over(Window.partitionBy("start").orderBy("position")))
-        runs = repeats.withColumn("is_tail", is_tail).where("NOT is_tail")
-        return materialize(runs.selectExpr("doc", "line AS first", "CAST(length AS INT) AS n_lines"))
+        sequences = _line_id_sequences(docs, unit, common_docs, store)
+        suffixes = suffix_array(sequences.drop("doc", "line", "is_common"), store)
+        repeats = sequences.join(longest_repeats(suffixes, store), "position")
+        end = position + F.col("length")
+        next_rare = F.min(F.when(~F.col("is_common"), position)).over(in_sequence.orderBy(position.desc()))
+        ends = repeats.withColumns({"end": end, "common_end": F.least(end, next_rare)})
+        runs = ends.withColumn("runs", F.array(run_to("end", False), run_to("common_end", True)))
+        return materialize(runs.select("doc", F.col("line").alias("first"), F.inline("runs")).where("n_lines > 0"))
 
 
-def _line_id_sequences(docs: DataFrame, unit: Unit, store: Store) -> DataFrame:
+def _line_id_sequences(docs: DataFrame, unit: Unit, common_docs: int | None, store: Store) -> DataFrame:
     """The stretches of lines that occur more than once. No repeat can cross any other line, so those are left out."""
     digests = F.transform(F.filter(F.split("text", unit.cut), _is_filled), lambda line: F.unhex(F.md5(line)))
     documents = keyed_texts(docs.where(F.col("doc_id").isNotNull())).select("doc", digests.alias("digests"))
     lines = store(documents.distinct().select("doc", F.posexplode("digests").alias("line", "digest")))
-    frequent = lines.groupBy("digest").count().where("count > 1").sortWithinPartitions("digest")
-    line_ids = frequent.select("digest", F.monotonically_increasing_id().alias("symbol"))
+    is_common = F.lit(False) if common_docs is None else F.count_distinct("doc") >= common_docs
+    counts = lines.groupBy("digest").agg(F.count("*").alias("count"), is_common.alias("is_common"))
+    frequent = counts.where("count > 1").sortWithinPartitions("digest")
+    line_ids = frequent.select("digest", "is_common", F.monotonically_increasing_id().alias("symbol"))
     repeated = join_summary(lines, line_ids, "digest")
     in_order = repeated.drop("digest").repartitionByRange("doc").sortWithinPartitions("doc", "line")
     placed = in_order.withColumn("position", F.monotonically_increasing_id())
@@ -87,9 +110,9 @@ def _line_id_sequences(docs: DataFrame, unit: Unit, store: Store) -> DataFrame:
     return store(placed.withColumns(bounds))
 
 
-def _cleaned(docs: DataFrame, min_lines: int, min_chars: int, unit: Unit) -> DataFrame:
-    runs = repeated_runs(docs, unit).where(F.col("n_lines") >= min_lines)
-    by_document = runs.groupBy("doc").agg(F.collect_list(F.struct("first", "n_lines")).alias("runs"))
+def _cleaned(docs: DataFrame, min_lines: int, min_chars: int, unit: Unit, common_docs: int | None) -> DataFrame:
+    runs = repeated_runs(docs, unit, common_docs).where(F.col("n_lines") >= min_lines)
+    by_document = runs.groupBy("doc").agg(F.collect_list(F.struct("first", "n_lines", "is_common")).alias("runs"))
     text = F.col("document.text")
     as_it_is = F.struct(text.alias("text"), F.lit(0).cast("bigint").alias("n_lines_deleted"))
     rewritten = let(F.split(text, unit.cut), lambda lines: _without_runs(lines, F.col("runs"), min_chars, unit.glue))
@@ -101,11 +124,14 @@ def _without_runs(lines: Column, runs: Column, min_chars: int, glue: str) -> Col
     numbers = F.sequence(F.lit(0), F.size(lines) - 1)
 
     def covered(filled: Column) -> Column:
-        members = F.transform(runs, lambda run: F.slice(filled, run["first"] + 1, run["n_lines"]))
-        long_enough = F.filter(
-            members, lambda run: F.aggregate(run, F.lit(0), lambda chars, at: chars + F.length(lines[at])) >= min_chars
-        )
-        return F.flatten(F.transform(long_enough, lambda run: F.sequence(F.array_min(run), F.array_max(run))))
+        def members(run: Column) -> Column:
+            return F.slice(filled, run["first"] + 1, run["n_lines"])
+
+        def n_chars(run: Column) -> Column:
+            return F.aggregate(members(run), F.lit(0), lambda chars, at: chars + F.length(lines[at]))
+
+        doomed = F.transform(F.filter(runs, lambda run: run["is_common"] | (n_chars(run) >= min_chars)), members)
+        return F.flatten(F.transform(doomed, lambda run: F.sequence(F.array_min(run), F.array_max(run))))
 
     def outcome(kept: Column) -> Column:
         text = F.array_join(F.transform(kept, lambda at: lines[at]), glue)

@@ -26,7 +26,7 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the runs of lines, of 50 characters or more, that occur earlier in the corpus."""
+    """Every document without the runs of lines that occur earlier, unless they are both short and rare."""
     return dedup_lines(read_corpus_table(spark, tables_dir, "documents"))
 
 

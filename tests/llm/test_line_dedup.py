@@ -1,24 +1,27 @@
 import random
+from collections import Counter
 from os.path import commonprefix
 
 import pytest
 
 from eventlens.llm import suffix_array
-from eventlens.llm.line_dedup import LINES, SENTENCES, dedup_lines, drop_repeated_lines
+from eventlens.llm.line_dedup import COMMON_DOCS, LINES, SENTENCES, dedup_lines, drop_repeated_lines
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, id_text_pairs, odd_documents, prose, sentence, table
 
 
-def plain_dedup(texts: list[str], min_lines: int, min_chars: int) -> list[str]:
+def plain_dedup(texts: list[str], min_lines: int, min_chars: int, common_docs: int | None) -> list[str]:
     """Try every run of every text against all the runs that start before it."""
     seen, results = set(), []
+    holders = Counter(line for text in texts for line in set(text.split("\n")))
     for text in texts:
         lines, doomed = text.split("\n"), set()
         filled = [number for number, line in enumerate(lines) if line.strip()]
         for first in range(len(filled)):
             for last in range(first, len(filled)):
                 run = tuple(lines[number] for number in filled[first : last + 1])
-                if run in seen and len(run) >= min_lines and sum(map(len, run)) >= min_chars:
+                is_common = common_docs is not None and all(holders[line] >= common_docs for line in run)
+                if run in seen and len(run) >= min_lines and (is_common or sum(map(len, run)) >= min_chars):
                     doomed.update(range(filled[first], filled[last] + 1))
                 seen.add(run)
         results.append("\n".join(line for number, line in enumerate(lines) if number not in doomed))
@@ -51,21 +54,30 @@ def test_the_suffix_array_and_its_repeats_equal_plain_sorting(spark, store, monk
     assert dict(suffix_array.longest_repeats(built, store).collect()) == {at: n for at, n in longest.items() if n}
 
 
-@pytest.mark.parametrize("min_lines, min_chars", [(1, 50), (3, 0)])
-def test_later_copies_go_as_in_a_search_of_all_runs(spark, min_lines, min_chars):
+@pytest.mark.parametrize(
+    "min_lines, min_chars, common_docs", [(1, 50, None), (3, 0, None), (1, 50, COMMON_DOCS), (2, 150, 55)]
+)
+def test_later_copies_go_as_in_a_search_of_all_runs(spark, min_lines, min_chars, common_docs):
     chance = random.Random(min_lines)
     common = ["", "  ", "}", "short line", "a line of some thirty letters", sentence("long one"), sentence("long two")]
     texts = [
         "\n".join(chance.choice([*common, sentence(f"{doc}/{line}")]) for line in range(chance.randint(1, 8)))
         for doc in range(120)
     ]
-    expected = [
-        (number, kept, len(kept)) for number, kept in enumerate(plain_dedup(texts + texts[:9], min_lines, min_chars))
-    ]
-    found = dedup_lines(documents(spark, texts + texts[:9]), min_lines, min_chars)
+    plain = plain_dedup(texts + texts[:9], min_lines, min_chars, common_docs)
+    expected = [(number, kept, len(kept)) for number, kept in enumerate(plain)]
+    found = dedup_lines(documents(spark, texts + texts[:9]), min_lines, min_chars, common_docs=common_docs)
     assert_same_rows(found.select("doc_id", "text", "n_chars").collect(), expected)
 
 
+def test_a_short_line_goes_if_many_documents_hold_it(spark):
+    # "Thanks" is in two documents and "}" many times in one, so neither is boilerplate.
+    ends = ["\nThanks", "\nThanks", "\n}" * 9, ""]
+    texts = [f"{sentence(number)}\nShare this page{end}" for number, end in enumerate(ends)]
+    expected = [texts[0], *(text.replace("\nShare this page", "") for text in texts[1:])]
+    assert_same_rows(id_text_pairs(dedup_lines(documents(spark, texts))), list(enumerate(expected)))
+
+
 def test_documents_are_rewritten_and_emptied_ones_dropped(spark):
     first, second, own = sentence(1), sentence(2), sentence(3)
     texts = [f"{first}\nThanks\n{second}", f"{own}\n\n{first}\n\nThanks\n\nBye", "Thanks", f"\n{second}\n"]
