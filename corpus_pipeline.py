@@ -11,7 +11,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.llm.decontamination import drop_contaminated
-from eventlens.llm.line_dedup import drop_repeated_lines
+from eventlens.llm.line_dedup import SENTENCES, drop_repeated_lines
 from eventlens.llm.minhash import Similarity
 from eventlens.llm.mixing import draw_mixture
 from eventlens.llm.near_dedup import drop_near_duplicates
@@ -29,11 +29,13 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, and the documents that are nothing else.
+    """Delete later copies of runs of lines, then of passages inside lines, and the documents that are nothing else.
 
     Null and empty texts and rows without an id stay as they are. Repeated rows are one document and all stay.
     """
-    return drop_repeated_lines(docs)
+    by_lines = create_table(drop_repeated_lines(docs), scratch_folder(spark, "deduplicated-lines"))
+    # A short sentence that many documents use within their own prose is a turn of phrase, not a copied passage.
+    return drop_repeated_lines(by_lines, min_chars=150, unit=SENTENCES, common_docs=None)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
