@@ -12,6 +12,7 @@ import logging
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,24 +36,51 @@ class DomainClassifier:
     evidence: DataFrame
 
 
+def domain_sizes(labelled: DataFrame) -> dict[str, int]:
+    """The number of rows of each ``domain``. If no row has one, ``UNKNOWN_DOMAIN`` stands in."""
+    known = labelled.select(F.col("domain").cast("string")).where("domain IS NOT NULL")
+    sizes = dict(known.groupBy("domain").count().orderBy("domain").take(MAX_DOMAINS + 1))
+    if len(sizes) > MAX_DOMAINS:
+        raise ValueError(f"The labels name more than {MAX_DOMAINS} domains")
+    return sizes or {UNKNOWN_DOMAIN: 1}
+
+
+def example_quotas(sizes: Mapping[str, int], max_examples: int) -> dict[str, int]:
+    """Share out the examples equally. What a small domain cannot fill goes to the larger ones."""
+    quotas = {}
+    for domain in sorted(sizes, key=sizes.get):
+        quotas[domain] = min(sizes[domain], (max_examples - sum(quotas.values())) // (len(sizes) - len(quotas)))
+    return quotas
+
+
 def train_domain_classifier(
-    labelled: DataFrame, max_examples: int = 5_000, max_bytes: int = 32 * 2**20, max_words: int = 20_000
+    labelled: DataFrame,
+    max_examples: int = 5_000,
+    max_bytes: int = 32 * 2**20,
+    max_words: int = 20_000,
+    sizes: Mapping[str, int] | None = None,
 ) -> DomainClassifier:
     """Fit a classifier to a labelled table (``text``, ``domain``).
 
-    It learns from a uniform sample of at most ``max_examples`` distinct rows and ``max_bytes`` of text, and knows
-    their ``max_words`` most frequent words. Rows without a domain are ignored; if there are no others, every
-    document belongs to ``UNKNOWN_DOMAIN``.
+    The priors are the domains' shares of all its rows, or of ``sizes`` if it was drawn from a larger table. The words
+    are learnt from a sample of each domain, in all at most ``max_examples`` distinct rows and ``max_bytes`` of text.
+    It knows the ``max_words`` that are most frequent when every domain weighs the same.
+
+    Rows without a domain are ignored; if there are no others, every document belongs to ``UNKNOWN_DOMAIN``.
     """
     known = labelled.select(text_or_empty().alias("text"), F.col("domain").cast("string")).where("domain IS NOT NULL")
-    with cached(bounded_sample(known, "text", max_examples, max_bytes)) as examples:
-        sizes = dict(examples.groupBy("domain").count().orderBy("domain").take(MAX_DOMAINS + 1)) or {UNKNOWN_DOMAIN: 1}
-        if len(sizes) > MAX_DOMAINS:
-            raise ValueError(f"The labels name more than {MAX_DOMAINS} domains")
+    sizes = sizes or domain_sizes(known)
+    samples = [
+        bounded_sample(known.where(F.col("domain") == domain), "text", quota, max_bytes // len(sizes))
+        for domain, quota in example_quotas(sizes, max_examples).items()
+    ]
+    with cached(reduce(DataFrame.unionByName, samples)) as examples:
         columns = {domain: f"in_{number}" for number, domain in enumerate(sizes)}
         words = examples.select("domain", F.explode(_tokens()).alias("word")).where("word <> ''")
         counts = words.groupBy("word").agg(*(F.count_if(F.col("domain") == d).alias(c) for d, c in columns.items()))
-        counts = materialize(counts.orderBy(sum(map(F.col, columns.values())).desc(), "word").limit(max_words))
+        n_words = dict(words.groupBy("domain").count().collect())
+        frequency = sum(F.col(name) / n_words.get(domain, 1) for domain, name in columns.items())
+        counts = materialize(counts.orderBy(frequency.desc(), "word").limit(max_words))
     totals = counts.agg(*(F.sum(F.col(name) + 1).alias(name) for name in columns.values())).first()
     evidence = counts.withColumns({name: F.log((F.col(name) + 1) / totals[name]) for name in columns.values()})
     return DomainClassifier({domain: size / sum(sizes.values()) for domain, size in sizes.items()}, evidence)

@@ -1,6 +1,7 @@
 """The corpus operators with their production settings, as functions of a session and a folder of corpus tables."""
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from eventlens.llm.near_dedup import near_duplicate_groups
 from eventlens.llm.secret_scan import BASE_RULES, find_secrets
 from eventlens.llm.tables import read_corpus_table
 from eventlens.llm.toxicity import score_toxicity, train_toxicity
+from eventlens.session import materialize
 
 MAX_LABELLED_EXAMPLES = 5_000
 
@@ -41,12 +43,19 @@ def balanced_rates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     """Rates that keep the corpus's size and weigh each domain by the square root of its labelled share.
 
     The domains are the languages of the documents that are labelled as good. A document's own tags are not trusted.
+    The shares are counted over all of those documents; only the classifier's words come from a sample.
     """
     good = read_corpus_table(spark, tables_dir, "labels").where("quality = 1").select("doc_id")
-    drawn = good.orderBy(F.xxhash64("doc_id")).limit(MAX_LABELLED_EXAMPLES)
-    labelled = read_corpus_table(spark, tables_dir, "documents").join(F.broadcast(drawn), "doc_id", "left_semi")
-    classifier = mixing.train_domain_classifier(labelled.withColumnRenamed("lang", "domain"), MAX_LABELLED_EXAMPLES)
-    weights = {domain: math.sqrt(share) for domain, share in classifier.priors.items()}
+    texts = read_corpus_table(spark, tables_dir, "documents").select("doc_id", "text", F.col("lang").alias("domain"))
+    labelled = materialize(texts.drop("text").join(good, "doc_id", "left_semi"))
+    sizes = mixing.domain_sizes(labelled)
+    drawn = [
+        labelled.where(F.col("domain") == domain).orderBy(F.xxhash64("doc_id")).limit(quota)
+        for domain, quota in mixing.example_quotas(sizes, MAX_LABELLED_EXAMPLES).items()
+    ]
+    examples = texts.join(F.broadcast(reduce(DataFrame.unionByName, drawn)), ["doc_id", "domain"], "left_semi")
+    classifier = mixing.train_domain_classifier(materialize(examples), MAX_LABELLED_EXAMPLES, sizes=sizes)
+    weights = {domain: math.sqrt(size / sum(sizes.values())) for domain, size in sizes.items()}
     return mixing.fit_rates(mixing.domain_posteriors(docs, classifier), weights)
 
 

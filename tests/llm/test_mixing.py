@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlens.llm.mixing import UNKNOWN_DOMAIN, domain_posteriors, draw_mixture, fit_rates, train_domain_classifier
 from eventlens.llm.queries import mixture_rates
-from eventlens.llm.tables import read_corpus_table
+from eventlens.llm.tables import CORPUS_TABLES, read_corpus_table
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, id_text_pairs, odd_documents, table, words
 
@@ -65,6 +65,24 @@ def test_the_sample_documents_are_placed_in_their_languages(spark, tables):
     assert smallest.rate > 1 > largest.rate
 
 
+def test_targets_follow_all_good_labels_and_include_the_rarest_language(spark, tmp_path):
+    sizes = {"en": 40_000, "de": 10_000, "fi": 1}
+    texts = {lang: " ".join(words(lang, 5) * 10) for lang in sizes}
+    rows = [(doc_id, texts[lang], lang, "web", 0) for doc_id, lang in enumerate(Counter(sizes).elements())]
+    table(spark, rows, CORPUS_TABLES["documents"]).write.parquet(f"{tmp_path}/documents.parquet")
+    table(spark, [(row[0], 1, 0) for row in rows], CORPUS_TABLES["labels"]).write.parquet(f"{tmp_path}/labels.parquet")
+    posteriors = F.from_json("posteriors", "MAP<STRING, DOUBLE>")
+    drawn = mixture_rates(spark, str(tmp_path)).agg(*(F.avg(F.col("rate") * posteriors[lang]) for lang in sizes))
+    assert tuple(drawn.first()) == pytest.approx((200 / 301, 100 / 301, 1 / 301), abs=3e-4)
+
+
+def test_a_rare_domain_has_its_prior_and_its_words_in_a_small_sample(spark):
+    rows = [(f"the web page {number}", "web") for number in range(999)] + [("statute", "law")]
+    classifier = train_domain_classifier(table(spark, rows, LABELLED), max_examples=10, max_words=3)
+    assert classifier.priors == {"law": 0.001, "web": 0.999}
+    assert "statute" in {row.word for row in classifier.evidence.collect()}
+
+
 def test_odd_rows_without_labels(spark):
     docs, classifier = odd_documents(spark), train_domain_classifier(table(spark, [("text", None)], LABELLED))
     drawn = draw_mixture(docs, fit_rates(domain_posteriors(docs, classifier), {UNKNOWN_DOMAIN: 1}))
