@@ -7,6 +7,8 @@ Every word makes an n-gram of each order, so a row for each would be many times
 documents are dealt into segments, a segment's n-grams are counted before they leave it, and those that go to the same
 hash partition travel in one row as packed columns. A frequent n-gram thus weighs on its partition once per segment,
 and no table is broadcast or collected.
+
+An n-gram's key is its whole 64-bit hash. Among N distinct n-grams, one shares its count with a chance of N in 2**64.
 """
 
 import math
@@ -23,10 +25,6 @@ from eventlens.llm.frames import text_or_empty
 SEGMENT_BYTES = 5 * 2**20
 _ROW_BYTES = 16
 
-# An n-gram is known by its partition and this many more bits of its hash. Partitions grow in number with the corpus,
-# so at any size about one n-gram in a million shares its count with another.
-_FINGERPRINT_BITS = 40
-
 
 def score_documents(
     docs: DataFrame,
@@ -68,7 +66,7 @@ def score_documents(
     joined = ngrams.cogroup(count_table.repartition(n_partitions, "partition").groupBy("partition"))
     counts = joined.applyInArrow(_look_up, "segment BIGINT, partition BIGINT, counts BINARY")
     scores = segments.cogroup(counts.repartition(n_segments, "segment").groupBy("segment")).applyInArrow(
-        lambda segment, answers: _sum_scores(segment, answers, order, discount, n_partitions),
+        lambda segment, answers: _sum_scores(segment, answers, order, discount),
         "doc_id BIGINT, n_words BIGINT, n_backoffs BIGINT, log10_score DOUBLE",
     )
     return scores.withColumn("perplexity", F.pow(10, -F.try_divide("log10_score", "n_words")))
@@ -92,7 +90,7 @@ class _Ngrams:
     Order 0 is the empty n-gram. Every word ends it, so its count is the size of the corpus.
     """
 
-    def __init__(self, segment: pa.Table, order: int, n_partitions: int):
+    def __init__(self, segment: pa.Table, order: int):
         words = arrays.Words.of(segment["text"].combine_chunks(), arrays.NOT_SPACE)
         hashes, place = words.hashes(), arrays.ranges(np.ones(len(segment), int), words.counts)
         self.n_words = words.counts
@@ -100,23 +98,25 @@ class _Ngrams:
         ngram = np.zeros(len(hashes), np.uint64)
         for length in range(order + 1):
             self.ends.append(place >= length)
-            self.keys.append((ngram[self.ends[-1]] % np.uint64(n_partitions << _FINGERPRINT_BITS)).view(np.int64))
+            self.keys.append(ngram[self.ends[-1]])
             ngram = arrays.extend_hashes(np.roll(ngram, 1), hashes) if length < order else None
 
 
 def _explode(segment: pa.Table, order: int, n_partitions: int) -> pa.Table:
     """A segment's distinct n-grams and their counts, in a row for each hash partition."""
-    keys = np.concatenate(_Ngrams(segment, order, n_partitions).keys)
+    keys = np.concatenate(_Ngrams(segment, order).keys)
     keys.sort()
     firsts = arrays.run_starts(keys)
     keys, counts = keys[firsts], np.diff(firsts, append=len(keys))
-    starts = arrays.run_starts(keys >> _FINGERPRINT_BITS)
+    # Partitions are equal ranges of keys, so their answers laid end to end are in the order of the keys.
+    partitions = (keys >> np.uint64(32)).view(np.int64) * n_partitions >> 32
+    starts = arrays.run_starts(partitions)
     rows = list(map(slice, starts, [*starts[1:], len(keys)]))
     return pa.table(
         {
             "segment": pa.repeat(segment["segment"][0], len(rows)),
-            "partition": keys[starts] >> _FINGERPRINT_BITS,
-            "keys": pa.array([_pack(np.diff(keys[row], prepend=0)) for row in rows], pa.binary()),
+            "partition": partitions[starts],
+            "keys": pa.array([_pack_keys(keys[row]) for row in rows], pa.binary()),
             "counts": pa.array([_pack(counts[row]) for row in rows], pa.binary()),
         }
     )
@@ -124,25 +124,25 @@ def _explode(segment: pa.Table, order: int, n_partitions: int) -> pa.Table:
 
 def _add_up(partition: pa.Table, own_occurrence: int) -> pa.Table:
     """One partition of the count table. Counts of zero are left out."""
-    keys = np.concatenate([_unpack(gaps).cumsum() for gaps in partition["keys"]])
+    keys = np.concatenate([_unpack_keys(gaps) for gaps in partition["keys"]])
     by_key = np.argsort(keys)
     keys, counts = keys[by_key], np.concatenate([_unpack(counts) for counts in partition["counts"]])[by_key]
     firsts = arrays.run_starts(keys)
     totals = np.add.reduceat(counts, firsts) - own_occurrence
-    packed = {"keys": [_pack(np.diff(keys[firsts[totals > 0]], prepend=0))], "counts": [_pack(totals[totals > 0])]}
+    packed = {"keys": [_pack_keys(keys[firsts[totals > 0]])], "counts": [_pack(totals[totals > 0])]}
     return pa.table({"partition": partition["partition"][:1], **packed})
 
 
 def _look_up(ngrams: pa.Table, count_table: pa.Table) -> pa.Table:
     """The join within one hash partition: the corpus's count for each key of each row, in the same order."""
-    known = _concatenate(count_table["keys"]).cumsum()
+    known = _concatenate(count_table["keys"]).view(np.uint64).cumsum()
     totals = np.append(_concatenate(count_table["counts"]), 0)
-    answers = [_pack(totals[arrays.find(known, _unpack(gaps).cumsum())]) for gaps in ngrams["keys"]]
+    answers = [_pack(totals[arrays.find(known, _unpack_keys(gaps))]) for gaps in ngrams["keys"]]
     return ngrams.select(["segment", "partition"]).append_column("counts", pa.array(answers, pa.binary()))
 
 
-def _sum_scores(segment: pa.Table, answers: pa.Table, order: int, discount: float, n_partitions: int) -> pa.Table:
-    ngrams = _Ngrams(segment, order, n_partitions)
+def _sum_scores(segment: pa.Table, answers: pa.Table, order: int, discount: float) -> pa.Table:
+    ngrams = _Ngrams(segment, order)
     asked, answered = arrays.distinct(np.concatenate(ngrams.keys)), _concatenate(answers.sort_by("partition")["counts"])
     n_all = int(ngrams.n_words.sum())
     context = np.full(n_all, answered[0] if n_all else 0)
@@ -175,5 +175,14 @@ def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
     return np.frombuffer(planes.T.tobytes(), "<i8")
 
 
+def _pack_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys as the gaps between them, which are smaller numbers."""
+    return _pack(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _unpack_keys(gaps: pa.BinaryScalar) -> np.ndarray:
+    return _unpack(gaps).view(np.uint64).cumsum()
+
+
 def _concatenate(column: pa.ChunkedArray) -> np.ndarray:
     return np.concatenate([np.zeros(0, np.int64), *map(_unpack, column)])

@@ -45,6 +45,12 @@ def test_a_worked_example_against_a_reference_corpus(spark):
     assert scored.log10_score == pytest.approx(math.log10(math.prod(by_word)))
 
 
+def test_words_whose_hashes_end_alike_keep_their_own_counts(spark):
+    # Made up for the test: the hashes of the first two words agree in their lowest 43 bits.
+    rows = [(0, "w3746870"), (1, "w5022306"), (2, "other words")]
+    assert_same_rows(score_documents(documents(spark, rows)).collect(), plain_scores(rows, 3))
+
+
 @pytest.mark.parametrize("order", [1, 5])
 def test_odd_rows_in_many_segments(spark, order):
     scored = score_documents(odd_documents(spark), order=order, segment_bytes=20_000)
