@@ -32,7 +32,7 @@ _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa
 class Rule:
     """One kind of secret. Every match of ``pattern`` must begin with one of the ``keywords``, as the prefilter sees it.
 
-    The secret is the pattern's group ``secret``, or else the whole match. It counts if ``accepts`` says so.
+    A span is a whole match. It counts if ``accepts`` takes the pattern's group ``secret``, or else the whole match.
     """
 
     kind: str
@@ -132,7 +132,7 @@ class _Scanner:
                     resume_at[number] = match.end()
                     secret = match.re.groupindex.get("secret", 0)
                     if self.rules[number].accepts(match[secret]):
-                        found.append((match.start(secret), number, match.end(secret)))
+                        found.append((match.start(), number, match.end()))
         return [(self.rules[number].kind, start, end) for start, number, end in sorted(found)]
 
 

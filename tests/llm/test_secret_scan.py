@@ -19,7 +19,7 @@ PLAIN_RULES = [("assign", ASSIGNMENT, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("h
 def plain_scan(text: str | None) -> list[tuple]:
     """Run every pattern over the whole text."""
     spans = [
-        (kind, *match.span(1))
+        (kind, *match.span())
         for kind, pattern, least in PLAIN_RULES
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -42,6 +42,12 @@ def test_the_prefilter_loses_nothing(spark):
     assert {secret.kind for secrets in found.values() for secret in secrets} == {"assign", "access", "hex"}
 
 
+def test_an_assignment_spans_its_keyword_but_is_judged_by_its_value(spark):
+    texts = [f'é Token": "{"0f" * 12}"', "password = short"]
+    found = dict(find_secrets(documents(spark, texts)).collect())
+    assert found == {0: [("assign", 2, 35), ("hex", 11, 35)], 1: []}
+
+
 def test_only_a_right_checksum_makes_a_secret(spark):
     base62 = string.digits + string.ascii_uppercase + string.ascii_lowercase
     body = "MadeUpForThisTest".ljust(30, "x")
