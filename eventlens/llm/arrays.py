@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 
 CHUNK_BYTES = 2 * 2**20
 
@@ -78,6 +79,17 @@ def list_array(counts: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArra
     return pa.ListArray.from_arrays(pa.array(offsets_of(counts), pa.int32()), values)
 
 
+def pack(numbers: np.ndarray, width: int = 8) -> bytes:
+    """Compress numbers of ``width`` bytes plane by plane, which leaves almost nothing of their leading zeros."""
+    planes = np.ascontiguousarray(numbers.astype(f"<i{width}").view(np.uint8).reshape(-1, width).T)
+    return zstandard.compress(planes.tobytes(), 1)
+
+
+def unpack(packed: pa.BinaryScalar, width: int = 8) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8).reshape(width, -1)
+    return np.stack(planes, axis=1).reshape(-1).view(f"<i{width}")
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     digests = map(xxhash.xxh3_64_intdigest, strings.cast(pa.binary()).to_numpy(zero_copy_only=False))
     return np.fromiter(digests, np.uint64, len(strings))

@@ -3,6 +3,9 @@
 The index is a table of postings, partitioned by document into segments of a few megabytes of text. However frequent
 a term is, none of its lists is longer than a segment, and a search runs on every segment independently.
 
+Most lists hold a single position, and a row for each would cost more to write than the corpus does to invert. So a
+segment's lists share one row, which also lets a search read them where they lie, without a shuffle.
+
 Words are the runs of letters, digits and non-ASCII characters, with A to Z lower-cased.
 """
 
@@ -13,7 +16,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,26 +27,24 @@ SEGMENT_BYTES = 4 * 2**20
 BLOCK_WORDS = 1_000_000
 _CANDIDATES_AT_ONCE = 2_000_000
 
-# Positions count words from the start of the segment, and a list holds the gaps between them. Under the empty term,
-# which is no word, are the positions at which the segment's documents end, and their keys.
-POSTINGS = f"segment BIGINT, term STRING, gaps ARRAY<INT>, docs ARRAY<{DOCUMENT_KEY}>"
-_DOCUMENT_ENDS = ""
+# A segment's documents and their lengths; its terms, the size of each one's list, and the lists laid end to end.
+# Positions count words from the start of the segment, and a list holds the gaps between them.
+POSTINGS = f"docs ARRAY<{DOCUMENT_KEY}>, n_words ARRAY<BIGINT>, terms BINARY, sizes BINARY, gaps BINARY"
+_BETWEEN_TERMS = b" "
 
 
 def build_postings(docs: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> DataFrame:
     """The ``POSTINGS`` of every word of every row, without a shuffle. Write them to a table before searching."""
 
     def invert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, chunk in enumerate(arrays.chunks(batches, max_bytes=segment_bytes)):
-            yield _segment_postings(TaskContext.get().partitionId() * 2**32 + number, chunk)
+        return map(_segment_postings, arrays.chunks(batches, max_bytes=segment_bytes))
 
     return keyed_texts(docs).mapInArrow(invert, POSTINGS)
 
 
 def indexed_documents(index: DataFrame) -> DataFrame:
     """One row for each row that was indexed: ``doc`` and ``n_words``."""
-    listed = index.where(F.col("term") == _DOCUMENT_ENDS).select(F.inline(F.arrays_zip("docs", "gaps")))
-    return listed.select(F.col("docs").alias("doc"), F.col("gaps").cast("bigint").alias("n_words"))
+    return index.select(F.inline(F.arrays_zip("docs", "n_words"))).withColumnRenamed("docs", "doc")
 
 
 def terms_of(text: Column) -> Column:
@@ -63,7 +64,7 @@ def search(index: DataFrame, phrases: DataFrame, slop: int = 0, block_words: int
     A phrase matches at a word from which its terms follow in order within one document, with at most ``slop`` other
     words among them. The match ends as early as it can. Phrases without terms match nothing.
 
-    Phrases are broadcast in blocks of about ``block_words`` words, and each block reads the lists of its own terms.
+    Phrases are broadcast in blocks of about ``block_words`` words, and each block uses the lists of its own terms.
     """
     phrases = phrases.select("item_id", "terms").where(F.size("terms") > 0).distinct()
     n_blocks = math.ceil((phrases.agg(F.sum(F.size("terms"))).first()[0] or 1) / block_words)
@@ -72,59 +73,63 @@ def search(index: DataFrame, phrases: DataFrame, slop: int = 0, block_words: int
     return reduce(DataFrame.unionByName, matches)
 
 
-def _segment_postings(segment: int, chunk: pa.RecordBatch) -> pa.RecordBatch:
+def _segment_postings(chunk: pa.RecordBatch) -> pa.RecordBatch:
     words = arrays.Words.of(chunk["text"], arrays.ALPHANUMERIC)
     n_terms = len(words.vocabulary)
     frequencies = np.bincount(words.codes, minlength=n_terms)
     positions = np.sort(words.codes.astype(np.int64) << 32 | np.arange(len(words.codes))).astype(np.int32)
     gaps, heads = np.diff(positions, prepend=0), arrays.offsets_of(frequencies)[:-1]
     gaps[heads] = positions[heads]
+    (terms,) = pc.binary_join(arrays.list_array([n_terms], words.vocabulary), _BETWEEN_TERMS)
     return pa.record_batch(
         {
-            "segment": np.full(n_terms + 1, segment),
-            "term": pa.concat_arrays([pa.array([_DOCUMENT_ENDS]), words.vocabulary.cast(pa.string())]),
-            "gaps": arrays.list_array(np.append(len(chunk), frequencies), np.append(words.counts, gaps).astype("i4")),
-            "docs": arrays.list_array(np.append(len(chunk), np.zeros(n_terms, int)), chunk["doc"]),
+            "docs": arrays.list_array([len(chunk)], chunk["doc"]),
+            "n_words": arrays.list_array([len(chunk)], words.counts),
+            "terms": [zstandard.compress(terms.as_py(), 1)],
+            "sizes": [arrays.pack(frequencies, width=4)],
+            "gaps": [arrays.pack(gaps, width=4)],
         }
     )
 
 
 def _search_block(index: DataFrame, phrases: DataFrame, slop: int) -> DataFrame:
-    spark = index.sparkSession
     block = phrases.toArrow()
     terms = block["terms"].combine_chunks()
-    coded = terms.flatten().dictionary_encode()
-    shipped = spark.sparkContext.broadcast((block["item_id"], pc.list_value_length(terms).to_numpy(), coded))
-    wanted = spark.createDataFrame(pa.table({"term": [_DOCUMENT_ENDS, *coded.dictionary.to_pylist()]}))
+    shipped = index.sparkSession.sparkContext.broadcast(
+        (block["item_id"].combine_chunks(), pc.list_value_length(terms).to_numpy(), terms.flatten().dictionary_encode())
+    )
 
-    def match_in_segment(postings: pa.Table) -> pa.Table:
+    def match_in_segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         item_ids, lengths, words = shipped.value
-        segment = _Segment(postings)
-        phrase, start, end = segment.matches(lengths, words, slop)
-        document = np.searchsorted(segment.document_ends, start, "right")
-        origin = np.append(0, segment.document_ends)[document]
-        matches = {"doc": segment.docs.take(document), "item_id": item_ids.take(phrase)}
-        matches = pa.table({**matches, "start": start - origin, "end": end - origin})
-        return matches.filter(end <= segment.document_ends[document])
+        for postings in (row for batch in batches for row in batch.to_struct_array()):
+            segment = _Segment(postings, words.dictionary)
+            phrase, start, end = segment.matches(lengths, words, slop)
+            document = np.searchsorted(segment.document_ends, start, "right")
+            origin = np.append(0, segment.document_ends)[document]
+            matches = {"doc": segment.docs.take(document), "item_id": item_ids.take(phrase)}
+            matches = pa.record_batch({**matches, "start": start - origin, "end": end - origin})
+            yield matches.filter(end <= segment.document_ends[document])
 
     item_type = phrases.schema["item_id"].dataType.simpleString()
-    segments = index.join(F.broadcast(wanted), "term", "left_semi").groupBy("segment")
-    return segments.applyInArrow(match_in_segment, f"doc {DOCUMENT_KEY}, item_id {item_type}, start BIGINT, end BIGINT")
+    return index.mapInArrow(match_in_segments, f"doc {DOCUMENT_KEY}, item_id {item_type}, start BIGINT, end BIGINT")
 
 
 class _Segment:
     """Some lists of one segment. A posting is one sorted number: its list in the high half, its position in the low."""
 
-    def __init__(self, postings: pa.Table):
-        self.terms, gaps = postings["term"].combine_chunks(), postings["gaps"].combine_chunks()
-        self.sizes = pc.list_value_length(gaps).to_numpy()
+    def __init__(self, postings: pa.StructScalar, wanted: pa.StringArray):
+        sizes = arrays.unpack(postings["sizes"], width=4)
+        terms = pc.split_pattern(pa.array([zstandard.decompress(postings["terms"].as_py())]), _BETWEEN_TERMS)
+        terms = terms.flatten()[: len(sizes)]
+        lists = np.flatnonzero(pc.is_in(terms, wanted.cast(pa.binary())).to_numpy(zero_copy_only=False))
+        self.terms, self.sizes = terms.take(lists).cast(pa.string()), sizes[lists]
         self.heads = arrays.offsets_of(self.sizes)
-        running = arrays.offsets_of(gaps.flatten().to_numpy())
+        gaps = arrays.unpack(postings["gaps"], width=4)[arrays.ranges(arrays.offsets_of(sizes)[lists], self.sizes)]
+        running = arrays.offsets_of(gaps)
         self.positions = running[1:] - np.repeat(running[self.heads[:-1]], self.sizes)
         self.postings = np.append(arrays.owners(self.sizes) * 2**32 + self.positions, 2**62)
-        directory = self.terms.index(_DOCUMENT_ENDS).as_py()
-        self.docs = postings["docs"][directory].values
-        self.document_ends = self.positions[self.heads[directory] : self.heads[directory + 1]]
+        self.docs = postings["docs"].values
+        self.document_ends = np.cumsum(postings["n_words"].values.to_numpy())
 
     def matches(self, lengths: np.ndarray, words: pa.DictionaryArray, slop: int) -> np.ndarray:
         """Rows of phrase numbers, starts and ends, for phrases of these lengths whose words are laid end to end."""

@@ -66,6 +66,15 @@ def test_search_among_frequent_terms_in_many_segments_and_blocks(spark, store, s
     assert_same_rows(matches.select("doc.doc_id", "item_id", "start", "end").collect(), expected)
 
 
+def test_many_rare_terms_make_few_rows_and_are_searched_without_a_shuffle(spark, store):
+    texts = [" ".join(f"w{doc}x{word}" for word in range(2_000)) for doc in range(5)] + ["?!"]
+    index = store(build_postings(documents(spark, texts), segment_bytes=1))
+    assert index.count() == len(texts)
+    matches = search(index, table(spark, [(7, ["w3x1998", "w3x1999"])], "item_id BIGINT, terms ARRAY<STRING>"))
+    assert matches.select("doc.doc_id", "item_id", "start", "end").collect() == [(3, 7, 1998, 2000)]
+    assert "Exchange" not in matches._jdf.queryExecution().executedPlan().toString()
+
+
 def test_spans_short_items_and_proximity(spark):
     docs = documents(spark, ["x RED, green-blue y z cat", "red very green blue", "red green", "blue"])
     benchmark = table(spark, [(9, "Red green blue"), (10, "cat"), (None, "y"), (11, None), (12, "?!")], BENCHMARK)
