@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from eventlens.operators.ordered import Timeline, with_running
 from eventlens.operators.shoppers import INTEREST, attributable
+from eventlens.operators.sizing import task_count
 from eventlens.session import materialize
 
 # The shelf that holds all products. It stands for the taste of the crowd, which every user shares a little.
@@ -22,12 +23,14 @@ def recommend_products(events: DataFrame, count: int = 10, crowd_weight: float =
     The crowd's taste counts as much as ``crowd_weight`` products of the user's own.
     """
     known = attributable(events)
-    met = materialize(known.select(*INTEREST).distinct())
+    met = materialize(known.select(*INTEREST).repartition(task_count(known), *INTEREST).distinct())
     shelves = materialize(_shelves(known, met))
     # From here on all work is per user, on at most a row per product and shelf, so one shuffle serves it all.
+    # Spark skips the second one unless the shelves are too large to broadcast.
+    tasks = task_count(met, copies=2)
     tastes = (
         met.join(shelves.select("product_id", "shelf", "place"), "product_id")
-        .repartition("user_id")
+        .repartition(tasks, "user_id")
         .groupBy("user_id", "shelf")
         .agg(F.count("*").alias("met"), F.collect_list("place").alias("met_places"))
         .withColumn("met_in_all", F.max("met").over(Window.partitionBy("user_id")))
@@ -40,6 +43,7 @@ def recommend_products(events: DataFrame, count: int = 10, crowd_weight: float =
     return (
         tastes.withColumn("place", F.explode(unmet_places))
         .join(shelves, ["shelf", "place"])
+        .repartition(tasks, "user_id")
         .groupBy(*INTEREST)
         .agg(F.max(score).alias("score"))
         .select("user_id", F.row_number().over(ranking).alias("slot"), "product_id", "score")
