@@ -10,6 +10,7 @@ from eventlens.functions.labels import is_series, label_set, label_text
 from eventlens.functions.numbers import is_finite
 from eventlens.functions.times import MINUTE, ceil_to, floor_time, floor_to, micros, seconds_between
 from eventlens.operators.ordered import Timeline, with_previous
+from eventlens.operators.sizing import task_count
 
 SERIES = ["service", "pod", "metric_name", "labels"]
 LOOKBACK_SECONDS = 5 * MINUTE
@@ -42,11 +43,7 @@ def with_label_text(series: DataFrame) -> DataFrame:
 
 def finite_points(samples: DataFrame) -> DataFrame:
     """One value per series and instant: the largest finite one."""
-    return (
-        with_label_set(samples.where(is_finite("sample_value")))
-        .groupBy(*SERIES, "sampled_at")
-        .agg(F.max("sample_value").alias("sample_value"))
-    )
+    return _points_by_window(samples, MINUTE).drop("window_start")
 
 
 def increments(samples: DataFrame) -> DataFrame:
@@ -175,7 +172,7 @@ def bucket_quantile(buckets: DataFrame, keys: Sequence[str], count: str, q: floa
 
 def downsample(samples: DataFrame, window_seconds: int = MINUTE) -> DataFrame:
     """Count, extremes and closing value of each series' ``finite_points`` per window."""
-    windows = finite_points(samples).groupBy(*SERIES, floor_time("sampled_at", window_seconds).alias("window_start"))
+    windows = _points_by_window(samples, window_seconds).groupBy(*SERIES, "window_start")
     return windows.agg(
         F.count("*").alias("sample_count"),
         F.min("sample_value").alias("min_value"),
@@ -184,6 +181,17 @@ def downsample(samples: DataFrame, window_seconds: int = MINUTE) -> DataFrame:
     )
 
 
+def _points_by_window(samples: DataFrame, window_seconds: int) -> DataFrame:
+    """``finite_points`` with their ``window_start``, in tasks of bounded size that hold whole windows of a series."""
+    return (
+        with_label_set(samples.where(is_finite("sample_value")))
+        .withColumn("window_start", floor_time("sampled_at", window_seconds))
+        .repartition(task_count(samples), *SERIES, "window_start")
+        .groupBy(*SERIES, "window_start", "sampled_at")
+        .agg(F.max("sample_value").alias("sample_value"))
+    )
+
+
 def _increment(before: Column) -> Column:
     """A counter's growth since the value ``before``. After a reset it has counted up from zero."""
     value = F.col("sample_value")

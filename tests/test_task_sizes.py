@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from eventlens.learning.recommendations import recommend_products
-from eventlens.operators import sizing
+from eventlens.operators import series, sizing
 from eventlens.session import materialize
 from tests.usage import most_rows_in_a_task
 
@@ -31,3 +31,16 @@ def lake(spark) -> DataFrame:
 
 def test_recommendations(spark, lake):
     assert most_rows_in_a_task(spark, lambda: recommend_products(lake).collect()) < 2 * ROWS_PER_TASK
+
+
+@pytest.mark.parametrize("operator", [series.finite_points, series.downsample])
+def test_samples_of_one_long_series(spark, operator):
+    samples = spark.range(30_000).selectExpr(
+        "'shop' AS service",
+        "'pod' AS pod",
+        "'lag' AS metric_name",
+        "map('topic', 'events') AS label_map",
+        "timestamp_seconds(5 * id) AS sampled_at",
+        "double(id) AS sample_value",
+    )
+    assert most_rows_in_a_task(spark, lambda: operator(materialize(samples)).collect()) < 2 * ROWS_PER_TASK
