@@ -9,6 +9,7 @@ from eventlens.functions import shop
 from eventlens.functions.numbers import sum_or_zero
 from eventlens.functions.times import HOUR, MINUTE, floor_time, shift, time_steps, utc_date
 from eventlens.operators.events import enrich_events, filter_events
+from eventlens.operators.sizing import task_count
 
 ACTIVITY_SECONDS = 10 * MINUTE
 
@@ -127,14 +128,28 @@ def activity_rollup(events: DataFrame) -> DataFrame:
     """
     levels = ("event_date", "category", "event_type")
     depth = (len(levels) - F.bit_count(F.grouping_id())).alias("depth")
-    sums = (F.sum(name).alias(name) for name in ("event_count", "revenue"))
+    sums = [F.sum(name).alias(name) for name in ("event_count", "revenue")]
+    users_at = [f"users_at_{size}" for size in range(len(levels) + 1)]
+    tasks = task_count(events)
+
+    def is_first_of_user(size: int) -> Column:
+        """A user counts once in each group, by their first row in it, so users can be added up like events."""
+        group = F.struct("user_id", *levels[:size])
+        previous = F.lag(group).over(Window.partitionBy("user_id").orderBy(*levels))
+        return F.isnotnull("user_id") & ~group.eqNullSafe(previous)
+
     return (
         events.withColumn("event_date", utc_date("event_time"))
+        .repartition(tasks, *levels, "user_id")
         .groupBy(*levels, "user_id")
         .agg(shop.event_count(), shop.revenue())
+        .repartition(tasks, "user_id")
+        .withColumns({name: is_first_of_user(size) for size, name in enumerate(users_at)})
+        .groupBy(*levels)
+        .agg(*sums, *(F.count_if(name).alias(name) for name in users_at))
         .rollup(*levels)
-        .agg(depth, *sums, F.count_distinct("user_id").alias("user_count"))
-        .select("depth", *levels, "event_count", "user_count", "revenue")
+        .agg(depth, *sums, F.array(*map(F.sum, users_at)).alias("users"))
+        .select("depth", *levels, "event_count", F.get("users", "depth").alias("user_count"), "revenue")
     )
 
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from eventlens.learning.recommendations import recommend_products
-from eventlens.operators import series, sizing
+from eventlens.operators import reports, series, sizing
 from eventlens.session import materialize
 from tests.usage import most_rows_in_a_task
 
@@ -44,3 +44,7 @@ def test_samples_of_one_long_series(spark, operator):
         "double(id) AS sample_value",
     )
     assert most_rows_in_a_task(spark, lambda: operator(materialize(samples)).collect()) < 2 * ROWS_PER_TASK
+
+
+def test_activity_rollup(spark, lake):
+    assert most_rows_in_a_task(spark, lambda: reports.activity_rollup(lake).collect()) < 2 * ROWS_PER_TASK
