@@ -18,7 +18,7 @@ from eventlens.llm.near_dedup import drop_near_duplicates
 from eventlens.llm.queries import balanced_rates
 from eventlens.llm.tables import read_corpus_table
 from eventlens.llm.toxicity import drop_toxic, train_toxicity
-from eventlens.session import scratch_folder, session_builder
+from eventlens.session import releasing_shuffles, scratch_folder, session_builder
 from eventlens.sources.folders import create_table, require_new
 
 
@@ -33,7 +33,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null and empty texts and rows without an id stay as they are. Repeated rows are one document and all stay.
     """
-    by_lines = create_table(drop_repeated_lines(docs), scratch_folder(spark, "deduplicated-lines"))
+    with releasing_shuffles(spark):
+        by_lines = create_table(drop_repeated_lines(docs), scratch_folder(spark, "deduplicated-lines"), "zstd")
     # A short sentence that many documents use within their own prose is a turn of phrase, not a copied passage.
     return drop_repeated_lines(by_lines, min_chars=150, unit=SENTENCES, common_docs=None)
 
@@ -67,7 +68,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "corpus-pipeline")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = create_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        kept = stage(spark, docs, sf_dir)
+        with releasing_shuffles(spark):
+            docs = create_table(kept, f"{folder}/{name}")
     return docs
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from eventlens.llm.frames import attach, keyed_texts, let, unpack
 from eventlens.llm.suffix_array import longest_repeats, suffix_array
 from eventlens.operators.joins import join_summary
-from eventlens.session import materialize
+from eventlens.session import materialize, releasing_shuffles
 from eventlens.sources.folders import Store, scratch_tables
 
 _WHITE_SPACE = " \t\n\v\f\r"
@@ -82,7 +82,7 @@ def repeated_runs(docs: DataFrame, unit: Unit = LINES, common_docs: int | None =
         n_lines = F.when(~is_tail, F.col(end) - position).cast("int")
         return F.struct(n_lines.alias("n_lines"), F.lit(is_common).alias("is_common"))
 
-    with scratch_tables(docs.sparkSession, "line-dedup") as store:
+    with releasing_shuffles(docs.sparkSession), scratch_tables(docs.sparkSession, "line-dedup", "zstd") as store:
         sequences = _line_id_sequences(docs, unit, common_docs, store)
         suffixes = suffix_array(sequences.drop("doc", "line", "is_common"), store)
         repeats = sequences.join(longest_repeats(suffixes, store), "position")

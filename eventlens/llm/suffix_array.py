@@ -26,7 +26,7 @@ def suffix_array(sequences: DataFrame, store: Store) -> DataFrame:
     Equal suffixes are ordered by position.
     """
     ordered = _doubled_prefixes(sequences, store).orderBy("path", "position")
-    return store(_with_common_prefixes(_with_rank(ordered, store), sequences))
+    return store(_with_common_prefixes(_with_rank(ordered, store), sequences, store))
 
 
 def _doubled_prefixes(sequences: DataFrame, store: Store) -> DataFrame:
@@ -65,7 +65,7 @@ def _with_rank(ordered: DataFrame, store: Store) -> DataFrame:
     return ranked.drop("slot", "part", "base")
 
 
-def _with_common_prefixes(ranked: DataFrame, sequences: DataFrame) -> DataFrame:
+def _with_common_prefixes(ranked: DataFrame, sequences: DataFrame, store: Store) -> DataFrame:
     """The permuted LCP method (Kärkkäinen, Manzini and Puglisi, 2009).
 
     The paths of two neighbours place their common prefix between two powers of two. Symbols are compared within
@@ -83,6 +83,8 @@ def _with_common_prefixes(ranked: DataFrame, sequences: DataFrame) -> DataFrame:
             "at_most": F.least(reach - 1, F.col("remaining"), F.col("previous.remaining")),
         }
     )
+    # The pairs are read twice. Saved without the paths, they spare those a second shuffle.
+    pairs = store(pairs.drop("path", "stop", "remaining").withColumn("previous", F.col("previous").dropFields("path")))
     irreducible = pairs.where("at_least < at_most AND (before = previous.before) IS NOT TRUE")
     probes = irreducible.selectExpr("*", "explode(sequence(at_least, at_most - 1)) AS step")
     probes = probes.selectExpr("position", "at_most", "step", "position + step AS a", "previous.position + step AS b")

@@ -48,10 +48,10 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def create_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as a new Parquet table, and return them as read back."""
+def create_table(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    """Write ``rows`` as a new Parquet table, by default with the session's codec, and return them as read back."""
     require_new(rows.sparkSession, path)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -114,14 +114,14 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
+def scratch_tables(spark: SparkSession, purpose: str, compression: str | None = None) -> Iterator[Store]:
     """Gives a function that writes a DataFrame to the shared folder and reads it back.
 
     The tables outlive any executor and are removed when the block ends, so a result must be saved before that.
     """
     numbers = itertools.count()
     with temporary_folder(spark, purpose) as folder:
-        yield lambda rows: create_table(rows, f"{folder}/{next(numbers)}")
+        yield lambda rows: create_table(rows, f"{folder}/{next(numbers)}", compression)
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:

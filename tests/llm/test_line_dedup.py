@@ -5,9 +5,10 @@ from os.path import commonprefix
 import pytest
 
 from eventlens.llm import suffix_array
-from eventlens.llm.line_dedup import COMMON_DOCS, LINES, SENTENCES, dedup_lines, drop_repeated_lines
+from eventlens.llm.line_dedup import COMMON_DOCS, LINES, SENTENCES, dedup_lines, drop_repeated_lines, repeated_runs
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, id_text_pairs, odd_documents, prose, sentence, table
+from tests.usage import shuffle_bytes_left
 
 
 def plain_dedup(texts: list[str], min_lines: int, min_chars: int, common_docs: int | None) -> list[str]:
@@ -108,5 +109,12 @@ def test_odd_rows(spark, unit):
     assert_same_rows(id_text_pairs(kept), [row for row in ODD_ROWS if row != (8, prose("twice"))])
 
 
+def test_finished_steps_leave_no_shuffle_files(spark):
+    own = ["\n".join(f"line {line} of {doc}" for line in range(500)) for doc in range(40)]
+    docs = documents(spark, [*own, sentence("copied"), sentence("copied")])
+    digest_bytes = 16 * 500 * 40
+    assert shuffle_bytes_left(spark, lambda: repeated_runs(docs)) < digest_bytes / 10
+
+
 def test_no_documents(spark):
     assert dedup_lines(documents(spark, [])).collect() == []

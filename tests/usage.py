@@ -1,7 +1,9 @@
 """What a piece of work has cost a local Spark session."""
 
+import time
 import uuid
 from collections.abc import Callable
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -20,3 +22,16 @@ def most_rows_in_a_task(spark: SparkSession, work: Callable[[], object]) -> int:
     lists = [scala.statusStore().taskList(stage, 0, 10_000) for stage in stages]
     metrics = (tasks.apply(number).taskMetrics() for tasks in lists for number in range(tasks.size()))
     return max(task.get().shuffleReadMetrics().recordsRead() for task in metrics if task.isDefined())
+
+
+def shuffle_bytes_left(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The size of the shuffle files that ``work`` leaves on disk. Spark is given a moment to free them."""
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def files() -> set[Path]:
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    before = files()
+    work()
+    time.sleep(2)
+    return sum(file.stat().st_size for file in files() - before)
