@@ -9,18 +9,21 @@ hash partition travel in one row as packed columns. A frequent n-gram thus weigh
 and no table is broadcast or collected.
 
 An n-gram's key is its whole 64-bit hash. Among N distinct n-grams, one shares its count with a chance of N in 2**64.
+The keys weigh more than the texts, so the join takes the lower half of the hash partitions first, saves their counts
+and frees their shuffle files before it takes the upper half.
 """
 
 import math
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from eventlens.llm import arrays
 from eventlens.llm.frames import text_or_empty
+from eventlens.session import releasing_shuffles, scratch_folder
+from eventlens.sources.folders import create_table
 
 SEGMENT_BYTES = 5 * 2**20
 _ROW_BYTES = 16
@@ -49,22 +52,27 @@ def score_documents(
     n_segments = _parts(docs, segment_bytes)
     n_reference = 0 if reference is None else _parts(reference, segment_bytes)
     n_partitions, own_occurrence = max(n_segments, n_reference), int(reference is None)
+    segments = _segments(docs, n_segments)
 
-    def exploded(segments: GroupedData) -> GroupedData:
-        ngrams = segments.applyInArrow(
-            lambda segment: _explode(segment, order, n_partitions),
+    def exploded(texts: GroupedData, wanted: range) -> GroupedData:
+        ngrams = texts.applyInArrow(
+            lambda segment: _explode(segment, order, n_partitions, wanted),
             "segment BIGINT, partition BIGINT, keys BINARY, counts BINARY",
         )
         return ngrams.repartition(n_partitions, "partition").groupBy("partition")
 
-    segments = _segments(docs, n_segments)
-    ngrams = exploded(segments)
-    counted = ngrams if reference is None else exploded(_segments(reference, n_reference))
-    count_table = counted.applyInArrow(
-        lambda partition: _add_up(partition, own_occurrence), "partition BIGINT, keys BINARY, counts BINARY"
-    )
-    joined = ngrams.cogroup(count_table.repartition(n_partitions, "partition").groupBy("partition"))
-    counts = joined.applyInArrow(_look_up, "segment BIGINT, partition BIGINT, counts BINARY")
+    def counts_in(wanted: range) -> DataFrame:
+        ngrams = exploded(segments, wanted)
+        counted = ngrams if reference is None else exploded(_segments(reference, n_reference), wanted)
+        count_table = counted.applyInArrow(
+            lambda partition: _add_up(partition, own_occurrence), "partition BIGINT, keys BINARY, counts BINARY"
+        )
+        joined = ngrams.cogroup(count_table.repartition(n_partitions, "partition").groupBy("partition"))
+        return joined.applyInArrow(_look_up, "segment BIGINT, partition BIGINT, counts BINARY")
+
+    with releasing_shuffles(docs.sparkSession):
+        lower = create_table(counts_in(range(n_partitions // 2)), scratch_folder(docs.sparkSession, "ngram-counts"))
+    counts = lower.unionByName(counts_in(range(n_partitions // 2, n_partitions)))
     scores = segments.cogroup(counts.repartition(n_segments, "segment").groupBy("segment")).applyInArrow(
         lambda segment, answers: _sum_scores(segment, answers, order, discount),
         "doc_id BIGINT, n_words BIGINT, n_backoffs BIGINT, log10_score DOUBLE",
@@ -102,14 +110,16 @@ class _Ngrams:
             ngram = arrays.extend_hashes(np.roll(ngram, 1), hashes) if length < order else None
 
 
-def _explode(segment: pa.Table, order: int, n_partitions: int) -> pa.Table:
-    """A segment's distinct n-grams and their counts, in a row for each hash partition."""
+def _explode(segment: pa.Table, order: int, n_partitions: int, wanted: range) -> pa.Table:
+    """A segment's distinct n-grams and their counts, in a row for each of the ``wanted`` hash partitions."""
     keys = np.concatenate(_Ngrams(segment, order).keys)
     keys.sort()
     firsts = arrays.run_starts(keys)
     keys, counts = keys[firsts], np.diff(firsts, append=len(keys))
     # Partitions are equal ranges of keys, so their answers laid end to end are in the order of the keys.
     partitions = (keys >> np.uint64(32)).view(np.int64) * n_partitions >> 32
+    within = slice(*np.searchsorted(partitions, [wanted.start, wanted.stop]))
+    keys, counts, partitions = keys[within], counts[within], partitions[within]
     starts = arrays.run_starts(partitions)
     rows = list(map(slice, starts, [*starts[1:], len(keys)]))
     return pa.table(
@@ -117,7 +127,7 @@ def _explode(segment: pa.Table, order: int, n_partitions: int) -> pa.Table:
             "segment": pa.repeat(segment["segment"][0], len(rows)),
             "partition": partitions[starts],
             "keys": pa.array([_pack_keys(keys[row]) for row in rows], pa.binary()),
-            "counts": pa.array([_pack(counts[row]) for row in rows], pa.binary()),
+            "counts": pa.array([arrays.pack(counts[row]) for row in rows], pa.binary()),
         }
     )
 
@@ -126,10 +136,10 @@ def _add_up(partition: pa.Table, own_occurrence: int) -> pa.Table:
     """One partition of the count table. Counts of zero are left out."""
     keys = np.concatenate([_unpack_keys(gaps) for gaps in partition["keys"]])
     by_key = np.argsort(keys)
-    keys, counts = keys[by_key], np.concatenate([_unpack(counts) for counts in partition["counts"]])[by_key]
+    keys, counts = keys[by_key], np.concatenate([arrays.unpack(counts) for counts in partition["counts"]])[by_key]
     firsts = arrays.run_starts(keys)
     totals = np.add.reduceat(counts, firsts) - own_occurrence
-    packed = {"keys": [_pack_keys(keys[firsts[totals > 0]])], "counts": [_pack(totals[totals > 0])]}
+    packed = {"keys": [_pack_keys(keys[firsts[totals > 0]])], "counts": [arrays.pack(totals[totals > 0])]}
     return pa.table({"partition": partition["partition"][:1], **packed})
 
 
@@ -137,7 +147,7 @@ def _look_up(ngrams: pa.Table, count_table: pa.Table) -> pa.Table:
     """The join within one hash partition: the corpus's count for each key of each row, in the same order."""
     known = _concatenate(count_table["keys"]).view(np.uint64).cumsum()
     totals = np.append(_concatenate(count_table["counts"]), 0)
-    answers = [_pack(totals[arrays.find(known, _unpack_keys(gaps))]) for gaps in ngrams["keys"]]
+    answers = [arrays.pack(totals[arrays.find(known, _unpack_keys(gaps))]) for gaps in ngrams["keys"]]
     return ngrams.select(["segment", "partition"]).append_column("counts", pa.array(answers, pa.binary()))
 
 
@@ -165,24 +175,14 @@ def _sum_scores(segment: pa.Table, answers: pa.Table, order: int, discount: floa
     )
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """Compress 64-bit numbers byte plane by byte plane, which leaves almost nothing of their leading zeros."""
-    return zstandard.compress(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
-
-
-def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8).reshape(8, -1)
-    return np.frombuffer(planes.T.tobytes(), "<i8")
-
-
 def _pack_keys(keys: np.ndarray) -> bytes:
     """Sorted keys as the gaps between them, which are smaller numbers."""
-    return _pack(np.diff(keys, prepend=np.uint64(0)))
+    return arrays.pack(np.diff(keys, prepend=np.uint64(0)))
 
 
 def _unpack_keys(gaps: pa.BinaryScalar) -> np.ndarray:
-    return _unpack(gaps).view(np.uint64).cumsum()
+    return arrays.unpack(gaps).view(np.uint64).cumsum()
 
 
 def _concatenate(column: pa.ChunkedArray) -> np.ndarray:
-    return np.concatenate([np.zeros(0, np.int64), *map(_unpack, column)])
+    return np.concatenate([np.zeros(0, np.int64), *map(arrays.unpack, column)])

@@ -1,4 +1,6 @@
 import math
+import random
+import string
 from collections import Counter
 
 import pytest
@@ -8,6 +10,7 @@ from eventlens.llm.queries import language_model_scores
 from eventlens.llm.tables import read_corpus_table
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, id_text_pairs, odd_documents
+from tests.usage import shuffle_bytes_left
 
 
 def plain_scores(rows: list[tuple], order: int) -> list[tuple]:
@@ -57,6 +60,14 @@ def test_odd_rows_in_many_segments(spark, order):
     assert_same_rows(scored.collect(), plain_scores(ODD_ROWS, order))
 
 
+def test_the_keys_of_all_ngrams_are_not_on_disk_together(spark):
+    chance, words = random.Random(1), [a + b for a in string.ascii_lowercase for b in string.ascii_lowercase]
+    docs = documents(spark, [" ".join(chance.choices(words, k=2_000)) for _ in range(100)])
+    # Nearly all n-grams of three to five words differ, and a packed key takes six bytes or more.
+    key_bytes = 6 * 3 * 2_000 * 100
+    assert shuffle_bytes_left(spark, lambda: score_documents(docs, order=5).collect()) < 1.25 * key_bytes
+
+
 def test_empty_tables(spark):
     assert score_documents(documents(spark, [])).collect() == []
     (scored,) = score_documents(documents(spark, ["word"]), reference=documents(spark, [])).collect()
